@@ -112,22 +112,23 @@ def ring_edges(ring: Column) -> Column:
 def edges_enclose(rings: Column, x: Column, y: Column) -> Column:
     """Whether (x, y) is inside the first list of ``ring_edges``, inside none of the others, and on no edge.
 
-    Edges that do not reach the latitude ``y`` play no part, so an index may leave them out.
+    Edges that do not reach the latitude ``y``, or lie wholly west of ``x``, play no part and may be left out.
     """
 
     def count_crossing(crossings: Column, edge: Column) -> Column:
         x1, y1, x2, y2 = (edge[name] for name in ("x1", "y1", "x2", "y2"))
         side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)
-        on_edge = (side == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2))
         return (
             F.when((y < y1) | (y > y2), crossings)
-            .when((side > 0) & (y < y2), crossings + 1)
-            .when(~on_edge, crossings)
+            .when(side > 0, crossings + (y < y2).cast("int"))
+            .when((side < 0) | ~x.between(F.least(x1, x2), F.greatest(x1, x2)), crossings)
         )
 
-    # The parity of the edges east of the point; null when the point lies on one.
-    parities = F.transform(rings, lambda edges: F.aggregate(edges, F.lit(0), count_crossing) % 2)
-    return parities == F.array_prepend(F.array_repeat(F.lit(0), F.size(rings) - 1), 1)
+    def agrees(edges: Column, ring_no: Column) -> Column:
+        """An odd number of edges east of the point puts it inside a ring. The count is null on an edge."""
+        return (F.aggregate(edges, F.lit(0), count_crossing) % 2 == 1) == (ring_no == 0)
+
+    return F.size(F.filter(rings, agrees)) == F.size(rings)
 
 
 def polygon_contains(polygon: Column, x: Column, y: Column) -> Column:

@@ -20,10 +20,12 @@ from tracklight.functions.columns import as_column, evaluated_once
 from tracklight.functions.time import seconds_between
 from tracklight.operators.lookup import Lookup
 from tracklight.session import rows_per_task
-from tracklight.sources.folders import checkpoint
+from tracklight.sources.folders import checkpoint, measured_checkpoint
 
 _SAMPLES_PER_SLICE = 32
 _MAX_SLICES_PER_KEY = 32768
+# Fewer rows than this are not worth a task of their own.
+_SMALLEST_SLICE = 5000
 
 _instances = itertools.count()
 
@@ -61,9 +63,9 @@ class KeyedOrder:
     """The order of rows within each key, ascending by the ``order`` columns.
 
     ``sample_from`` only has to resemble the rows that the methods get, so it can be a cheap ancestor of them.
-    Without ``keys`` all rows form one sequence, which is always sliced. A ``row_count`` that is known and
-    small saves the sampling. The methods can be chained and then share one shuffle; their results may hold a
-    helper column whose name starts with an underscore.
+    Without ``keys`` all rows form one sequence, which is sliced to occupy every core. A ``row_count`` that is
+    known and small saves the sampling. The methods can be chained and then share one shuffle; their results may
+    hold a helper column whose name starts with an underscore.
     """
 
     def __init__(
@@ -78,7 +80,8 @@ class KeyedOrder:
         slice_rows = rows_per_task(spark)
         if not keys:
             row_count = sample_from.count() if row_count is None else row_count
-            slice_rows = min(slice_rows, row_count // spark.sparkContext.defaultParallelism + 1)
+            rows_per_core = row_count // spark.sparkContext.defaultParallelism
+            slice_rows = min(slice_rows, max(rows_per_core, _SMALLEST_SLICE))
         if row_count is None or row_count > slice_rows:
             self._find_cuts(sample_from, slice_rows)
 
@@ -185,16 +188,16 @@ class KeyedOrder:
     def _per_slice(self, rows: DataFrame, *summaries: Column) -> DataFrame:
         sliced = rows.filter(F.col(self._slice).isNotNull())
         summary = sliced.groupBy(*self._keys, self._slice).agg(*summaries)
-        return checkpoint(summary.withColumn("_key", self._key()).drop(*self._keys))
+        return summary.withColumn("_key", self._key()).drop(*self._keys)
 
     def _carry(self, rows: DataFrame, carried: DataFrame) -> DataFrame:
         return Lookup(carried).join(rows.withColumn("_key", self._key()), ["_key", self._slice]).drop("_key")
 
 
-def with_standing(rows: DataFrame, by: str, name: str = "standing") -> DataFrame:
-    """Add 1 plus the number of rows with a greater ``by``, without sorting all rows in one task."""
+def with_standing(rows: DataFrame, by: str) -> DataFrame:
+    """Add ``standing``, 1 plus the number of rows with a greater ``by``, without sorting all rows in one task."""
     rows = checkpoint(rows.withColumn("_deficit", -F.col(by)))
-    levels = checkpoint(rows.groupBy("_deficit").agg(F.count("*").alias("_tied")))
-    ranked = KeyedOrder(levels, [], ["_deficit"]).with_running(levels, _through=running_sum("_tied"))
-    standings = ranked.select("_deficit", (F.col("_through") - F.col("_tied") + 1).alias(name))
+    levels, size = measured_checkpoint(rows.groupBy("_deficit").agg(F.count("*").alias("_tied")), rows=F.count("*"))
+    ranked = KeyedOrder(levels, [], ["_deficit"], size["rows"]).with_running(levels, _through=running_sum("_tied"))
+    standings = ranked.select("_deficit", (F.col("_through") - F.col("_tied") + 1).alias("standing"))
     return Lookup(standings).join(rows, ["_deficit"]).drop("_deficit")

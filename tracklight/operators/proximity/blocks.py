@@ -3,7 +3,7 @@
 A block is a map tile during one period of arrival time. Each report is a *probe*, asking for its neighbours, in
 exactly one block. It is a *source*, a possible neighbour, in every block that it can reach: the tiles within the
 radius and the periods until it grows too old. One shuffle therefore brings every probe together with all of its
-neighbours, for about 1.3 copies per report.
+neighbours, for about 1.2 copies per report.
 
 A block that is too large for one task is cut into slices of arrival order. A source that outlasts a whole slice
 or period has no order that matters there, so such sources are summed into weights before they are shuffled.
@@ -90,7 +90,7 @@ class Blocks:
     reach: Reach
     lookback_seconds: int
     period_seconds: int = HOUR
-    tile_radii: int | None = 16
+    tile_radii: int | None = 32
     traits: tuple[str, ...] = ()
     pool_trains: bool = False
 

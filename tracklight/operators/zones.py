@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklight.functions.columns import evaluated_once
+from tracklight.functions.columns import evaluated_once, is_finite
 from tracklight.functions.geometry import edges_enclose, polygon_from_wkt, ring_edges
 from tracklight.functions.time import HOUR, period_start
 from tracklight.operators.lookup import Lookup
-from tracklight.operators.ordered import with_rank_among
 from tracklight.rules import DEFAULT_MULTIPLIER
 from tracklight.schemas import STOPPED_AT
 from tracklight.sources.folders import measured_checkpoint
 
-_MOST_GRID_LINES = 255
+# A zone of typical size is about this many grid cells wide.
+_CELLS_ACROSS_A_ZONE = 5
 
 
 def with_polygons(zones: DataFrame) -> DataFrame:
@@ -36,40 +36,33 @@ def with_polygons(zones: DataFrame) -> DataFrame:
 class ZoneIndex:
     """A point-in-polygon join as an equi-join on grid cells.
 
-    The grid lines follow the quantiles of the zones' corners, so cells are small where zones are dense and no
-    zone, however large, covers more than a fixed number of them. A cell lists the zones that overlap it, each
-    with only the edges that reach the cell's band of latitude. A position meets exactly one index row, so with
-    a broadcast index the join needs no shuffle and is indifferent to many positions sharing a point.
+    A cell lists the zones that overlap it, each with only the edges that a ray from the cell towards the east can
+    meet, so an outline of a thousand points costs a position a few tests. Cells are sized by the root mean square
+    of the zones' extents, which keeps the index proportional to the number of zones however large some are.
+
+    A position meets at most one index row. With a broadcast index the join therefore needs no shuffle, and does
+    not care how many positions share a point.
     """
 
     def __init__(self, zones: DataFrame) -> None:
-        shares = F.expr(f"array({', '.join(f'{line / _MOST_GRID_LINES}D' for line in range(_MOST_GRID_LINES))})")
-        self.readable_zones, spread = measured_checkpoint(
+        extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
+        self.readable_zones, sizes = measured_checkpoint(
             with_polygons(zones.select("zone_id", "multiplier", "wkt")).filter("readable").drop("wkt"),
-            zones=F.count("*"),
-            lon=F.percentile_approx("min_lon", shares),
-            lat=F.percentile_approx("min_lat", shares),
+            typical=F.sqrt(F.avg(extent * extent)),
         )
-        every = math.ceil(_MOST_GRID_LINES / (5 * math.sqrt(spread["zones"] + 1)))
-        self._lines = {axis: sorted(set((spread[axis] or [0.0])[::every])) for axis in ("lon", "lat")}
+        self._cell_size = (sizes["typical"] or 1.0) / _CELLS_ACROSS_A_ZONE
         self._cells = Lookup(self._index(self.readable_zones))
-
-    def with_zones(self, positions: DataFrame) -> DataFrame:
-        """Add ``zones``, an array of the (``zone_id``, ``multiplier``) that strictly contain ``lon`` and ``lat``."""
         lon, lat = F.col("lon"), F.col("lat")
+        self._containing = F.filter("_candidates", lambda zone: edges_enclose(zone["rings"], lon, lat))["zone"]
 
-        def contains(zone: Column) -> Column:
-            in_box = (lat > zone["min_lat"]) & (lat < zone["max_lat"]) & (lon > zone["min_lon"]) & (lon < zone["max_lon"])
-            return in_box & edges_enclose(zone["rings"], lon, lat)
-
-        placed = self._with_cell(self._with_cell(positions, "_cell_x", "lon", lon), "_cell_y", "lat", lat)
-        joined = self._cells.join(placed, ["_cell_x", "_cell_y"])
-        return joined.select(*positions.columns, F.filter("_candidates", contains)["zone"].alias("zones"))
+    def with_zones(self, positions: DataFrame) -> DataFrame:
+        """Add ``zones``, the (``zone_id``, ``multiplier``) that strictly contain ``lon`` and ``lat``; maybe null."""
+        return self._with_candidates(positions).select(*positions.columns, self._containing.alias("zones"))
 
-    def with_multiplier(self, positions: DataFrame, name: str = "multiplier") -> DataFrame:
-        """Add the largest non-null multiplier of the containing zones, even if it is not positive; else 1."""
-        largest = F.coalesce(F.array_max(F.col("zones")["multiplier"]), F.lit(DEFAULT_MULTIPLIER))
-        return self.with_zones(positions).withColumn(name, evaluated_once(largest)).drop("zones")
+    def with_multiplier(self, positions: DataFrame) -> DataFrame:
+        """Add the largest non-null ``multiplier`` of the containing zones, even if it is not positive; else 1."""
+        largest = F.coalesce(F.array_max(self._containing["multiplier"]), F.lit(DEFAULT_MULTIPLIER))
+        return self._with_candidates(positions).select(*positions.columns, evaluated_once(largest).alias("multiplier"))
 
     def containments(self, positions: DataFrame) -> DataFrame:
         """One row per position and containing zone. ``decisive`` marks the zone that sets the multiplier."""
@@ -77,45 +70,39 @@ class ZoneIndex:
         largest = F.array_max(zones["multiplier"])
         decisive = F.array_min(F.filter(zones, lambda zone: zone["multiplier"] == largest)["zone_id"])
         return (
-            self.with_zones(positions)
-            .withColumn("zones", evaluated_once(zones))
+            self._with_candidates(positions, "inner")
+            .select(*positions.columns, evaluated_once(self._containing).alias("zones"))
             .withColumn("_decisive_id", decisive)
             .select(*positions.columns, "_decisive_id", F.inline(zones))
             .withColumn("decisive", F.col("zone_id").eqNullSafe(F.col("_decisive_id")))
             .drop("_decisive_id")
         )
 
-    def _line_array(self, axis: str) -> Column:
-        return F.expr(f"array({', '.join(f'{line!r}D' for line in self._lines[axis])})")
+    def _cell(self, coordinate: Column) -> Column:
+        return F.floor(coordinate / self._cell_size)
 
-    def _with_cell(self, rows: DataFrame, name: str, axis: str, value: Column) -> DataFrame:
-        return with_rank_among(rows, name, value, self._line_array(axis), len(self._lines[axis]))
+    def _with_candidates(self, positions: DataFrame, how: str = "left") -> DataFrame:
+        cells = {f"_cell_{axis}": F.when(is_finite(axis), self._cell(F.col(axis))) for axis in ("lon", "lat")}
+        return self._cells.join(positions.withColumns(cells), list(cells), how)
 
     def _index(self, zones: DataFrame) -> DataFrame:
-        def cells_between(axis: str) -> Column:
-            lines = self._line_array(axis)
-            first = F.size(F.filter(lines, lambda line: line <= F.col(f"min_{axis}")))
-            return F.explode(F.sequence(first, F.size(F.filter(lines, lambda line: line <= F.col(f"max_{axis}")))))
+        column, row = F.col("_cell_lon"), F.col("_cell_lat")
+
+        def every_cell(axis: str) -> Column:
+            return F.explode(F.sequence(self._cell(F.col(f"min_{axis}")), self._cell(F.col(f"max_{axis}"))))
 
-        def reaches_band(edge: Column) -> Column:
-            return (edge["y2"] >= F.col("south")) & (edge["y1"] <= F.col("north"))
+        def edges_that(matter: Callable[[Column], Column]) -> Column:
+            return F.transform("rings", lambda edges: F.filter(edges, matter))
 
-        lines = self._line_array("lat")
-        bands = (
+        return (
             zones.withColumn("rings", F.transform("polygon", ring_edges))
-            .withColumn("_cell_y", cells_between("lat"))
-            .withColumns(
-                {
-                    "south": F.coalesce(F.get(lines, F.col("_cell_y") - 1), F.lit(-math.inf)),
-                    "north": F.coalesce(F.get(lines, F.col("_cell_y")), F.lit(math.inf)),
-                }
-            )
-            .withColumn("rings", F.transform("rings", lambda edges: F.filter(edges, reaches_band)))
+            .withColumn("_cell_lat", every_cell("lat"))
+            .withColumn("rings", edges_that(lambda edge: row.between(self._cell(edge["y1"]), self._cell(edge["y2"]))))
+            .withColumn("_cell_lon", every_cell("lon"))
+            .withColumn("rings", edges_that(lambda edge: self._cell(F.greatest(edge["x1"], edge["x2"])) >= column))
+            .groupBy(column, row)
+            .agg(F.collect_list(F.struct(F.struct("zone_id", "multiplier").alias("zone"), "rings")).alias("_candidates"))
         )
-        zone = F.struct("zone_id", "multiplier").alias("zone")
-        candidate = F.struct(zone, "min_lon", "min_lat", "max_lon", "max_lat", "rings")
-        cells = bands.withColumn("_cell_x", cells_between("lon")).groupBy("_cell_x", "_cell_y")
-        return cells.agg(F.collect_list(candidate).alias("_candidates"))
 
 
 def hourly_activity(positions: DataFrame, zones: DataFrame) -> DataFrame:

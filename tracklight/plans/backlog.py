@@ -29,7 +29,7 @@ def backlog_bulk_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "replay")
     sink = FolderSink(spark, folder / "staging")
     BacklogReplay(spark, folder, sink).in_bulk(read_input(spark, data_dir, "backlog_records"))
-    return sink.table.read().select("record_id", *STAGING_FIELDS)
+    return sink.read().select("record_id", *STAGING_FIELDS)
 
 
 def backlog_ordered_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def backlog_ordered_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     rows_per_write = min(records.count() // _FEWEST_WRITES + 1, rows_per_task(spark) * spark.sparkContext.defaultParallelism)
     delivered = BacklogReplay(spark, folder, sink).in_order(records, rows_per_write)
     pending = (delivered - F.col("delivery_position")).alias("pending_after")
-    return sink.table.read().select("record_id", "batch_id", "delivery_position", pending, "train_id", "event_timestamp")
+    return sink.read().select("record_id", "batch_id", "delivery_position", pending, "train_id", "event_timestamp")
 
 
 def backlog_reconcile_merge(spark: SparkSession, data_dir: str) -> DataFrame:

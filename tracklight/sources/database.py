@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tracklight.session import is_local
 from tracklight.sources.folders import scratch_folder
+from tracklight.sources.tables import no_rows
 
 SETTINGS_PREFIX = "spark.tracklight.jdbc."
 PASSWORD_VARIABLE = "TRACKLIGHT_JDBC_PASSWORD"
@@ -63,7 +64,7 @@ class Database:
 
     def create(self, spark: SparkSession, table: str, schema: StructType) -> None:
         """Create an empty table, unless it exists."""
-        self._write(spark.createDataFrame([], schema).limit(0), table, "ignore")
+        self._write(no_rows(spark, schema), table, "ignore")
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Partitions commit separately, so a failed append may have stored some rows; see ``DatabaseSink``."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tracklight.functions.geometry import to_ewkt
 from tracklight.sources.database import Database
 from tracklight.sources.folders import Folder, checkpoint
-from tracklight.sources.tables import Table
+from tracklight.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -32,21 +32,44 @@ def write_with_retries(sink: Sink, rows: DataFrame, write_id: int, attempts: int
     return sink.write(rows, write_id)
 
 
+def _still_owed(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """What an interrupted write left out. Rows are subtracted as a multiset, so that rightly equal ones all arrive.
+
+    The result is fixed before writing starts, or a recomputed task would also subtract what its peers have added.
+    """
+    return checkpoint(rows.exceptAll(stored.select(*rows.columns)))
+
+
 class FolderSink:
-    """A Parquet table. Each write appears whole or not at all."""
+    """Plain Parquet files under ``write_id=<n>/attempt=<k>``, which any engine can read as one table.
+
+    It relies on no atomic rename, so it also suits object stores, where a failed write can leave files behind.
+    """
 
     def __init__(self, spark: SparkSession, path: str | Folder) -> None:
-        self.table = Table(spark, path)
+        self._spark = spark
+        self._folder = Folder(spark, path)
 
     def write(self, rows: DataFrame, write_id: int) -> None:
-        self.table.append(rows, write_id)
+        folder = self._folder / f"write_id={write_id}"
+        attempts = folder.numbered("attempt")
+        if attempts:
+            rows = _still_owed(rows, self._spark.read.schema(rows.schema).parquet(folder.path))
+        rows.write.parquet((folder / f"attempt={max(attempts, default=0) + 1}").path)
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """All delivered rows. Given their ``schema``, a sink that nothing has reached yet reads as empty."""
+        if schema is not None and not self._folder.exists():
+            return no_rows(self._spark, schema)
+        reader = self._spark.read if schema is None else self._spark.read.schema(schema)
+        return reader.parquet(self._folder.path).drop("write_id", "attempt")
 
 
 class DatabaseSink:
     """A database table with the extra column ``write_id``, which deserves an index.
 
-    A failed JDBC write can leave some of its rows behind. A retry subtracts them as a multiset, so rows that are
-    rightly equal all arrive. A ``coordinates`` point is sent as extended well-known text.
+    Partitions commit separately, so a failed write can leave some of its rows behind. A ``coordinates`` point is
+    sent as extended well-known text.
     """
 
     def __init__(self, spark: SparkSession, database: Database, table: str) -> None:
@@ -65,10 +88,7 @@ class DatabaseSink:
         self.create(rows.schema)
         rows = rows.withColumn("write_id", F.lit(write_id).cast("long"))
         stored = self._database.read(self._spark, self._table).filter(F.col("write_id") == write_id)
-        if not stored.isEmpty():
-            # Fixed before the write starts, or a recomputed task would also subtract what its peers have added.
-            rows = checkpoint(rows.exceptAll(stored.select(*rows.columns)))
-        self._database.append(rows, self._table)
+        self._database.append(rows if stored.isEmpty() else _still_owed(rows, stored), self._table)
 
     def read(self, split_by: str = "write_id") -> DataFrame:
         return self._database.read(self._spark, self._table, split_by).drop("write_id")

@@ -21,6 +21,11 @@ from tracklight.sources.folders import Folder
 _NOTES_FILE = "_notes.json"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class Table:
     """Rows that are appended, or replaced, one part at a time."""
 
@@ -64,7 +69,7 @@ class Table:
         """Like ``read``, for a table that may not have been written yet."""
         if self.parts(before):
             return self.read(before)
-        return self.spark.createDataFrame([], schema).limit(0)
+        return no_rows(self.spark, schema)
 
     def append(self, rows: DataFrame, part: int | None = None, **notes: Any) -> int:
         """Add a part, by default the next, unless it is there already. Returns its number of rows."""
@@ -161,7 +166,7 @@ class RollingTable:
         return self._table.latest_notes(before).get("clock")
 
     def append(self, rows: DataFrame, clock: int | None, part: int | None = None) -> int:
-        """Advance the clock, add the rows that are still current, and delete what has expired."""
+        """Advance the clock and add the rows that are still current."""
         clock = later_clock(clock, self.clock(before=part))
         now = F.lit(clock).cast("long")
         ahead = F.unix_micros(self._time_column) - now
@@ -169,10 +174,12 @@ class RollingTable:
         shelves_ahead = F.pow(16.0, F.ceil(F.log(16.0, F.greatest(ahead / self._keep, F.lit(1.0)))))
         margin = F.when(ahead > 0, F.least(shelves_ahead * self._keep, F.lit(4e18)).cast("long")).otherwise(0)
         current = rows.filter(ahead >= -self._keep).withColumn(self._SHELF, margin + now)
-        row_count = self._table.append(current, part, clock=clock)
+        return self._table.append(current, part, clock=clock)
+
+    def expire(self) -> None:
+        """Delete the expired folders that this run wrote. Call it once nothing needs the earlier state any more."""
         for folder in self.expired_folders():
             folder.discard()
-        return row_count
 
     def expired_folders(self) -> list[Folder]:
         """Folders that hold only expired rows. Those of earlier runs stay listed until someone removes them."""

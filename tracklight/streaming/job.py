@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tracklight.operators.ordered import with_rank_among
 from tracklight.session import rows_per_task
 from tracklight.sources.folders import Folder
+from tracklight.sources.inputs import use_all_cores
 from tracklight.sources.tables import Table
 
 DEFAULT_TRIGGER = "1 second"
@@ -67,23 +68,24 @@ class StreamJob(ABC):
         """Process everything that the stream holds now, then stop."""
         self.start(stream, UNTIL_CAUGHT_UP).awaitTermination()
 
-    def replay(self, archive: DataFrame, clock: str = "arrived_at", min_batches: int = 3) -> None:
+    def replay(self, archive: DataFrame, clock: str = "arrived_at", min_batches: int = 2) -> None:
         """Play an archived table to the job as micro-batches of similar size, in the order of its ``clock`` column.
 
         A file stream knows no order within a table. So the archive is written once as a folder per stretch of time,
-        without a shuffle, and the folders are handed to the stream one by one, with a restart after each.
+        and the folders are handed to the stream one by one, with a restart from the checkpoint after each.
         """
         cuts = _time_cuts(archive, clock, min_batches)
         staged, inbox = self.folder.fresh("_replay"), self.folder / "inbox"
         cut_array = F.from_json(F.lit(str(cuts)), "array<long>")
-        stretches = with_rank_among(archive, "stretch", F.unix_micros(clock), cut_array, len(cuts))
+        stretches = with_rank_among(use_all_cores(archive), "stretch", F.unix_micros(clock), cut_array, len(cuts))
         stretches.write.partitionBy("stretch").parquet(staged.path)
         if not staged.numbered("stretch"):
             archive.write.parquet((staged / "stretch=0").path)
+        arrivals = self.spark.readStream.schema(archive.schema).option("recursiveFileLookup", "true")
         for stretch in staged.numbered("stretch"):
             delivered = inbox.fresh("stretch")
             (staged / f"stretch={stretch}").rename_to(delivered)
-            self.catch_up(self.spark.readStream.schema(archive.schema).option("recursiveFileLookup", "true").parquet(inbox.path))
+            self.catch_up(arrivals.parquet(inbox.path))
             delivered.discard()
         staged.discard()
 

@@ -46,14 +46,17 @@ class DeduplicationStream(StreamJob):
         self.sightings = RollingTable(spark, self.folder / "sightings", "arrived_at", within_seconds)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.sightings.has(batch_id):
-            return
         seen = self.sightings.read_or_empty(batch.select(*STAGING_FIELDS, "arrived_at").schema, before=batch_id)
         kept = drop_repeats(batch.unionByName(seen, allowMissingColumns=True), self._within_seconds)
-        clock, _ = in_parallel(
+        in_parallel(
             self.spark,
-            lambda: latest_arrival(batch),
             lambda: self.reports.append(kept.filter(F.col("seq").isNotNull()), batch_id),
+            lambda: self._remember(batch, batch_id),
         )
+        self.sightings.expire()
+
+    def _remember(self, batch: DataFrame, batch_id: int) -> None:
+        clock = latest_arrival(batch)
         recent = batch.filter(not_older_than("arrived_at", self._within_seconds, clock))
-        self.sightings.append(recent.groupBy(*STAGING_FIELDS).agg(F.max("arrived_at").alias("arrived_at")), clock, batch_id)
+        last_seen = recent.groupBy(*STAGING_FIELDS).agg(F.max("arrived_at").alias("arrived_at"))
+        self.sightings.append(last_seen, clock, batch_id)
