@@ -1,159 +1,24 @@
-"""Loading the static tables: the schedule, its stops and their history, the route lines and the zones."""
+"""The static tables that the live flow looks things up in: stops and their history, route lines and zones."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tracklight.functions.csv_text import CSV_TYPES, field_at, field_named
 from tracklight.operators.lookup import Lookup
-from tracklight.operators.schedule import STOP_VALUES, STOPS_FILE, column_profiles, stop_versions, typed_stops
+from tracklight.operators.schedule import STOP_VALUES, STOPS_FILE, stop_versions, typed_stops
 from tracklight.operators.shapes import line_points
 from tracklight.operators.zones import with_polygons
 from tracklight.session import in_parallel
-from tracklight.sources.folders import Folder, checkpoint, measured_checkpoint
-from tracklight.sources.schedule_files import explode_records, read_release_folders, with_header
+from tracklight.sources.folders import Folder, checkpoint
 from tracklight.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
-# The GTFS files that are loaded, and their tables.
-GTFS_MANIFEST = {f"{table}.txt": table for table in ("agency", "routes", "shapes", "stops", "transfers", "trips")}
-
-# Header names that can be columns of a dimension table. Other fields are kept in its column ``other_fields``.
-_COLUMN_NAME = r"\A(?!(publisher|release_id|other_fields|part)\z)[a-z][a-z0-9_]*\z"
-_MOST_COLUMNS = 200
-
-_CATALOG = "publisher string, table_name string, newest_release long, release_id long, row_count long, column_count int"
 _STOP_HISTORY = (
     "publisher string, stop_id string, version_no int, stop_name string, stop_lat double, stop_lon double, "
     "from_release long, to_release long, ended_by string"
 )
 
 
-def load_schedule_folders(
-    spark: SparkSession,
-    root: str,
-    destination: str | Folder,
-    manifest: Mapping[str, str] = GTFS_MANIFEST,
-    schemas: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """``load_schedule`` for CSV files under ``<root>/<publisher>/<release number>/``."""
-    return load_schedule(read_release_folders(spark, root, manifest), destination, manifest, schemas)
-
-
-def load_schedule(
-    files: DataFrame,
-    destination: str | Folder,
-    manifest: Mapping[str, str] = GTFS_MANIFEST,
-    schemas: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Load all publishers' files into one table per ``manifest`` entry, and report what each table holds.
-
-    A file, even an empty one, replaces its publisher's rows from earlier releases; a missing file leaves them.
-    Only the files that survive are parsed. Types are inferred over all publishers, except for the tables that
-    ``schemas`` gives in DDL. Columns of zero-padded numbers stay text.
-    """
-    spark = files.sparkSession
-    folder = Folder(spark, destination)
-    catalog = Table(spark, folder / "catalog")
-    known = catalog.read_or_empty(_CATALOG)
-    key = ["publisher", "table_name"]
-
-    table_of = F.create_map(*(F.lit(name) for entry in manifest.items() for name in entry))
-    offered = files.select("publisher", table_of[F.col("file_name")].alias("table_name"), "release_id", "file_id")
-    winners = (
-        offered.unionByName(known.select(*key, "release_id"), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(F.max(F.struct("release_id", "file_id"))["file_id"].alias("file_id"))
-        .dropna()
-    )
-    fresh = checkpoint(Lookup(winners.drop("publisher")).join(files, ["file_id"], "inner"))
-    types, records = in_parallel(
-        spark,
-        lambda: _column_types(fresh),
-        lambda: checkpoint(explode_records(with_header(fresh)).select(*key, "release_id", "header", "fields")),
-    )
-
-    def write(name: str) -> None:
-        of_table = F.col("table_name") == name
-        declared = (schemas or {}).get(name)
-        _write_dimension(Table(spark, folder / name), records.filter(of_table), fresh.filter(of_table), types[name], declared)
-
-    types = {name: types.get(name, {}) for name in manifest.values()}
-    in_parallel(spark, *(partial(write, name) for name in types))
-
-    newest = files.select("publisher", "release_id").union(known.select("publisher", "newest_release"))
-    slots = newest.groupBy("publisher").agg(F.max("release_id").alias("newest_release"))
-    slots = slots.withColumn("table_name", F.explode(F.array(*map(F.lit, types))))
-    loaded = with_header(fresh).select(
-        *key,
-        "release_id",
-        F.size("lines").cast("long").alias("row_count"),
-        F.zeroifnull(F.array_size("header")).alias("column_count"),
-    )
-    holdings = known.drop("newest_release").join(loaded, key, "left_anti").unionByName(loaded)
-    entries, totals = measured_checkpoint(slots.join(holdings, key, "left"), missing=F.count_if(F.isnull("release_id")))
-    catalog.replace(entries)
-    log.info("skipped %d schedule files that no release has", totals["missing"])
-    release = F.col("release_id")
-    status = F.when(release.isNull(), "missing").when(release == F.col("newest_release"), "loaded").otherwise("kept")
-    return entries.select(*key, status.alias("status"), "release_id", "row_count", "column_count")
-
-
-def _column_types(files: DataFrame) -> dict[str, dict[str, str]]:
-    """Per table, its commonest columns in header order, each with the widest type that any file needs."""
-    text = CSV_TYPES.index("string")
-    width = F.array_position(F.array(*map(F.lit, CSV_TYPES)), F.col("inferred_type")) - 1
-    needed = F.when(F.col("loses_zeros"), text).when(F.col("value_count") > 0, width)
-    commonest = Window.partitionBy("table_name").orderBy(F.desc("files"), "column_name")
-    columns = (
-        column_profiles(files)
-        .filter(F.col("column_name").rlike(_COLUMN_NAME))
-        .join(files.select("file_id", "table_name"), "file_id")
-        .groupBy("table_name", "column_name")
-        .agg(F.max(needed).alias("width"), F.min("column_no").alias("place"), F.count("*").alias("files"))
-        .withColumn("rank", F.row_number().over(commonest))
-        .filter(F.col("rank") <= _MOST_COLUMNS)
-    )
-    types: dict[str, dict[str, str]] = {}
-    for row in sorted(columns.collect(), key=lambda row: (row.place, row.column_name)):
-        types.setdefault(row.table_name, {})[row.column_name] = CSV_TYPES[text if row.width is None else row.width]
-    return types
-
-
-def _write_dimension(
-    table: Table, records: DataFrame, files: DataFrame, inferred: dict[str, str], declared: str | None
-) -> None:
-    """Put ``records`` in place of the rows of the publishers of ``files``."""
-    kept = table.read() if table.parts() else None
-    if declared is not None:
-        types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(declared)}
-    else:
-        stored = {} if kept is None else {name: kind for name, kind in kept.dtypes if kind in CSV_TYPES}
-        types = {name: max(kind, stored.get(name, kind), key=CSV_TYPES.index) for name, kind in inferred.items()}
-
-    def leftover(name: Column, place: Column) -> Column:
-        return F.when(~name.isin(list(types)), F.struct(name.alias("name"), field_at("fields", place).alias("value")))
-
-    rows = records.select(
-        "publisher",
-        "release_id",
-        *(field_named("fields", "header", name).try_cast(kind).alias(name) for name, kind in types.items()),
-        F.array_compact(F.transform("header", leftover)).alias("other_fields"),
-    )
-    if kept is not None:
-        kept = kept.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items() if name in kept.columns})
-        others = Lookup(files.select("publisher")).join(kept, ["publisher"], "left_anti")
-        rows = rows.unionByName(others, allowMissingColumns=True)
-    table.replace(rows)
-
-
 def load_stops(files: DataFrame, destination: str | Folder) -> tuple[Table, Table]:
     """Write the accepted records of all stops files to ``stops``, and the others to ``quarantine``."""
     spark = files.sparkSession

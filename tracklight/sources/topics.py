@@ -68,11 +68,3 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("published_at"),
         "value",
     )
-
-
-def open_topic(address: str) -> Topic:
-    """``kafka://host:port[,host:port]/name`` is a Kafka topic, and anything else is a folder."""
-    if not address.startswith("kafka://"):
-        return FolderTopic(address)
-    brokers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(brokers, name)
