@@ -20,9 +20,13 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> None:
+def sql_result(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb_over(data_dir) as connection:
-        assert_same_table(actual.toArrow(), connection.execute(sql).to_arrow_table())
+        return connection.sql(sql).to_arrow_table()
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> None:
+    assert_same_table(actual.toArrow(), sql_result(sql, data_dir))
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
@@ -56,4 +60,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def _in_utc(table: pa.Table) -> pa.Table:
     utc = pa.timestamp("us", "UTC")
-    return table.cast(pa.schema((field.name, utc if pa.types.is_timestamp(field.type) else field.type) for field in table.schema))
+    types = [utc if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))

@@ -43,7 +43,8 @@ def with_counts_by_reach(
     def measure(scene: Scene) -> list[np.ndarray]:
         return [_count_all(scene, reach) - _count_own(scene, reach) for reach in reaches.values()]
 
-    blocks = Blocks(widest, lookback_seconds, pool_trains=True)
+    other_axes = {axis for reach in reaches.values() for axis in reach.axes} - set(widest.axes)
+    blocks = Blocks(widest, lookback_seconds, traits=tuple(sorted(other_axes)), pool_trains=True)
     return _with_measures(reports, blocks, list(reaches), measure, asks, counts)
 
 
