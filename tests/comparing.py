@@ -29,10 +29,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> Non
     assert_same_table(actual.toArrow(), sql_result(sql, data_dir))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
-    assert_same_table(actual.toArrow(), expected.toArrow())
-
-
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows agree."""
     assert [(field.name, field.type) for field in _in_utc(actual).schema] == [

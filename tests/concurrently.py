@@ -15,8 +15,13 @@ _CASES_AT_ONCE = 5
 @contextmanager
 def started_cases(request: pytest.FixtureRequest, parameter: str, work: Callable) -> Iterator[dict[Any, Future]]:
     """Start ``work`` for every value of ``parameter`` among the selected tests that use the requesting fixture."""
-    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    values = dict.fromkeys(item.callspec.params[parameter] for item in users if item.module is request.module)
+
+    def is_served(item: pytest.Function) -> bool:
+        if item.module is not request.module or request.fixturename not in item.fixturenames:
+            return False
+        return item.callspec.params.get(request.fixturename) == getattr(request, "param", None)
+
+    values = dict.fromkeys(item.callspec.params[parameter] for item in request.session.items if is_served(item))
     pool = ThreadPoolExecutor(_CASES_AT_ONCE)
     try:
         yield {value: pool.submit(work, value) for value in values}

@@ -24,7 +24,8 @@ class Vehicle(NamedTuple):
 def feed_body(entities: Iterable[Vehicle | None], header_time: int | None = None) -> bytes:
     """A feed message. None stands for an entity that is an alert and no vehicle."""
     header = _field(1, _field(1, "2.0") + _field(3, header_time))
-    contents = (_field(5, _field(10, "delays")) if entity is None else _field(4, _vehicle(entity)) for entity in entities)
+    alert = _field(5, _field(10, "delays"))
+    contents = (alert if entity is None else _field(4, _vehicle(entity)) for entity in entities)
     return header + b"".join(_field(2, _field(1, "entity id") + content) for content in contents)
 
 

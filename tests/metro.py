@@ -150,7 +150,8 @@ class Metro:
             time = row.event_timestamp.astimezone(zone).isoformat().replace("+00:00", ("", "Z", "+00:00")[n % 3])
             payload = json.dumps(dict(zip(Report._fields[2:], row[2:])) | {"event_timestamp": time})
             payloads += [(row.arrived_at, payload)] * (2 if n % 7 == 0 else 1)
-        odd = ['{"train_id": "cut', "", "[]", "{}", "{}", '{"event_timestamp": "2026-03-29 00:00:00", "final_lat": "n"}']
+        mistyped = '{"event_timestamp": "2026-03-29 00:00:00", "final_lat": "n"}'
+        odd = ['{"train_id": "cut', "", "[]", "{}", "{}", mistyped]
         payloads += [(at(500), payload) for payload in odd]
         for n, (diverted_at, payload) in enumerate(payloads):
             yield 1000 - n, n // 20, diverted_at, payload
@@ -216,7 +217,8 @@ class Metro:
 
 def _odd_reports() -> Iterator[Report]:
     changes = [{name: None} for name in Report._fields[2:]] + [dict.fromkeys(Report._fields[2:])]
-    changes += [{"train_id": name} for name in ("", " ", "t00", "T00 ", "\N{FULLWIDTH TILDE}", "\N{METRO}", "é" * 100, "x" * 101)]
+    names = "", " ", "t00", "T00 ", "\N{FULLWIDTH TILDE}", "\N{METRO}", "é" * 100, "x" * 101
+    changes += [{"train_id": name} for name in names]
     changes += [{"route_id": name} for name in ("", "E ", "\N{METRO}" * 10, "r" * 11)]
     changes += [{"current_status": name} for name in ("", "stopped_at", "s" * 50, "s" * 51)]
     changes += [{"current_stop_id": name} for name in ("", "7", "007", "TWICE", " hub.t", "p" * 50, "p" * 51)]
@@ -258,7 +260,8 @@ def _odd_messages(now: int) -> Iterator[bytes | None]:
     for change in changes:
         yield json.dumps(good | change).encode()
     whole = json.dumps(good).encode()
-    yield from (None, b"", whole[:-1], whole + whole, b"[" + whole + b"]", b"null", b"17", b'{"train_id": "\xff"}', b"{}")
+    yield from (None, b"", whole[:-1], whole + whole, b"[" + whole + b"]")
+    yield from (b"null", b"17", b'{"train_id": "\xff"}', b"{}")
 
 
 def _stops() -> Iterator[tuple]:
@@ -301,6 +304,7 @@ def _zones() -> list[tuple]:
     core = "POLYGON((-38.402 41.198, -38.39 41.198, -38.39 41.208, -38.402 41.208, -38.402 41.198))"
     shell = "(-38.393 41.19, -38.393 41.21, -38.37 41.21, -38.37 41.19, -38.393 41.19)"
     hole = "(-38.387 41.197, -38.38 41.197, -38.38 41.203, -38.387 41.203, -38.387 41.197)"
+    dart = "-38.4051 41.2003, -38.3951 41.2033, -38.4013 41.2141, -38.3999 41.2047, -38.4051 41.2003"
     angles = [2 * math.pi * (step % 300) / 300 for step in range(301)]
     circle = ", ".join(f"{-38.394 + 0.005 * math.cos(a):.7f} {41.215 + 0.005 * math.sin(a):.7f}" for a in angles)
     return [
@@ -308,7 +312,7 @@ def _zones() -> list[tuple]:
         ("core", 3, core),
         (None, None, core),
         ("ring", 5, f" polygon ( {shell} , {hole} ) "),
-        ("dart", 4, "POLYGON((-38.4051 41.2003, -38.3951 41.2033, -38.4013 41.2141, -38.3999 41.2047, -38.4051 41.2003))"),
+        ("dart", 4, f"POLYGON(({dart}))"),
         ("circle", -2, f"POLYGON(({circle}))"),
         ("void", 0, "POLYGON((-38.41 41.29, -38.39 41.29, -38.4 41.31, -38.41 41.29))"),
         ("unvisited", 2, "POLYGON((-38.5 41.0, -38.49 41.0, -38.49 41.01, -38.5 41.0))"),

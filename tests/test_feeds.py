@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from datetime import UTC, datetime
 from itertools import groupby
 from pathlib import Path
@@ -73,7 +74,8 @@ def test_publishing_resumes_without_losing_or_doubling_messages(spark, metro, tm
     for run in range(2):
         for n, inbox in enumerate(inboxes):
             inbox.mkdir(exist_ok=True)
-            pq.write_table(arrow_table(metro.feed_snapshots[2 * run + n :: 4], "feed_snapshots"), inbox / f"{run}.parquet")
+            snapshots = arrow_table(metro.feed_snapshots[2 * run + n :: 4], "feed_snapshots")
+            pq.write_table(snapshots, inbox / f"{run}.parquet")
         stream = union_feeds(*(spark.readStream.schema(SNAPSHOT_SCHEMA).parquet(str(inbox)) for inbox in inboxes))
         query = publish_feeds(stream, topic, str(tmp_path / "checkpoint"), UNTIL_CAUGHT_UP)
         query.awaitTermination()
@@ -118,6 +120,20 @@ def test_poll_counts(spark, metro, odd_dir):
     assert rows_of(feeds.poll_ingest_counts(spark, odd_dir)) == expected
 
 
+def test_polling_yield(spark, metro, odd_dir):
+    fetches = defaultdict(lambda: defaultdict(list))
+    for snapshot in metro.snapshots:
+        hour = snapshot.fetched_at.replace(minute=0, second=0, microsecond=0)
+        for message in _messages(snapshot):
+            fetches[snapshot.feed_name, hour][message[2:]].append(snapshot.fetched_at.timestamp())
+    expected = []
+    for feed_hour, reports in fetches.items():
+        copies = [len(times) for times in reports.values()]
+        fresh = sum(message[-1] > min(times) - 120 for message, times in reports.items())
+        expected.append((*feed_hour, sum(copies), len(copies), fresh, max(copies)))
+    assert rows_of(feeds.feed_polling_yield(spark, odd_dir)) == in_order(expected)
+
+
 def test_failure_streaks(either_session, metro, odd_dir):
     expected = []
     for name, snapshots in _per_feed(metro.snapshots):

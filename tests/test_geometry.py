@@ -75,7 +75,8 @@ def test_zone_index_agrees_with_exact_geometry(either_session):
     polygons = [[ring(*place) for _ in range(rng.choice([1, 1, 2, 3]))] for place in places]
     polygons.append([[(-25, -25), (25, -25), (25, 25), (-25, 25), (-25, -25)], [(-9, -9), (9, -9), (0, 9), (-9, -9)]])
     texts = [", ".join("(" + ", ".join(f"{x} {y}" for x, y in ring) + ")" for ring in rings) for rings in polygons]
-    zones = frame(either_session, [(n, None, n, f"POLYGON({text})") for n, text in enumerate(texts)], "multiplier_zones")
+    outlines = [(n, None, n, f"POLYGON({text})") for n, text in enumerate(texts)]
+    zones = frame(either_session, outlines, "multiplier_zones")
     points = [(x, y) for x in range(-30, 31) for y in range(-30, 31)]
     expected = [
         (x, y, zone_id)

@@ -34,9 +34,11 @@ SQL_OF_QUERY = {
     scoring.staging_to_spatial_facts: scoring_sql.STAGING_TO_SPATIAL_FACTS,
     scoring.score_positions: scoring_sql.SCORE_POSITIONS,
     scoring.live_tracker: scoring_sql.LIVE_TRACKER,
+    scoring.tracker_ghost_trains: scoring_sql.TRACKER_GHOST_TRAINS,
     scoring.score_leaderboard: scoring_sql.SCORE_LEADERBOARD,
     scoring.route_hourly_leaderboard: scoring_sql.ROUTE_HOURLY_LEADERBOARD,
     scoring.score_rollup: scoring_sql.SCORE_ROLLUP,
+    scoring.repeat_score_inflation: scoring_sql.REPEAT_SCORE_INFLATION,
     proximity.distinct_train_proximity: proximity_sql.DISTINCT_TRAIN_PROXIMITY,
     proximity.metric_proximity_count: proximity_sql.METRIC_PROXIMITY_COUNT,
     proximity.proximity_parameter_sweep: proximity_sql.PROXIMITY_PARAMETER_SWEEP,
@@ -48,6 +50,7 @@ SQL_OF_QUERY = {
     zones.zone_table_load: zones_sql.ZONE_TABLE_LOAD,
     zones.zone_containment_pairs: zones_sql.ZONE_CONTAINMENT_PAIRS,
     zones.zone_hourly_activity: zones_sql.ZONE_HOURLY_ACTIVITY,
+    zones.zone_stays: zones_sql.ZONE_STAYS,
     feeds.feed_frozen_spells: feeds_sql.FEED_FROZEN_SPELLS,
     topic.topic_message_decode: topic_sql.TOPIC_MESSAGE_DECODE,
     topic.topic_offset_gaps: topic_sql.TOPIC_OFFSET_GAPS,
@@ -58,6 +61,7 @@ SQL_OF_QUERY = {
     backlog.backlog_ordered_replay: backlog_sql.BACKLOG_ORDERED_REPLAY,
     backlog.backlog_reconcile_merge: backlog_sql.BACKLOG_RECONCILE_MERGE,
     backlog.backlog_proximity_repair: backlog_sql.BACKLOG_PROXIMITY_REPAIR,
+    backlog.backlog_batch_audit: backlog_sql.BACKLOG_BATCH_AUDIT,
     schedule.static_schedule_load: schedule_sql.STATIC_SCHEDULE_LOAD,
     schedule.csv_schema_inference: schedule_sql.CSV_SCHEMA_INFERENCE,
     schedule.stops_csv_typed_load: schedule_sql.STOPS_CSV_TYPED_LOAD,

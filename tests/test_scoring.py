@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+
+import pyarrow as pa
 import pytest
 
+from tests.comparing import assert_same_table, sql_result
 from tests.frames import at, frame, report, rows_of, staging, values_of
 from tracklight.functions.time import MICROS
 from tracklight.operators.messages import StopLocator
 from tracklight.operators.scoring import is_retained, latest_per_train, leaderboard, score_reports, to_facts
 from tracklight.operators.validation import rejected_rows, valid_reports
+from tracklight.plans.scoring import tracker_geojson
+from tracklight.plans.scoring_sql import LIVE_TRACKER
 from tracklight.rules import ScoringRules
 from tracklight.sources.folders import checkpoint
 
@@ -69,13 +76,24 @@ def test_each_axis_falls_back_on_its_own(scored):
 def test_the_tracker_shows_the_latest_report_not_the_last_to_arrive(scored):
     tracker = latest_per_train(scored.filter(is_retained(_epoch(130) * MICROS)))
     assert values_of(tracker, "seq") == [2, 3, 4, 7, 8, 9]
-    assert rows_of(leaderboard(tracker, size=5), "standing", "train_id") == list(enumerate(["T2", "T7", "T6", "T1", "T3"], 1))
+    standings = rows_of(leaderboard(tracker, size=5), "standing", "train_id")
+    assert standings == list(enumerate(["T2", "T7", "T6", "T1", "T3"], 1))
 
 
 def test_a_fact_exactly_on_the_cutoff_stays(scored):
     assert values_of(scored.filter(is_retained(_epoch(605) * MICROS)), "seq") == [3, 4, 7, 8, 9]
 
 
+def test_map_features_hold_the_whole_tracker(spark, odd_dir):
+    restored = []
+    for feature in map(json.loads, values_of(tracker_geojson(spark, odd_dir), "feature")):
+        assert (feature["type"], feature["geometry"]["type"]) == ("Feature", "Point")
+        row = feature["properties"] | dict(zip(("lon", "lat"), feature["geometry"]["coordinates"]))
+        restored.append(row | {"event_timestamp": datetime.fromisoformat(row["event_timestamp"])})
+    tracker = sql_result(LIVE_TRACKER, odd_dir)
+    assert_same_table(pa.Table.from_pylist(restored, tracker.schema), tracker)
+
+
 def test_unscored_facts_take_the_defaults(spark):
     facts = to_facts(valid_reports(staging(spark, [report(7, 3)])))
     assert rows_of(facts, "id", "processed_at", "coordinates", "potato_status", "current_score", "in_zone") == [
@@ -97,7 +115,9 @@ def test_a_row_is_rejected_for_the_first_rule_it_breaks(spark):
     assert values_of(valid_reports(staging(spark, rows)), "seq") == [6]
 
 
-@pytest.mark.parametrize("rule", [{"radius": 0}, {"radius": float("nan")}, {"lookback_seconds": 0}, {"retention_seconds": 119}])
+@pytest.mark.parametrize(
+    "rule", [{"radius": 0}, {"radius": float("nan")}, {"lookback_seconds": 0}, {"retention_seconds": 119}]
+)
 def test_impossible_rules_are_refused(rule):
     with pytest.raises(ValueError):
         ScoringRules(**rule)

@@ -104,7 +104,8 @@ def test_iso_times_survive_a_round_trip_through_clock_changes(spark):
 
 
 def test_epoch_seconds_out_of_range_are_null(spark):
-    read = evaluate(spark, F.unix_seconds(from_epoch_seconds("input")), [-1, 0, 253402300799, 253402300800, 2**62], "long")
+    seconds = [-1, 0, 253402300799, 253402300800, 2**62]
+    read = evaluate(spark, F.unix_seconds(from_epoch_seconds("input")), seconds, "long")
     assert read == [None, 0, 253402300799, None, None]
 
 

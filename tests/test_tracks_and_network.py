@@ -59,7 +59,8 @@ def _metres(a, b):
 
 
 def test_geojson_features_hold_every_point_exactly(either_session, tracks, odd_dir):
-    features = {row["train_id"]: row for row in maps.train_tracks_geojson(either_session, odd_dir).toArrow().to_pylist()}
+    rows = maps.train_tracks_geojson(either_session, odd_dir).toArrow().to_pylist()
+    features = {row["train_id"]: row for row in rows}
     assert features.keys() == {train for train, track in tracks.items() if len(track) > 1}
     for train, row in features.items():
         track = tracks[train]
@@ -110,6 +111,7 @@ def test_flow_ranks_are_the_stationary_distribution(spark, segments, odd_dir):
 
 
 def test_flow_ranks_with_dead_ends_and_separate_parts(graph_session):
-    hop_counts = {(f"feeder{n}", "hub"): n + 1 for n in range(16)} | {("hub", "left"): 3, ("hub", "right"): 1, ("x", "y"): 2}
+    hop_counts = {(f"feeder{n}", "hub"): n + 1 for n in range(16)}
+    hop_counts |= {("hub", "left"): 3, ("hub", "right"): 1, ("x", "y"): 2}
     hops = frame(graph_session, Counter(hop_counts).elements(), "from_stop_id string, to_stop_id string")
     assert rows_of(flow_ranks(hops)) == _page_rank(hop_counts)

@@ -20,6 +20,7 @@ from tracklight.jobs.schedule import GTFS_MANIFEST, load_schedule_folders, load_
 from tracklight.operators.messages import union_feeds
 from tracklight.plans.catalog import all_queries
 from tracklight.rules import DEFAULT_RULES, ScoringRules
+from tracklight.session import RECOMMENDED_SETTINGS
 from tracklight.sources.addresses import open_sink, open_table, open_topic
 from tracklight.sources.database import Database
 from tracklight.streaming.ingest import SNAPSHOT_SCHEMA, StagingStream, publish_feeds, published_count
@@ -145,7 +146,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tracklight").setLevel(logging.INFO)
-    args.run(SparkSession.builder.appName("tracklight").getOrCreate(), args)
+    args.run(SparkSession.builder.appName("tracklight").config(map=RECOMMENDED_SETTINGS).getOrCreate(), args)
 
 
 def _add_schedule_options(options: ArgumentParser) -> None:

@@ -33,10 +33,6 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(period_index(instant, DAY).cast("int"))
 
 
-def plus_seconds(instant: Column | str, seconds: Column | int) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) + F.lit(seconds).cast("long") * MICROS)
-
-
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """``later`` minus ``earlier``, with the fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS

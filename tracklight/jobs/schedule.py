@@ -102,7 +102,8 @@ def load_schedule(
     def write(name: str) -> None:
         of_table = F.col("table_name") == name
         declared = (schemas or {}).get(name)
-        _write_dimension(Table(spark, folder / name), records.filter(of_table), fresh.filter(of_table), types[name], declared)
+        table = Table(spark, folder / name)
+        _write_dimension(table, records.filter(of_table), fresh.filter(of_table), types[name], declared)
 
     types = {name: types.get(name, {}) for name in manifest.values()}
     in_parallel(spark, *(partial(write, name) for name in types))
@@ -167,7 +168,7 @@ def _write_dimension(
         F.array_compact(F.transform("header", leftover)).alias("other_fields"),
     )
     if kept is not None:
-        kept = kept.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items() if name in kept.columns})
+        kept = kept.withColumns({name: F.col(name).try_cast(types[name]) for name in kept.columns if name in types})
         others = Lookup(files.select("publisher")).join(kept, ["publisher"], "left_anti")
         rows = rows.unionByName(others, allowMissingColumns=True)
     table.replace(rows)

@@ -14,22 +14,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklight.functions.geometry import (
-    EARTH_RADIUS_M,
-    closest_on_segment,
-    great_circle_metres,
-    planar_distance,
-    unit_vector,
-)
+from tracklight.functions.geometry import EARTH_RADIUS_M, great_circle_metres, unit_vector
 from tracklight.functions.time import MICROS
 from tracklight.operators.grouped import encode, expand_ranges, map_groups, run_starts
 from tracklight.operators.lookup import Lookup
 from tracklight.operators.ordered import KeyedOrder
 from tracklight.operators.shapes import line_segments
-from tracklight.operators.snapping import CELL, fits_grid, segments_by_cell, with_cell
+from tracklight.operators.snapping import (
+    CELL,
+    distinct_points,
+    fits_grid,
+    segments_by_cell,
+    with_cell,
+    with_closest_point,
+)
 from tracklight.operators.tracks import POINT_COLUMNS, Tracks
 from tracklight.session import in_parallel
-from tracklight.sources.folders import checkpoint, measured_checkpoint
+from tracklight.sources.folders import checkpoint
 
 # Costs are negative log-likelihoods.
 _POSITION_NOISE_M = 40.0
@@ -60,8 +61,8 @@ def match_tracks(staging: DataFrame, shapes: DataFrame, search_radius: float = 0
         lambda: checkpoint(Tracks(staging).points.select(*POINT_COLUMNS)),
         lambda: Lookup(segments_by_cell(segments.filter(fits_grid()))),
     )
-    states, size = measured_checkpoint(_states(points, index, search_radius), rows=F.count("*"))
-    sliced = KeyedOrder(states, ["train_id"], ["time"], size["rows"]).with_slices(states, _slice=["time"])
+    states = _states(points, index, search_radius)
+    sliced = KeyedOrder(states, ["train_id"], ["time"]).with_slices(states, _slice=["time"])
 
     def task(table: pa.Table, track: np.ndarray) -> Iterator[pa.Table]:
         yield table.select(_MATCH_COLUMNS).take(_viterbi(table, track))
@@ -73,28 +74,32 @@ def match_tracks(staging: DataFrame, shapes: DataFrame, search_radius: float = 0
 
 def _states(points: DataFrame, index: Lookup, search_radius: float) -> DataFrame:
     """For each point, its nearest place on every line within the radius."""
-    lon, lat, x, y = F.col("lon"), F.col("lat"), F.col("snap_lon"), F.col("snap_lat")
-    snapped = dict(zip(("snap_lon", "snap_lat"), closest_on_segment(lon, lat, F.struct("x1", "y1", "x2", "y2"))))
-    place = F.struct(planar_distance(lon, lat, x, y).alias("distance"), "start_m", "x1", "y1", x, y)
-    return (
-        index.join(with_cell(points, F.lit(search_radius)), CELL, "inner")
-        .withColumns(snapped)
-        .filter(place["distance"] <= search_radius)
-        .groupBy(*POINT_COLUMNS, "shape_id")
-        .agg(F.min(place).alias("place"))
+    lon, lat, x, y, distance = map(F.col, ("lon", "lat", "x", "y", "distance"))
+
+    def near_segments(rows: DataFrame, *scope: str) -> DataFrame:
+        return with_closest_point(index.join(with_cell(rows, F.lit(search_radius)), [*scope, *CELL], "inner"))
+
+    per_line = near_segments(distinct_points(points, ["lon", "lat"])).groupBy(lon, lat, "shape_id")
+    in_reach = per_line.agg(F.min(distance).alias("least")).filter(F.col("least") <= search_radius)
+    places = (
+        near_segments(in_reach, "shape_id")
+        .filter(distance == F.col("least"))
+        .groupBy(lon, lat, "shape_id")
+        .agg(F.min(F.struct("start_m", "x1", "y1", x, y)).alias("place"))
         .select("*", "place.*")
         .select(
-            "train_id",
-            F.unix_micros("event_timestamp").alias("time"),
-            *((axis * EARTH_RADIUS_M).alias(name) for name, axis in zip("xyz", unit_vector(lon, lat))),
-            "seq",
+            lon,
+            lat,
             "shape_id",
-            x,
-            y,
+            x.alias("snap_lon"),
+            y.alias("snap_lat"),
             (F.col("start_m") + great_circle_metres(F.col("x1"), F.col("y1"), x, y)).alias("along_m"),
             great_circle_metres(lon, lat, x, y).alias("offset_m"),
         )
     )
+    in_space = [(axis * EARTH_RADIUS_M).alias(name) for name, axis in zip("xyz", unit_vector(lon, lat))]
+    states = Lookup(places).join(points, ["lon", "lat"], "inner")
+    return states.select("train_id", F.unix_micros("event_timestamp").alias("time"), *in_space, *_MATCH_COLUMNS)
 
 
 def _viterbi(states: pa.Table, track: np.ndarray) -> np.ndarray:

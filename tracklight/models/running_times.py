@@ -62,7 +62,8 @@ class RunningTimeModel:
     def predict(self, classed_hops: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, from nothing but the two stops."""
         for name, key in {"_of_segment": SEGMENT, "_of_length": ["length_class"]}.items():
-            classed_hops = Lookup(self.medians.select(*key, F.col("median").alias(name)).dropna()).join(classed_hops, key)
+            medians = Lookup(self.medians.select(*key, F.col("median").alias(name)).dropna())
+            classed_hops = medians.join(classed_hops, key)
         predicted = F.coalesce("_of_segment", "_of_length", F.lit(self.overall_median()))
         return classed_hops.withColumn("predicted_seconds", predicted).drop("_of_segment", "_of_length")
 
@@ -71,10 +72,9 @@ class SegmentLengths:
     """Sorts segments into classes of straight-line length; -1 is the class of those with an unlocated stop."""
 
     def __init__(self, stops: DataFrame) -> None:
-        placed = stops.filter(on_globe("stop_lon", "stop_lat"))
+        placed = stops.filter(on_globe("stop_lon", "stop_lat")).withColumn("position", F.struct("stop_lon", "stop_lat"))
         self._ends = {
-            end: Lookup(attributes_by_id(placed.withColumn(f"_{end}", F.struct("stop_lon", "stop_lat")), "stop_id", end, f"_{end}"))
-            for end in SEGMENT
+            end: Lookup(attributes_by_id(placed, "stop_id", end, "position").toDF(end, f"_{end}")) for end in SEGMENT
         }
 
     def classify(self, train_hops: DataFrame) -> DataFrame:

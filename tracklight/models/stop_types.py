@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracklight.functions.columns import non_empty
 from tracklight.schemas import STOPPED_AT
 from tracklight.session import in_parallel, rows_per_task
-from tracklight.sources.folders import Folder, checkpoint, measured_checkpoint
+from tracklight.sources.folders import Folder, checkpoint
 from tracklight.sources.tables import Table
 
 FEATURES = ("log_trains", "log_reports_per_train", "stopped_share")
@@ -48,12 +48,13 @@ def cluster_stops(profiles: DataFrame, centres_path: str | Folder, clusters: int
     profiles = checkpoint(profiles)
     spread = profiles.agg(F.count("*").alias("stops"), *(value.alias(name) for name, value in moments.items())).first()
 
+    # The last digits of a sum depend on the order of its terms, and must not sway the result.
+    means, deviations = ({name: round(spread[name][place] or 0.0, 9) for name in FEATURES} for place in (0, 1))
+
     def standardised(name: str) -> Column:
-        # The last digits of a sum depend on the order of its terms, and must not sway the result.
-        mean, deviation = (float(f"{value:.9f}") for value in spread[name])
-        return (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        return (F.col(name) - means[name]) / deviations[name] if deviations[name] else F.lit(0.0)
 
-    if spread["stops"] == 0:
+    if not any(deviations.values()):
         typed = profiles.withColumn("cluster_id", F.lit(0))
     else:
         ordered = profiles.repartition(spread["stops"] // rows_per_task(spark) + 2, "current_stop_id")
@@ -62,6 +63,7 @@ def cluster_stops(profiles: DataFrame, centres_path: str | Folder, clusters: int
         starts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster_id") for seed in _SEEDS]
         models = in_parallel(spark, *(partial(start.fit, points) for start in starts))
         typed = min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
-    centres = typed.groupBy("cluster_id").agg(F.count("*").alias("stops"), *(F.avg(name).alias(name) for name in FEATURES))
+    averages = [F.avg(name).alias(name) for name in FEATURES]
+    centres = typed.groupBy("cluster_id").agg(F.count("*").alias("stops"), *averages)
     Table(spark, centres_path).replace(centres)
     return typed

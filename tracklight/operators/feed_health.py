@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklight.functions.columns import non_empty
-from tracklight.functions.time import seconds_between
+from tracklight.functions.time import HOUR, period_start, seconds_between
+from tracklight.operators.messages import vehicle_messages
 from tracklight.operators.ordered import KeyedOrder
+from tracklight.rules import DEFAULT_RULES, ScoringRules
+from tracklight.schemas import MESSAGE_FIELDS
 from tracklight.sources.feeds import HTTP_OK, decode_snapshots
 from tracklight.sources.inputs import use_all_cores
 
@@ -25,13 +28,14 @@ def _per_feed(snapshots: DataFrame) -> KeyedOrder:
 def snapshot_contents(decoded_snapshots: DataFrame, *keep: Column | str) -> DataFrame:
     """For every snapshot, whether it could be used and what it held."""
     vehicles = F.col("feed.vehicles")
+    positioned = F.filter(vehicles, lambda v: (v["latitude"] != 0) & (v["longitude"] != 0))
     return decoded_snapshots.select(
         "snapshot_id",
         "feed_name",
         "outcome",
         "feed.entity_count",
         F.array_size(vehicles).alias("vehicle_count"),
-        F.array_size(F.filter(vehicles, lambda v: (v["latitude"] != 0) & (v["longitude"] != 0))).alias("positioned_count"),
+        F.array_size(positioned).alias("positioned_count"),
         F.array_size(F.filter(vehicles, lambda v: v["timestamp"] == 0)).alias("untimed_count"),
         "feed.header_timestamp",
         *keep,
@@ -113,7 +117,8 @@ def train_changes(snapshots: DataFrame) -> DataFrame:
     trains = F.transform(named, lambda v: F.struct(v["trip_id"].alias("train_id"), v["stop_id"].alias("stop_id")))
     good = decode_snapshots(use_all_cores(snapshots)).filter(_is_good())
     order = _per_feed(snapshots)
-    paired = order.with_previous(order.reusable(good.select("feed_name", *_POLL_ORDER, trains.alias("trains"))), ["trains"])
+    rosters = order.reusable(good.select("feed_name", *_POLL_ORDER, trains.alias("trains")))
+    paired = order.with_previous(rosters, ["trains"])
 
     before = F.coalesce("previous.trains", F.array())
     sightings = paired.filter(before != F.col("trains")).select(
@@ -134,3 +139,20 @@ def train_changes(snapshots: DataFrame) -> DataFrame:
         .filter(~old_stop.eqNullSafe(new_stop))
         .select("snapshot_id", "train_id", "feed_name", change.alias("change"), old_stop, new_stop)
     )
+
+
+def polling_yield(snapshots: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Per feed and hour: the reports fetched, the distinct ones, and those first seen in time to be neighbours."""
+    decoded = decode_snapshots(use_all_cores(snapshots)).withColumn("hour_start", period_start("fetched_at", HOUR))
+    feed_hour = ("feed_name", "hour_start")
+    distinct = (
+        vehicle_messages(decoded, *feed_hour)
+        .groupBy(*feed_hour, *MESSAGE_FIELDS)
+        .agg(F.count("*").alias("copies"), F.min("fetched_at").alias("first_seen"))
+    )
+    return distinct.groupBy(*feed_hour).agg(
+        F.sum("copies").alias("report_count"),
+        F.count("*").alias("distinct_count"),
+        F.count_if(F.col("timestamp") > F.unix_seconds("first_seen") - rules.lookback_seconds).alias("fresh_count"),
+        F.max("copies").alias("most_copies"),
+    )

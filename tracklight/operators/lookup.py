@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklight.session import broadcast_bytes, rows_per_task
-from tracklight.sources.folders import measured_checkpoint
+from tracklight.sources.folders import checkpoint, measured_checkpoint
 
 _SAMPLES_PER_TASK = 32
 _MAX_HOT_KEYS = 1000
+# Hashing puts several salts into one partition, so smaller salts fill the partitions more evenly.
+_SALTS_PER_TASK = 4
 
 
 class Lookup:
     """A snapshot of a table, with its measured size.
 
     The table is read once, into shared storage, so a stream can keep joining to it whatever happens to its
-    source. It is broadcast if it fits. Otherwise the join is shuffled, and the keys that draw the most rows
-    are salted over all shuffle partitions.
+    source. It is broadcast if it fits. Otherwise the join is shuffled, and every key that draws more rows than a
+    task should get is salted in proportion to its size.
     """
 
     def __init__(self, table: DataFrame) -> None:
@@ -30,18 +32,22 @@ class Lookup:
         """Join ``rows``, on the left, to the table on columns that have the same names and types in both."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = F.xxhash64(*on).isin(_hottest_key_hashes(rows, on))
-        salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        table = self.table.withColumn("_salt", every_salt).hint("merge")
-        return rows.withColumn("_salt", salt).join(table, [*on, "_salt"], how).drop("_salt")
+        hot_keys = F.broadcast(_hottest_keys(rows, on))
 
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(hot_keys, F.xxhash64(*on) == F.col("_hot_hash"), "left")
+            return marked.select(*side.columns, salt.alias("_salt"))
 
-def _hottest_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys too large for one task. Any key left out has under a thousandth of the rows."""
+        salts = F.coalesce("_salts", F.lit(1))
+        table = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+        return salted(rows, F.pmod(F.hash(*rows.columns), salts)).join(table, [*on, "_salt"], how).drop("_salt")
+
+
+def _hottest_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The hash and number of salts of the keys too large for one task. Any key left out has under 0.1 percent."""
     limit = rows_per_task(rows.sparkSession)
     fraction = min(1.0, _SAMPLES_PER_TASK / limit)
-    sizes = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=1).groupBy("hash").count()
-    hottest = sizes.filter(F.col("count") > fraction * limit).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return [row["hash"] for row in hottest.collect()]
+    sample = rows.select(F.xxhash64(*key).alias("_hot_hash")).sample(fraction, seed=1)
+    sizes = sample.groupBy("_hot_hash").agg((F.count("*") / (fraction * limit)).alias("tasks"))
+    hottest = sizes.filter(F.col("tasks") > 1).orderBy(F.desc("tasks")).limit(_MAX_HOT_KEYS)
+    return checkpoint(hottest.select("_hot_hash", F.ceil(F.col("tasks") * _SALTS_PER_TASK).alias("_salts")))

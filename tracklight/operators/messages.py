@@ -38,10 +38,11 @@ def status_name(code: Column) -> Column:
     return F.when(code == 0, INCOMING_AT).when(code == 1, STOPPED_AT).otherwise(IN_TRANSIT_TO)
 
 
-def vehicle_messages(decoded_snapshots: DataFrame) -> DataFrame:
+def vehicle_messages(decoded_snapshots: DataFrame, *keep: str) -> DataFrame:
     """One flat message per vehicle entity. A vehicle without a time of its own takes that of the fetch."""
     vehicle = F.col("vehicle")
-    return decoded_snapshots.select("snapshot_id", "fetched_at", F.explode("feed.vehicles").alias("vehicle")).select(
+    return decoded_snapshots.withColumn("vehicle", F.explode("feed.vehicles")).select(
+        *keep,
         "snapshot_id",
         "fetched_at",
         "vehicle.entity_index",

@@ -83,13 +83,13 @@ def _flow_within_tasks(edges: DataFrame, damping: float, steps: int) -> DataFram
 
 
 def _flow_by_joins(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    ends = edges.select(F.col("to_stop_id").alias("stop_id"), F.col("hops").alias("in_count"), F.lit(0).alias("out_count"))
+    ends = edges.select("to_stop_id", "hops", F.lit(0)).toDF("stop_id", "in_count", "out_count")
     ends = ends.union(edges.select("from_stop_id", F.lit(0), "hops"))
     degrees = ends.groupBy("stop_id").agg(F.sum("in_count").alias("in_count"), F.sum("out_count").alias("out_count"))
     iterations = Iterations(edges.sparkSession, "flow")
     flows, sums = iterations.advance(degrees.withColumn("flow", F.lit(1.0)), flow=F.sum("flow"))
     for _ in range(steps):
-        per_hop = flows.select(F.col("stop_id").alias("from_stop_id"), F.try_divide("flow", "out_count").alias("per_hop"))
+        per_hop = flows.select("stop_id", F.try_divide("flow", "out_count")).toDF("from_stop_id", "per_hop")
         received = (
             Lookup(per_hop)
             .join(edges, ["from_stop_id"], "inner")

@@ -151,12 +151,11 @@ class KeyedOrder:
     def _find_cuts(self, rows: DataFrame, slice_rows: int) -> None:
         per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
         places = rows.select(self._key_hash().alias("_key_hash"), _sort_key(self._order).alias("place"))
-        sample = places.sample(per_slice / slice_rows, seed=1)
-        largest = sample.groupBy("_key_hash").count().orderBy(F.desc("count")).first()
-        if largest is None or largest["count"] <= per_slice:
-            return
-        sample = checkpoint(sample)
+        sample, size = measured_checkpoint(places.sample(per_slice / slice_rows, seed=1), rows=F.count("*"))
         oversized = sample.groupBy("_key_hash").count().filter(F.col("count") > per_slice)
+        largest = oversized.orderBy(F.desc("count")).first() if size["rows"] > per_slice else None
+        if largest is None:
+            return
         # Thinning bounds the samples gathered for one key. Beyond the bound, slices grow and do not multiply.
         thinned = sample.join(oversized, "_key_hash").filter(
             F.rand(seed=2) * F.col("count") < per_slice * _MAX_SLICES_PER_KEY

@@ -3,21 +3,23 @@
 A block is a map tile during one period of arrival time. Each report is a *probe*, asking for its neighbours, in
 exactly one block. It is a *source*, a possible neighbour, in every block that it can reach: the tiles within the
 radius and the periods until it grows too old. One shuffle therefore brings every probe together with all of its
-neighbours, for about 1.2 copies per report.
+neighbours, for about 1.3 copies per report.
 
-A block that is too large for one task is cut into slices of arrival order. A source that outlasts a whole slice
-or period has no order that matters there, so such sources are summed into weights before they are shuffled.
+A block that is too large for one task is cut into slices, in each of which a bounded number of reports arrive or
+expire. A source that outlasts a whole slice or period has no order that matters there, so such sources are summed
+into one weight per point. Where even the distinct points would overfill a task, the tiles are made smaller.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,10 +29,17 @@ from tracklight.operators.grouped import encode, map_groups
 from tracklight.operators.lookup import Lookup
 from tracklight.operators.ordered import KeyedOrder
 from tracklight.session import rows_per_task
+from tracklight.sources.folders import stored
 
 # Tile numbers wrap around after this many per axis. Distant tiles may then share a block, which is harmless.
 _TILES_PER_AXIS = 1 << 20
 
+# Below this side, in radii, smaller tiles mostly add copies.
+_SMALLEST_TILE_RADII = 3
+
+# Epoch microseconds beyond any report, in either direction.
+_FOREVER = 1 << 62
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -40,6 +49,17 @@ class Reach:
     axes: tuple[str, ...] = ("lon", "lat")
 
 
+class Census(NamedTuple):
+    """What one pass over the reports tells about the safeguards against skew that they need."""
+
+    rows: int
+    rows_near_probes: int
+    largest_block: int
+    long_lived: int
+    first_period: int
+    last_period: int
+
+
 class Scene:
     """Some whole blocks inside a task, with their rows in arrival order.
 
@@ -105,22 +125,8 @@ class Blocks:
         """Run ``task`` on all blocks. ``asks`` narrows which reports are probes, and ``counts`` which are sources."""
         rows = self._with_lifetimes(reports, F.lit(True) if asks is None else asks, counts)
         census = self._census(rows)
-        copies = self._copy_to_tiles(rows).withColumns(
-            {
-                "_first": F.greatest("_first", F.lit(census["first_period"])),
-                "_last": F.least("_last", F.lit(census["last_period"])),
-            }
-        )
-        # A few reports dated far ahead can simply be copied to every period; many have to be summed first.
-        far_copies = census["long_lived"] * (census["last_period"] - census["first_period"])
-        copies = self._copy_to_steps(copies, ["_tile"], "_period", summed=far_copies > census["rows"])
-        if 2 * census["rows_near_probes"] < census["rows"]:
-            asking = rows.filter(F.col("_probe")).select(self._home_tile().alias("_tile"), F.col("_first").alias("_period"))
-            copies = Lookup(asking.distinct()).join(copies, ["_tile", "_period"], "left_semi")
-        if census["largest_block"] > rows_per_task(reports.sparkSession):
-            copies = self._copy_to_slices(copies)
-        else:
-            copies = copies.withColumn("_slice", F.lit(0))
+        is_crowded = census.largest_block > rows_per_task(reports.sparkSession)
+        copies = (self._with_smaller_tiles(rows) if is_crowded else self)._copies(rows, census, is_crowded)
         period_seconds = self.period_seconds
         return map_groups(
             copies,
@@ -156,8 +162,7 @@ class Blocks:
             return F.lit(0)
         return _tile_number([self._tile_index(F.col(axis)) for axis in self.reach.axes])
 
-    def _census(self, rows: DataFrame) -> dict[str, int]:
-        """One pass that tells which of the safeguards against skew this input needs."""
+    def _census(self, rows: DataFrame) -> Census:
         blocks = rows.groupBy(self._home_tile().alias("_tile"), "_first").agg(
             F.count("*").alias("rows"),
             F.count_if(F.col("_last") - F.col("_first") > 1).alias("long_lived"),
@@ -172,7 +177,32 @@ class Blocks:
             F.min(asking_period).alias("first_period"),
             F.max(asking_period).alias("last_period"),
         ).first()
-        return {name: value or 0 for name, value in totals.asDict().items()}
+        return Census(**{name: value or 0 for name, value in totals.asDict().items()})
+
+    def _with_smaller_tiles(self, rows: DataFrame) -> Blocks:
+        """A layout whose tiles see about a task's worth of distinct points per lookback, or fewer."""
+        if self.tile_radii is None:
+            return self
+        moments = rows.groupBy(self._home_tile(), period_index("arrived_at", self.lookback_seconds))
+        points = moments.agg(F.approx_count_distinct(F.xxhash64(*self.reach.axes), rsd=0.2).alias("points"))
+        fitting = self.tile_radii * rows_per_task(rows.sparkSession) // points.agg(F.max("points")).first()[0]
+        return replace(self, tile_radii=max(_SMALLEST_TILE_RADII, min(self.tile_radii, fitting)))
+
+    def _copies(self, rows: DataFrame, census: Census, is_crowded: bool) -> DataFrame:
+        """Every row once for each (``_tile``, ``_period``, ``_slice``) in which it matters."""
+        in_range = {
+            "_first": F.greatest("_first", F.lit(census.first_period - 1)),
+            "_last": F.least("_last", F.lit(census.last_period + 1)),
+        }
+        # A few reports dated far ahead can simply be copied to every period; many have to be summed first.
+        many_last_long = census.long_lived * (census.last_period - census.first_period + 2) > census.rows
+        copies = self._copy_to_tiles(rows).withColumns(in_range)
+        copies = self._copy_to_steps(copies, ["_tile"], "_period", summed=many_last_long)
+        copies = copies.filter(F.col("_period").between(census.first_period, census.last_period))
+        if 2 * census.rows_near_probes < census.rows:
+            asking = rows.filter("_probe").select(self._home_tile().alias("_tile"), F.col("_first").alias("_period"))
+            copies = Lookup(asking.distinct()).join(copies, ["_tile", "_period"], "left_semi")
+        return self._copy_to_slices(copies) if is_crowded or many_last_long else copies.withColumn("_slice", F.lit(0))
 
     def _copy_to_tiles(self, rows: DataFrame) -> DataFrame:
         if self.tile_radii is None:
@@ -186,37 +216,46 @@ class Blocks:
         return rows.withColumns({"_tile": tile, "_probe": F.col("_probe") & (tile == self._home_tile())}).drop(*indexes)
 
     def _copy_to_slices(self, copies: DataFrame) -> DataFrame:
+        """Within an instant expiries come first, and a hash separates the sources that have no ``seq``."""
         block = ["_tile", "_period"]
-        order = KeyedOrder(copies, block, ["_arrival", "seq"])
-        before_any_seq = F.lit(None).cast(copies.schema["seq"].dataType)
-        sliced = order.with_slices(copies, _first=["_arrival", "seq"], _last=["_expiry", before_any_seq])
-        return self._copy_to_steps(sliced.fillna(0, ["_first", "_last"]), block, "_slice", summed=order.is_sliced)
+
+        def event(is_arrival: Column) -> dict[str, Column]:
+            time = F.when(is_arrival, F.col("_arrival")).otherwise(F.col("_expiry"))
+            return {"_time": time, "_is_arrival": is_arrival, "seq": F.col("seq"), "_hash": F.hash(*copies.columns)}
+
+        either = event(F.col("_is_arrival"))
+        events = copies.withColumn("_is_arrival", F.explode(F.lit([True, False]))).withColumns(either)
+        order = KeyedOrder(events, block, list(either))
+        arrives, expires = (list(event(F.lit(is_arrival)).values()) for is_arrival in (True, False))
+        sliced = order.with_slices(copies, _first=arrives, _last=expires).fillna(0, ["_first", "_last"])
+        return self._copy_to_steps(sliced, block, "_slice", summed=order.is_sliced)
 
     def _copy_to_steps(self, rows: DataFrame, keys: Sequence[str], step: str, summed: bool) -> DataFrame:
         """Copy each row to the periods or slices ``_first`` to ``_last``. It stays a probe only in the first."""
         first, last = F.col("_first"), F.col("_last")
         rows = rows.filter(first <= last)
-        steps = F.array_distinct(F.array(first, last)) if summed else F.sequence(first, last)
-        copies = rows.withColumn(step, F.explode(steps))
-        copies = copies.withColumn("_probe", F.col("_probe") & (F.col(step) == first)).drop("_first", "_last")
         if not summed:
-            return copies
+            copies = rows.withColumn(step, F.explode(F.sequence(first, last)))
+            return copies.withColumn("_probe", F.col("_probe") & (F.col(step) == first)).drop("_first", "_last")
 
-        lasting = rows.filter(last - first > 1)
         site = [*keys, *self.reach.axes, *self.traits]
-        inner_steps = F.explode(F.sequence(first + 1, last - 1))
-        by_train = _sum_sources(lasting, [*site, "train_id", "_first", "_last"])
-        if self.pool_trains:
-            pooled = _sum_sources(lasting, [*site, "_first", "_last"]).withColumn(step, inner_steps)
-            probing = copies.filter(F.col("_probe")).select(*keys, "train_id", step).distinct()
-            own = by_train.join(probing, [*keys, "train_id"]).filter((first < F.col(step)) & (F.col(step) < last))
-            spread = pooled.withColumn("_own_weight", F.lit(0)).unionByName(
-                own.withColumn("_weight", F.lit(0)), allowMissingColumns=True
-            )
-        else:
-            spread = by_train.withColumn(step, inner_steps)
-        standing = _sum_sources(spread, [*site, "train_id", step]).withColumn("_probe", F.lit(False))
-        return copies.unionByName(standing, allowMissingColumns=True)
+        carried = stored(_sum_sources(rows.filter(first < last), [*site, "train_id", "_first", "_last", "_expiry"]))
+        later = [carried.withColumn(step, last)]
+        lasting = carried.filter(last - first > 1)
+        if not self.pool_trains:
+            spread = lasting.withColumn(step, F.explode(F.sequence(first + 1, last - 1)))
+            later.append(_sum_sources(spread, [*site, "train_id", step]))
+        elif not lasting.isEmpty():
+            probed = rows.filter("_probe").select(*keys, "train_id", first).distinct()
+            probing = Lookup(probed.groupBy(*keys, "train_id").agg(F.collect_list(first).alias("_probed")))
+            outlasted = F.filter("_probed", lambda probe: (first < probe) & (probe < last))
+            own = probing.join(lasting, [*keys, "train_id"], "inner").withColumn(step, F.explode(outlasted))
+            later.append(_sum_sources(own.withColumn("_weight", F.lit(0)), [*site, "train_id", step]))
+            later.append(_pooled_sources(lasting, site, step))
+        copies = rows.withColumn(step, first)
+        for sources in later:
+            copies = copies.unionByName(sources.withColumn("_probe", F.lit(False)), allowMissingColumns=True)
+        return copies.drop("_first", "_last")
 
 
 def _run_scene(task: Callable[[Scene], Iterable[pa.Table]], scene: Scene) -> list[pa.Table]:
@@ -236,14 +275,32 @@ def _tile_number(indexes: Sequence[Column]) -> Column:
 
 def _sum_sources(sources: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One weighted source per group, standing in the place of the group's latest report."""
-    return (
-        sources.groupBy(*keys)
-        .agg(
-            F.sum("_weight").alias("_weight"),
-            F.sum("_own_weight").alias("_own_weight"),
-            F.max("_expiry").alias("_expiry"),
-            F.max(F.struct("_arrival", "seq")).alias("_latest"),
-        )
-        .select("*", "_latest.*")
-        .drop("_latest")
+    sums = {
+        "_weight": F.sum("_weight"),
+        "_own_weight": F.sum("_own_weight"),
+        "_expiry": F.max("_expiry"),
+        "_latest": F.max(F.struct("_arrival", "seq")),
+    }
+    summed = sources.groupBy(*keys).agg(*(value.alias(name) for name, value in sums.items() if name not in keys))
+    return summed.select("*", "_latest.*").drop("_latest")
+
+
+def _pooled_sources(lasting: DataFrame, site: Sequence[str], step: str) -> DataFrame:
+    """One source without a train per site and step, from a running sum of the weights that come and go."""
+
+    def change(at: Column, by: Column) -> Column:
+        return F.struct(at.alias("_from"), by.alias("_change"))
+
+    weight = F.col("_weight")
+    ends = F.array(change(F.col("_first") + 1, weight), change(F.col("_last"), -weight))
+    changes = lasting.select(*site, F.inline(ends)).groupBy(*site, "_from").agg(F.sum("_change").alias("_change"))
+    in_time = Window.partitionBy(*site).orderBy("_from")
+    levels = changes.withColumns({"_weight": F.sum("_change").over(in_time), "_until": F.lead("_from").over(in_time)})
+    return levels.filter(weight > 0).select(
+        *site,
+        weight,
+        F.explode(F.sequence("_from", F.col("_until") - 1)).alias(step),
+        F.lit(0).alias("_own_weight"),
+        F.lit(-_FOREVER).alias("_arrival"),
+        F.lit(_FOREVER).alias("_expiry"),
     )

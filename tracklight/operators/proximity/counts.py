@@ -138,7 +138,8 @@ def _count_own(scene: Scene, reach: Reach) -> np.ndarray:
     stride = len(probes) + 1
     places = scene.train[probes] * stride + by_train
     sources = scene.sources("_own_weight")
-    start, stop = (np.searchsorted(places, scene.train[sources] * stride + end[sources]) for end in (scene.start, scene.stop))
+    own_node = scene.train[sources] * stride
+    start, stop = (np.searchsorted(places, own_node + end[sources]) for end in (scene.start, scene.stop))
     top = Level(scene.points(reach), probes, scene.train[probes])
     return tally(scene, spans_within(top, Spans(sources, start, stop), reach.radius), scene.column("_own_weight"))
 

@@ -30,7 +30,9 @@ def train_estimates(hourly_sketches: DataFrame) -> DataFrame:
     """Distinct trains per stop by hour, by day and overall, from the sketches alone."""
     hour = F.col("hour_start")
     periods = {"hour": hour, "day": period_start(hour, DAY), "all": F.lit(None).cast("timestamp")}
-    levels = F.array(*(F.struct(F.lit(name).alias("level"), start.alias("period_start")) for name, start in periods.items()))
+    levels = F.array(
+        *(F.struct(F.lit(name).alias("level"), start.alias("period_start")) for name, start in periods.items())
+    )
     return (
         hourly_sketches.select("*", F.inline(levels))
         .groupBy("level", "period_start", "current_stop_id")

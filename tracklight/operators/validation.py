@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ LENGTH_LIMITS = (
 )
 
 
+@cache
 def reject_reason() -> Column:
     """The first rule that a staging row breaks, or null. Empty text and out-of-range coordinates break none."""
     reason = (
@@ -27,7 +30,8 @@ def reject_reason() -> Column:
         .when(F.col("event_timestamp").isNull(), "missing_time")
     )
     for column, limit, too_long in LENGTH_LIMITS:
-        reason = reason.when(F.length(column) > limit, too_long)
+        # The number of bytes is known without reading the text, and settles nearly every row.
+        reason = reason.when((F.octet_length(column) > limit) & (F.length(column) > limit), too_long)
     return reason
 
 

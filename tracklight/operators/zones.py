@@ -15,8 +15,8 @@ from tracklight.rules import DEFAULT_MULTIPLIER
 from tracklight.schemas import STOPPED_AT
 from tracklight.sources.folders import measured_checkpoint
 
-# A zone of typical size is about this many grid cells wide.
-_CELLS_ACROSS_A_ZONE = 5
+# A zone of typical size spans this many grid cells. Rays run east, so flat cells meet fewer edges.
+_CELLS_ACROSS_A_ZONE = {"lon": 4, "lat": 16}
 
 
 def with_polygons(zones: DataFrame) -> DataFrame:
@@ -36,9 +36,9 @@ def with_polygons(zones: DataFrame) -> DataFrame:
 class ZoneIndex:
     """A point-in-polygon join as an equi-join on grid cells.
 
-    A cell lists the zones that overlap it, each with only the edges that a ray from the cell towards the east can
-    meet, so an outline of a thousand points costs a position a few tests. Cells are sized by the root mean square
-    of the zones' extents, which keeps the index proportional to the number of zones however large some are.
+    A cell lists the zones that overlap it. One that covers it wholly needs no test, and any other comes with only
+    the edges that a ray from the cell towards the east can meet. Cells are sized by the root mean square of the
+    zones' extents, which keeps the index proportional to the number of zones however large some are.
 
     A position meets at most one index row. With a broadcast index the join therefore needs no shuffle, and does
     not care how many positions share a point.
@@ -50,7 +50,7 @@ class ZoneIndex:
             with_polygons(zones.select("zone_id", "multiplier", "wkt")).filter("readable").drop("wkt"),
             typical=F.sqrt(F.avg(extent * extent)),
         )
-        self._cell_size = (sizes["typical"] or 1.0) / _CELLS_ACROSS_A_ZONE
+        self._cell_size = {axis: (sizes["typical"] or 1.0) / cells for axis, cells in _CELLS_ACROSS_A_ZONE.items()}
         self._cells = Lookup(self._index(self.readable_zones))
         lon, lat = F.col("lon"), F.col("lat")
         self._containing = F.filter("_candidates", lambda zone: edges_enclose(zone["rings"], lon, lat))["zone"]
@@ -78,30 +78,44 @@ class ZoneIndex:
             .drop("_decisive_id")
         )
 
-    def _cell(self, coordinate: Column) -> Column:
-        return F.floor(coordinate / self._cell_size)
+    def _cell(self, axis: str, coordinate: Column) -> Column:
+        return F.floor(coordinate / self._cell_size[axis])
 
     def _with_candidates(self, positions: DataFrame, how: str = "left") -> DataFrame:
-        cells = {f"_cell_{axis}": F.when(is_finite(axis), self._cell(F.col(axis))) for axis in ("lon", "lat")}
+        cells = {f"_cell_{axis}": F.when(is_finite(axis), self._cell(axis, F.col(axis))) for axis in self._cell_size}
         return self._cells.join(positions.withColumns(cells), list(cells), how)
 
     def _index(self, zones: DataFrame) -> DataFrame:
-        column, row = F.col("_cell_lon"), F.col("_cell_lat")
+        column, row, rings = F.col("_cell_lon"), F.col("_cell_lat"), F.col("rings")
 
         def every_cell(axis: str) -> Column:
-            return F.explode(F.sequence(self._cell(F.col(f"min_{axis}")), self._cell(F.col(f"max_{axis}"))))
+            return F.explode(F.sequence(*(self._cell(axis, F.col(f"{end}_{axis}")) for end in ("min", "max"))))
 
         def edges_that(matter: Callable[[Column], Column]) -> Column:
-            return F.transform("rings", lambda edges: F.filter(edges, matter))
+            return F.transform(rings, lambda edges: F.filter(edges, matter))
 
+        def reach_the_row(edge: Column) -> Column:
+            return row.between(self._cell("lat", edge["y1"]), self._cell("lat", edge["y2"]))
+
+        def are_not_west(edge: Column) -> Column:
+            return self._cell("lon", F.greatest(edge["x1"], edge["x2"])) >= column
+
+        def are_not_east(edge: Column) -> Column:
+            return self._cell("lon", F.least(edge["x1"], edge["x2"])) <= column
+
+        centre = (column + 0.5) * self._cell_size["lon"], (row + 0.5) * self._cell_size["lat"]
+        to_test = F.when(F.exists(F.flatten(rings), are_not_east), rings).when(edges_enclose(rings, *centre), F.array())
+        candidate = F.struct(F.struct("zone_id", "multiplier").alias("zone"), rings)
         return (
             zones.withColumn("rings", F.transform("polygon", ring_edges))
             .withColumn("_cell_lat", every_cell("lat"))
-            .withColumn("rings", edges_that(lambda edge: row.between(self._cell(edge["y1"]), self._cell(edge["y2"]))))
+            .withColumn("rings", edges_that(reach_the_row))
             .withColumn("_cell_lon", every_cell("lon"))
-            .withColumn("rings", edges_that(lambda edge: self._cell(F.greatest(edge["x1"], edge["x2"])) >= column))
+            .withColumn("rings", edges_that(are_not_west))
+            .withColumn("rings", evaluated_once(to_test))
+            .filter(rings.isNotNull())
             .groupBy(column, row)
-            .agg(F.collect_list(F.struct(F.struct("zone_id", "multiplier").alias("zone"), "rings")).alias("_candidates"))
+            .agg(F.collect_list(candidate).alias("_candidates"))
         )
 
 

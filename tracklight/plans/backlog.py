@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tracklight.jobs.backlog import BacklogReplay, read_json_lines, reconcile, repair_proximity, write_json_lines
 from tracklight.jobs.facts import load_scored_facts
+from tracklight.operators.backlog_health import batch_contents
+from tracklight.operators.messages import decode_backlog
 from tracklight.schemas import STAGING_FIELDS
 from tracklight.session import rows_per_task
 from tracklight.sources.folders import scratch_folder
-from tracklight.sources.inputs import read_input, read_inputs
+from tracklight.sources.inputs import read_input, read_inputs, use_all_cores
 from tracklight.sources.sinks import FolderSink
 from tracklight.sources.tables import Table
 
@@ -24,6 +26,11 @@ def backlog_record_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_lines(spark, folder).select("seq", "iso_time", "payload", *STAGING_FIELDS)
 
 
+def backlog_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What waits in the backlog, batch by batch, and how much of it a replay would set aside or repeat."""
+    return batch_contents(decode_backlog(use_all_cores(read_input(spark, data_dir, "backlog_records"))))
+
+
 def backlog_bulk_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the whole backlog was drained into it in one write."""
     folder = scratch_folder(spark, "replay")
@@ -37,7 +44,8 @@ def backlog_ordered_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_input(spark, data_dir, "backlog_records")
     folder = scratch_folder(spark, "replay")
     sink = FolderSink(spark, folder / "staging")
-    rows_per_write = min(records.count() // _FEWEST_WRITES + 1, rows_per_task(spark) * spark.sparkContext.defaultParallelism)
+    largest_write = rows_per_task(spark) * spark.sparkContext.defaultParallelism
+    rows_per_write = min(records.count() // _FEWEST_WRITES + 1, largest_write)
     delivered = BacklogReplay(spark, folder, sink).in_order(records, rows_per_write)
     pending = (delivered - F.col("delivery_position")).alias("pending_after")
     return sink.read().select("record_id", "batch_id", "delivery_position", pending, "train_id", "event_timestamp")

@@ -1,12 +1,13 @@
 """What the queries of ``backlog`` return, in DuckDB SQL."""
 
-from tracklight.plans.common_sql import CONTACTS
+from tracklight.plans.common_sql import CONTACTS, VALID
 
 _REPORT = "train_id, route_id, current_status, current_stop_id, event_timestamp, final_lat, final_lon"
 
 _RECORDS = r"""
 payloads AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS doc,
+    SELECT *,
+           CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS doc,
            doc ->> 'event_timestamp' AS iso
     FROM backlog_records
 ),
@@ -59,3 +60,13 @@ FROM counted r JOIN missed p ON epoch_us(p.diverted_at) < arrival AND epoch_us(p
 WHERE p.train_id <> r.train_id
   AND sqrt((p.final_lon - lon) * (p.final_lon - lon) + (p.final_lat - lat) * (p.final_lat - lat)) <= 0.0027e0
 GROUP BY seq, r.train_id, n"""
+
+BACKLOG_BATCH_AUDIT = f"""
+WITH {_RECORDS},
+staged_positions AS (SELECT *, diverted_at AS arrived_at FROM records),
+{VALID}
+SELECT batch_id, min(diverted_at) AS diverted_at, count(*) AS record_count,
+       count(*) FILTER (NOT readable) AS unreadable_count, count(*) FILTER (readable AND copy > 1) AS repeat_count,
+       count(*) FILTER (readable AND record_id NOT IN (SELECT record_id FROM valid)) AS invalid_count
+FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, readable, {_REPORT}) AS copy FROM records)
+GROUP BY batch_id"""

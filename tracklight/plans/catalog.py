@@ -7,7 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklight.plans import backlog, feeds, maps, predictions, proximity, schedule, scoring, service, streams, topic, zones
+from tracklight.plans import (
+    backlog,
+    feeds,
+    maps,
+    predictions,
+    proximity,
+    schedule,
+    scoring,
+    service,
+    streams,
+    topic,
+    zones,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -9,6 +9,14 @@ valid AS (
       AND coalesce(length(current_status), 0) <= 50 AND coalesce(length(current_stop_id), 0) <= 50
 )"""
 
+UNREPEATED = """
+unrepeated AS (
+    SELECT * FROM staged_positions
+    QUALIFY coalesce(epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER (
+        PARTITION BY train_id, route_id, current_status, current_stop_id, event_timestamp, final_lat, final_lon
+        ORDER BY arrived_at, seq) > 600000000, true)
+)"""
+
 # Every valid row with each earlier row of another train that is dated within five minutes of its arrival.
 RECENT_PAIRS = f"""{VALID},
 recent_pairs AS (

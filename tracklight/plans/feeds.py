@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklight.jobs.archives import audit_snapshots
-from tracklight.operators.feed_health import failure_streaks, frozen_spells, poll_counts, train_changes
+from tracklight.operators.feed_health import failure_streaks, frozen_spells, poll_counts, polling_yield, train_changes
 from tracklight.sources.folders import scratch_folder
 from tracklight.sources.inputs import read_input
 
@@ -33,3 +33,8 @@ def feed_frozen_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_train_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full snapshots reduced to a log of the trains that appeared, moved on or vanished."""
     return train_changes(read_input(spark, data_dir, "feed_snapshots"))
+
+
+def feed_polling_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what each feed delivers per hour is news, to choose how often it is polled."""
+    return polling_yield(read_input(spark, data_dir, "feed_snapshots"))

@@ -22,7 +22,8 @@ moves AS (
 TRACKER_PLAYBACK = f"""
 WITH {VALID},
 frames AS (
-    SELECT unnest(generate_series(ceil(min(arrival) / 60e6)::BIGINT, floor(max(arrival) / 60e6)::BIGINT)) * 60000000 AS frame
+    SELECT unnest(generate_series(ceil(min(arrival) / 60e6)::BIGINT, floor(max(arrival) / 60e6)::BIGINT))
+           * 60000000 AS frame
     FROM valid
 )
 SELECT make_timestamptz(frame) AS frame_at, train_id, seq, event_timestamp, lon, lat
@@ -65,7 +66,8 @@ nearest AS (
     SELECT lon, lat, (
         SELECT min(struct_pack(
             distance := sqrt((lon - stop_lon) * (lon - stop_lon) + (lat - stop_lat) * (lat - stop_lat)), stop_id))
-        FROM stops WHERE location_type = 1 AND stop_id IS NOT NULL AND isfinite(stop_lon) AND isfinite(stop_lat)) AS best
+        FROM stops
+        WHERE location_type = 1 AND stop_id IS NOT NULL AND isfinite(stop_lon) AND isfinite(stop_lat)) AS best
     FROM (SELECT DISTINCT lon, lat FROM on_globe)
 )
 SELECT seq, best.stop_id AS station_id, best.distance,
@@ -103,7 +105,8 @@ FROM moves WHERE speed_mps > 40"""
 TRACK_RESAMPLE = f"""
 WITH {MOVES},
 between_points AS (
-    SELECT *, unnest(generate_series(floor(dated0 / 30e6)::BIGINT + 1, ceil(dated / 30e6)::BIGINT - 1)) * 30000000 AS tick
+    SELECT *, unnest(generate_series(floor(dated0 / 30e6)::BIGINT + 1, ceil(dated / 30e6)::BIGINT - 1))
+              * 30000000 AS tick
     FROM moves WHERE dated - dated0 <= 120000000
 )
 SELECT train_id, event_timestamp AS tick_at, lon, lat, false AS interpolated FROM moves WHERE dated % 30000000 = 0

@@ -12,7 +12,8 @@ counts AS (
     SELECT seq, count(*) FILTER (distance <= 0.0027e0) AS by_degrees,
            count(*) FILTER ({great_circle("lon", "lat", "other_lon", "other_lat")} <= 300) AS by_metres
     FROM recent_pairs
-    WHERE age < 120 AND abs(lat - other_lat) < 0.01 AND abs(lat) <= 90 AND abs(other_lat) <= 90 AND abs(other_lon) <= 180
+    WHERE age < 120 AND abs(lat - other_lat) < 0.01
+      AND abs(lat) <= 90 AND abs(other_lat) <= 90 AND abs(other_lon) <= 180
     GROUP BY seq
 )
 SELECT seq, coalesce(by_degrees, 0) AS degree_count, coalesce(by_metres, 0) AS metre_count,
@@ -21,7 +22,9 @@ FROM valid LEFT JOIN counts USING (seq) WHERE abs(lat) <= 90 AND abs(lon) <= 180
 
 PROXIMITY_PARAMETER_SWEEP = f"""
 WITH {RECENT_PAIRS},
-choices AS (SELECT *, unnest([60, 120, 300]) AS lookback_seconds FROM unnest([1350, 2700, 5400]) t(radius_microdegrees)),
+choices AS (
+    SELECT *, unnest([60, 120, 300]) AS lookback_seconds FROM unnest([1350, 2700, 5400]) t(radius_microdegrees)
+),
 counts AS (
     SELECT radius_microdegrees, lookback_seconds, seq, count(*) AS n
     FROM (SELECT * FROM recent_pairs WHERE distance < 0.006)
@@ -48,7 +51,9 @@ marked AS (
     SELECT *, coalesce(lag(n) OVER train < 2 OR arrival - lag(arrival) OVER train > 600000000, true) AS opens
     FROM counted WINDOW train AS (PARTITION BY train_id ORDER BY arrival, seq)
 ),
-spells AS (SELECT *, count_if(opens) OVER (PARTITION BY train_id ORDER BY arrival, seq) AS spell FROM marked WHERE n >= 2)
+spells AS (
+    SELECT *, count_if(opens) OVER (PARTITION BY train_id ORDER BY arrival, seq) AS spell FROM marked WHERE n >= 2
+)
 SELECT first(seq ORDER BY arrival, seq) AS first_seq, train_id, min(arrived_at) AS started_at,
        max(arrived_at) AS ended_at, count(*) AS report_count, max(n) AS peak_count
 FROM spells GROUP BY train_id, spell"""

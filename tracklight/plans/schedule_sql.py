@@ -5,7 +5,7 @@ from tracklight.plans.common_sql import great_circle
 _CSV = r"""
 files AS (
     SELECT *, [
-        [nullif(CASE WHEN regexp_full_match(field, '"([^"]|"")*"') THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+        [nullif(if(regexp_full_match(field, '"([^"]|"")*"'), replace(field[2:-2], '""', '"'), field), '')
          FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)]
         FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') IF line <> ''] AS lines
     FROM schedule_files
@@ -16,9 +16,10 @@ csv_records AS (
     FROM files
 ),
 stop_records AS (
-    SELECT *, fields[list_position(header, 'stop_id')] AS stop_id, fields[list_position(header, 'stop_name')] AS stop_name,
-           try_cast(regexp_extract(fields[list_position(header, 'stop_lat')], '^[+-]?\d+(\.\d+)?$') AS DOUBLE) AS stop_lat,
-           try_cast(regexp_extract(fields[list_position(header, 'stop_lon')], '^[+-]?\d+(\.\d+)?$') AS DOUBLE) AS stop_lon
+    SELECT *, fields[list_position(header, 'stop_id')] AS stop_id,
+        fields[list_position(header, 'stop_name')] AS stop_name,
+        try_cast(regexp_extract(fields[list_position(header, 'stop_lat')], '^[+-]?\d+(\.\d+)?$') AS DOUBLE) AS stop_lat,
+        try_cast(regexp_extract(fields[list_position(header, 'stop_lon')], '^[+-]?\d+(\.\d+)?$') AS DOUBLE) AS stop_lon
     FROM csv_records WHERE file_name = 'stops.txt'
 )"""
 
@@ -80,7 +81,8 @@ changes AS (
 )
 SELECT publisher, stop_id, count(state) OVER stop::INT AS version_no, state.stop_name, state.stop_lat, state.stop_lon,
        release_id AS from_release, lead(release_id) OVER stop AS to_release,
-       CASE WHEN lead(state) OVER stop IS NOT NULL THEN 'changed' WHEN to_release IS NOT NULL THEN 'dropped' END AS ended_by
+       CASE WHEN lead(state) OVER stop IS NOT NULL THEN 'changed'
+            WHEN to_release IS NOT NULL THEN 'dropped' END AS ended_by
 FROM changes WINDOW stop AS (PARTITION BY publisher, stop_id ORDER BY release_id, file_id) QUALIFY state IS NOT NULL"""
 
 STOPS_DATABASE_SNAPSHOT = "SELECT stop_id, stop_name, stop_lat, stop_lon, location_type, parent_station FROM stops"

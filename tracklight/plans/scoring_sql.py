@@ -1,6 +1,6 @@
 """What the queries of ``scoring`` return, in DuckDB SQL."""
 
-from tracklight.plans.common_sql import SCORED, VALID
+from tracklight.plans.common_sql import SCORED, UNREPEATED, VALID
 
 FACT_CONSTRAINT_REJECTS = """
 SELECT seq, train_id, CASE
@@ -55,3 +55,27 @@ SELECT ['day_route', 'day', 'route', 'all'][grouping(day, route_id) + 1] AS leve
        sum(current_score)::BIGINT AS total_score, sum((10 + 50 * n) * (m - 1))::BIGINT AS zone_bonus
 FROM (SELECT *, make_timestamp(arrival)::DATE AS day FROM scored)
 GROUP BY CUBE (day, route_id) HAVING count(*) > 0"""
+
+TRACKER_GHOST_TRAINS = f"""
+WITH {VALID},
+shown AS (
+    SELECT *, max(arrival) OVER () AS clock, max(arrived_at) OVER (PARTITION BY train_id) AS last_heard,
+           row_number() OVER (PARTITION BY train_id ORDER BY arrival DESC, seq DESC) - 1 AS hidden_count
+    FROM valid QUALIFY row_number() OVER (PARTITION BY train_id ORDER BY dated DESC, arrival DESC, seq DESC) = 1
+)
+SELECT train_id, seq AS shown_seq, event_timestamp AS shown_event, last_heard, hidden_count,
+       epoch_us(last_heard) < clock - 600000000 AS silent
+FROM shown WHERE dated > clock"""
+
+_ROUTE_TOTALS = f"""
+WITH {SCORED}
+SELECT route_id, count(*) AS report_count, count(*) FILTER (in_zone) AS crowded_count,
+       sum(current_score)::BIGINT AS total_score
+FROM scored GROUP BY route_id"""
+
+REPEAT_SCORE_INFLATION = f"""
+SELECT whole.*, kept.report_count AS kept_report_count, kept.crowded_count AS kept_crowded_count,
+       kept.total_score AS kept_total_score
+FROM ({_ROUTE_TOTALS}) whole
+JOIN (WITH {UNREPEATED} FROM (WITH staged_positions AS (FROM unrepeated) FROM ({_ROUTE_TOTALS}))) kept
+ON whole.route_id IS NOT DISTINCT FROM kept.route_id"""

@@ -1,6 +1,6 @@
 """What the queries of ``streams`` return once they have caught up, in DuckDB SQL."""
 
-from tracklight.plans.common_sql import MESSAGES, SCORED, STAGED_MESSAGES, VALID, ZONE_HITS
+from tracklight.plans.common_sql import MESSAGES, SCORED, STAGED_MESSAGES, UNREPEATED, VALID, ZONE_HITS
 from tracklight.plans.scoring_sql import LIVE_TRACKER
 
 TOPIC_TO_STAGING_STREAM = f"WITH {STAGED_MESSAGES} SELECT * EXCLUDE (published_at) FROM staged_messages"
@@ -34,11 +34,7 @@ SELECT train_id, route_id, current_status, current_stop_id, event_timestamp, lon
        dated >= max(arrival) OVER () - 600000000 AS live
 FROM valid QUALIFY row_number() OVER (PARTITION BY train_id ORDER BY dated DESC, arrival DESC, seq DESC) = 1"""
 
-STREAM_REPORT_DEDUP = """
-SELECT * FROM staged_positions
-QUALIFY coalesce(epoch_us(arrived_at) - lag(epoch_us(arrived_at)) OVER (
-    PARTITION BY train_id, route_id, current_status, current_stop_id, event_timestamp, final_lat, final_lon
-    ORDER BY arrived_at, seq) > 600000000, true)"""
+STREAM_REPORT_DEDUP = f"WITH {UNREPEATED} SELECT * FROM unrepeated"
 
 STREAM_ROUTE_ACTIVITY = """
 SELECT to_timestamp(began) AS window_start, route_id, count(*) AS report_count, count(DISTINCT train_id) AS train_count,

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklight.jobs.archives import archive_topic
+from tracklight.operators.backlog_health import backlog_by_outage
 from tracklight.operators.messages import decode_messages
-from tracklight.operators.topic_health import backlog_by_outage, coordinate_sources, offset_gaps, unknown_stops
+from tracklight.operators.topic_health import coordinate_sources, offset_gaps, unknown_stops
 from tracklight.schemas import MESSAGE_FIELDS
 from tracklight.sources.folders import scratch_folder
 from tracklight.sources.inputs import read_input, read_inputs, use_all_cores

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklight.jobs.dimensions import load_zones
+from tracklight.operators.crossings import named_positions, stays, zone_crossings
 from tracklight.operators.validation import with_lon_lat
 from tracklight.operators.zones import ZoneIndex, hourly_activity
 from tracklight.sources.folders import scratch_folder
@@ -46,3 +47,9 @@ def zone_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic of each zone per hour, and the zones that get none."""
     staging, zones = read_inputs(spark, data_dir, "staged_positions", "multiplier_zones")
     return hourly_activity(with_lon_lat(use_all_cores(staging)), zones)
+
+
+def zone_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay of a train in a zone and how long it lasted, to see which zones pay for merely passing through."""
+    staging, zones = read_inputs(spark, data_dir, "staged_positions", "multiplier_zones")
+    return stays(zone_crossings(named_positions(use_all_cores(staging)), ZoneIndex(zones)))

@@ -1,6 +1,7 @@
 """What the queries of ``zones`` return, in DuckDB SQL."""
 
 from tracklight.plans.common_sql import ZONE_HITS
+from tracklight.plans.streams_sql import STREAM_ZONE_CROSSINGS
 
 _POSITIONS_IN_ZONES = f"""
 points AS (
@@ -36,3 +37,11 @@ SELECT zone_id, to_timestamp(floor(epoch_us(arrived_at) / 3600e6) * 3600) AS hou
        count(seq) AS report_count, count(DISTINCT train_id) AS train_count,
        count(*) FILTER (current_status = 'STOPPED_AT') AS stopped_count
 FROM readable LEFT JOIN (SELECT * FROM in_zones WHERE train_id IS NOT NULL) USING (zone_id) GROUP BY ALL"""
+
+ZONE_STAYS = f"""
+SELECT train_id, zone_id, (row_number() OVER visits + 1) // 2 AS stay_no, arrived_at AS entered_at,
+       lead(arrived_at) OVER visits AS left_at, (epoch_us(left_at) - epoch_us(entered_at)) / 1e6 AS seconds
+FROM ({STREAM_ZONE_CROSSINGS})
+WINDOW visits AS (PARTITION BY train_id, zone_id ORDER BY arrived_at, seq)
+QUALIFY crossing = 'enter'
+"""

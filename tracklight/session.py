@@ -13,6 +13,20 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.tracklight.rowsPerTask"
 BROADCAST_BYTES = "spark.tracklight.broadcastBytes"
 
+# Settings of Spark that suit these jobs. No result depends on them.
+RECOMMENDED_SETTINGS = {
+    # A stream would otherwise keep the intermediate results of every micro-batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Unlike the default type, this one has statistics, so that filters on time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a small micro-batch be written as one file.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Micro-batches are planned anew each time; these keep generated code and spare calls into the JVM.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The size above which one key's rows are split over several tasks."""
@@ -24,6 +38,10 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one JVM."""
     master = spark.sparkContext.master

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklight.sources.database import Database
+from tracklight.sources.fact_table import FactTable
 from tracklight.sources.sinks import DatabaseSink, FolderSink, Sink
 from tracklight.sources.tables import Table
 from tracklight.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -17,7 +18,9 @@ def open_table(spark: SparkSession, address: str) -> DataFrame:
     """``jdbc:<table>`` in the configured database, a table that one of the jobs wrote, or any Parquet path."""
     if address.startswith(_DATABASE):
         return Database.from_settings(spark).read(spark, address.removeprefix(_DATABASE))
-    table = Table(spark, address)
+    table, facts = Table(spark, address), FactTable(spark, address)
+    if facts.exists():
+        return facts.read()
     return table.read() if table.parts() else spark.read.parquet(address)
 
 

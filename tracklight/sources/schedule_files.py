@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tracklight.functions.columns import evaluated_once
 from tracklight.functions.csv_text import split_fields, split_lines
+from tracklight.session import shuffle_partitions
 
 # Long files are dealt out to tasks in stretches of this many lines.
 _LINES_PER_STRETCH = 2000
@@ -76,7 +77,7 @@ def explode_records(files: DataFrame) -> DataFrame:
     return (
         files.filter(F.size(lines) > 0)
         .select(*others, F.inline(stretches))
-        .repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_id", "_start")
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "_start")
         .select(*others, "_start", F.posexplode("_lines").alias("_offset", "line"))
         .select(*others, (F.col("_start") + F.col("_offset")).alias("record_no"), "line")
         .withColumn("fields", evaluated_once(split_fields("line")))

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracklight.functions.time import MICROS
+from tracklight.functions.time import MICROS, not_older_than
 from tracklight.sources.folders import Folder
 
 _NOTES_FILE = "_notes.json"
@@ -52,13 +53,18 @@ class Table:
         parts = self.parts(before)
         return self.notes(parts[-1]) if parts else {}
 
+    def current_parts(self, before: int | None = None) -> list[int]:
+        """The ``parts`` that no later one of them supersedes."""
+        parts = self.parts(before)
+        first_part = self.notes(parts[-1]).get("first_part", 0) if parts else 0
+        return [part for part in parts if part >= first_part]
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, or the rows it held before part ``before`` was written."""
-        parts = self.parts(before)
+        parts = self.current_parts(before)
         if not parts:
             raise FileNotFoundError(f"nothing has been written to {self.folder}")
-        first_part = self.notes(parts[-1]).get("first_part", 0)
-        return self.read_parts([part for part in parts if part >= first_part])
+        return self.read_parts(parts)
 
     def read_parts(self, parts: Sequence[int]) -> DataFrame:
         schema = StructType.fromJson(self.notes(parts[-1])["schema"])
@@ -67,9 +73,8 @@ class Table:
 
     def read_or_empty(self, schema: StructType | str, before: int | None = None) -> DataFrame:
         """Like ``read``, for a table that may not have been written yet."""
-        if self.parts(before):
-            return self.read(before)
-        return no_rows(self.spark, schema)
+        parts = self.current_parts(before)
+        return self.read_parts(parts) if parts else no_rows(self.spark, schema)
 
     def append(self, rows: DataFrame, part: int | None = None, **notes: Any) -> int:
         """Add a part, by default the next, unless it is there already. Returns its number of rows."""
@@ -148,16 +153,14 @@ def later_clock(*clocks: int | None) -> int | None:
 class RollingTable:
     """Rows that expire once ``time_column`` is more than ``keep_seconds`` behind a clock.
 
-    Within a part, rows are filed under an instant that none of them is dated after. Expiry therefore deletes
-    whole folders and never rewrites a file, and a row dated far ahead does not hold back the rest of its part.
+    A part is retired once the clock at which it was written is that old. Its few rows that were dated ahead and are
+    still current move into the newest part, so the table never has more parts than ``keep_seconds`` took to write.
     """
 
-    _SHELF = "dated_until"
-
     def __init__(self, spark: SparkSession, path: str | Folder, time_column: str, keep_seconds: int) -> None:
-        self._table = Table(spark, path, partition_by=[self._SHELF])
+        self._table = Table(spark, path)
         self._time_column = time_column
-        self._keep = keep_seconds * MICROS
+        self._keep_seconds = keep_seconds
 
     def has(self, part: int) -> bool:
         return self._table.has(part)
@@ -165,44 +168,37 @@ class RollingTable:
     def clock(self, before: int | None = None) -> int | None:
         return self._table.latest_notes(before).get("clock")
 
-    def append(self, rows: DataFrame, clock: int | None, part: int | None = None) -> int:
+    def append(self, rows: DataFrame, clock: int | None, part: int | None = None) -> None:
         """Advance the clock and add the rows that are still current."""
         clock = later_clock(clock, self.clock(before=part))
-        now = F.lit(clock).cast("long")
-        ahead = F.unix_micros(self._time_column) - now
-        # Shelves for future-dated rows widen sixteenfold each time, which bounds their number.
-        shelves_ahead = F.pow(16.0, F.ceil(F.log(16.0, F.greatest(ahead / self._keep, F.lit(1.0)))))
-        margin = F.when(ahead > 0, F.least(shelves_ahead * self._keep, F.lit(4e18)).cast("long")).otherwise(0)
-        current = rows.filter(ahead >= -self._keep).withColumn(self._SHELF, margin + now)
-        return self._table.append(current, part, clock=clock)
+
+        def is_retired(earlier: int) -> bool:
+            written_at = self._table.notes(earlier)["clock"]
+            return written_at is None or written_at < clock - self._keep_seconds * MICROS
+
+        parts = self._table.current_parts(before=part)
+        retired = list(takewhile(is_retired, parts))
+        if retired:
+            rows = rows.unionByName(self._table.read_parts(retired))
+        first_part = retired[-1] + 1 if retired else min(parts, default=0)
+        self._table.append(self._unexpired(rows, clock), part, clock=clock, first_part=first_part)
 
     def expire(self) -> None:
-        """Delete the expired folders that this run wrote. Call it once nothing needs the earlier state any more."""
+        """Delete the retired parts that this run wrote. Call it once nothing needs the earlier state any more."""
         for folder in self.expired_folders():
             folder.discard()
 
     def expired_folders(self) -> list[Folder]:
-        """Folders that hold only expired rows. Those of earlier runs stay listed until someone removes them."""
-        cutoff = self._cutoff()
-        expired = []
-        for part in self._table.parts()[:-1]:
-            written_at = self._table.notes(part)["clock"]
-            if written_at is not None and written_at >= cutoff:
-                break
-            folder = self._table.part_folder(part)
-            shelves = folder.numbered(self._SHELF)
-            past = [folder / f"{self._SHELF}={shelf}" for shelf in shelves if shelf < cutoff]
-            expired += [folder] if len(past) == len(shelves) else past
-        return expired
+        """The retired parts. Those of earlier runs stay listed until someone removes them."""
+        retired = self._table.parts(before=self._table.latest_notes().get("first_part", 0))
+        return [self._table.part_folder(part) for part in retired]
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The unexpired rows; one that is exactly ``keep_seconds`` old stays."""
-        cutoff = self._cutoff(before)
-        is_current = (F.col(self._SHELF) >= cutoff) & (F.unix_micros(self._time_column) >= cutoff)
-        return self._table.read(before).filter(is_current).drop(self._SHELF)
+        return self._unexpired(self._table.read(), self.clock())
 
     def read_or_empty(self, schema: StructType | str, before: int | None = None) -> DataFrame:
-        return self.read(before) if self._table.parts(before) else self._table.read_or_empty(schema, before)
+        return self._unexpired(self._table.read_or_empty(schema, before), self.clock(before))
 
-    def _cutoff(self, before: int | None = None) -> int:
-        return (self.clock(before) or 0) - self._keep
+    def _unexpired(self, rows: DataFrame, clock: int | None) -> DataFrame:
+        return rows.filter(not_older_than(self._time_column, self._keep_seconds, clock))

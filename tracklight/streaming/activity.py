@@ -135,11 +135,12 @@ class BusiestStopsStream(StreamJob):
         news = batch.withColumns({"count_estimate": F.lit(1).cast("long"), "messages": F.lit(1)})
         summary = self.summary.read_or_empty(news.schema, before=batch_id)
         counts = news.unionByName(summary, allowMissingColumns=True).groupBy("current_stop_id")
-        with cached(counts.agg(F.sum(estimate).alias("count_estimate"), F.count("messages").alias("messages"))) as merged:
+        merged = counts.agg(F.sum(estimate).alias("count_estimate"), F.count("messages").alias("messages"))
+        with cached(merged):
             messages = merged.agg(F.sum("messages")).first()[0] or 0
             largest = merged.select(estimate).orderBy(estimate.desc()).take(self._counters + 1)
             discount = largest[-1][0] if len(largest) > self._counters else 0
-            kept = merged.filter(estimate > discount).select("current_stop_id", (estimate - discount).alias("count_estimate"))
+            kept = merged.filter(estimate > discount).withColumn("count_estimate", estimate - discount).drop("messages")
             self.summary.replace(kept.repartition(1), batch_id, messages=self._total(batch_id) + messages)
 
     def busiest(self, share: float = 0.005) -> DataFrame:

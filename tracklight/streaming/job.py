@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tracklight.operators.ordered import with_rank_among
-from tracklight.session import rows_per_task
+from tracklight.session import rows_per_task, settings
 from tracklight.sources.folders import Folder
 from tracklight.sources.inputs import use_all_cores
 from tracklight.sources.tables import Table
@@ -22,6 +24,8 @@ DEFAULT_TRIGGER = "1 second"
 # The trigger that processes what the source holds now and then stops.
 UNTIL_CAUGHT_UP = "available-now"
 
+_WITHOUT_PAUSE = "0 seconds"
+
 # A replayed micro-batch gives each core at most this many tasks' worth of rows.
 _REPLAY_TASKS_PER_CORE = 8
 
@@ -47,6 +51,8 @@ class StreamJob(ABC):
     splitting of hot keys included, which a per-key state function could not do.
     """
 
+    query_settings: ClassVar[dict[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str | Folder) -> None:
         self.spark = spark
         self.folder = Folder(spark, folder)
@@ -61,8 +67,7 @@ class StreamJob(ABC):
         """Handle one prepared micro-batch, which may have been handled before."""
 
     def start(self, stream: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        writer = self.prepare(stream).writeStream.foreachBatch(self.process)
-        return triggered(writer.option("checkpointLocation", self.checkpoint.path), trigger).start()
+        return self._start(stream, trigger, self.process)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that the stream holds now, then stop."""
@@ -72,22 +77,41 @@ class StreamJob(ABC):
         """Play an archived table to the job as micro-batches of similar size, in the order of its ``clock`` column.
 
         A file stream knows no order within a table. So the archive is written once as a folder per stretch of time,
-        and the folders are handed to the stream one by one, with a restart from the checkpoint after each.
+        and each micro-batch ends by moving the next folder into the stream's sight.
         """
         cuts = _time_cuts(archive, clock, min_batches)
-        staged, inbox = self.folder.fresh("_replay"), self.folder / "inbox"
+        staged, inbox = self.folder.fresh("_stretches"), self.folder.fresh("inbox")
         cut_array = F.from_json(F.lit(str(cuts)), "array<long>")
         stretches = with_rank_among(use_all_cores(archive), "stretch", F.unix_micros(clock), cut_array, len(cuts))
         stretches.write.partitionBy("stretch").parquet(staged.path)
         if not staged.numbered("stretch"):
             archive.write.parquet((staged / "stretch=0").path)
-        arrivals = self.spark.readStream.schema(archive.schema).option("recursiveFileLookup", "true")
-        for stretch in staged.numbered("stretch"):
-            delivered = inbox.fresh("stretch")
-            (staged / f"stretch={stretch}").rename_to(delivered)
-            self.catch_up(arrivals.parquet(inbox.path))
-            delivered.discard()
+        waiting = deque(staged.numbered("stretch"))
+
+        def hand_over() -> None:
+            if waiting:
+                stretch = waiting.popleft()
+                (staged / f"stretch={stretch}").rename_to(inbox / str(stretch))
+
+        def process_and_hand_over(batch: DataFrame, batch_id: int) -> None:
+            self.process(batch, batch_id)
+            hand_over()
+
+        hand_over()
+        arrivals = self.spark.readStream.schema(archive.schema).parquet(inbox.path, recursiveFileLookup=True)
+        query = self._start(arrivals, _WITHOUT_PAUSE, process_and_hand_over)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
         staged.discard()
+        inbox.discard()
+
+    def _start(self, stream: DataFrame, trigger: str, process: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        writer = self.prepare(stream).writeStream.foreachBatch(process)
+        # A query copies the session's settings when it starts.
+        with settings(self.spark, self.query_settings):
+            return triggered(writer.option("checkpointLocation", self.checkpoint.path), trigger).start()
 
 
 class WatermarkJob(StreamJob):

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklight.functions.time import not_older_than, period_index, seconds_between
+from tracklight.functions.time import not_older_than
+from tracklight.operators.repeats import drop_repeats
 from tracklight.operators.scoring import latest_arrival
 from tracklight.schemas import STAGING_FIELDS
 from tracklight.session import in_parallel
@@ -14,24 +15,6 @@ from tracklight.sources.tables import RollingTable, Table
 from tracklight.streaming.job import StreamJob
 
 
-def drop_repeats(staging: DataFrame, within_seconds: int = 600) -> DataFrame:
-    """Drop each row that an equal report, dropped or not, preceded by at most ``within_seconds``.
-
-    Of the copies in one period of that length only the first can stay. So an aggregation, which combines on the
-    map side, removes any number of them, and the window sees one row per report and period.
-    """
-    first = F.struct("arrived_at", "seq", "final_lat", "final_lon")
-    periods = staging.groupBy(*STAGING_FIELDS, period_index("arrived_at", within_seconds).alias("period")).agg(
-        F.min(first).alias("first"), F.max("arrived_at").alias("last_seen")
-    )
-    seen_before = F.lag("last_seen").over(Window.partitionBy(*STAGING_FIELDS).orderBy("period"))
-    return (
-        periods.withColumn("pause", seconds_between(seen_before, "first.arrived_at"))
-        .filter(F.col("pause").isNull() | (F.col("pause") > within_seconds))
-        .select("first.seq", "first.arrived_at", *STAGING_FIELDS[:-2], "first.final_lat", "first.final_lon")
-    )
-
-
 class DeduplicationStream(StreamJob):
     """Appends to the table ``reports`` the staging rows that ``drop_repeats`` keeps.
 

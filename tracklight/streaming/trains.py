@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tracklight.functions.columns import is_finite, non_empty
+from tracklight.functions.columns import non_empty
 from tracklight.functions.time import not_older_than, seconds_between
+from tracklight.operators.crossings import named_positions, with_zone_ids, zone_crossings
 from tracklight.operators.ordered import KeyedOrder, running_max, running_sum
 from tracklight.operators.scoring import latest_arrival, latest_per_train
-from tracklight.operators.validation import with_lon_lat
 from tracklight.operators.zones import ZoneIndex
 from tracklight.schemas import ARRIVAL_ORDER
-from tracklight.session import in_parallel, settings
+from tracklight.session import in_parallel
 from tracklight.sources.folders import Folder
 from tracklight.sources.tables import KeyedTable, Table
-from tracklight.streaming.job import DEFAULT_TRIGGER, StreamJob, WatermarkJob, cached
+from tracklight.streaming.job import StreamJob, WatermarkJob, cached
 
 SILENCE_SECONDS = 600
 
@@ -28,6 +27,9 @@ def _last_arrivals(rows: DataFrame) -> DataFrame:
 class SessionStream(WatermarkJob):
     """Tracks spells in service with session windows. The watermark closes a spell without the train's help."""
 
+    # Merging sessions before the shuffle keeps a train that floods the stream from flooding one task.
+    query_settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -40,11 +42,6 @@ class SessionStream(WatermarkJob):
         self._disorder = disorder
         self.closed = Table(spark, self.folder / "sessions")
 
-    def start(self, stream: DataFrame, trigger: str = DEFAULT_TRIGGER) -> StreamingQuery:
-        # Merging sessions before the shuffle keeps a train that floods the stream from flooding one task.
-        with settings(self.spark, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}):
-            return super().start(stream, trigger)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         report = F.struct(*ARRIVAL_ORDER, "current_stop_id")
         return (
@@ -83,7 +80,11 @@ class StallAlertStream(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | Folder, stall_seconds: int = 300, silence_seconds: int = SILENCE_SECONDS
+        self,
+        spark: SparkSession,
+        folder: str | Folder,
+        stall_seconds: int = 300,
+        silence_seconds: int = SILENCE_SECONDS,
     ) -> None:
         super().__init__(spark, folder)
         self._stall_seconds = stall_seconds
@@ -152,37 +153,13 @@ class ZoneCrossingStream(StreamJob):
         self.crossings = Table(spark, self.folder / "crossings")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        positions = with_lon_lat(stream).filter(non_empty("train_id") & is_finite("lon") & is_finite("lat"))
-        return positions.select("train_id", *ARRIVAL_ORDER, "lon", "lat")
+        return named_positions(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        latest = with_zone_ids(_last_arrivals(batch), self._zones)
+        known = self._whereabouts.read_or_empty(latest.schema, before=batch_id)
         in_parallel(
             self.spark,
-            lambda: self.crossings.append(self._crossings(batch, batch_id), batch_id),
-            lambda: self._whereabouts.upsert(self._with_zone_ids(_last_arrivals(batch)), batch_id),
-        )
-
-    def _with_zone_ids(self, positions: DataFrame) -> DataFrame:
-        zone_ids = F.coalesce(F.col("zones")["zone_id"], F.array())
-        return self._zones.with_zones(positions).select("train_id", *ARRIVAL_ORDER, zone_ids.alias("zone_ids"))
-
-    def _crossings(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        tagged = self._with_zone_ids(batch)
-        # Without an arrival, what is known from earlier micro-batches sorts first and is told from the news.
-        known = self._whereabouts.read_or_empty(tagged.schema, before=batch_id).drop(*ARRIVAL_ORDER)
-        rows = tagged.unionByName(known.filter(F.size("zone_ids") > 0), allowMissingColumns=True)
-        now, before = F.col("zone_ids"), F.coalesce("previous.zone_ids", F.array())
-        crossed: Column = F.concat(F.array_except(now, before), F.array_except(before, now))
-        return (
-            KeyedOrder(batch, ["train_id"], ARRIVAL_ORDER)
-            .with_previous(rows, ["zone_ids"])
-            .filter(F.col("seq").isNotNull())
-            .withColumn("zone_id", F.explode(crossed))
-            .select(
-                "seq",
-                "zone_id",
-                "train_id",
-                "arrived_at",
-                F.when(F.array_contains(now, F.col("zone_id")), "enter").otherwise("exit").alias("crossing"),
-            )
+            lambda: self.crossings.append(zone_crossings(batch, self._zones, known), batch_id),
+            lambda: self._whereabouts.upsert(latest, batch_id),
         )
