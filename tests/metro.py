@@ -295,6 +295,8 @@ def _shapes() -> Iterator[tuple]:
         ("E.out", None, 50.0, 50.0),
         ("E.out", 35, math.nan, -38.39),
         ("E.out", 36, 41.2, None),
+        ("N.in", 9999, 41.5, -38.1),
+        ("E.in", 9999, -60.0, 170.0),
         ("one point", 1, 41.0, -38.0),
         (None, 1, 41.0, -38.0),
     ]
