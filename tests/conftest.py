@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 from tests.metro import Metro
 from tracklight.session import BROADCAST_BYTES, RECOMMENDED_SETTINGS, ROWS_PER_TASK
 
+# Thousands of tiny jobs gain more from a JVM that warms up quickly than from one that runs fast.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -25,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.driver.memory", "3g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder} -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder} {_QUICK_START}")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -345,4 +345,5 @@ def _schedule_files() -> list[tuple]:
         ("beta", 8, "Stops.txt", "stop_id\n99999999999999999999\n"),
         ("gamma", 1, "stops.txt", "stop_name\nNo id column\n"),
         ("delta", 1, "calendar.txt", "\n\nday\nMonday"),
+        *(("daily", n, "stops.txt", f"{_STOPS_HEADER}\nA,Name {n // 40},1,1\nB{n % 3 // 2},,2,2") for n in range(260)),
     ]

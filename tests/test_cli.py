@@ -22,6 +22,7 @@ def run(spark, tmp_path):
     inputs = {
         "feed": arrow_table([(1, 1, "feed", at(0), 200, feed_body(vehicles))], "feed_snapshots"),
         "outlines": arrow_table([zone], "multiplier_zones"),
+        "no_outlines": arrow_table([], "multiplier_zones"),
         "staged": arrow_table([report(1, 0, "A"), report(2, 200, "B", final_lat=41.3)], "staged_positions"),
         "backlog": arrow_table([(1, 0, at(0), '{"train_id": "T9"}')], "backlog_records"),
     }
@@ -58,6 +59,11 @@ def test_batch_commands(run, table):
     assert values_of(table("@past/history"), "current_score") == [30, 180]
     run("score --staging @staged --zones @outlines --destination @scored --radius 0.2 --lookback 300")
     assert values_of(table("@scored/facts"), "current_score") == [30, 180]
+    run("repair --facts @scored/facts --backlog @backlog")
+    run("rescore --facts @scored/facts --zones @no_outlines")
+    assert values_of(table("@scored/facts"), "current_score") == [10, 60]
+    run("upgrade --source @staged --destination @upgraded")
+    assert values_of(table("@upgraded"), "in_zone") == [False, False]
     run("replay --backlog @backlog --sink @replayed --folder @replay --rows-per-write 10")
     assert values_of(table("@replayed"), "train_id") == ["T9"]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tracklight.operators.proximity.blocks import Blocks, Reach
 from tracklight.operators.proximity.contacts import encounters
 from tracklight.operators.proximity.counts import with_nearby_trains, with_proximity_count, with_proximity_estimate
 from tracklight.operators.proximity.nearest import with_nearest_neighbour
+from tracklight.operators.proximity.spread import potato_catches
 from tracklight.operators.validation import valid_reports, valid_rows
 from tracklight.plans.proximity import approx_proximity_count
 from tracklight.rules import ScoringRules
@@ -55,6 +57,17 @@ def _neighbours(reports, radius, lookback):
     return reports, is_neighbour, distance
 
 
+def _catches(reports, is_neighbour):
+    for _, game in groupby(enumerate(reports), key=lambda entry: entry[1].arrived_at.timestamp() // 3600):
+        holders, holding = set(), np.zeros(len(reports), dtype=bool)
+        for place, row in game:
+            starts = not holders and is_neighbour[place].sum() >= 2
+            if row.train_id not in holders and (starts or (is_neighbour[place] & holding).any()):
+                holders.add(row.train_id)
+                yield row.seq, starts
+            holding[place] = row.train_id in holders
+
+
 @pytest.fixture(scope="module")
 def found(request, either_session):
     def run_operators(traffic):
@@ -64,6 +77,7 @@ def found(request, either_session):
             "trains": rows_of(with_nearby_trains(reports, RULES), "seq", "proximity_count", "nearby_trains"),
             "nearest": rows_of(with_nearest_neighbour(reports, RULES), "seq", "nearest_seq"),
             "pairs": rows_of(encounters(reports, RULES), "train_a", "train_b", "contact_count"),
+            "catches": rows_of(potato_catches(reports, RULES), "caught_seq", "starter"),
         }
 
     with started_cases(request, "traffic", run_operators) as running:
@@ -85,6 +99,7 @@ def test_operators_agree_with_all_pairs(found, traffic):
     assert results["trains"] == sorted(trains)
     assert results["nearest"] == sorted(nearest)
     assert results["pairs"] == sorted((*pair, count) for pair, count in pairs.items())
+    assert results["catches"] == sorted(_catches(reports, is_neighbour))
 
 
 def _assert_within_bounds(reports, estimates):

@@ -67,7 +67,7 @@ def test_a_declared_schema_keeps_the_zeros_that_inference_drops(spark, tmp_path)
 
 def test_merging_releases_one_by_one_and_twice_gives_the_whole_history(spark, odd_dir, tmp_path):
     files = read_input(spark, odd_dir, "schedule_files")
-    for releases in ("release_id = 1", "release_id = 2", "release_id > 2", "true"):
+    for releases in ("release_id <= 1", "release_id = 2", "release_id > 2", "true"):
         history = merge_stop_history(files.filter(releases), str(tmp_path))
     assert_matches_sql(history.read(), schedule_sql.STOPS_HISTORY_MERGE, odd_dir)
 

@@ -164,3 +164,10 @@ def test_a_session_is_written_without_waiting_for_its_train(spark, tmp_path):
     job.replay(staging(spark, [report(1, 0, "GONE"), report(2, 50), report(3, 650)]), min_batches=1)
     assert values_of(job.closed.read(), "train_id") == ["GONE"]
     assert rows_of(job.sessions(), "train_id", "report_count", "closed") == [("GONE", 1, True), ("T1", 2, False)]
+
+
+def test_a_second_archive_continues_where_the_first_ended(spark, tmp_path):
+    for archive in ([report(1, 0), report(2, 100)], [report(3, 300)]):
+        job = StallAlertStream(spark, str(tmp_path))
+        job.replay(staging(spark, archive))
+    assert rows_of(job.alerts.read(), "seq", "report_count") == [(3, 3)]

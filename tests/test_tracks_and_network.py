@@ -17,6 +17,14 @@ from tracklight.plans import maps, service, service_sql
 from tracklight.session import ROWS_PER_TASK
 
 
+@pytest.fixture(scope="module", params=[200_000, 16], ids=["within_tasks", "by_joins"])
+def session(request, spark):
+    """A session whose tasks hold any track or graph, and one in which Spark has to do the iterating."""
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, request.param)
+    return session
+
+
 @pytest.fixture(scope="module")
 def tracks(metro):
     points = defaultdict(dict)
@@ -40,14 +48,14 @@ def _simplify(track):
     return _simplify(track[: split + 1]) | _simplify(track[split:])
 
 
-def test_simplified_tracks(either_session, tracks, odd_dir):
+def test_simplified_tracks(session, tracks, odd_dir):
     expected = sorted(seq for track in tracks.values() for seq in _simplify(track))
-    assert values_of(maps.track_simplify(either_session, odd_dir), "seq") == expected
+    assert values_of(maps.track_simplify(session, odd_dir), "seq") == expected
 
 
-def test_a_long_straight_track_keeps_only_its_ends(cramped):
+def test_a_long_straight_track_keeps_only_its_ends(session):
     straight = [report(n, n, final_lat=41 + n / 1024) for n in range(400)]
-    assert values_of(Tracks(staging(cramped, straight)).simplified(), "seq") == [0, 399]
+    assert values_of(Tracks(staging(session, straight)).simplified(), "seq") == [0, 399]
 
 
 def _metres(a, b):
@@ -71,20 +79,13 @@ def test_geojson_features_hold_every_point_exactly(either_session, tracks, odd_d
         assert row["length_m"] == pytest.approx(sum(map(_metres, track, track[1:])), abs=1e-4)
 
 
-@pytest.fixture(scope="module", params=[200_000, 16], ids=["within_tasks", "by_joins"])
-def graph_session(request, spark):
-    session = spark.newSession()
-    session.conf.set(ROWS_PER_TASK, request.param)
-    return session
-
-
 @pytest.fixture(scope="module")
 def segments(odd_dir):
     rows = sql_result(service_sql.SEGMENT_TRAVEL_TIMES, odd_dir).to_pylist()
     return {(row["from_stop_id"], row["to_stop_id"]): row for row in rows}
 
 
-def test_quickest_paths_equal_floyd_warshall(graph_session, segments, odd_dir):
+def test_quickest_paths_equal_floyd_warshall(session, segments, odd_dir):
     best = {ends: (row["median_seconds"], 1) for ends, row in segments.items() if row["hop_count"] >= 2}
     stops = {stop for ends in best for stop in ends}
     for via in stops:
@@ -92,7 +93,7 @@ def test_quickest_paths_equal_floyd_warshall(graph_session, segments, odd_dir):
             detour = tuple(a + b for a, b in zip(best[start, via], best[via, end]))
             best[start, end] = min(best.get((start, end), detour), detour)
     expected = in_order((*ends, *path) for ends, path in best.items())
-    assert rows_of(service.network_travel_times(graph_session, odd_dir)) == expected
+    assert rows_of(service.network_travel_times(session, odd_dir)) == expected
 
 
 def _page_rank(hop_counts):
@@ -110,8 +111,8 @@ def test_flow_ranks_are_the_stationary_distribution(spark, segments, odd_dir):
     assert rows_of(service.stop_flow_rank(spark, odd_dir)) == expected
 
 
-def test_flow_ranks_with_dead_ends_and_separate_parts(graph_session):
+def test_flow_ranks_with_dead_ends_and_separate_parts(session):
     hop_counts = {(f"feeder{n}", "hub"): n + 1 for n in range(16)}
     hop_counts |= {("hub", "left"): 3, ("hub", "right"): 1, ("x", "y"): 2}
-    hops = frame(graph_session, Counter(hop_counts).elements(), "from_stop_id string, to_stop_id string")
+    hops = frame(session, Counter(hop_counts).elements(), "from_stop_id string, to_stop_id string")
     assert rows_of(flow_ranks(hops)) == _page_rank(hop_counts)

@@ -12,10 +12,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from tracklight.jobs.backlog import BacklogReplay
+from tracklight.jobs.backlog import BacklogReplay, repair_proximity
 from tracklight.jobs.database import publish_tables
 from tracklight.jobs.dimensions import load_zones
-from tracklight.jobs.facts import backfill_history, load_scored_facts
+from tracklight.jobs.facts import backfill_history, load_scored_facts, rescore_zones, upgrade_schema
 from tracklight.jobs.schedule import GTFS_MANIFEST, load_schedule_folders, load_single_schedule
 from tracklight.operators.messages import union_feeds
 from tracklight.plans.catalog import all_queries
@@ -23,6 +23,7 @@ from tracklight.rules import DEFAULT_RULES, ScoringRules
 from tracklight.session import RECOMMENDED_SETTINGS
 from tracklight.sources.addresses import open_sink, open_table, open_topic
 from tracklight.sources.database import Database
+from tracklight.sources.fact_table import FactTable
 from tracklight.streaming.ingest import SNAPSHOT_SCHEMA, StagingStream, publish_feeds, published_count
 from tracklight.streaming.job import DEFAULT_TRIGGER, UNTIL_CAUGHT_UP
 from tracklight.streaming.tracker import LiveTrackerStream
@@ -37,6 +38,7 @@ _ARGUMENTS = {
     "backlog": "table of JSON backlog records",
     "data": "folder of input tables, each named <table>.parquet",
     "destination": "folder for the output tables",
+    "facts": "folder of the fact table that the score command wrote",
     "folder": "folder for the job's checkpoint and state; a restart resumes from it",
     "sink": "where rows are delivered: a folder or jdbc:<table>",
     "source": "folder to read",
@@ -99,6 +101,23 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_history(archive, stops, zones, args.destination, _rules(args))
 
 
+def rescore(spark: SparkSession, args: Namespace) -> None:
+    """Bring the scores of stored facts in line with the present zones."""
+    changed = rescore_zones(FactTable(spark, args.facts), open_table(spark, args.zones))
+    log.info("rescored %d facts", changed.count())
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Add to the counts of stored facts the neighbours that sat in a backlog."""
+    repaired = repair_proximity(FactTable(spark, args.facts), open_table(spark, args.backlog), _rules(args))
+    log.info("repaired %d facts", repaired.count())
+
+
+def upgrade(spark: SparkSession, args: Namespace) -> None:
+    """Write facts stored under older layouts as one table in the current layout."""
+    upgrade_schema(spark, args.source, args.destination)
+
+
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Deliver the pending records of a backlog: in one write, or oldest first in bounded writes."""
     job, records = BacklogReplay(spark, args.folder, open_sink(spark, args.sink)), open_table(spark, args.backlog)
@@ -135,6 +154,9 @@ def build_parser() -> ArgumentParser:
     _add_rules(_add_trigger(command(track, "topic", "stops", "zones", "sink", "folder")))
     _add_rules(command(score, "staging", "zones", "destination"))
     _add_rules(command(backfill, "archive", "stops", "zones", "destination"))
+    command(rescore, "facts", "zones")
+    _add_rules(command(repair, "facts", "backlog"))
+    command(upgrade, "destination").add_argument("--source", required=True, nargs="+", help="folders of old facts")
     command(replay, "backlog", "sink", "folder").add_argument("--rows-per-write", type=int, help="keep the queue order")
     querying = command(query, "data")
     querying.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklight.operators.lookup import Lookup
-from tracklight.operators.schedule import STOP_VALUES, STOPS_FILE, stop_versions, typed_stops
+from tracklight.operators.schedule import STOPS_FILE, stop_versions, typed_stops
 from tracklight.operators.shapes import line_points
 from tracklight.operators.zones import with_polygons
 from tracklight.session import in_parallel
@@ -41,14 +41,11 @@ def merge_stop_history(files: DataFrame, destination: str | Folder) -> Table:
     stop_files = Lookup(applied).join(files.filter(F.col("file_name") == STOPS_FILE), ["publisher"])
     newer = stop_files.filter(F.col("applied").isNull() | (F.col("release_id") > F.col("applied")))
 
-    stop = ["publisher", "stop_id"]
-    versions_so_far = history.groupBy(*stop).agg(F.max("version_no").alias("versions_so_far"))
-    touched = (
-        stop_versions(newer, history.filter(F.col("to_release").isNull()))
-        .join(versions_so_far, stop, "left")
-        .withColumn("version_no", (F.zeroifnull("versions_so_far") + F.col("new_versions")).cast("int"))
-        .select(*stop, "version_no", *STOP_VALUES, "from_release", "to_release", "ended_by")
-    )
+    stop, is_open = ["publisher", "stop_id"], F.col("to_release").isNull()
+    versions = checkpoint(stop_versions(newer, history.filter(is_open)))
+    totals = Lookup(versions.select(*stop).union(history.filter(~is_open).select(*stop)).groupBy(*stop).count())
+    version_no = (F.col("count") - F.col("recency") + 1).cast("int")
+    touched = totals.join(versions, stop).withColumn("version_no", version_no).select(*history.columns)
     table.replace(touched.unionByName(history.join(touched, [*stop, "version_no"], "left_anti")))
     return table
 

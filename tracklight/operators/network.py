@@ -109,18 +109,16 @@ def _paths_within_tasks(edges: DataFrame) -> DataFrame:
     """Every task gets the whole, measured graph and runs Dijkstra's algorithm from its share of the stops."""
     shares = edges.sparkSession.sparkContext.defaultParallelism
 
-    def search(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        table = table.sort_by([(end, "ascending") for end in SEGMENT])
+    def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).sort_by([(end, "ascending") for end in SEGMENT])
         source, target, stop_ids = _numbered_ends(table)
         onward: list[list[tuple[int, int]]] = [[] for _ in range(len(stop_ids))]
         for start, end, micros in zip(source.tolist(), target.tolist(), table["micros"].to_pylist()):
             onward[start].append((end, micros))
-        paths = [path for origin in range(key[0].as_py(), len(stop_ids), shares) for path in _dijkstra(onward, origin)]
-        origins, ends, micros, edge_counts = np.array(paths, dtype=np.int64).reshape(-1, 4).T
-        return pa.table(
-            [stop_ids.take(origins), stop_ids.take(ends), micros, edge_counts.astype(np.int32)],
-            [*SEGMENT, "micros", "edge_count"],
-        )
+        for origin in range(key[0].as_py(), len(stop_ids), shares):
+            origins, ends, micros, edge_counts = np.fromiter(_dijkstra(onward, origin), (np.int64, 4)).T
+            columns = [stop_ids.take(origins), stop_ids.take(ends), micros, edge_counts.astype(np.int32)]
+            yield pa.record_batch(columns, [*SEGMENT, "micros", "edge_count"])
 
     copies = edges.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
     by_share = copies.repartitionById(shares, "share").groupBy("share")

@@ -102,9 +102,10 @@ class Scene:
 class Blocks:
     """How reports are laid out in blocks.
 
-    ``tile_radii`` is the side of a tile in radii; ``None`` makes the whole map one tile. Summed sources keep
-    their train, their position and the ``traits`` columns. With ``pool_trains`` they keep their train only
-    where that train has a probe, which is enough for counting and makes a crowded point cost one row per slice.
+    ``tile_radii`` is the side of a tile in radii. With ``None`` every period is one block that is never sliced,
+    so the caller must have checked its size. Summed sources keep their train, their position and the ``traits``
+    columns. With ``pool_trains`` they keep their train only where that train has a probe, which is enough for
+    counting and makes a crowded point cost one row per slice.
     """
 
     reach: Reach
@@ -199,10 +200,12 @@ class Blocks:
         copies = self._copy_to_tiles(rows).withColumns(in_range)
         copies = self._copy_to_steps(copies, ["_tile"], "_period", summed=many_last_long)
         copies = copies.filter(F.col("_period").between(census.first_period, census.last_period))
-        if 2 * census.rows_near_probes < census.rows:
+        if census.rows > max(2 * census.rows_near_probes, rows_per_task(rows.sparkSession)):
             asking = rows.filter("_probe").select(self._home_tile().alias("_tile"), F.col("_first").alias("_period"))
             copies = Lookup(asking.distinct()).join(copies, ["_tile", "_period"], "left_semi")
-        return self._copy_to_slices(copies) if is_crowded or many_last_long else copies.withColumn("_slice", F.lit(0))
+        if self.tile_radii is not None and (is_crowded or many_last_long):
+            return self._copy_to_slices(copies)
+        return copies.withColumn("_slice", F.lit(0))
 
     def _copy_to_tiles(self, rows: DataFrame) -> DataFrame:
         if self.tile_radii is None:

@@ -41,7 +41,7 @@ def with_counts_by_reach(
     widest = widest or max(reaches.values(), key=lambda reach: reach.radius)
 
     def measure(scene: Scene) -> list[np.ndarray]:
-        return [_count_all(scene, reach) - _count_own(scene, reach) for reach in reaches.values()]
+        return [neighbour_counts(scene, reach) for reach in reaches.values()]
 
     other_axes = {axis for reach in reaches.values() for axis in reach.axes} - set(widest.axes)
     blocks = Blocks(widest, lookback_seconds, traits=tuple(sorted(other_axes)), pool_trains=True)
@@ -91,6 +91,11 @@ def with_proximity_estimate(
     return with_counts_by_reach(placed, reaches, rules.lookback_seconds).drop(*axes)
 
 
+def neighbour_counts(scene: Scene, reach: Reach) -> np.ndarray:
+    """For every row of the scene its number of neighbours, or 0 if it is no probe."""
+    return _count_all(scene, reach) - _count_own(scene, reach)
+
+
 def visible_spans(scene: Scene, reach: Reach) -> tuple[Level, Spans]:
     """The probes of each block as one node, and the stretch of them that each source is visible to."""
     sources = scene.sources()

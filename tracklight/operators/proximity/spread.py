@@ -14,69 +14,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklight.functions.scores import is_crowded
-from tracklight.functions.time import HOUR, period_index
+from tracklight.functions.time import HOUR, period_index, seconds_between
+from tracklight.operators.grouped import run_starts
 from tracklight.operators.lookup import Lookup
 from tracklight.operators.proximity.blocks import Blocks, Reach, Scene
-from tracklight.operators.proximity.counts import tally, visible_spans, with_proximity_count
+from tracklight.operators.proximity.counts import neighbour_counts, tally, visible_spans, with_proximity_count
 from tracklight.operators.proximity.tree import spans_within
-from tracklight.rules import DEFAULT_RULES, ScoringRules
-from tracklight.schemas import PROXIMITY_FIELDS
+from tracklight.rules import CROWD_SIZE, DEFAULT_RULES, ScoringRules
+from tracklight.schemas import ARRIVAL_ORDER, PROXIMITY_FIELDS
 from tracklight.session import rows_per_task
 from tracklight.sources.folders import Iterations
 
-_CATCHES = "game long, train_id string, arrived_at timestamp, seq long"
+_CATCH_FIELDS = ["game", "train_id", "arrived_at", "seq"]
+_CATCHES = "game long, train_id string, arrived_at timestamp, seq long, starter boolean"
 
 
 def potato_catches(reports: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """One row per hour and train that catches the potato, with the report at which it does.
 
-    Each pass lets the potato travel as far as it can inside every block, then keeps each train's earliest catch.
-    Passes repeat for the games in which a catch moved. Where a game fits in one block, one pass settles it.
+    If every game fits a task, with all reports that are dated hours ahead, each is played there from start to end.
+    """
+    reports = reports.select(*PROXIMITY_FIELDS).withColumn("game", period_index("arrived_at", HOUR))
+    is_far_ahead = seconds_between("arrived_at", "event_timestamp") > HOUR
+    games = reports.groupBy("game").agg(F.count("*").alias("own"), F.count_if(is_far_ahead).alias("far_ahead"))
+    largest_game = games.agg(F.max("own") + F.sum("far_ahead")).first()[0] or 0
+    play = _play_within_tasks if largest_game <= rows_per_task(reports.sparkSession) else _play_in_passes
+    return play(reports, rules).select(
+        F.timestamp_seconds(F.col("game") * HOUR).alias("hour_start"),
+        "train_id",
+        F.col("seq").alias("caught_seq"),
+        F.col("arrived_at").alias("caught_at"),
+        "starter",
+    )
+
+
+def _play_within_tasks(reports: DataFrame, rules: ScoringRules) -> DataFrame:
+    reach = Reach(rules.radius)
+
+    def play(scene: Scene) -> Iterator[pa.Table]:
+        crowded = np.flatnonzero(neighbour_counts(scene, reach) >= CROWD_SIZE)
+        starts = crowded[run_starts(scene.block[crowded])]
+        yield _catches(scene, starts, starter=True)
+        yield _catches(scene, _spread(scene, reach, _from_then_on(scene, starts)), starter=False)
+
+    return Blocks(reach, rules.lookback_seconds, tile_radii=None).map(reports, play, _CATCHES)
+
+
+def _play_in_passes(reports: DataFrame, rules: ScoringRules) -> DataFrame:
+    """Each pass lets the potato travel as far as it can inside every block, then keeps each train's earliest catch.
+
+    Passes repeat for the games in which a catch moved, from the earliest such catch on.
     """
-    reports = reports.select(*PROXIMITY_FIELDS)
-    reports = reports.withColumn("game", period_index("arrived_at", HOUR))
-    holders = _starters(reports, rules)
-    busiest_game = reports.groupBy("game").count().agg(F.max("count")).first()[0] or 0
-    one_block_per_game = busiest_game <= rows_per_task(reports.sparkSession)
     reach = Reach(rules.radius)
-    blocks = Blocks(reach, rules.lookback_seconds, tile_radii=None if one_block_per_game else 32, traits=("held_in",))
+    blocks = Blocks(reach, rules.lookback_seconds, traits=("held_in",), pool_trains=True)
+
+    def pass_on(scene: Scene) -> Iterator[pa.Table]:
+        holding = scene.column("held_in") == scene.column("_period")
+        yield _catches(scene, _spread(scene, reach, holding), starter=False)
 
+    arrival = F.struct(*ARRIVAL_ORDER)
     iterations = Iterations(reports.sparkSession, "potato")
-    holders, progress = iterations.advance(holders.withColumn("moved", F.lit(True)), moved=F.count_if("moved"))
+    holders, progress = iterations.advance(_starters(reports, rules), moved=F.count_if("moved"))
     while progress["moved"]:
-        open_games = Lookup(holders.filter("moved").select("game").distinct().withColumn("open", F.lit(True)))
-        rows = Lookup(holders.select("game", "train_id", "catch")).join(reports, ["game", "train_id"])
-        held_in = F.when(F.struct("arrived_at", "seq") >= F.col("catch"), F.col("game"))
-        rows = open_games.join(rows.withColumn("held_in", held_in).drop("catch"), ["game"])
-        caught = blocks.map(rows, lambda scene: _new_catches(scene, reach), _CATCHES, asks=F.col("open").isNotNull())
+        unsettled = Lookup(holders.filter("moved").groupBy("game").agg(F.min("catch").alias("since")))
+        rows = unsettled.join(reports, ["game"], "inner").filter(arrival >= F.col("since"))
+        rows = Lookup(holders.select("game", "train_id", "catch")).join(rows, ["game", "train_id"])
+        rows = rows.select(*reports.columns, F.when(arrival >= F.col("catch"), F.col("game")).alias("held_in"))
+        caught = blocks.map(rows, pass_on, _CATCHES, asks=F.isnull("held_in"))
         holders, progress = iterations.advance(_earliest_catches(holders, caught), moved=F.count_if("moved"))
-        if one_block_per_game:
-            break
-    return holders.select(
-        F.timestamp_seconds(F.col("game") * HOUR).alias("hour_start"),
-        "train_id",
-        F.col("catch.seq").alias("caught_seq"),
-        F.col("catch.arrived_at").alias("caught_at"),
-        "starter",
-    )
+    return holders.select("*", "catch.*")
 
 
 def _starters(reports: DataFrame, rules: ScoringRules) -> DataFrame:
     crowded = with_proximity_count(reports, rules).filter(is_crowded("proximity_count"))
-    first = crowded.groupBy("game").agg(F.min(F.struct("arrived_at", "seq", "train_id")).alias("first"))
-    catch = F.struct("first.arrived_at", "first.seq")
-    return first.select("game", "first.train_id", catch.alias("catch"), F.lit(True).alias("starter"))
+    catch = F.struct(*ARRIVAL_ORDER).alias("catch")
+    first = crowded.groupBy("game").agg(F.min(F.struct(catch, "train_id")).alias("first"))
+    return first.select("game", "first.*", F.lit(True).alias("starter"), F.lit(True).alias("moved"))
 
 
 def _earliest_catches(holders: DataFrame, caught: DataFrame) -> DataFrame:
     """Blocks report only catches that precede the known ones, so each of them counts as a move."""
-    news = caught.select(
-        "game",
-        "train_id",
-        F.struct("arrived_at", "seq").alias("catch"),
-        F.lit(False).alias("starter"),
-        F.lit(True).alias("moved"),
-    )
+    news = caught.withColumns({"catch": F.struct(*ARRIVAL_ORDER), "moved": F.lit(True)}).drop(*ARRIVAL_ORDER)
     return (
         holders.withColumn("moved", F.lit(False))
         .unionByName(news)
@@ -85,18 +103,25 @@ def _earliest_catches(holders: DataFrame, caught: DataFrame) -> DataFrame:
     )
 
 
-def _new_catches(scene: Scene, reach: Reach) -> Iterator[pa.Table]:
+def _spread(scene: Scene, reach: Reach, holding: np.ndarray) -> np.ndarray:
+    """The rows at which further trains catch the potato, given the rows that were sent ``holding`` it."""
     covers = list(spans_within(*visible_spans(scene, reach), reach.radius))
-    row = np.arange(len(scene.rows))
-    holding = scene.column("held_in") == scene.column("_period")
-    never = len(row)
-    caught_at = np.full(scene.train.max() + 1, never)
-    passing = holding
+    held_before, passing = holding, holding
     while passing.any():
         contagious = [(level, spans.where(passing[spans.source])) for level, spans in covers]
         reached = tally(scene, [(level, spans) for level, spans in contagious if len(spans.source)]) > 0
-        catching = np.flatnonzero(reached & ~holding)
-        np.minimum.at(caught_at, scene.train[catching], catching)
-        passing = (row >= caught_at[scene.train]) & ~holding
+        passing = _from_then_on(scene, np.flatnonzero(reached & ~holding)) & ~holding
         holding = holding | passing
-    yield scene.rows.select(["game", "train_id", "arrived_at", "seq"]).take(caught_at[caught_at < never])
+    newly_holding = np.flatnonzero(holding & ~held_before)
+    return newly_holding[np.unique(scene.train[newly_holding], return_index=True)[1]]
+
+
+def _from_then_on(scene: Scene, rows: np.ndarray) -> np.ndarray:
+    """Marks these rows and the later rows of their trains."""
+    earliest = np.full(scene.train.max() + 1, len(scene.rows))
+    np.minimum.at(earliest, scene.train[rows], rows)
+    return np.arange(len(scene.rows)) >= earliest[scene.train]
+
+
+def _catches(scene: Scene, rows: np.ndarray, starter: bool) -> pa.Table:
+    return scene.rows.select(_CATCH_FIELDS).take(rows).append_column("starter", pa.array(np.full(len(rows), starter)))
