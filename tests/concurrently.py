@@ -9,7 +9,7 @@ from typing import Any
 
 import pytest
 
-_CASES_AT_ONCE = 5
+_CASES_AT_ONCE = 8
 
 
 @contextmanager

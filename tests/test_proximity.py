@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import compress, groupby, product
 
 import numpy as np
 import pytest
@@ -57,7 +57,27 @@ def _neighbours(reports, radius, lookback):
     return reports, is_neighbour, distance
 
 
-def _catches(reports, is_neighbour):
+def _counts(reports, is_neighbour, _):
+    return zip((row.seq for row in reports), is_neighbour.sum(axis=1))
+
+
+def _trains(reports, is_neighbour, _):
+    for row, marks in zip(reports, is_neighbour):
+        yield row.seq, marks.sum(), len({other.train_id for other in compress(reports, marks)})
+
+
+def _nearest(reports, is_neighbour, distances):
+    for row, marks, distance in zip(reports, is_neighbour, distances):
+        closest = min(reversed(np.flatnonzero(marks)), key=distance.__getitem__, default=None)
+        yield row.seq, None if closest is None else reports[closest].seq
+
+
+def _pairs(reports, is_neighbour, _):
+    contacts = Counter(tuple(sorted(reports[end].train_id for end in ends)) for ends in np.argwhere(is_neighbour))
+    return [(*pair, count) for pair, count in contacts.items()]
+
+
+def _catches(reports, is_neighbour, _):
     for _, game in groupby(enumerate(reports), key=lambda entry: entry[1].arrived_at.timestamp() // 3600):
         holders, holding = set(), np.zeros(len(reports), dtype=bool)
         for place, row in game:
@@ -68,38 +88,32 @@ def _catches(reports, is_neighbour):
             holding[place] = row.train_id in holders
 
 
+# Each operator with its brute-force version and the columns that it yields.
+OPERATORS = {
+    potato_catches: (_catches, "caught_seq", "starter"),
+    with_proximity_count: (_counts, "seq", "proximity_count"),
+    with_nearby_trains: (_trains, "seq", "proximity_count", "nearby_trains"),
+    with_nearest_neighbour: (_nearest, "seq", "nearest_seq"),
+    encounters: (_pairs, "train_a", "train_b", "contact_count"),
+}
+
+
 @pytest.fixture(scope="module")
 def found(request, either_session):
-    def run_operators(traffic):
+    def run(case):
+        operator, traffic = case
         reports = valid_reports(staging(either_session, TRAFFIC[traffic]))
-        return {
-            "counts": rows_of(with_proximity_count(reports, RULES), "seq", "proximity_count"),
-            "trains": rows_of(with_nearby_trains(reports, RULES), "seq", "proximity_count", "nearby_trains"),
-            "nearest": rows_of(with_nearest_neighbour(reports, RULES), "seq", "nearest_seq"),
-            "pairs": rows_of(encounters(reports, RULES), "train_a", "train_b", "contact_count"),
-            "catches": rows_of(potato_catches(reports, RULES), "caught_seq", "starter"),
-        }
-
-    with started_cases(request, "traffic", run_operators) as running:
+        return rows_of(operator(reports, RULES), *OPERATORS[operator][1:])
+
+    with started_cases(request, "case", run) as running:
         yield running
 
 
-@pytest.mark.parametrize("traffic", TRAFFIC)
-def test_operators_agree_with_all_pairs(found, traffic):
-    reports, is_neighbour, distance = _neighbours(TRAFFIC[traffic], RULES.radius, RULES.lookback_seconds)
-    trains, nearest, pairs = [], [], Counter()
-    for place, row in enumerate(reports):
-        others = np.flatnonzero(is_neighbour[place])
-        trains.append((row.seq, len(others), len({reports[other].train_id for other in others})))
-        closest = min(reversed(others), key=distance[place].__getitem__, default=None)
-        nearest.append((row.seq, None if closest is None else reports[closest].seq))
-        pairs.update(tuple(sorted((row.train_id, reports[other].train_id))) for other in others)
-    results = found[traffic].result()
-    assert results["counts"] == sorted(row[:2] for row in trains)
-    assert results["trains"] == sorted(trains)
-    assert results["nearest"] == sorted(nearest)
-    assert results["pairs"] == sorted((*pair, count) for pair, count in pairs.items())
-    assert results["catches"] == sorted(_catches(reports, is_neighbour))
+@pytest.mark.parametrize("case", list(product(OPERATORS, TRAFFIC)), ids=lambda case: f"{case[0].__name__}-{case[1]}")
+def test_an_operator_agrees_with_all_pairs(found, case):
+    operator, traffic = case
+    expected = OPERATORS[operator][0](*_neighbours(TRAFFIC[traffic], RULES.radius, RULES.lookback_seconds))
+    assert found[case].result() == sorted(expected)
 
 
 def _assert_within_bounds(reports, estimates):

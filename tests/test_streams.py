@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
@@ -132,6 +133,29 @@ def test_retention_deletes_expired_files_and_keeps_future_dated_facts(spark, tmp
     assert sorted(part.name for part in (tmp_path / "facts").iterdir()) == ["part=1", "part=2"]
 
 
+def test_the_live_map_stays_current_through_an_outage_and_bad_messages(spark, tmp_path):
+    def message(number, arrival, **fields):
+        sent = {"latitude": 41.2, "longitude": -38.4, "timestamp": int(at(arrival).timestamp())}
+        return number, 0, number, at(arrival), json.dumps(sent | fields).encode()
+
+    delivered = FolderSink(spark, str(tmp_path / "sink"))
+    tables = frame(spark, [], "stops"), frame(spark, [], "multiplier_zones")
+    job = LiveTrackerStream(spark, str(tmp_path), *tables, FlakySink(delivered, ["down"] * 3))
+    batches = [
+        ([message(1, 0, train_id="A"), message(2, 1, train_id="UNLOCATED", latitude=0)], [("A", 10)]),
+        ([message(3, 5, train_id="B")], [("A", 10), ("B", 60)]),
+        ([message(4, 700, train_id="C"), message(5, 9000)], [("C", 10)]),
+    ]
+    for batch_id, (messages, tracker) in enumerate(batches):
+        job.process(job.prepare(frame(spark, messages, "topic_messages")), batch_id)
+        assert rows_of(job.tracker(), "train_id", "current_score") == tracker
+    assert rows_of(job.quarantine.read(), "seq", "reason") == [(5, "missing_train")]
+    assert job.quarantine.parts() == [0, 2]
+    assert _stored(tmp_path / "facts", "id") == [4]
+    assert job.delivery.replay() == 3
+    assert values_of(delivered.read(), "id") == [1, 3, 4]
+
+
 def test_scoring_forgets_history_that_can_no_longer_count(spark, tmp_path):
     job = ScoringStream(spark, str(tmp_path), frame(spark, [], "multiplier_zones"))
     _feed(job, [report(1, 0, "A")], [report(2, 119, "B")], [report(3, 240, "C")])
