@@ -2,15 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklight.llm import recipe
+from tracklight.llm.decontamination import with_contamination
+from tracklight.llm.pages import with_main_text
+from tracklight.llm.personal_data import with_personal_data
+from tracklight.llm.personal_data.kinds import BASE_KINDS
 from tracklight.llm.sharding import shard_by_bytes
 from tracklight.llm.simhash import near_duplicate_groups
 from tracklight.llm.texts import whole_text
 from tracklight.llm.token_lengths import LengthHistogram, token_counter
-from tracklight.sources.inputs import read_input
+from tracklight.llm.toxicity import ToxicityModel
+from tracklight.sources.inputs import read_input, read_inputs
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the spans of the base kinds."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return with_personal_data(read_input(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(count_of, BASE_KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span["is_base"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +63,36 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, the probability that it is no junk, and whether that selects it."""
+    docs, labels = read_inputs(spark, data_dir, "documents", "labels")
+    scored = recipe.quality_model(docs, labels).score(docs)
+    return scored.select("doc_id", "expected_grade", "tail_probability", "selected")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    pages = with_main_text(read_input(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, even with some words replaced, and of which items."""
+    checked = with_contamination(*read_inputs(spark, data_dir, "documents", "benchmark"))
+    return checked.select("doc_id", "contaminated", "equal_words", "item_ids")
+
+
 def curriculum_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document and the ``positions`` at which, in the order of first use."""
     planned = recipe.planned_mixture(read_input(spark, data_dir, "documents"))
     return planned.select(
         "doc_id", "size", "source_size", "target", "taken", "source", F.col("uses.position").alias("positions")
     ).orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a fifth of the ids are ``held_out``, to judge the scores by."""
+    docs, labels = read_inputs(spark, data_dir, "documents", "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = ToxicityModel.fit(docs, labels.filter(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tracklight.llm.curriculum import plan_mixture, rotating_schedules
+from tracklight.llm.curriculum import plan_mixture, rotating_schedules, training_order
+from tracklight.llm.frames import Carried
+from tracklight.llm.quality import QualityModel
 from tracklight.llm.simhash import SimHash
 
 SHARDS = 24
@@ -17,6 +20,22 @@ BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 
 
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn three grades from ``labels``: 0 for junk, 1 for well-formed but toxic text, 2 for well-formed and civil."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") > 0, F.when(F.col("toxic") > 0, 1).otherwise(2))
+    return QualityModel.fit(docs, labels.select("doc_id", grade.alias("grade")), grades=3)
+
+
 def planned_mixture(docs: DataFrame) -> DataFrame:
     """Plan a mix of one and a half times the corpus, in which no document is read more than twice."""
     return plan_mixture(docs, rotating_schedules(docs, SOURCE_SCHEDULES), BUDGET_SHARE, MAX_EPOCHS)
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The planned mix as whole rows with their own columns, in training order.
+
+    The one use of each source that the plan cuts short is rounded: it stays if at least half of it is taken.
+    """
+    carried = Carried(docs)
+    named = carried.rows.withColumns({name: carried[name] for name in ("doc_id", "text", "source")})
+    return carried.restore(training_order(planned_mixture(named)).filter(2 * F.col("words") >= F.col("size")))

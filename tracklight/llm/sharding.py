@@ -10,11 +10,13 @@ numbered without gaps although no task sees a whole shard.
 from __future__ import annotations
 
 import math
+import uuid
 from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ _PART_BYTES = 1 << 30
 # The boundaries inside a shard only spread the work, so they may miss by this share of a part.
 _PART_TOLERANCE = 0.25
 _PROBES_PER_PASS = 4096
+# A stored place is a file number of up to seven digits, above this many bits for the row within the file.
+_ROW_BITS = 39
 _LOWEST, _HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
@@ -105,6 +109,23 @@ def shard_by_bytes(docs: DataFrame, shards: int, order: str | None = None, toler
     )
 
 
+def shard_in_stored_order(docs: DataFrame, shards: int) -> DataFrame:
+    """Shard a table as it was read from the files of one sorted write, so that the shards keep its order.
+
+    The boundaries are exact, so they do not depend on where the files were cut. Rows that do not come straight from
+    files have no stored order, and are sharded by the hash of their text.
+    """
+    try:
+        stored_at = docs.metadataColumn("_metadata")
+        file_number = F.regexp_extract(stored_at["file_name"], r"^part-0*([0-9]{1,7})", 1).try_cast("long")
+        place = F.shiftleft(F.coalesce(file_number, F.lit(0)), _ROW_BITS) + stored_at["row_index"]
+        name = f"place_{uuid.uuid4().hex}"
+        placed = docs.withColumn(name, place)
+    except AnalysisException:
+        return shard_by_bytes(docs, shards)
+    return shard_by_bytes(placed, shards, order=name, tolerance=0).drop(name)
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write one folder per shard, whose files in the order of their names hold the slots in order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
