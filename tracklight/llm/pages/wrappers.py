@@ -14,7 +14,7 @@ from tracklight.llm.pages.tokens import TEXT, Node, tag_of
 GROUP = "#group"
 
 # Neighbours with one of these tags are a list even before a second page shows that their number varies.
-_LIST_TAGS = frozenset({TEXT, "li", "p", "tr"})
+_LIST_TAGS = frozenset({TEXT, "li", "p"})
 _LONGEST_SQUARE = 4
 # A longer sequence is generalised into one repeated group, which bounds the cost of aligning it.
 _LONGEST_SEQUENCE = 48

@@ -109,7 +109,7 @@ def spanning_links(fingerprints: DataFrame, simhash: SimHash = SimHash()) -> Dat
         roots = np.concatenate([members[_near_roots(members, simhash)] for members in lists])
         yield pa.table({"a": roots[roots != values], "b": values[roots != values]})
 
-    postings = _bounded_lists(fingerprints, simhash)
+    postings = bounded_lists(fingerprints, simhash)
     return map_groups(postings, [*_LIST, "tile"], ["fingerprint"], task, "a long, b long").distinct()
 
 
@@ -146,7 +146,7 @@ def _shared_groups(rows: DataFrame, simhash: SimHash) -> DataFrame:
     return Lookup(groups).join(members, ["component"]).select("fingerprint", "leader", "component_size")
 
 
-def _bounded_lists(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
+def bounded_lists(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     """Postings in lists and tiles of bounded length, such that every near pair meets in at least one."""
     unsettled = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask"), F.lit(-1).alias("position"))
     settled = []
