@@ -40,7 +40,8 @@ class Lookup:
 
         salts = F.coalesce("_salts", F.lit(1))
         table = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
-        return salted(rows, F.pmod(F.hash(*rows.columns), salts)).join(table, [*on, "_salt"], how).drop("_salt")
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        return salted(rows, F.pmod(F.hash(*hashable), salts)).join(table, [*on, "_salt"], how).drop("_salt")
 
 
 def _hottest_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
