@@ -60,9 +60,10 @@ def test_the_plan_depends_on_neither_partitions_nor_broadcasts(spark, cramped):
 
 
 def test_schedules_rotate_by_code_point_with_null_last(spark):
-    docs = frame(spark, zip([None, "b", "B", "é", "b", "\N{METRO}", "￿"]), "source string")
-    first_weights = dict(rows_of(rotating_schedules(docs, [(5, 5), (2, 2), (1, 1)]).selectExpr("source", "schedule[0]")))
-    assert first_weights == {"B": 5, "b": 2, "é": 1, "￿": 5, "\N{METRO}": 2, None: 1}
+    docs = frame(spark, zip([None, "b", "B", "é", "b", "\N{METRO}", "\uffff"]), "source string")
+    schedules = rotating_schedules(docs, [(5, 5), (2, 2), (1, 1)])
+    first_weights = dict(rows_of(schedules.selectExpr("source", "schedule[0]")))
+    assert first_weights == {"B": 5, "b": 2, "é": 1, "\uffff": 5, "\N{METRO}": 2, None: 1}
 
 
 @pytest.mark.parametrize("schedule", [[1.0], [1.0, -1.0], [1.0, None], None])

@@ -32,7 +32,7 @@ ROWS = [
     (3, "a row that occurs twice", "b"),
     (3, "a row that occurs twice", "b"),
     (3, "another text under the same id", "b"),
-    (-(2**63), "\x00\N{METRO}�", ""),
+    (-(2**63), "\x00\N{METRO}\ufffd", ""),
     (2**63 - 1, prose(random.Random(1), 60_000), None),
 ]
 # Names that the operators use for working columns and results, and names that need quoting.
@@ -72,7 +72,9 @@ CASES = {
     ),
     "main_text": Case(lambda docs, _: with_main_text(docs), 9, ("text",)),
     "contamination": Case(_with("benchmark", with_contamination), 9, ("contaminated", "item_ids", "equal_words")),
-    "mixture": Case(lambda docs, _: recipe.planned_mixture(docs), 9, ("size", "source_size", "target", "taken", "uses")),
+    "mixture": Case(
+        lambda docs, _: recipe.planned_mixture(docs), 9, ("size", "source_size", "target", "taken", "uses")
+    ),
     "toxicity": Case(
         _with("labels", lambda docs, labels: ToxicityModel.fit(docs, labels).score(docs)), 9, ("score", "predicted")
     ),

@@ -41,8 +41,9 @@ def _site_with_opaque_classes(rng, title, body):
         for _ in range(rng.randrange(12))
     )
     return (
-        f'{notice}<div class="m">{_links(rng)}</div><div class="q">{prose(rng, 12)}</div><div class="w"><h1>{title}</h1>'
-        f'<div class="z">{body}<div class="s">Tell your friends</div></div><div class="t">{comments}</div></div>'
+        f'{notice}<div class="m">{_links(rng)}</div><div class="q">{prose(rng, 12)}</div><div class="w">'
+        f'<h1>{title}</h1><div class="z">{body}<div class="s">Tell your friends</div></div>'
+        f'<div class="t">{comments}</div></div>'
         f'<div class="y">{"All rights are kept by the owner of this site. " * 30}</div>'
     )
 
@@ -102,7 +103,7 @@ def test_a_page_alone_does_not_tell_what_its_host_does():
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><P title="a>b">text', "text"),
         ("<nav><p>menu</nav><footer>bye</footer>", ""),
         ('<p>shown <span class="ad">bought <span>too</span></span>again<p hidden>not', "shown again"),
-        ("<article><h1>T</h1><p>a <a href=x>link</a> in text<ul><li>one<li>two</ul></b></div>", "T\na link in text\none\ntwo"),
+        ("<article><h1>T</h1><p>a <a href=x>link</a> in it<ul><li>1<li>2</ul></b></div>", "T\na link in it\n1\n2"),
         ("<p>cut off <a href='", "cut off"),
         ("<p>a<script>never closed", "a"),
         ("<p>&#" + "0" * 5000 + "65;", "A"),
