@@ -4,6 +4,7 @@ import math
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from tracklight.functions.geometry import (
     to_ewkt,
     within_distance,
 )
+from tracklight.operators.snapping import CELL, far_candidates, segments_by_cell, with_cell, with_nearest
 from tracklight.operators.zones import ZoneIndex
 
 SQUARE_WITH_HOLE = "POLYGON((0 0, 10 0, 10 10, 0 10, 0 0), (4 4, 6 4, 6 6, 4 6, 4 4))"
@@ -98,6 +100,50 @@ def test_the_largest_multiplier_counts_even_if_it_is_not_positive(spark, multipl
     assert rows_of(found, "seq", "multiplier") == [(0, expected), (1, 1), (2, 1), (3, 1)]
 
 
+def test_one_huge_zone_adds_only_itself_to_the_candidates_of_a_point(spark):
+    squares = [(x / 100, y / 100, 0.008) for x in range(12) for y in range(12)] + [(-20, -20, 40)]
+    outlines = [f"POLYGON(({x} {y}, {x + d} {y}, {x + d} {y + d}, {x} {y + d}, {x} {y}))" for x, y, d in squares]
+    index = ZoneIndex(frame(spark, [(n, None, 1, wkt) for n, wkt in enumerate(outlines)], "multiplier_zones"))
+    points = [(n, x + 0.004, y + 0.004) for n, (x, y, _) in enumerate(squares)]
+    positions = frame(spark, points, "seq long, lon double, lat double")
+    assert index.with_candidates(positions).agg(F.max(F.size("_candidates"))).first()[0] == 2
+    expected = {(n, zone_id) for n in range(145) for zone_id in (n, 144)}
+    assert rows_of(index.containments(positions), "seq", "zone_id") == sorted(expected)
+
+
+def _winding_line_with_a_long_segment(spark):
+    """A spiral of short segments, and then a diagonal, an upright and a level one that are hundreds of cells long."""
+    corners = [(n / 2000 * math.cos(n / 50), n / 2000 * math.sin(n / 50)) for n in range(1000)]
+    corners += [(3.0, 2.0), (3.0, -1.0), (1.0, -1.0)]
+    ends = np.hstack([corners[:-1], corners[1:]])
+    rows = [(n, *segment) for n, segment in enumerate(ends)]
+    return ends, frame(spark, rows, "target long, x1 double, y1 double, x2 double, y2 double")
+
+
+def _scattered(spark):
+    rng = random.Random(5)
+    points = [(rng.uniform(-r, r), rng.uniform(-r, r)) for r in (0.5, 4, 90) for _ in range(100)]
+    points += [(3.001, 0.5), (2.0, -1.01), (1.7, 1.2), (180.0, -90.0)]
+    return sorted(points), frame(spark, points, "lon double, lat double")
+
+
+def test_the_nearest_segment_is_found_from_near_and_far(spark):
+    (ends, segments), (points, positions) = _winding_line_with_a_long_segment(spark), _scattered(spark)
+    start, step, offset = ends[:, :2], ends[:, 2:] - ends[:, :2], np.array(points)[:, None] - ends[:, :2]
+    closest = start + ((offset * step).sum(-1) / (step * step).sum(-1)).clip(0, 1)[..., None] * step
+    least = np.linalg.norm(closest - np.array(points)[:, None], axis=-1).min(axis=1)
+    found = rows_of(with_nearest(positions, segments, [], (0.002, 0.03)), "lon", "lat", "nearest.distance")
+    assert [distance for _, _, distance in found] == pytest.approx(least)
+
+
+def test_no_point_meets_more_than_a_few_segments(spark):
+    (ends, segments), (_, positions) = _winding_line_with_a_long_segment(spark), _scattered(spark)
+    index = segments_by_cell(segments.withColumn("cell_size", F.lit(0.002)))
+    near = with_cell(positions, F.lit(0.002)).join(index, list(CELL))
+    for candidates in (near, far_candidates(positions.filter("hypot(lon, lat) > 0.53"), segments, [], 0.03)):
+        assert candidates.groupBy("lon", "lat").count().agg(F.max("count")).first()[0] < len(ends) / 10
+
+
 def test_distances(spark):
     origin, corner = make_point(F.lit(0.0), F.lit(0.0)), make_point(F.lit(3.0), F.lit(4.0))
     across_the_date_line = great_circle_metres(F.lit(179.5), F.lit(0.0), F.lit(-179.5), F.lit(0.0))

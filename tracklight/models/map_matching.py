@@ -8,10 +8,11 @@ directions of a route apart, and lines that share a trunk. Changing lines is pos
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklight.functions.geometry import EARTH_RADIUS_M, great_circle_metres, unit_vector
@@ -20,14 +21,7 @@ from tracklight.operators.grouped import encode, expand_ranges, map_groups, run_
 from tracklight.operators.lookup import Lookup
 from tracklight.operators.ordered import KeyedOrder
 from tracklight.operators.shapes import line_segments
-from tracklight.operators.snapping import (
-    CELL,
-    distinct_points,
-    fits_grid,
-    segments_by_cell,
-    with_cell,
-    with_closest_point,
-)
+from tracklight.operators.snapping import CELL, distinct_points, segments_by_cell, with_cell, with_closest_point
 from tracklight.operators.tracks import POINT_COLUMNS, Tracks
 from tracklight.session import in_parallel
 from tracklight.sources.folders import checkpoint
@@ -41,7 +35,16 @@ _WORST_STEP_COST = 4.0
 # After a longer silence a train may be anywhere.
 _LONGEST_STEP_SECONDS = 600
 
+# Costs are added up as integers, so that the order of adding does not matter. A tiny share of each state's cost is
+# a hash, which leaves one path the cheapest where lines coincide.
+_COST_UNITS = 1 << 34
+_TIE_BREAK_UNITS = 1 << 22
+_IMPOSSIBLE = 1 << 61
+
 _MATCH_COLUMNS = ("seq", "shape_id", "snap_lon", "snap_lat", "along_m", "offset_m")
+# All that the cost of a step depends on.
+_STEP_COLUMNS = ("time", "x", "y", "z", "shape_id", "along_m")
+_SLICE = ["train_id", "_slice"]
 
 
 def unlisted_reports(staging: DataFrame, trips: DataFrame) -> DataFrame:
@@ -53,22 +56,25 @@ def match_tracks(staging: DataFrame, shapes: DataFrame, search_radius: float = 0
     """Every track point with its likeliest line, its place on it, and its ``offset_m`` from there.
 
     A point with no line within ``search_radius`` degrees stays unmatched, and the path passes over it. A track
-    too long for one task is decoded in consecutive slices.
+    too long for one task is decoded in slices, and gets the same path as if it were decoded whole.
     """
     segments = line_segments(shapes).withColumn("cell_size", F.lit(search_radius))
     points, index = in_parallel(
         staging.sparkSession,
         lambda: checkpoint(Tracks(staging).points.select(*POINT_COLUMNS)),
-        lambda: Lookup(segments_by_cell(segments.filter(fits_grid()))),
+        lambda: Lookup(segments_by_cell(segments)),
     )
     states = _states(points, index, search_radius)
-    sliced = KeyedOrder(states, ["train_id"], ["time"]).with_slices(states, _slice=["time"])
+    order = KeyedOrder(states, ["train_id"], ["time"])
+    sliced = order.reusable(order.with_slices(states, _slice=["time"]))
+    if order.is_sliced:
+        sliced = _with_settled_ends(sliced)
 
     def task(table: pa.Table, track: np.ndarray) -> Iterator[pa.Table]:
-        yield table.select(_MATCH_COLUMNS).take(_viterbi(table, track))
+        yield table.select(_MATCH_COLUMNS).take(_Trellis(table, track).cheapest_path())
 
     schema = states.select(*_MATCH_COLUMNS).schema
-    matches = map_groups(sliced.fillna(0, ["_slice"]), ["train_id", "_slice"], ["time", "shape_id"], task, schema)
+    matches = map_groups(sliced.fillna(0, ["_slice"]), _SLICE, ["time", "shape_id"], task, schema)
     return points.join(matches, "seq", "left").withColumn("matched", F.col("shape_id").isNotNull())
 
 
@@ -99,41 +105,122 @@ def _states(points: DataFrame, index: Lookup, search_radius: float) -> DataFrame
     )
     in_space = [(axis * EARTH_RADIUS_M).alias(name) for name, axis in zip("xyz", unit_vector(lon, lat))]
     states = Lookup(places).join(points, ["lon", "lat"], "inner")
-    return states.select("train_id", F.unix_micros("event_timestamp").alias("time"), *in_space, *_MATCH_COLUMNS)
-
-
-def _viterbi(states: pa.Table, track: np.ndarray) -> np.ndarray:
-    """The row of the likeliest state of every point. The n-th steps of all tracks are taken together."""
-    time, along = states["time"].to_numpy(), states["along_m"].to_numpy()
-    line = encode(states["shape_id"])[0]
-    first = np.flatnonzero(run_starts(states["seq"].to_numpy()))
-    stop = np.append(first[1:], len(states))
-    moved = np.sqrt(sum(np.diff(states[axis].to_numpy()[first], prepend=0.0) ** 2 for axis in "xyz"))
-    starts_leg = run_starts(track[first]) | (np.diff(time[first], prepend=0) > _LONGEST_STEP_SECONDS * MICROS)
-    ends_leg = np.append(starts_leg[1:], True)
-
-    cost = np.log1p((states["offset_m"].to_numpy() / _POSITION_NOISE_M) ** 2)
-    came_from = np.full(len(states), -1)
-    points = np.flatnonzero(starts_leg)
-    while len(points := points[~ends_leg[points]] + 1):
-        of_point, state = expand_ranges(first[points], stop[points])
-        point = points[of_point]
-        of_state, earlier = expand_ranges(first[point - 1], stop[point - 1])
-        later = state[of_state]
-        detour = np.abs(along[later] - along[earlier] - moved[point[of_state]]) / _PROGRESS_NOISE_M
-        total = cost[earlier] + np.where(
-            line[later] == line[earlier], np.minimum(detour, _WORST_STEP_COST), _CHANGE_OF_LINE_COST
-        )
-        best = _cheapest(total, of_state)
-        cost[state] += total[best]
-        came_from[state] = earlier[best]
-
-    of_leg, final = expand_ranges(first[ends_leg], stop[ends_leg])
-    path = [final[_cheapest(cost[final], of_leg)]]
-    while len(path[-1]):
-        back = came_from[path[-1]]
-        path.append(back[back >= 0])
-    return np.concatenate(path)
+    cost = F.round(F.log1p((F.col("offset_m") / _POSITION_NOISE_M) ** 2) * _COST_UNITS).cast("long")
+    cost = (cost + F.pmod(F.xxhash64("seq", "shape_id"), _TIE_BREAK_UNITS)).alias("cost")
+    return states.select("train_id", F.unix_micros("event_timestamp").alias("time"), *in_space, cost, *_MATCH_COLUMNS)
+
+
+def _with_settled_ends(states: DataFrame) -> DataFrame:
+    """Keep, at the first and last point of every slice, only the state that the whole track's best path takes.
+
+    Each slice works out the cost from each state of entry to each state of exit, and a track's few such crossings
+    are chained. Between its two settled ends, a slice can then be decoded on its own.
+    """
+
+    def cross(table: pa.Table, track: np.ndarray) -> Iterator[pa.Table]:
+        entering, leaving, cost = _Trellis(table, track).crossings()
+        ends = table.select(_STEP_COLUMNS).to_struct_array()
+        keys = {name: table[name].take(leaving) for name in _SLICE}
+        yield pa.table(keys | {"entry": ends.take(entering), "exit": ends.take(leaving), "cost": cost})
+
+    def chain(table: pa.Table, track: np.ndarray) -> Iterator[pa.Table]:
+        for start, stop in pairwise([*np.flatnonzero(run_starts(track)), len(table)]):
+            yield _cheapest_chain(table[start:stop])
+
+    ends = (F.struct(*_STEP_COLUMNS).alias(name) for name in ("entry", "exit"))
+    schema = states.select(*_SLICE, *ends, "cost").schema.toNullable()
+    crossings = map_groups(states.dropna(subset="_slice"), _SLICE, ["time", "shape_id"], cross, schema)
+    chosen = Lookup(map_groups(crossings, ["train_id"], ["_slice", "entry", "exit"], chain, schema).drop("cost"))
+
+    def is_ruled_out(end: str) -> Column:
+        return ((F.col("time") == F.col(end)["time"]) & (F.col("shape_id") != F.col(end)["shape_id"])).eqNullSafe(True)
+
+    return chosen.join(states, _SLICE).filter(~is_ruled_out("entry") & ~is_ruled_out("exit")).select(*states.columns)
+
+
+class _Steps:
+    """The cost of going from some of a table's states to others."""
+
+    def __init__(self, states: pa.Table) -> None:
+        self._time, self._along = states["time"].to_numpy(), states["along_m"].to_numpy()
+        self._place = [states[axis].to_numpy() for axis in "xyz"]
+        self._line = encode(states["shape_id"])[0]
+
+    def follows_silence(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        return self._time[later] - self._time[earlier] > _LONGEST_STEP_SECONDS * MICROS
+
+    def cost(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        moved = np.sqrt(sum((axis[later] - axis[earlier]) ** 2 for axis in self._place))
+        detour = np.abs(self._along[later] - self._along[earlier] - moved) / _PROGRESS_NOISE_M
+        stays = self._line[later] == self._line[earlier]
+        cost = np.where(stays, np.fmin(detour, _WORST_STEP_COST), _CHANGE_OF_LINE_COST)
+        return np.rint(cost * _COST_UNITS).astype(np.int64) * ~self.follows_silence(earlier, later)
+
+
+class _Trellis:
+    """The states of the successive points of some tracks. The n-th steps of all tracks are taken together."""
+
+    def __init__(self, states: pa.Table, track: np.ndarray) -> None:
+        self._steps, self._own_cost = _Steps(states), states["cost"].to_numpy()
+        self._first = np.flatnonzero(run_starts(states["seq"].to_numpy()))
+        self._stop = np.append(self._first[1:], len(states))
+        self._starts_track = run_starts(track[self._first])
+
+    def cheapest_path(self) -> np.ndarray:
+        """The row of the likeliest state of every point."""
+        starts_leg = self._starts_track | self._steps.follows_silence(np.roll(self._first, 1), self._first)
+        cost, came_from = self._own_cost.copy(), np.full(len(self._own_cost), -1)
+        for state, of_state, earlier, step_cost in self._walk(starts_leg):
+            total = cost[earlier] + step_cost
+            best = _cheapest(total, of_state)
+            cost[state] += total[best]
+            came_from[state] = earlier[best]
+        of_leg, final = self._states_of(np.append(starts_leg[1:], True))
+        path = [final[_cheapest(cost[final], of_leg)]]
+        while len(path[-1]):
+            back = came_from[path[-1]]
+            path.append(back[back >= 0])
+        return np.concatenate(path)
+
+    def crossings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair of a track's first and last states, as rows, and the least cost of a path between them."""
+        entries, entries_stop = self._first[self._starts_track], self._stop[self._starts_track]
+        of_track, entry = self._states_of(self._starts_track)
+        cost = np.full((len(self._own_cost), (entries_stop - entries).max()), _IMPOSSIBLE)
+        cost[entry, entry - entries[of_track]] = self._own_cost[entry]
+        for state, of_state, earlier, step_cost in self._walk(self._starts_track):
+            least = np.minimum.reduceat(cost[earlier] + step_cost[:, None], np.flatnonzero(run_starts(of_state)))
+            cost[state] = least + self._own_cost[state, None]
+        of_track, final = self._states_of(np.append(self._starts_track[1:], True))
+        of_final, entry = expand_ranges(entries[of_track], entries_stop[of_track])
+        return entry, final[of_final], cost[final[of_final], entry - entries[of_track[of_final]]]
+
+    def _states_of(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return expand_ranges(self._first[points], self._stop[points])
+
+    def _walk(self, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Step by step from the marked points: the states reached, and each transition's goal, origin and cost."""
+        points, ends = np.flatnonzero(starts), np.append(starts[1:], True)
+        while len(points := points[~ends[points]] + 1):
+            of_point, state = self._states_of(points)
+            of_state, earlier = self._states_of(points[of_point] - 1)
+            yield state, of_state, earlier, self._steps.cost(earlier, state[of_state])
+
+
+def _cheapest_chain(crossings: pa.Table) -> pa.Table:
+    """One crossing of each of a track's slices, such that they and the steps between them cost least."""
+    ends = pa.concat_tables(pa.Table.from_struct_array(crossings[end]) for end in ("entry", "exit"))
+    steps, cost = _Steps(ends), crossings["cost"].to_numpy().copy()
+    slices = np.split(np.arange(len(cost)), np.flatnonzero(run_starts(crossings["_slice"].to_numpy()))[1:])
+    came_from = np.full(len(cost), -1)
+    for earlier, later in pairwise(slices):
+        total = cost[earlier] - cost[earlier].min() + steps.cost(len(cost) + earlier, later[:, None])
+        cost[later] += total.min(axis=1)
+        came_from[later] = earlier[total.argmin(axis=1)]
+    chain = [slices[-1][cost[slices[-1]].argmin()]]
+    while came_from[chain[-1]] >= 0:
+        chain.append(came_from[chain[-1]])
+    return crossings.take(chain)
 
 
 def _cheapest(cost: np.ndarray, group: np.ndarray) -> np.ndarray:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,15 @@ from tracklight.functions.time import HOUR, period_start
 from tracklight.operators.lookup import Lookup
 from tracklight.rules import DEFAULT_MULTIPLIER
 from tracklight.schemas import STOPPED_AT
+from tracklight.session import in_parallel
 from tracklight.sources.folders import measured_checkpoint
 
 # A zone of typical size spans this many grid cells. Rays run east, so flat cells meet fewer edges.
 _CELLS_ACROSS_A_ZONE = {"lon": 4, "lat": 16}
+# Zones share a grid if their extents lie within this many successive powers of two.
+_OCTAVES_PER_CLASS = 6
+
+_BOUNDS = ("min_lon", "min_lat", "max_lon", "max_lat")
 
 
 def with_polygons(zones: DataFrame) -> DataFrame:
@@ -34,35 +41,43 @@ def with_polygons(zones: DataFrame) -> DataFrame:
 
 
 class ZoneIndex:
-    """A point-in-polygon join as an equi-join on grid cells.
+    """A point-in-polygon join as an equi-join on grid cells, with one grid for each size class of zones.
 
-    A cell lists the zones that overlap it. One that covers it wholly needs no test, and any other comes with only
-    the edges that a ray from the cell towards the east can meet. Cells are sized by the root mean square of the
-    zones' extents, which keeps the index proportional to the number of zones however large some are.
+    A cell lists the zones of its class that overlap it. One that covers it wholly needs no test, and any other comes
+    with its bounding box and only the edges that a ray from the cell towards the east can meet. Cells are sized by the
+    root mean square of the extents in their class, which keeps the index proportional to the number of zones.
 
-    A position meets at most one index row. With a broadcast index the join therefore needs no shuffle, and does
+    A position meets at most one row of each grid. With broadcast grids the joins therefore need no shuffle, and do
     not care how many positions share a point.
     """
 
     def __init__(self, zones: DataFrame) -> None:
         extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
-        self.readable_zones, sizes = measured_checkpoint(
+        octave = F.floor(F.log2(extent))
+        self.readable_zones, found = measured_checkpoint(
             with_polygons(zones.select("zone_id", "multiplier", "wkt")).filter("readable").drop("wkt"),
             typical=F.sqrt(F.avg(extent * extent)),
+            octaves=F.to_json(F.collect_set(octave)),
         )
-        self._cell_size = {axis: (sizes["typical"] or 1.0) / cells for axis, cells in _CELLS_ACROSS_A_ZONE.items()}
-        self._cells = Lookup(self._index(self.readable_zones))
-        lon, lat = F.col("lon"), F.col("lat")
-        self._containing = F.filter("_candidates", lambda zone: edges_enclose(zone["rings"], lon, lat))["zone"]
+        classes = _size_classes(json.loads(found["octaves"]))
+
+        def grid_of(smallest: int, largest: int) -> _Grid:
+            members = self.readable_zones.filter(octave.between(smallest, largest))
+            if len(classes) == 1:
+                return _Grid(members, found["typical"])
+            return _Grid(members, members.agg(F.sqrt(F.avg(extent * extent))).first()[0])
+
+        self._grids = in_parallel(zones.sparkSession, *(partial(grid_of, *bounds) for bounds in classes))
+        self._containing = F.filter("_candidates", _contains_position)["zone"]
 
     def with_zones(self, positions: DataFrame) -> DataFrame:
         """Add ``zones``, the (``zone_id``, ``multiplier``) that strictly contain ``lon`` and ``lat``; maybe null."""
-        return self._with_candidates(positions).select(*positions.columns, self._containing.alias("zones"))
+        return self.with_candidates(positions).select(*positions.columns, self._containing.alias("zones"))
 
     def with_multiplier(self, positions: DataFrame) -> DataFrame:
         """Add the largest non-null ``multiplier`` of the containing zones, even if it is not positive; else 1."""
         largest = F.coalesce(F.array_max(self._containing["multiplier"]), F.lit(DEFAULT_MULTIPLIER))
-        return self._with_candidates(positions).select(*positions.columns, evaluated_once(largest).alias("multiplier"))
+        return self.with_candidates(positions).select(*positions.columns, evaluated_once(largest).alias("multiplier"))
 
     def containments(self, positions: DataFrame) -> DataFrame:
         """One row per position and containing zone. ``decisive`` marks the zone that sets the multiplier."""
@@ -70,7 +85,8 @@ class ZoneIndex:
         largest = F.array_max(zones["multiplier"])
         decisive = F.array_min(F.filter(zones, lambda zone: zone["multiplier"] == largest)["zone_id"])
         return (
-            self._with_candidates(positions, "inner")
+            self.with_candidates(positions)
+            .filter(F.size("_candidates") > 0)
             .select(*positions.columns, evaluated_once(self._containing).alias("zones"))
             .withColumn("_decisive_id", decisive)
             .select(*positions.columns, "_decisive_id", F.inline(zones))
@@ -78,13 +94,48 @@ class ZoneIndex:
             .drop("_decisive_id")
         )
 
+    def with_candidates(self, positions: DataFrame) -> DataFrame:
+        """Add ``_candidates``, the zones that overlap the position's cells."""
+        rows = positions
+        for grid in self._grids:
+            found = F.coalesce("_in_cell", F.array())
+            so_far = found if rows is positions else F.concat("_candidates", found)
+            rows = grid.join(rows).select(*positions.columns, so_far.alias("_candidates"))
+        return rows
+
+
+def _size_classes(octaves: Iterable[int]) -> list[tuple[int, int]]:
+    """The smallest and largest octave of each class. There is one class even if there are no zones."""
+    classes: list[tuple[int, int]] = []
+    for octave in sorted(octaves):
+        joins_last = classes and octave - classes[-1][0] < _OCTAVES_PER_CLASS
+        classes.append((classes.pop()[0] if joins_last else octave, octave))
+    return classes or [(0, 0)]
+
+
+def _contains_position(candidate: Column) -> Column:
+    lon, lat = F.col("lon"), F.col("lat")
+    within = [F.col(axis).between(candidate[f"min_{axis}"], candidate[f"max_{axis}"]) for axis in ("lon", "lat")]
+    return within[0] & within[1] & edges_enclose(candidate["rings"], lon, lat)
+
+
+class _Grid:
+    """The cells that the zones of one size class overlap."""
+
+    def __init__(self, zones: DataFrame, typical_extent: float | None) -> None:
+        self._cell_size = {axis: (typical_extent or 1.0) / cells for axis, cells in _CELLS_ACROSS_A_ZONE.items()}
+        self._cells = Lookup(self._index(zones))
+        self._own_cell = {
+            f"_cell_{axis}": F.when(is_finite(axis), self._cell(axis, F.col(axis))) for axis in self._cell_size
+        }
+
+    def join(self, positions: DataFrame) -> DataFrame:
+        """Add ``_in_cell``, the candidates in each position's cell, or null."""
+        return self._cells.join(positions.withColumns(self._own_cell), list(self._own_cell))
+
     def _cell(self, axis: str, coordinate: Column) -> Column:
         return F.floor(coordinate / self._cell_size[axis])
 
-    def _with_candidates(self, positions: DataFrame, how: str = "left") -> DataFrame:
-        cells = {f"_cell_{axis}": F.when(is_finite(axis), self._cell(axis, F.col(axis))) for axis in self._cell_size}
-        return self._cells.join(positions.withColumns(cells), list(cells), how)
-
     def _index(self, zones: DataFrame) -> DataFrame:
         column, row, rings = F.col("_cell_lon"), F.col("_cell_lat"), F.col("rings")
 
@@ -105,7 +156,7 @@ class ZoneIndex:
 
         centre = (column + 0.5) * self._cell_size["lon"], (row + 0.5) * self._cell_size["lat"]
         to_test = F.when(F.exists(F.flatten(rings), are_not_east), rings).when(edges_enclose(rings, *centre), F.array())
-        candidate = F.struct(F.struct("zone_id", "multiplier").alias("zone"), rings)
+        candidate = F.struct(F.struct("zone_id", "multiplier").alias("zone"), rings, *_BOUNDS)
         return (
             zones.withColumn("rings", F.transform("polygon", ring_edges))
             .withColumn("_cell_lat", every_cell("lat"))
@@ -115,7 +166,7 @@ class ZoneIndex:
             .withColumn("rings", evaluated_once(to_test))
             .filter(rings.isNotNull())
             .groupBy(column, row)
-            .agg(F.collect_list(candidate).alias("_candidates"))
+            .agg(F.collect_list(candidate).alias("_in_cell"))
         )
 
 
