@@ -142,7 +142,9 @@ class KeyedOrder:
         """Add the number of the slice in which each given place in the order falls; null for unsliced keys."""
         if self._cuts is None:
             return rows.withColumns({name: F.lit(None).cast("int") for name in places})
-        rows = self._cuts.join(rows.withColumn("_key_hash", self._key_hash()), ["_key_hash"])
+        # Without keys the hash is a constant, which Catalyst would fold, leaving a nested-loop join.
+        key_hash = self._key_hash() if self._keys else evaluated_once(self._key_hash())
+        rows = self._cuts.join(rows.withColumn("_key_hash", key_hash), ["_key_hash"])
         for name, place in places.items():
             rows = with_rank_among(rows, name, _sort_key(place), F.col("_cuts"), self._most_cuts)
             rows = rows.withColumn(name, F.when(F.col("_cuts").isNotNull(), F.col(name)))
