@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from datetime import UTC, datetime
 from itertools import compress, groupby, product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.concurrently import started_cases
 from tests.frames import at, report, rows_of, staging
-from tracklight.operators.proximity.blocks import Blocks, Reach
-from tracklight.operators.proximity.contacts import encounters
+from tracklight.operators.components import smallest_connected
+from tracklight.operators.proximity.blocks import Layout
+from tracklight.operators.proximity.contacts import contact_clusters, encounters
 from tracklight.operators.proximity.counts import with_nearby_trains, with_proximity_count, with_proximity_estimate
 from tracklight.operators.proximity.nearest import with_nearest_neighbour
 from tracklight.operators.proximity.spread import potato_catches
@@ -88,6 +89,20 @@ def _catches(reports, is_neighbour, _):
             holding[place] = row.train_id in holders
 
 
+def _clusters(reports, is_neighbour, _):
+    names = sorted({row.train_id for row in reports})
+    train = np.searchsorted(names, [row.train_id for row in reports])
+    window = np.array([row.arrived_at.timestamp() // 600 * 600 for row in reports])
+    for start in np.unique(window):
+        ends = train[np.array(np.nonzero(is_neighbour & (window == start)[:, None]))]
+        root = smallest_connected(len(names), *ends)
+        yield from ((datetime.fromtimestamp(start, UTC), names[n], names[root[n]]) for n in np.unique(ends))
+
+
+def clusters(reports, rules):
+    return contact_clusters(reports, rules=rules)
+
+
 # Each operator with its brute-force version and the columns that it yields.
 OPERATORS = {
     potato_catches: (_catches, "caught_seq", "starter"),
@@ -95,6 +110,7 @@ OPERATORS = {
     with_nearby_trains: (_trains, "seq", "proximity_count", "nearby_trains"),
     with_nearest_neighbour: (_nearest, "seq", "nearest_seq"),
     encounters: (_pairs, "train_a", "train_b", "contact_count"),
+    clusters: (_clusters, "window_start", "train_id", "cluster_id"),
 }
 
 
@@ -136,14 +152,24 @@ def test_estimates_stay_within_their_bounds_on_odd_rows(either_session, metro, o
     _assert_within_bounds([row for row in metro.staged_positions if row.seq in valid], dict(row[:2] for row in rows))
 
 
-def test_a_burst_on_one_point_is_split_into_blocks_of_bounded_size(cramped):
-    burst = cramped.range(5000).select(
-        F.col("id").alias("seq"),
-        F.col("id").cast("string").alias("train_id"),
-        *(F.lit(at(0)).alias(name) for name in ("arrived_at", "event_timestamp")),
-        *(F.lit(1.0).alias(name) for name in ("lon", "lat")),
-    )
-    blocks = Blocks(Reach(RULES.radius), RULES.lookback_seconds, pool_trains=True)
-    copies = blocks.map(burst, lambda scene: [scene.rows.select(["_slice"])], "_slice int")
-    assert max(count for _, count in rows_of(copies.groupBy("_slice").count())) < 3 * rows_per_task(cramped)
-    assert rows_of(with_proximity_count(burst, RULES), "seq", "proximity_count") == [(n, n) for n in range(5000)]
+@pytest.mark.parametrize(
+    "operator, trains",
+    [
+        (with_proximity_count, 5000),
+        (with_nearest_neighbour, 2000),
+        (clusters, 2000),
+        (with_nearby_trains, 1000),
+        (encounters, 700),
+    ],
+)
+def test_a_burst_on_one_point_is_split_into_blocks_of_bounded_size(cramped, monkeypatch, operator, trains):
+    layouts, run = [], Layout.map
+    monkeypatch.setattr(Layout, "map", lambda layout, *task: layouts.append(layout) or run(layout, *task))
+    burst = [report(n, 0, f"T{n}", final_lat=1.0, final_lon=1.0) for n in range(trains)]
+    brute_force, *columns = OPERATORS[operator]
+    found = rows_of(operator(valid_reports(staging(cramped, burst)), RULES), *columns)
+    assert found == sorted(brute_force(*_neighbours(burst, RULES.radius, RULES.lookback_seconds)))
+    [layout] = layouts
+    sizes = [size for (size,) in rows_of(layout.copies.groupBy(layout.keys).count(), "count")]
+    assert max(sizes) < 3 * rows_per_task(cramped)
+    assert layout.is_sharded or sum(sizes) < 3 * trains

@@ -11,18 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # Enough rows to hide Python's overhead, and few enough for the arrays to stay in the processor's cache.
-_ROWS_PER_CALL = 40_000
+ROWS_PER_CALL = 40_000
 
 GroupTask = Callable[[pa.Table, np.ndarray], Iterable[pa.Table]]
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], task: GroupTask, schema: StructType | str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    task: GroupTask,
+    schema: StructType | str,
+    in_one_task: bool = False,
 ) -> DataFrame:
     """Shuffle by the non-null ``keys`` and call ``task(table, group)`` on stretches of whole, sorted groups.
 
     ``group`` numbers each row's group from 0. Unlike ``applyInArrow`` this costs one Python call per stretch,
-    not per group. A group is held in memory, so the caller must have bounded its size.
+    not per group. A group is held in memory, so the caller must have bounded its size. Rows that are
+    known to be few can be handled ``in_one_task``, without a shuffle.
     """
     keys = list(keys)
 
@@ -31,7 +37,8 @@ def map_groups(
             for result in task(table, np.cumsum(_group_starts(table, keys)) - 1):
                 yield from result.to_batches()
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    grouped = rows.coalesce(1) if in_one_task else rows.repartition(*keys)
+    return grouped.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 def _group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
@@ -47,7 +54,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Ite
     held_rows = 0
     for batch in batches:
         held_rows += len(batch)
-        if held_rows >= _ROWS_PER_CALL and len(batch):
+        if held_rows >= ROWS_PER_CALL and len(batch):
             last_start = int(np.flatnonzero(_group_starts(pa.Table.from_batches([batch]), keys))[-1])
             if last_start > 0:
                 yield pa.Table.from_batches([*held, batch.slice(0, last_start)]).combine_chunks()

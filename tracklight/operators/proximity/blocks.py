@@ -7,7 +7,8 @@ neighbours, for about 1.3 copies per report.
 
 A block that is too large for one task is cut into slices, in each of which a bounded number of reports arrive or
 expire. A source that outlasts a whole slice or period has no order that matters there, so such sources are summed
-into one weight per point. Where even the distinct points would overfill a task, the tiles are made smaller.
+into one weight per point, or represented by a few of them, or dealt into shards by train: whichever the question
+allows. Where even the distinct points would overfill a task, the tiles are made smaller.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from tracklight.functions.columns import floor_div
 from tracklight.functions.time import HOUR, MICROS, period_index
-from tracklight.operators.grouped import encode, map_groups
+from tracklight.operators.grouped import ROWS_PER_CALL, encode, map_groups
 from tracklight.operators.lookup import Lookup
 from tracklight.operators.ordered import KeyedOrder
 from tracklight.session import rows_per_task
@@ -40,6 +41,8 @@ _SMALLEST_TILE_RADII = 3
 # Epoch microseconds beyond any report, in either direction.
 _FOREVER = 1 << 62
 
+_SLICE = ("_tile", "_period", "_slice")
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -49,6 +52,14 @@ class Reach:
     axes: tuple[str, ...] = ("lon", "lat")
 
 
+class Extent(NamedTuple):
+    """An upper bound on the number of some reports, and the first and last arrival of those that ask."""
+
+    rows: int
+    first_arrival: int | None
+    last_arrival: int | None
+
+
 class Census(NamedTuple):
     """What one pass over the reports tells about the safeguards against skew that they need."""
 
@@ -98,14 +109,49 @@ class Scene:
         return encode(pa.chunked_array([self.block * len(names) + codes]))[0]
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Reports copied to the blocks in which they matter.
+
+    Where some sources stand in for others, ``members`` lists the trains behind each ``_cohort``.
+    """
+
+    copies: DataFrame
+    period_seconds: int
+    members: DataFrame | None = None
+    is_tiny: bool = False
+
+    @property
+    def is_sharded(self) -> bool:
+        """Whether some probes are in several blocks, each of which holds the sources of a part of the trains."""
+        return "_shard" in self.copies.columns
+
+    @property
+    def keys(self) -> list[str]:
+        return [*_SLICE, "_shard"] if self.is_sharded else list(_SLICE)
+
+    def map(self, task: Callable[[Scene], Iterable[pa.Table]], schema: StructType | str) -> DataFrame:
+        """Run ``task`` on all blocks."""
+        period_seconds = self.period_seconds
+
+        def run(table: pa.Table, block: np.ndarray) -> list[pa.Table]:
+            return _run_scene(task, Scene(table, block, period_seconds))
+
+        return map_groups(self.copies, self.keys, ["_arrival", "seq"], run, schema, in_one_task=self.is_tiny)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """How reports are laid out in blocks.
 
     ``tile_radii`` is the side of a tile in radii. With ``None`` every period is one block that is never sliced,
     so the caller must have checked its size. Summed sources keep their train, their position and the ``traits``
-    columns. With ``pool_trains`` they keep their train only where that train has a probe, which is enough for
-    counting and makes a crowded point cost one row per slice.
+    columns. Many trains on one point would still fill a task, which is prevented in one of three ways:
+
+    - With ``pool_trains`` the sources that outlast a slice keep their train only where that train has a probe. That
+      is enough for counting, and a crowded point costs one row per slice.
+    - With ``stand_ins`` only so many of them, the latest trains, are carried for each of a few cohorts per point.
+    - Otherwise a full slice deals its sources into shards by train, and its probes ask in every shard.
     """
 
     reach: Reach
@@ -114,28 +160,25 @@ class Blocks:
     tile_radii: int | None = 32
     traits: tuple[str, ...] = ()
     pool_trains: bool = False
+    stand_ins: int = 0
+
+    def layout(
+        self, reports: DataFrame, asks: Column | None = None, counts: Column | None = None, extent: Extent | None = None
+    ) -> Layout:
+        """``asks`` narrows which reports are probes, and ``counts`` which are sources.
 
-    def map(
-        self,
-        reports: DataFrame,
-        task: Callable[[Scene], Iterable[pa.Table]],
-        schema: StructType | str,
-        asks: Column | None = None,
-        counts: Column | None = None,
-    ) -> DataFrame:
-        """Run ``task`` on all blocks. ``asks`` narrows which reports are probes, and ``counts`` which are sources."""
+        Reports whose known ``extent`` needs no safeguard against skew are not measured.
+        """
         rows = self._with_lifetimes(reports, F.lit(True) if asks is None else asks, counts)
+        task_rows = rows_per_task(reports.sparkSession)
+        if extent is not None and extent.rows <= task_rows:
+            first, last = ((arrival or 0) // (self.period_seconds * MICROS) for arrival in extent[1:])
+            if last - first <= 1:
+                layout = self._copies(rows, Census(extent.rows, extent.rows, extent.rows, 0, first, last), False)
+                return replace(layout, is_tiny=extent.rows <= ROWS_PER_CALL)
         census = self._census(rows)
-        is_crowded = census.largest_block > rows_per_task(reports.sparkSession)
-        copies = (self._with_smaller_tiles(rows) if is_crowded else self)._copies(rows, census, is_crowded)
-        period_seconds = self.period_seconds
-        return map_groups(
-            copies,
-            ["_tile", "_period", "_slice"],
-            ["_arrival", "seq"],
-            lambda table, block: _run_scene(task, Scene(table, block, period_seconds)),
-            schema,
-        )
+        is_crowded = census.largest_block > task_rows
+        return (self._with_smaller_tiles(rows) if is_crowded else self)._copies(rows, census, is_crowded)
 
     def _with_lifetimes(self, reports: DataFrame, asks: Column, counts: Column | None) -> DataFrame:
         arrival = F.unix_micros("arrived_at")
@@ -189,7 +232,7 @@ class Blocks:
         fitting = self.tile_radii * rows_per_task(rows.sparkSession) // points.agg(F.max("points")).first()[0]
         return replace(self, tile_radii=max(_SMALLEST_TILE_RADII, min(self.tile_radii, fitting)))
 
-    def _copies(self, rows: DataFrame, census: Census, is_crowded: bool) -> DataFrame:
+    def _copies(self, rows: DataFrame, census: Census, is_crowded: bool) -> Layout:
         """Every row once for each (``_tile``, ``_period``, ``_slice``) in which it matters."""
         in_range = {
             "_first": F.greatest("_first", F.lit(census.first_period - 1)),
@@ -198,14 +241,17 @@ class Blocks:
         # A few reports dated far ahead can simply be copied to every period; many have to be summed first.
         many_last_long = census.long_lived * (census.last_period - census.first_period + 2) > census.rows
         copies = self._copy_to_tiles(rows).withColumns(in_range)
-        copies = self._copy_to_steps(copies, ["_tile"], "_period", summed=many_last_long)
+        if many_last_long:
+            copies = self._sum_into_steps(copies, self._carried(copies, ["_tile"]), ["_tile"], "_period")
+        else:
+            copies = _copy_to_steps(copies, "_period")
         copies = copies.filter(F.col("_period").between(census.first_period, census.last_period))
         if census.rows > max(2 * census.rows_near_probes, rows_per_task(rows.sparkSession)):
             asking = rows.filter("_probe").select(self._home_tile().alias("_tile"), F.col("_first").alias("_period"))
             copies = Lookup(asking.distinct()).join(copies, ["_tile", "_period"], "left_semi")
         if self.tile_radii is not None and (is_crowded or many_last_long):
             return self._copy_to_slices(copies)
-        return copies.withColumn("_slice", F.lit(0))
+        return Layout(copies.withColumn("_slice", F.lit(0)), self.period_seconds)
 
     def _copy_to_tiles(self, rows: DataFrame) -> DataFrame:
         if self.tile_radii is None:
@@ -218,7 +264,7 @@ class Blocks:
         tile = _tile_number([F.col(index) for index in indexes])
         return rows.withColumns({"_tile": tile, "_probe": F.col("_probe") & (tile == self._home_tile())}).drop(*indexes)
 
-    def _copy_to_slices(self, copies: DataFrame) -> DataFrame:
+    def _copy_to_slices(self, copies: DataFrame) -> Layout:
         """Within an instant expiries come first, and a hash separates the sources that have no ``seq``."""
         block = ["_tile", "_period"]
 
@@ -231,34 +277,95 @@ class Blocks:
         order = KeyedOrder(events, block, list(either))
         arrives, expires = (list(event(F.lit(is_arrival)).values()) for is_arrival in (True, False))
         sliced = order.with_slices(copies, _first=arrives, _last=expires).fillna(0, ["_first", "_last"])
-        return self._copy_to_steps(sliced, block, "_slice", summed=order.is_sliced)
-
-    def _copy_to_steps(self, rows: DataFrame, keys: Sequence[str], step: str, summed: bool) -> DataFrame:
-        """Copy each row to the periods or slices ``_first`` to ``_last``. It stays a probe only in the first."""
-        first, last = F.col("_first"), F.col("_last")
-        rows = rows.filter(first <= last)
-        if not summed:
-            copies = rows.withColumn(step, F.explode(F.sequence(first, last)))
-            return copies.withColumn("_probe", F.col("_probe") & (F.col(step) == first)).drop("_first", "_last")
-
-        site = [*keys, *self.reach.axes, *self.traits]
-        carried = stored(_sum_sources(rows.filter(first < last), [*site, "train_id", "_first", "_last", "_expiry"]))
-        later = [carried.withColumn(step, last)]
-        lasting = carried.filter(last - first > 1)
+        if not order.is_sliced:
+            return Layout(_copy_to_steps(sliced, "_slice"), self.period_seconds)
+        carried = self._carried(sliced, block)
+        if self.stand_ins:
+            members = _cohort_members(carried, self._site(block))
+            copies = _with_later_sources(sliced, carried, [_stand_ins(members, self.stand_ins)], "_slice")
+            return Layout(copies, self.period_seconds, members)
+        copies = self._sum_into_steps(sliced, carried, block, "_slice")
+        return Layout(copies if self.pool_trains else _shard_by_train(copies), self.period_seconds)
+
+    def _site(self, keys: Sequence[str]) -> list[str]:
+        return [*keys, *self.reach.axes, *self.traits]
+
+    def _carried(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The sources that live on beyond the period or slice in which they arrive."""
+        living_on = rows.filter(F.col("_first") < F.col("_last"))
+        return stored(_sum_sources(living_on, [*self._site(keys), "train_id", "_first", "_last", "_expiry"]))
+
+    def _sum_into_steps(self, rows: DataFrame, carried: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
+        """Like ``_copy_to_steps``, with the sources summed in each step that they outlast."""
+        first, last, site = F.col("_first"), F.col("_last"), self._site(keys)
+        lasting, between = carried.filter(last - first > 1), []
         if not self.pool_trains:
             spread = lasting.withColumn(step, F.explode(F.sequence(first + 1, last - 1)))
-            later.append(_sum_sources(spread, [*site, "train_id", step]))
+            between.append(_sum_sources(spread, [*site, "train_id", step]))
         elif not lasting.isEmpty():
             probed = rows.filter("_probe").select(*keys, "train_id", first).distinct()
             probing = Lookup(probed.groupBy(*keys, "train_id").agg(F.collect_list(first).alias("_probed")))
             outlasted = F.filter("_probed", lambda probe: (first < probe) & (probe < last))
             own = probing.join(lasting, [*keys, "train_id"], "inner").withColumn(step, F.explode(outlasted))
-            later.append(_sum_sources(own.withColumn("_weight", F.lit(0)), [*site, "train_id", step]))
-            later.append(_pooled_sources(lasting, site, step))
-        copies = rows.withColumn(step, first)
-        for sources in later:
-            copies = copies.unionByName(sources.withColumn("_probe", F.lit(False)), allowMissingColumns=True)
-        return copies.drop("_first", "_last")
+            between.append(_sum_sources(own.withColumn("_weight", F.lit(0)), [*site, "train_id", step]))
+            between.append(_pooled_sources(lasting, site, step))
+        return _with_later_sources(rows, carried, between, step)
+
+
+def _copy_to_steps(rows: DataFrame, step: str) -> DataFrame:
+    """Copy each row to the periods or slices ``_first`` to ``_last``. It stays a probe only in the first."""
+    first, last = F.col("_first"), F.col("_last")
+    copies = rows.filter(first <= last).withColumn(step, F.explode(F.sequence(first, last)))
+    return copies.withColumn("_probe", F.col("_probe") & (F.col(step) == first)).drop("_first", "_last")
+
+
+def _with_later_sources(rows: DataFrame, carried: DataFrame, between: Sequence[DataFrame], step: str) -> DataFrame:
+    """Each row in its first step, each carried source in its last, and the sources for the steps ``between``."""
+    copies = rows.filter(F.col("_first") <= F.col("_last")).withColumn(step, F.col("_first"))
+    for sources in (carried.withColumn(step, F.col("_last")), *between):
+        copies = copies.unionByName(sources.withColumn("_probe", F.lit(False)), allowMissingColumns=True)
+    return copies.drop("_first", "_last")
+
+
+def _cohort_members(carried: DataFrame, site: Sequence[str]) -> DataFrame:
+    """Cut the slices that each source outlasts into aligned runs whose lengths are powers of two.
+
+    The sources of one site and run are a cohort. A source is in at most two cohorts of each length, and a slice in one.
+    """
+    begin, end, length = F.col("_first") + 1, F.col("_last"), F.col("_length")
+    low, high = F.ceil(begin / length), F.floor(end / length)
+    runs = F.array_compact(F.array(F.when(low % 2 == 1, low), F.when(high % 2 == 1, high - 1)))
+    members = (
+        carried.filter(begin < end)
+        .withColumn("_length", F.explode(F.sequence(F.lit(0), F.length(F.bin(end - begin)) - 1)))
+        .withColumn("_length", F.pow(2, length).cast("int"))
+        .withColumn("_from", F.explode(F.when(low < high, runs)))
+        .withColumn("_from", (F.col("_from") * length).cast("int"))
+    )
+    cohort = [*site, "_from", "_length"]
+    return _sum_sources(members, [*cohort, "train_id"]).withColumn("_cohort", F.struct(*cohort))
+
+
+def _stand_ins(members: DataFrame, count: int) -> DataFrame:
+    """The latest ``count`` trains of each cohort, in each slice of its run."""
+    place = F.row_number().over(Window.partitionBy("_cohort").orderBy(F.desc("_arrival"), F.desc("seq")))
+    latest = members.withColumn("_place", place).filter(F.col("_place") <= count)
+    slices = F.sequence("_from", F.col("_from") + F.col("_length") - 1)
+    return latest.withColumn("_slice", F.explode(slices)).drop("_place", "_from", "_length")
+
+
+def _shard_by_train(copies: DataFrame) -> DataFrame:
+    """Deal the sources of each slice that has too many into shards by train, and copy its probes to all of them."""
+    copies = stored(copies)
+    needed = F.ceil(F.count_if(~F.col("_probe")) / rows_per_task(copies.sparkSession))
+    full = Lookup(copies.groupBy(*_SLICE).agg(needed.alias("_shards")).filter(F.col("_shards") > 1))
+    if full.table.isEmpty():
+        return copies
+    shards = F.coalesce("_shards", F.lit(1))
+    own = F.pmod(F.xxhash64("train_id"), shards)
+    places = F.when(F.col("_probe"), F.sequence(F.lit(0), shards - 1)).otherwise(F.array(own))
+    weights = {name: F.when(F.col("_shard") == own, F.col(name)).otherwise(0) for name in ("_weight", "_own_weight")}
+    return full.join(copies, _SLICE).withColumn("_shard", F.explode(places)).withColumns(weights).drop("_shards")
 
 
 def _run_scene(task: Callable[[Scene], Iterable[pa.Table]], scene: Scene) -> list[pa.Table]:

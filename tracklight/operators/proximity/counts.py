@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tracklight.functions.geometry import chord_length, on_globe, unit_vector
-from tracklight.operators.proximity.blocks import Blocks, Reach, Scene
+from tracklight.operators.proximity.blocks import Blocks, Extent, Layout, Reach, Scene
 from tracklight.operators.proximity.tree import Descent, Level, Spans, coverage, spans_within
 from tracklight.rules import DEFAULT_RULES, ScoringRules
 
@@ -20,13 +20,18 @@ _METRES_PER_DEGREE = 111_200
 
 
 def with_proximity_count(
-    reports: DataFrame, rules: ScoringRules = DEFAULT_RULES, asks: Column | None = None, counts: Column | None = None
+    reports: DataFrame,
+    rules: ScoringRules = DEFAULT_RULES,
+    asks: Column | None = None,
+    counts: Column | None = None,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Add ``proximity_count``, the exact number of neighbours: rows, not trains.
 
     Only the reports that satisfy ``asks`` are returned, and only those that satisfy ``counts`` are counted.
     """
-    return with_counts_by_reach(reports, {"proximity_count": Reach(rules.radius)}, rules.lookback_seconds, asks, counts)
+    reaches = {"proximity_count": Reach(rules.radius)}
+    return with_counts_by_reach(reports, reaches, rules.lookback_seconds, asks, counts, extent=extent)
 
 
 def with_counts_by_reach(
@@ -36,6 +41,7 @@ def with_counts_by_reach(
     asks: Column | None = None,
     counts: Column | None = None,
     widest: Reach | None = None,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Add one count per named reach, all from one shuffle. ``widest`` must cover them all if their axes differ."""
     widest = widest or max(reaches.values(), key=lambda reach: reach.radius)
@@ -45,7 +51,7 @@ def with_counts_by_reach(
 
     other_axes = {axis for reach in reaches.values() for axis in reach.axes} - set(widest.axes)
     blocks = Blocks(widest, lookback_seconds, traits=tuple(sorted(other_axes)), pool_trains=True)
-    return _with_measures(reports, blocks, list(reaches), measure, asks, counts)
+    return _with_measures(reports, blocks.layout(reports, asks, counts, extent), list(reaches), measure)
 
 
 def with_nearby_trains(reports: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -56,7 +62,8 @@ def with_nearby_trains(reports: DataFrame, rules: ScoringRules = DEFAULT_RULES)
         own = _count_own(scene, reach)
         return [_count_all(scene, reach) - own, _count_trains(scene, reach) - (own > 0)]
 
-    return _with_measures(reports, Blocks(reach, rules.lookback_seconds), ["proximity_count", "nearby_trains"], measure)
+    layout = Blocks(reach, rules.lookback_seconds).layout(reports)
+    return _with_measures(reports, layout, ["proximity_count", "nearby_trains"], measure)
 
 
 def with_ground_count(reports: DataFrame, metres: float, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -112,14 +119,9 @@ def tally(scene: Scene, covers: Iterable[tuple[Level, Spans]], weight: np.ndarra
 
 
 def _with_measures(
-    reports: DataFrame,
-    blocks: Blocks,
-    names: list[str],
-    measure: Callable[[Scene], list[np.ndarray]],
-    asks: Column | None = None,
-    counts: Column | None = None,
+    reports: DataFrame, layout: Layout, names: list[str], measure: Callable[[Scene], list[np.ndarray]]
 ) -> DataFrame:
-    """Probes carry their own columns through the task, so the result needs no join back."""
+    """Probes carry their own columns through the task, so the result needs no join back. Shards add up."""
     columns = reports.columns
 
     def task(scene: Scene) -> Iterator[pa.Table]:
@@ -129,7 +131,10 @@ def _with_measures(
         yield result
 
     schema = StructType([*reports.schema.toNullable(), *(StructField(name, LongType()) for name in names)])
-    return blocks.map(reports, task, schema, asks, counts)
+    measured = layout.map(task, schema)
+    if layout.is_sharded:
+        return measured.groupBy(*columns).agg(*(F.sum(name).alias(name) for name in names))
+    return measured
 
 
 def _count_all(scene: Scene, reach: Reach) -> np.ndarray:

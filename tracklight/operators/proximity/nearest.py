@@ -39,7 +39,8 @@ def with_nearest_neighbour(reports: DataFrame, rules: ScoringRules = DEFAULT_RUL
         .add("nearest_train_id", StringType())
         .add("distance", DoubleType())
     )
-    return Blocks(reach, rules.lookback_seconds).map(reports, task, schema)
+    # Of the trains on one point the latest wins, or the one before it if the latest is the probe's own.
+    return Blocks(reach, rules.lookback_seconds, stand_ins=2).layout(reports).map(task, schema)
 
 
 class _Visibility:

@@ -7,23 +7,24 @@ that has a neighbour sent by a holder at or after that holder's own catch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklight.functions.scores import is_crowded
 from tracklight.functions.time import HOUR, period_index, seconds_between
 from tracklight.operators.grouped import run_starts
 from tracklight.operators.lookup import Lookup
-from tracklight.operators.proximity.blocks import Blocks, Reach, Scene
+from tracklight.operators.proximity.blocks import Blocks, Layout, Reach, Scene
 from tracklight.operators.proximity.counts import neighbour_counts, tally, visible_spans, with_proximity_count
 from tracklight.operators.proximity.tree import spans_within
 from tracklight.rules import CROWD_SIZE, DEFAULT_RULES, ScoringRules
 from tracklight.schemas import ARRIVAL_ORDER, PROXIMITY_FIELDS
-from tracklight.session import rows_per_task
-from tracklight.sources.folders import Iterations
+from tracklight.session import in_parallel, rows_per_task
+from tracklight.sources.folders import Iterations, stored
 
 _CATCH_FIELDS = ["game", "train_id", "arrived_at", "seq"]
 _CATCHES = "game long, train_id string, arrived_at timestamp, seq long, starter boolean"
@@ -57,49 +58,77 @@ def _play_within_tasks(reports: DataFrame, rules: ScoringRules) -> DataFrame:
         yield _catches(scene, starts, starter=True)
         yield _catches(scene, _spread(scene, reach, _from_then_on(scene, starts)), starter=False)
 
-    return Blocks(reach, rules.lookback_seconds, tile_radii=None).map(reports, play, _CATCHES)
+    return Blocks(reach, rules.lookback_seconds, tile_radii=None).layout(reports).map(play, _CATCHES)
 
 
 def _play_in_passes(reports: DataFrame, rules: ScoringRules) -> DataFrame:
     """Each pass lets the potato travel as far as it can inside every block, then keeps each train's earliest catch.
 
-    Passes repeat for the games in which a catch moved, from the earliest such catch on.
+    The blocks are stored once. A pass revisits only those in which a catch that moved has made a source contagious.
     """
-    reach = Reach(rules.radius)
-    blocks = Blocks(reach, rules.lookback_seconds, traits=("held_in",), pool_trains=True)
+    spark, reach = reports.sparkSession, Reach(rules.radius)
 
     def pass_on(scene: Scene) -> Iterator[pa.Table]:
-        holding = scene.column("held_in") == scene.column("_period")
-        yield _catches(scene, _spread(scene, reach, holding), starter=False)
-
-    arrival = F.struct(*ARRIVAL_ORDER)
-    iterations = Iterations(reports.sparkSession, "potato")
-    holders, progress = iterations.advance(_starters(reports, rules), moved=F.count_if("moved"))
-    while progress["moved"]:
-        unsettled = Lookup(holders.filter("moved").groupBy("game").agg(F.min("catch").alias("since")))
-        rows = unsettled.join(reports, ["game"], "inner").filter(arrival >= F.col("since"))
-        rows = Lookup(holders.select("game", "train_id", "catch")).join(rows, ["game", "train_id"])
-        rows = rows.select(*reports.columns, F.when(arrival >= F.col("catch"), F.col("game")).alias("held_in"))
-        caught = blocks.map(rows, pass_on, _CATCHES, asks=F.isnull("held_in"))
-        holders, progress = iterations.advance(_earliest_catches(holders, caught), moved=F.count_if("moved"))
+        yield _catches(scene, _spread(scene, reach, scene.column("holding")), starter=False)
+
+    iterations = Iterations(spark, "potato")
+    moved_game = F.when(F.col("moved"), F.col("game"))
+    open_games = {"first": F.min(moved_game), "last": F.max(moved_game)}
+    (holders, games), (layout, senders) = in_parallel(
+        spark,
+        lambda: iterations.advance(_starters(reports, rules), **open_games),
+        lambda: _stored_blocks(reports, rules),
+    )
+    player, catch = ["_period", "train_id"], F.col("catch")
+    while games["first"] is not None:
+        is_open = F.col("_period").between(games["first"], games["last"])
+        catches = Lookup(holders.withColumnRenamed("game", "_period").filter(is_open))
+        was_contagious = (F.col("earliest") >= F.col("former")).eqNullSafe(True)
+        touched = catches.join(senders.filter(is_open), player, "inner")
+        touched = touched.filter(F.col("moved") & (F.col("latest") >= catch) & ~was_contagious)
+        rows = Lookup(touched.select(layout.keys).distinct()).join(layout.copies.filter(is_open), layout.keys, "semi")
+        holding = (_sent() >= catch).eqNullSafe(True)
+        rows = catches.join(rows, player).select(*rows.columns, holding.alias("holding"))
+        rows = rows.withColumn("_probe", F.col("_probe") & ~F.col("holding"))
+        caught = replace(layout, copies=rows).map(pass_on, _CATCHES)
+        holders, games = iterations.advance(_earliest_catches(holders, caught), **open_games)
     return holders.select("*", "catch.*")
 
 
+def _sent() -> Column:
+    """A copy's place in the arrival order, comparable with a catch."""
+    return F.struct(F.timestamp_micros("_arrival").alias("arrived_at"), "seq")
+
+
+def _stored_blocks(reports: DataFrame, rules: ScoringRules) -> tuple[Layout, DataFrame]:
+    """The blocks of all games, and each train's earliest and latest source in each. No source outlives its game."""
+    last_date = F.timestamp_seconds((F.col("game") + 1) * HOUR - rules.lookback_seconds)
+    within_game = reports.withColumn("event_timestamp", F.least("event_timestamp", last_date))
+    layout = Blocks(Reach(rules.radius), rules.lookback_seconds).layout(within_game)
+    layout = replace(layout, copies=stored(layout.copies))
+    senders = layout.copies.filter(F.col("_weight") > 0).groupBy(*layout.keys, "train_id")
+    return layout, stored(senders.agg(F.min(_sent()).alias("earliest"), F.max(_sent()).alias("latest")))
+
+
 def _starters(reports: DataFrame, rules: ScoringRules) -> DataFrame:
     crowded = with_proximity_count(reports, rules).filter(is_crowded("proximity_count"))
     catch = F.struct(*ARRIVAL_ORDER).alias("catch")
     first = crowded.groupBy("game").agg(F.min(F.struct(catch, "train_id")).alias("first"))
-    return first.select("game", "first.*", F.lit(True).alias("starter"), F.lit(True).alias("moved"))
+    never = F.when(F.lit(False), F.col("catch"))
+    return first.select("game", "first.*").withColumns({"starter": F.lit(True), "moved": F.lit(True), "former": never})
 
 
 def _earliest_catches(holders: DataFrame, caught: DataFrame) -> DataFrame:
-    """Blocks report only catches that precede the known ones, so each of them counts as a move."""
+    """Blocks report only catches that precede the known ones, so each of them moves a ``former`` one."""
     news = caught.withColumns({"catch": F.struct(*ARRIVAL_ORDER), "moved": F.lit(True)}).drop(*ARRIVAL_ORDER)
     return (
-        holders.withColumn("moved", F.lit(False))
-        .unionByName(news)
+        holders.withColumns({"moved": F.lit(False), "former": F.col("catch")})
+        .unionByName(news, allowMissingColumns=True)
         .groupBy("game", "train_id")
-        .agg(F.min("catch").alias("catch"), F.bool_or("starter").alias("starter"), F.bool_or("moved").alias("moved"))
+        .agg(
+            *(F.min(name).alias(name) for name in ("catch", "former")),
+            *(F.bool_or(name).alias(name) for name in ("starter", "moved")),
+        )
     )
 
 
