@@ -2,25 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from tracklight.sources.sinks import Sink
+from tracklight.sources.database import Database
+from tracklight.sources.sinks import Sink, WriteId
+
+
+def _as_scripted(script: Iterator[str], write: Callable[[DataFrame], None], rows: DataFrame) -> None:
+    """A write is 'up', 'down', 'torn' after its first row, or 'doubled' as by a task that is run twice."""
+    state = next(script, "up")
+    if state != "down":
+        write({"torn": rows.limit(1), "doubled": rows.union(rows)}.get(state, rows))
+    if state in ("down", "torn"):
+        raise ConnectionError(f"made-up failure: the sink is {state}")
 
 
 class FlakySink:
-    """Passes writes on, except as ``script`` says: a write is 'up', 'down', or 'torn' after its first row."""
+    """Passes writes on, except as ``script`` says."""
 
     def __init__(self, sink: Sink, script: Iterable[str] = ()) -> None:
         self._sink = sink
         self._script = iter(script)
         self.completed: list[int] = []
 
-    def write(self, rows: DataFrame, write_id: int) -> None:
-        state = next(self._script, "up")
-        if state != "down":
-            self._sink.write(rows.limit(1) if state == "torn" else rows, write_id)
-        if state != "up":
-            raise ConnectionError(f"made-up failure: the sink is {state}")
-        self.completed.append(write_id)
+    def write(self, rows: DataFrame, write_id: WriteId) -> None:
+        _as_scripted(self._script, lambda some: self._sink.write(some, write_id), rows)
+        self.completed.append(write_id.number)
+
+
+@dataclass(frozen=True)
+class FlakyDatabase(Database):
+    """A database whose appends go as ``script`` says."""
+
+    script: Iterator[str] = field(default_factory=lambda: iter(()))
+
+    @classmethod
+    def like(cls, database: Database, script: Iterable[str]) -> FlakyDatabase:
+        return cls(database.url, database.options, iter(script))
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        _as_scripted(self.script, lambda some: Database.append(self, some, table), rows)

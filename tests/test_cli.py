@@ -8,6 +8,7 @@ import pytest
 from tests.feed_bytes import Vehicle, feed_body
 from tests.frames import arrow_table, at, report, rows_of, values_of
 from tracklight.cli import main
+from tracklight.schemas import REPORT_TEXTS
 from tracklight.session import settings
 from tracklight.sources.addresses import open_table, open_topic
 from tracklight.sources.database import SETTINGS_PREFIX, Database
@@ -47,16 +48,44 @@ def test_from_schedule_and_feed_to_the_live_map(run, table):
     run("publish --source @feed --topic @topic --folder @publishing --trigger available-now")
     consume = "--topic @topic --stops jdbc:stops --trigger available-now"
     run(f"stage {consume} --sink @staging --folder @stager")
-    run(f"track {consume} --zones @static/zones --sink jdbc:facts --folder @live")
+    run(f"track {consume} --zones @static/zones --sink jdbc:facts --tracker jdbc:tracker --expire-sink --folder @live")
     assert rows_of(table("@staging"), "train_id", "final_lat") == [("T1", 41.2), ("T2", 41.2)]
-    for address in ("jdbc:facts", "@live/tracker"):
+    for address in ("jdbc:facts", "jdbc:tracker", "@live/tracker"):
         assert rows_of(table(address), "train_id", "current_score") == [("T1", 30), ("T2", 180)]
 
 
+def test_the_stream_and_a_replay_fill_one_existing_staging_table(spark, run, table):
+    texts = ", ".join(f"{name} VARCHAR(100)" for name in REPORT_TEXTS)
+    others = "event_timestamp TIMESTAMP, final_lat DOUBLE, final_lon DOUBLE"
+    with Database.from_settings(spark).transaction(spark) as transaction:
+        transaction.update(f"CREATE TABLE staging ({texts}, {others})")
+    run("load-gtfs --source @releases/metro/1 --destination @static")
+    run("publish --source @feed --topic @topic --folder @publishing --trigger available-now")
+    for number, sink in 2 * list(enumerate(["jdbc:staging", "@staging"])):
+        run(f"stage --topic @topic --stops @static/stops --sink {sink} --folder @stage{number} --trigger available-now")
+        run(f"replay --backlog @backlog --sink {sink} --folder @replay{number}")
+        assert values_of(table(sink), "train_id") == ["T1", "T2", "T9"]
+    assert len(table("jdbc:staging").columns) == 7
+    assert rows_of(table("@staging"), "message_id", "record_id") == [(None, 1), (0, None), (1, None)]
+
+
+def test_live_facts_can_be_corrected_like_any_others(run, table):
+    run("load-gtfs --source @releases/metro/1 --destination @static")
+    run("publish --source @feed --topic @topic --folder @publishing --trigger available-now")
+    consume = "--topic @topic --stops @static/stops --trigger available-now"
+    run(f"track {consume} --zones @no_outlines --sink facts:@history --folder @live")
+    run("upgrade --source @history --destination @upgraded")
+    for facts in ("@history", "@upgraded"):
+        run(f"rescore --facts {facts} --zones @outlines")
+        assert values_of(table(facts), "current_score") == [30, 180]
+
+
 def test_batch_commands(run, table):
     run("load-schedule --source @releases --destination @static --manifest stops.txt=platforms --publish")
     run("backfill --archive @feed --stops jdbc:platforms --zones @outlines --destination @past")
     assert values_of(table("@past/history"), "current_score") == [30, 180]
+    run("rescore --facts @past/history --zones @no_outlines")
+    assert values_of(table("@past/history"), "current_score") == [10, 60]
     run("score --staging @staged --zones @outlines --destination @scored --radius 0.2 --lookback 300")
     assert values_of(table("@scored/facts"), "current_score") == [30, 180]
     run("repair --facts @scored/facts --backlog @backlog")

@@ -5,15 +5,16 @@ from __future__ import annotations
 import json
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from tests.flaky import FlakySink
+from tests.flaky import FlakyDatabase, FlakySink
 from tests.frames import at, frame, report, rows_of, staging, values_of
 from tracklight.jobs.backlog import BacklogReplay
 from tracklight.jobs.database import append_valid_rows, snapshot_table
 from tracklight.operators.scoring import to_facts
 from tracklight.operators.validation import valid_reports
-from tracklight.sources.database import PASSWORD_VARIABLE, SETTINGS_PREFIX, Database
-from tracklight.sources.sinks import DatabaseSink, FolderSink
+from tracklight.sources.database import PASSWORD_VARIABLE, SETTINGS_PREFIX, Database, Transaction
+from tracklight.sources.sinks import DatabaseSink, FolderSink, WriteId, is_outage
 from tracklight.sources.tables import Table
 from tracklight.streaming.delivery import BacklogDepth, Delivery
 from tracklight.streaming.ingest import StagingStream
@@ -59,6 +60,7 @@ def test_outages_divert_batches_that_are_replayed_in_order(spark, tmp_path, fold
     assert sink.completed == [0, 1, 2, 3]
     assert delivery.depth() == BacklogDepth(diverted, replayed=diverted, pending=0)
     assert values_of(folder_sink.read(), "n") == [None, 1, 2, 3, 4, 4, 5, 6, 7]
+    assert list((tmp_path / "backlog").rglob("*.parquet")) == []
 
 
 def test_a_retried_batch_is_diverted_once_and_a_lasting_outage_is_reported(spark, tmp_path, folder_sink):
@@ -69,16 +71,49 @@ def test_a_retried_batch_is_diverted_once_and_a_lasting_outage_is_reported(spark
         delivery.finish()
 
 
-@pytest.mark.parametrize("kind", ["folder_sink", "database_sink"])
-def test_a_repeated_write_adds_only_what_is_missing(request, spark, kind):
-    sink = request.getfixturevalue(kind)
-    for write_id, values in [(0, [4]), (0, [4, 4, None]), (0, [4, 4, None]), (1, [4])]:
-        sink.write(_numbers(spark, values), write_id)
-    assert values_of(sink.read(), "n") == [None, 4, 4, 4]
+def test_a_repeated_write_to_a_folder_adds_only_what_is_missing(spark, folder_sink):
+    writes = [((1, 0), [4]), ((1, 0), [4, 4, None]), ((1, 0), [4, 4, None]), ((1, 1), [4]), ((2, 0), [4])]
+    for write_id, values in writes:
+        folder_sink.write(_numbers(spark, values), WriteId(*write_id))
+    assert values_of(folder_sink.read(), "n") == [None, 4, 4, 4, 4]
+
+
+def test_a_database_shows_each_write_whole_and_once_without_being_searched(spark, monkeypatch):
+    statements, prepare = [], Transaction._statement
+    monkeypatch.setattr(Transaction, "_statement", lambda self, sql: statements.append(sql) or prepare(self, sql))
+    database = Database.embedded(spark)
+    sink = DatabaseSink(spark, FlakyDatabase.like(database, ["up", "torn", "doubled"]), "delivered")
+    sink.write(_numbers(spark, [4]), WriteId(1, 0))
+    for _ in range(2):
+        with pytest.raises(OSError):
+            sink.write(_numbers(spark, [4, 4, None]), WriteId(1, 1))
+        assert values_of(sink.read(), "n") == [4]
+    for write_id, values in [((1, 1), [4, 4, None]), ((1, 1), [4, 4, None]), ((2, 0), [4])]:
+        sink.write(_numbers(spark, values), WriteId(*write_id))
+    assert values_of(sink.read(), "n") == [None, 4, 4, 4, 4]
+    assert rows_of(database.read(spark, "delivered_writes")) == [(1, 1), (2, 0)]
+    assert {sql for sql in statements if "FROM delivered " in sql} == {"SELECT * FROM delivered WHERE 1 = 0"}
+
+
+@pytest.mark.parametrize("columns, message", [("m BIGINT", "lacks the columns"), ("n BIGINT NOT NULL", "NULL value")])
+def test_a_table_that_cannot_take_the_rows_stops_the_job(spark, tmp_path, columns, message):
+    database = Database.embedded(spark)
+    with database.transaction(spark) as transaction:
+        transaction.update(f"CREATE TABLE delivered ({columns})")
+    delivery = Delivery(spark, DatabaseSink(spark, database, "delivered"), str(tmp_path))
+    with pytest.raises(Exception, match=message):
+        delivery.deliver(_numbers(spark, [1, None]), 0)
+    assert delivery.depth().diverted == 0
+
+
+@pytest.mark.parametrize("state, heals", [("08001", True), ("57014", True), ("28P01", False), ("42703", False)])
+def test_lost_connections_and_timeouts_are_outages_but_wrong_passwords_and_columns_are_not(spark, state, heals):
+    wrapped = spark._jvm.java.lang.RuntimeException(spark._jvm.java.sql.SQLException("made-up failure", state))
+    assert is_outage(Py4JJavaError("made-up failure", wrapped)) == heals
 
 
 def test_points_reach_a_database_as_text(spark, database_sink):
-    database_sink.write(to_facts(valid_reports(staging(spark, [report(1, 0)]))), 0)
+    database_sink.write(to_facts(valid_reports(staging(spark, [report(1, 0)]))), WriteId(1, 0))
     assert rows_of(database_sink.read(), "coordinates", "event_timestamp") == [("SRID=4326;POINT(-38.4 41.2)", at(0))]
 
 
@@ -116,12 +151,15 @@ def test_connection_settings_come_from_the_session_and_the_environment(spark, mo
     assert "not-a-real-password" not in repr(database)
 
 
-def test_valid_rows_reach_the_database_once_through_retries_and_a_rerun(spark, tmp_path, database_sink):
+def test_valid_rows_reach_the_database_once_through_retries_and_a_rerun(spark, tmp_path):
     rows = staging(spark, [report(seq, 0) for seq in range(30)] + [report(30, 0, None)])
+    database = FlakyDatabase.like(Database.embedded(spark), ["up", "torn", "down", "down", "torn"])
+    sink = DatabaseSink(spark, database, "delivered")
     with pytest.raises(ConnectionError):
-        append_valid_rows(rows, FlakySink(database_sink, ["up", "torn", "down", "down"]), str(tmp_path))
-    append_valid_rows(rows, FlakySink(database_sink, ["torn"]), str(tmp_path))
-    assert values_of(database_sink.read(), "seq") == list(range(30))
+        append_valid_rows(rows, sink, str(tmp_path), rows_per_write=12)
+    assert 0 < sink.read().count() < 20
+    append_valid_rows(rows, sink, str(tmp_path), rows_per_write=12)
+    assert values_of(sink.read(split_by="seq"), "seq") == list(range(30))
     assert rows_of(Table(spark, str(tmp_path / "quarantine")).read(), "seq", "reason") == [(30, "missing_train")]
 
 

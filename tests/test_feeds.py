@@ -9,17 +9,20 @@ from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.comparing import sql_result
 from tests.feed_bytes import Vehicle, as_float32, feed_body
+from tests.flaky import FlakySink
 from tests.frames import arrow_table, at, frame, in_order, rows_of, values_of
 from tracklight.operators.messages import union_feeds
 from tracklight.plans import feeds, scoring, scoring_sql, streams
 from tracklight.schemas import MESSAGE_FIELDS
+from tracklight.session import settings
 from tracklight.sources.feeds import decode_snapshots
-from tracklight.sources.topics import FolderTopic, from_kafka_records
-from tracklight.streaming.ingest import SNAPSHOT_SCHEMA, publish_feeds, published_count
-from tracklight.streaming.job import UNTIL_CAUGHT_UP
+from tracklight.sources.sinks import FolderSink
+from tracklight.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
+from tracklight.streaming.ingest import SNAPSHOT_SCHEMA, FeedPublisher, StagingStream
 
 
 def _vehicles(snapshot):
@@ -70,21 +73,38 @@ def test_every_vehicle_of_a_good_snapshot_is_published(spark, metro, odd_dir):
 
 def test_publishing_resumes_without_losing_or_doubling_messages(spark, metro, tmp_path):
     topic, inboxes = FolderTopic(str(tmp_path / "topic")), [tmp_path / "east", tmp_path / "west"]
-    published = 0
     for run in range(2):
         for n, inbox in enumerate(inboxes):
             inbox.mkdir(exist_ok=True)
             snapshots = arrow_table(metro.feed_snapshots[2 * run + n :: 4], "feed_snapshots")
             pq.write_table(snapshots, inbox / f"{run}.parquet")
         stream = union_feeds(*(spark.readStream.schema(SNAPSHOT_SCHEMA).parquet(str(inbox)) for inbox in inboxes))
-        query = publish_feeds(stream, topic, str(tmp_path / "checkpoint"), UNTIL_CAUGHT_UP)
-        query.awaitTermination()
-        published += published_count(query)
+        job = FeedPublisher(spark, str(tmp_path / "job"), topic)
+        job.catch_up(stream)
     messages = [json.loads(value) for value in values_of(spark.read.parquet(topic.path), "value")]
     expected = in_order(message[2:] for snapshot in metro.snapshots for message in _messages(snapshot))
     assert {tuple(message) for message in messages} == {MESSAGE_FIELDS}
     assert in_order(message.values() for message in messages) == expected
-    assert published == len(expected)
+    assert job.published == len(expected)
+    assert values_of(spark.read.parquet(topic.path), "message_id") == list(range(len(expected)))
+
+
+def test_counts_and_ids_are_exact_over_many_batches_and_a_rate_limit_only_defers(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number, snapshot_id in enumerate([1, 2**46 + 1, -(2**63), 2**63 - 1, 1]):
+        snapshot = snapshot_id, 0, "feed", at(number), 200, feed_body([Vehicle("T")])
+        pq.write_table(arrow_table([snapshot], "feed_snapshots"), tmp_path / "inbox" / f"{number}.parquet")
+    topic = FolderTopic(str(tmp_path / "topic"), files_per_batch=2)
+    stream = spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "inbox"))
+    with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": 3}):
+        FeedPublisher(spark, str(tmp_path / "job"), topic).catch_up(stream)
+    assert FeedPublisher(spark, str(tmp_path / "job"), topic).published == 5
+
+    delivered = FolderSink(spark, str(tmp_path / "staging"))
+    sink = FlakySink(delivered)
+    StagingStream(spark, str(tmp_path / "stager"), frame(spark, [], "stops"), sink).catch_up(topic.subscribe(spark))
+    assert len(sink.completed) >= 3 and values_of(delivered.read(), "message_id") == [0, 1, 2, 3, 4]
+    assert KafkaTopic("broker.invalid", "raw", 7).subscription()["maxOffsetsPerTrigger"] == "7"
 
 
 def test_kafka_records_get_distinct_ids_from_their_place_in_the_log(spark):
@@ -94,6 +114,8 @@ def test_kafka_records_get_distinct_ids_from_their_place_in_the_log(spark):
     rows = rows_of(messages, "message_id", "topic_partition", "topic_offset")
     assert [row[1:] for row in rows] == places
     assert len({row[0] for row in rows}) == len(places)
+    with pytest.raises(Exception, match="no message id"):
+        from_kafka_records(frame(spark, [(0, 2**47, at(0), b"{}")], layout)).collect()
 
 
 def test_audit(spark, metro, odd_dir):

@@ -9,7 +9,7 @@ import pytest
 from tests.concurrently import started_cases
 from tests.test_queries_match_sql import SQL_OF_QUERY
 from tracklight.operators.messages import StopLocator, decode_messages
-from tracklight.operators.scoring import latest_per_train, score_reports
+from tracklight.operators.scoring import latest_per_train, score_reports, score_retained
 from tracklight.operators.validation import valid_reports
 from tracklight.plans import maps, service
 from tracklight.plans.catalog import all_queries
@@ -39,6 +39,12 @@ def test_scoring_takes_one_shuffle_and_no_self_join(spark, sample_dir, plan_of):
     assert "IsNotNull(final_lat)" in plan
 
 
+def test_the_tracker_pushes_a_time_bound_into_the_scan_for_neighbours(spark, sample_dir, plan_of):
+    scored, _ = score_retained(_reports(spark, sample_dir), read_input(spark, sample_dir, "multiplier_zones"))
+    [pushed] = re.findall("PushedFilters: .*", plan_of(scored))
+    assert "GreaterThanOrEqual(event_timestamp" in pushed
+
+
 def test_split_scoring_has_only_equi_joins_and_hash_shuffles(cramped, odd_dir, plan_of):
     plan = plan_of(score_reports(_reports(cramped, odd_dir), read_input(cramped, odd_dir, "multiplier_zones")))
     assert not re.search("CartesianProduct|NestedLoop", plan)

@@ -45,6 +45,23 @@ def test_release_folders_replace_a_publishers_rows_and_skip_missing_files(spark,
     assert rows_of(routes, "route_type", "other_fields") == [(1, [{"name": "Local Name", "value": "Nord"}])]
 
 
+def test_folders_and_a_table_give_the_same_report_for_releases_without_manifest_files(spark, tmp_path):
+    releases = {"a/1/stops.txt": "stop_id\n1\n", "a/2/calendar.txt": "day\n1\n", "b/1/calendar.txt": ""}
+    files = [(n, *path.split("/"), content) for n, (path, content) in enumerate(releases.items())]
+    table = frame(spark, [(n, owner, int(release), *rest) for n, owner, release, *rest in files], "schedule_files")
+    report = rows_of(load_schedule_folders(spark, _write(tmp_path / "in", releases), str(tmp_path / "one"), MANIFEST))
+    assert report == rows_of(load_schedule(table, str(tmp_path / "other"), MANIFEST))
+    assert [row[2] for row in report] == ["missing", "kept", "missing", "missing"]
+
+
+def test_a_very_wide_file_loads_typed_and_costs_no_other_publisher_a_column(spark, tmp_path):
+    wide = ",".join(f"c{n}" for n in range(300)) + "\n" + ",".join(map(str, range(300)))
+    files = [(1, "a", 1, "stops.txt", wide), (2, "b", 1, "stops.txt", "stop_id\nX")]
+    load_schedule(frame(spark, files, "schedule_files"), str(tmp_path), MANIFEST)
+    stops = Table(spark, str(tmp_path / "stops")).read()
+    assert rows_of(stops, "c299", "stop_id", "other_fields") == [(None, "X", []), (299, None, [])]
+
+
 def test_a_later_load_widens_types_keeps_other_publishers_and_ignores_older_releases(spark, tmp_path):
     first = [(1, "a", 5, "stops.txt", "stop_id,level\n1,2"), (2, "b", 1, "stops.txt", "stop_id\n2")]
     second = [(3, "a", 4, "stops.txt", "stop_id\n9"), (4, "b", 2, "stops.txt", "stop_id\n007")]
@@ -54,14 +71,14 @@ def test_a_later_load_widens_types_keeps_other_publishers_and_ignores_older_rele
     assert rows_of(stops, "publisher", "stop_id", "level") == [("a", "1", 2), ("b", "007", None)]
 
 
-def test_a_declared_schema_keeps_the_zeros_that_inference_drops(spark, tmp_path):
-    source = _write(tmp_path / "gtfs", {"stops.txt": 'stop_name,stop_id\n"A ""B""",007\n'})
+def test_zero_padded_ids_stay_text_whether_types_are_inferred_or_declared(spark, tmp_path):
+    source = _write(tmp_path / "gtfs", {"stops.txt": 'stop_name,stop_id,a.b\n"A ""B""",007,0.5\nC,7,1\n'})
     tables = str(tmp_path / "tables")
     stops = Table(spark, f"{tables}/stops")
-    assert load_single_schedule(spark, source, tables) == {"stops": 1}
-    assert rows_of(stops.read()) == [('A "B"', 7)]
+    assert load_single_schedule(spark, source, tables) == {"stops": 2}
+    assert rows_of(stops.read()) == [('A "B"', "007", 0.5), ("C", "7", 1.0)]
     load_single_schedule(spark, source, tables, schemas={"stops": "stop_id string, stop_lat double"})
-    assert rows_of(stops.read()) == [("007", None)]
+    assert rows_of(stops.read()) == [("007", None), ("7", None)]
     assert load_single_schedule(spark, _write(tmp_path / "next", {"stops.txt": ""}), tables) == {"stops": 0}
 
 

@@ -13,12 +13,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_table, sql_result
 from tests.concurrently import started_cases
-from tests.flaky import FlakySink
+from tests.flaky import FlakyDatabase, FlakySink
 from tests.frames import LAYOUTS, arrow_table, at, frame, report, rows_of, staging, values_of
 from tracklight.operators.scoring import from_facts
 from tracklight.plans import streams_sql
+from tracklight.sources.database import Database
+from tracklight.sources.folders import Folder
 from tracklight.sources.inputs import read_input
-from tracklight.sources.sinks import FolderSink
+from tracklight.sources.sinks import DatabaseSink, FolderSink
 from tracklight.streaming.activity import RouteActivityStream, StopOccupancyStream
 from tracklight.streaming.ingest import StagingStream
 from tracklight.streaming.repeats import DeduplicationStream
@@ -133,11 +135,39 @@ def test_retention_deletes_expired_files_and_keeps_future_dated_facts(spark, tmp
     assert sorted(part.name for part in (tmp_path / "facts").iterdir()) == ["part=1", "part=2"]
 
 
-def test_the_live_map_stays_current_through_an_outage_and_bad_messages(spark, tmp_path):
-    def message(number, arrival, **fields):
-        sent = {"latitude": 41.2, "longitude": -38.4, "timestamp": int(at(arrival).timestamp())}
-        return number, 0, number, at(arrival), json.dumps(sent | fields).encode()
+def test_after_a_restart_expired_parts_of_the_earlier_run_are_named_and_left_alone(spark, tmp_path, monkeypatch):
+    _feed(RetentionStream(spark, str(tmp_path), retention_seconds=60), [report(1, 0)])
+    monkeypatch.setattr(Folder, "_made_in_this_run", set())
+    batches = [report(1, 0)], [report(2, 100)], [report(3, 200)]
+    job = _feed(RetentionStream(spark, str(tmp_path), retention_seconds=60), *batches)
+    assert values_of(job.facts.read(), "id") == [3] and _stored(tmp_path / "facts", "id") == [1, 3]
+    assert [folder.name for folder in job.facts.expired_folders()] == ["part=0"]
+
+
+def message(number, arrival, **fields):
+    sent = {"latitude": 41.2, "longitude": -38.4, "timestamp": int(at(arrival).timestamp())}
+    return number, 0, number, at(arrival), json.dumps(sent | fields).encode()
+
+
+def test_a_map_client_sees_one_row_per_train_and_the_database_only_recent_facts(spark, tmp_path):
+    database = Database.embedded(spark)
+    facts = DatabaseSink(spark, database, "facts")
+    mirror = DatabaseSink(spark, FlakyDatabase.like(database, ["up", "up", "down"]), "tracker")
+    repeated_stop = frame(spark, [("S", 41.2, -38.4)] * 2, "stop_id string, stop_lat double, stop_lon double")
+    zones = frame(spark, [], "multiplier_zones")
+    job = LiveTrackerStream(spark, str(tmp_path), repeated_stop, zones, facts, mirror=mirror, expire_sink=True)
+    at_the_stop = {"latitude": 0, "current_stop_id": "S"}
+    messages = message(1, 0, train_id="A"), message(2, 100, train_id="B", **at_the_stop), message(3, 700, train_id="C")
+    for batch_id, (sent, trains) in enumerate(zip(messages, (["A"], ["A", "B"], ["B", "C"]))):
+        job.process(job.prepare(frame(spark, [sent], "topic_messages")), batch_id)
+        assert sorted(pq.read_table(tmp_path / "tracker")["train_id"].to_pylist()) == trains
+    assert values_of(mirror.read(), "train_id") == ["A", "B"]
+    job.retry_sinks()
+    assert values_of(mirror.read(), "train_id") == ["B", "C"]
+    assert rows_of(facts.read(), "id", "seq") == [(2, 2), (3, 3), (10**20 + 2, 2)]
 
+
+def test_the_live_map_stays_current_through_an_outage_and_bad_messages(spark, tmp_path):
     delivered = FolderSink(spark, str(tmp_path / "sink"))
     tables = frame(spark, [], "stops"), frame(spark, [], "multiplier_zones")
     job = LiveTrackerStream(spark, str(tmp_path), *tables, FlakySink(delivered, ["down"] * 3))
@@ -190,6 +220,14 @@ def test_a_session_is_written_without_waiting_for_its_train(spark, tmp_path):
     assert rows_of(job.sessions(), "train_id", "report_count", "closed") == [("GONE", 1, True), ("T1", 2, False)]
 
 
+def test_rows_behind_the_watermark_are_counted_and_kept(spark, tmp_path):
+    for archive in ([report(1, 0), report(2, 5000)], [report(3, 10, "LATE"), report(4, 5000)]):
+        job = SessionStream(spark, str(tmp_path))
+        job.replay(staging(spark, archive), min_batches=1)
+    assert (job.late_count(), values_of(job.late.read(), "seq")) == (1, [3])
+    assert values_of(job.sessions(), "report_count") == [1, 2]
+
+
 def test_a_second_archive_continues_where_the_first_ended(spark, tmp_path):
     for archive in ([report(1, 0), report(2, 100)], [report(3, 300)]):
         job = StallAlertStream(spark, str(tmp_path))

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import frame, rows_of, values_of
+from tracklight.session import in_parallel
 from tracklight.sources import database, folders
-from tracklight.sources.folders import Folder, scratch_folder
+from tracklight.sources.folders import Folder, scratch_folder, stored, temporary_scratch
 from tracklight.sources.tables import KeyedTable, Table
 
 
@@ -28,6 +29,31 @@ def test_replacing_keeps_only_the_last_version_for_its_readers(spark, tmp_path):
     assert (values_of(table.read(), "id"), values_of(table.read(before=3), "id")) == ([3], [2])
 
 
+def test_a_plain_reader_sees_only_the_published_version_also_after_a_restart(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    table.publish(spark.range(1))
+    monkeypatch.setattr(Folder, "_made_in_this_run", set())
+    for version in (1, 2):
+        table.publish(spark.range(version, version + 1))
+        assert values_of(spark.read.parquet(str(tmp_path)), "id") == [version]
+    assert sorted(path.name for path in tmp_path.rglob("part=*")) == ["part=0", "part=2"]
+
+
+def test_small_parts_of_a_stream_are_merged_in_tiers(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for part in (0, 1, 2, 2, 3, 4, 5, 6, 7, 8, 8, 9, 10, 11, 12):
+        table.append_merging(spark.range(part, part + 1, numPartitions=1), part, fan_in=3)
+    assert table.parts() == [8, 11, 12]
+    assert values_of(table.read(), "id") == values_of(spark.read.parquet(str(tmp_path)), "id") == list(range(13))
+
+
+def test_scratch_tables_are_released_at_the_end_of_their_block(spark):
+    kept = stored(spark.range(1))
+    with temporary_scratch():
+        [passing] = in_parallel(spark, lambda: stored(spark.range(1)))
+    assert [Folder(spark, table.inputFiles()[0]).exists() for table in (kept, passing)] == [True, False]
+
+
 def test_upserts_add_up_through_retries_and_compaction(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))

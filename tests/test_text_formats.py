@@ -12,12 +12,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.frames import evaluate, frame, rows_of
+from tests.frames import evaluate, frame, report, rows_of, staging
 from tracklight.functions.csv_text import CSV_TYPES, decimal_value, narrowest_type, split_fields, split_lines
 from tracklight.functions.time import from_epoch_seconds, from_iso, period_start, to_iso, utc_date
+from tracklight.jobs.backlog import write_json_lines
 from tracklight.operators.messages import decode_messages
 from tracklight.plans.backlog import backlog_record_encode
-from tracklight.schemas import MESSAGE_FIELDS, STAGING_FIELDS
+from tracklight.schemas import MESSAGE_FIELDS, STAGING, STAGING_FIELDS
 
 
 def _decode(spark, values):
@@ -53,6 +54,8 @@ def test_a_mistyped_field_is_null_on_its_own(spark):
             "route_id": "true",
             "current_status": "[1]",
         },
+        b'{"train_id": 1.50, "route_id": 1e3}': {"train_id": "1.50", "route_id": "1e3"},
+        b'{"train_id": 1.50, "train_id": "1.5"}': {"train_id": "1.5"},
         b'{"Train_ID": "a", "other": {"train_id": "b"}}': {},
         b'{"train_id": "a", "train_id": "b", "route_id": "r", "route_id": null}': {"train_id": "b"},
         b'{"latitude": 1, "latitude": "x", "longitude": "x", "longitude": 2}': {"longitude": 2.0},
@@ -138,3 +141,9 @@ def test_value_types(spark):
     assert [CSV_TYPES[width] for width in found] == list(types.values())
     numbers = [None if kind == "string" else float(text) for text, kind in types.items()]
     assert evaluate(spark, decimal_value(F.col("input")), list(types)) == numbers
+
+
+def test_a_backlog_folder_reads_with_the_staging_schema(spark, tmp_path):
+    write_json_lines(staging(spark, [report(1, 0.25)]), f"{tmp_path}/backlog")
+    reader = spark.read.schema(STAGING).option("timeZone", "UTC")
+    assert rows_of(reader.json(f"{tmp_path}/backlog")) == [report(1, 0.25)[2:]]

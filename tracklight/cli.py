@@ -21,10 +21,10 @@ from tracklight.operators.messages import union_feeds
 from tracklight.plans.catalog import all_queries
 from tracklight.rules import DEFAULT_RULES, ScoringRules
 from tracklight.session import RECOMMENDED_SETTINGS
-from tracklight.sources.addresses import open_sink, open_table, open_topic
+from tracklight.sources.addresses import open_mirror, open_sink, open_table, open_topic
 from tracklight.sources.database import Database
 from tracklight.sources.fact_table import FactTable
-from tracklight.streaming.ingest import SNAPSHOT_SCHEMA, StagingStream, publish_feeds, published_count
+from tracklight.streaming.ingest import SNAPSHOT_SCHEMA, FeedPublisher, StagingStream
 from tracklight.streaming.job import DEFAULT_TRIGGER, UNTIL_CAUGHT_UP
 from tracklight.streaming.tracker import LiveTrackerStream
 
@@ -38,9 +38,9 @@ _ARGUMENTS = {
     "backlog": "table of JSON backlog records",
     "data": "folder of input tables, each named <table>.parquet",
     "destination": "folder for the output tables",
-    "facts": "folder of the fact table that the score command wrote",
+    "facts": "folder of a fact table that score, backfill, upgrade or track wrote",
     "folder": "folder for the job's checkpoint and state; a restart resumes from it",
-    "sink": "where rows are delivered: a folder or jdbc:<table>",
+    "sink": "where rows are delivered: a folder, jdbc:<table>, or facts:<folder> for a fact table",
     "source": "folder to read",
     "staging": "table of staging rows with seq and arrived_at",
     "stops": "table with stop_id, stop_lat and stop_lon",
@@ -74,9 +74,9 @@ def import_zones(spark: SparkSession, args: Namespace) -> None:
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Decode feed snapshots as they land in some folders, and publish one message per vehicle."""
     feeds = [spark.readStream.schema(SNAPSHOT_SCHEMA).parquet(source) for source in args.source]
-    query = publish_feeds(union_feeds(*feeds), open_topic(args.topic), args.folder, args.trigger)
-    query.awaitTermination()
-    log.info("published %d messages", published_count(query))
+    job = FeedPublisher(spark, args.folder, open_topic(args.topic))
+    job.start(union_feeds(*feeds), args.trigger).awaitTermination()
+    log.info("published %d messages", job.published)
 
 
 def stage(spark: SparkSession, args: Namespace) -> None:
@@ -87,7 +87,8 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 def track(spark: SparkSession, args: Namespace) -> None:
     """Run the whole live application: consume, locate, validate, score, deliver and serve the tracker."""
     stops, zones = open_table(spark, args.stops), open_table(spark, args.zones)
-    _consume(LiveTrackerStream(spark, args.folder, stops, zones, open_sink(spark, args.sink), _rules(args)), args)
+    sink, mirror = open_sink(spark, args.sink), args.tracker and open_mirror(spark, args.tracker)
+    _consume(LiveTrackerStream(spark, args.folder, stops, zones, sink, _rules(args), mirror, args.expire_sink), args)
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
@@ -150,8 +151,13 @@ def build_parser() -> ArgumentParser:
     command(import_zones, "zones", "destination")
     publishing = _add_trigger(command(publish, "topic", "folder"))
     publishing.add_argument("--source", required=True, nargs="+", help="folders in which feed snapshots land")
-    _add_trigger(command(stage, "topic", "stops", "sink", "folder"))
-    _add_rules(_add_trigger(command(track, "topic", "stops", "zones", "sink", "folder")))
+    staging = _add_trigger(command(stage, "topic", "stops", "sink", "folder"))
+    tracking = _add_trigger(command(track, "topic", "stops", "zones", "sink", "folder"))
+    for options in (staging, tracking):
+        options.add_argument("--batch-limit", type=int, help="most Kafka messages, or files, in one micro-batch")
+    _add_rules(tracking)
+    tracking.add_argument("--tracker", help="a folder or jdbc:<table> to hold one row per train, for a map client")
+    tracking.add_argument("--expire-sink", action="store_true", help="delete expired facts from a database sink")
     _add_rules(command(score, "staging", "zones", "destination"))
     _add_rules(command(backfill, "archive", "stops", "zones", "destination"))
     command(rescore, "facts", "zones")
@@ -194,8 +200,18 @@ def _rules(args: Namespace) -> ScoringRules:
 
 
 def _consume(job: StagingStream | LiveTrackerStream, args: Namespace) -> None:
-    running = job.start(open_topic(args.topic).subscribe(job.spark), args.trigger)
+    reported: set[str] = set()
+
+    def report_leftovers() -> None:
+        for path in sorted({folder.path for folder in job.leftovers()} - reported):
+            log.warning("%s is no longer needed, but stays since an earlier run wrote it", path)
+            reported.add(path)
+
+    running = job.start(open_topic(args.topic, args.batch_limit).subscribe(job.spark), args.trigger)
     while not running.awaitTermination(_IDLE_REPLAY_SECONDS):
-        job.delivery.replay()
+        job.retry_sinks()
+        report_leftovers()
+    job.retry_sinks()
     job.delivery.finish()
+    report_leftovers()
     log.info("the stream has ended with %s", job.delivery.depth())

@@ -56,7 +56,7 @@ def decode_records(rows: DataFrame, source: str, schema: StructType) -> DataFram
     def value(field: StructField) -> Column:
         typed = F.when(F.col("readable"), record[field.name])
         if field not in numbers:
-            return typed
+            return _as_spelled(typed, field.name, F.col(source).cast("string"))
         last = F.to_json(F.col("_untyped")[field.name])
         confirmed = last.rlike(_SPELLING[field.dataType]) & (last.try_cast(field.dataType) == typed)
         return F.when(F.col("_untyped").isNull() | confirmed, typed)
@@ -68,3 +68,10 @@ def decode_records(rows: DataFrame, source: str, schema: StructType) -> DataFram
         .withColumns({field.name: value(field) for field in schema})
         .drop("_parsed", "_untyped")
     )
+
+
+def _as_spelled(value: Column, key: str, record: Column) -> Column:
+    """from_json prints a fraction in a text field anew, 1.50 as 1.5. This finds how the record spelled it."""
+    spelled = F.try_element_at(F.regexp_extract_all(record, F.lit(rf'"{key}"\s*:\s*([-+.\deE]*)'), 1), F.lit(-1))
+    is_reprinted = value.rlike(r"\A-?\d+\.\d+(E-?\d+)?\z") & (spelled.try_cast("double") == value.try_cast("double"))
+    return F.when(is_reprinted, spelled).otherwise(value)

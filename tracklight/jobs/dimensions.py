@@ -46,14 +46,14 @@ def merge_stop_history(files: DataFrame, destination: str | Folder) -> Table:
     totals = Lookup(versions.select(*stop).union(history.filter(~is_open).select(*stop)).groupBy(*stop).count())
     version_no = (F.col("count") - F.col("recency") + 1).cast("int")
     touched = totals.join(versions, stop).withColumn("version_no", version_no).select(*history.columns)
-    table.replace(touched.unionByName(history.join(touched, [*stop, "version_no"], "left_anti")))
+    table.publish(touched.unionByName(history.join(touched, [*stop, "version_no"], "left_anti")))
     return table
 
 
 def load_lines(shapes: DataFrame, destination: str | Folder) -> Table:
     """Write the geometry of every route line, as numbered points with their distance along it."""
     table = Table(shapes.sparkSession, destination)
-    table.replace(line_points(shapes).select("shape_id", "point_no", "lon", "lat", "along_m"))
+    table.publish(line_points(shapes).select("shape_id", "point_no", "lon", "lat", "along_m"))
     return table
 
 

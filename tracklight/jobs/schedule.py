@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,6 @@ GTFS_MANIFEST = {f"{table}.txt": table for table in ("agency", "routes", "shapes
 
 # Header names that can be columns of a dimension table. Other fields are kept in its column ``other_fields``.
 _COLUMN_NAME = r"\A(?!(publisher|release_id|other_fields|part)\z)[a-z][a-z0-9_]*\z"
-_MOST_COLUMNS = 200
 
 _CATALOG = "publisher string, table_name string, newest_release long, release_id long, row_count long, column_count int"
 
@@ -40,6 +39,7 @@ def load_single_schedule(
     """Replace the dimension tables by one publisher's CSV files, and return the row count of each loaded table.
 
     Spark's own reader splits each file, so this suits files of any size. Missing files are reported and skipped.
+    Types are inferred except for the tables that ``schemas`` gives in DDL. Columns of zero-padded numbers stay text.
     """
     files = {table: Folder(spark, source) / file_name for file_name, table in manifest.items()}
     present = [table for table, file in files.items() if file.exists()]
@@ -50,7 +50,7 @@ def load_single_schedule(
         rows = read_csv(spark, files[table].path, (schemas or {}).get(table))
         target = Table(spark, Folder(spark, destination) / table)
         # A file without even a header empties the table and leaves its columns as they were.
-        return target.replace(rows if rows.columns else target.read_or_empty("id string").limit(0))
+        return target.publish(rows if rows.columns else target.read_or_empty("id string").limit(0))
 
     return dict(zip(present, in_parallel(spark, *(partial(load, table) for table in present))))
 
@@ -119,7 +119,7 @@ def load_schedule(
     )
     holdings = known.drop("newest_release").join(loaded, key, "left_anti").unionByName(loaded)
     entries, totals = measured_checkpoint(slots.join(holdings, key, "left"), missing=F.count_if(F.isnull("release_id")))
-    catalog.replace(entries)
+    catalog.publish(entries)
     log.info("skipped %d schedule files that no release has", totals["missing"])
     release = F.col("release_id")
     status = F.when(release.isNull(), "missing").when(release == F.col("newest_release"), "loaded").otherwise("kept")
@@ -127,19 +127,16 @@ def load_schedule(
 
 
 def _column_types(files: DataFrame) -> dict[str, dict[str, str]]:
-    """Per table, its commonest columns in header order, each with the widest type that any file needs."""
+    """Per table, its columns in header order, each with the widest type that any file needs."""
     text = CSV_TYPES.index("string")
     width = F.array_position(F.array(*map(F.lit, CSV_TYPES)), F.col("inferred_type")) - 1
     needed = F.when(F.col("loses_zeros"), text).when(F.col("value_count") > 0, width)
-    commonest = Window.partitionBy("table_name").orderBy(F.desc("files"), "column_name")
     columns = (
         column_profiles(files)
         .filter(F.col("column_name").rlike(_COLUMN_NAME))
         .join(files.select("file_id", "table_name"), "file_id")
         .groupBy("table_name", "column_name")
-        .agg(F.max(needed).alias("width"), F.min("column_no").alias("place"), F.count("*").alias("files"))
-        .withColumn("rank", F.row_number().over(commonest))
-        .filter(F.col("rank") <= _MOST_COLUMNS)
+        .agg(F.max(needed).alias("width"), F.min("column_no").alias("place"))
     )
     types: dict[str, dict[str, str]] = {}
     for row in sorted(columns.collect(), key=lambda row: (row.place, row.column_name)):
@@ -171,4 +168,4 @@ def _write_dimension(
         kept = kept.withColumns({name: F.col(name).try_cast(types[name]) for name in kept.columns if name in types})
         others = Lookup(files.select("publisher")).join(kept, ["publisher"], "left_anti")
         rows = rows.unionByName(others, allowMissingColumns=True)
-    table.replace(rows)
+    table.publish(rows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -17,13 +17,15 @@ from tracklight.schemas import (
     INCOMING_AT,
     MESSAGE,
     MESSAGE_FIELDS,
+    ORIGIN_FIELDS,
     REPORT_TEXTS,
     STAGING,
+    STAGING_FIELDS,
     STOPPED_AT,
 )
 
 # A backlog record is a staging row whose time is ISO 8601 text.
-_BACKLOG_RECORD = StructType(
+BACKLOG_RECORD = StructType(
     [StructField(field.name, StringType()) if field.name == "event_timestamp" else field for field in STAGING]
 )
 
@@ -67,16 +69,22 @@ def decode_messages(topic: DataFrame) -> DataFrame:
 
 
 class StopLocator:
-    """Gives messages that lack a position the position of their stop, from a snapshot of the stops table."""
-
-    def __init__(self, stops: DataFrame) -> None:
-        self._stops = Lookup(
-            stops.filter(F.col("stop_id").isNotNull()).select(
-                F.col("stop_id").cast("string").alias("current_stop_id"),
-                F.col("stop_lat").try_cast("double").alias("stop_lat"),
-                F.col("stop_lon").try_cast("double").alias("stop_lon"),
-            )
+    """Gives messages that lack a position the position of their stop, from a snapshot of the stops table.
+
+    A repeated stop multiplies its messages. With ``number_copies``, ``stop_row`` tells the copies apart, from 0.
+    """
+
+    def __init__(self, stops: DataFrame, number_copies: bool = False) -> None:
+        stops = stops.filter(F.col("stop_id").isNotNull()).select(
+            F.col("stop_id").cast("string").alias("current_stop_id"),
+            F.col("stop_lat").try_cast("double").alias("stop_lat"),
+            F.col("stop_lon").try_cast("double").alias("stop_lon"),
         )
+        self._copy_number = [F.zeroifnull("stop_row").alias("stop_row")] if number_copies else []
+        if number_copies:
+            same_stop = Window.partitionBy("current_stop_id").orderBy("stop_lat", "stop_lon")
+            stops = stops.withColumn("stop_row", F.row_number().over(same_stop) - 1)
+        self._stops = Lookup(stops)
 
     def to_staging(self, messages: DataFrame, *keep: Column | str) -> DataFrame:
         """The ``keep`` columns and the staging fields, once per message and matching row of the stops table.
@@ -89,6 +97,7 @@ class StopLocator:
 
         return self._stops.join(messages, ["current_stop_id"]).select(
             *keep,
+            *self._copy_number,
             *REPORT_TEXTS,
             from_epoch_seconds("timestamp").alias("event_timestamp"),
             settled("latitude", "stop_lat").alias("final_lat"),
@@ -96,13 +105,19 @@ class StopLocator:
         )
 
 
-def backlog_payload() -> Column:
-    """The staging fields of a row as one line of JSON. JSON has no NaN or infinity, so these become null."""
+def as_delivered(staging: DataFrame) -> DataFrame:
+    """Staging rows in the one layout that all jobs deliver: the origin, as far as it is known, and the fields."""
+    origin = {name: F.col(name) if name in staging.columns else F.lit(None) for name in ORIGIN_FIELDS}
+    return staging.select(*(value.cast("long").alias(name) for name, value in origin.items()), *STAGING_FIELDS)
+
+
+def backlog_payload(*leading: str) -> Column:
+    """Any ``leading`` columns and the staging fields as one line of JSON, in which NaN and infinity become null."""
     coordinates = [F.when(is_finite(name), F.col(name)).alias(name) for name in ("final_lat", "final_lon")]
-    return encode_record(*REPORT_TEXTS, to_iso("event_timestamp").alias("event_timestamp"), *coordinates)
+    return encode_record(*leading, *REPORT_TEXTS, to_iso("event_timestamp").alias("event_timestamp"), *coordinates)
 
 
 def decode_backlog(records: DataFrame) -> DataFrame:
     """Add ``readable``, the typed staging fields and ``iso_time``, the time as written, from ``payload``."""
-    decoded = decode_records(records, "payload", _BACKLOG_RECORD)
+    decoded = decode_records(records, "payload", BACKLOG_RECORD)
     return decoded.withColumns({"iso_time": F.col("event_timestamp"), "event_timestamp": from_iso("event_timestamp")})

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tracklight.functions.geometry import make_point
 from tracklight.functions.scores import is_crowded, score
 from tracklight.functions.time import not_older_than
+from tracklight.operators.proximity.blocks import Extent
 from tracklight.operators.proximity.counts import with_proximity_count
 from tracklight.operators.zones import ZoneIndex
 from tracklight.rules import DEFAULT_MULTIPLIER, DEFAULT_RULES, ScoringRules
@@ -39,15 +42,17 @@ def score_reports(
     zones: ZoneIndex | DataFrame | None,
     rules: ScoringRules = DEFAULT_RULES,
     only: Column | None = None,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """Add ``proximity_count``, ``multiplier``, ``current_score`` and ``in_zone`` to valid reports.
 
     A score depends on earlier reports but never on their scores, so this one pass gives what scoring the reports
     one by one, as they arrived, would give. With ``only``, the other reports merely serve as neighbours.
+    A caller that knows the ``extent`` of a small set of reports saves a pass over them.
     """
     counted, index = in_parallel(
         reports.sparkSession,
-        lambda: with_proximity_count(reports, rules, asks=only),
+        lambda: with_proximity_count(reports, rules, asks=only, extent=extent),
         lambda: ZoneIndex(zones) if isinstance(zones, DataFrame) else zones,
     )
     if index is None:
@@ -60,7 +65,12 @@ def score_retained(
 ) -> tuple[DataFrame, int | None]:
     """The scored reports that are on the map at the latest arrival, and that clock. The rest are not scored."""
     clock = latest_arrival(reports)
-    return score_reports(reports, zones, rules, only=is_retained(clock, rules)), clock
+    first_arrival = reports.filter(is_retained(clock, rules)).agg(F.min(F.unix_micros("arrived_at"))).first()[0]
+    # Both bounds reach the scan, which skips all history that is too old to be shown or to be a neighbour.
+    recent = reports.filter(
+        is_retained(clock, rules) | not_older_than("event_timestamp", rules.lookback_seconds, first_arrival)
+    )
+    return score_reports(recent, zones, rules, only=is_retained(clock, rules)), clock
 
 
 def latest_arrival(reports: DataFrame) -> int | None:
@@ -91,18 +101,27 @@ def to_facts(reports: DataFrame) -> DataFrame:
     """Reports in the layout of the fact table.
 
     ``id`` and ``processed_at`` come from the arrival order, not from a counter or the wall clock, so a retry
-    gives the same facts.
+    gives the same facts. Reports that a repeated stop has multiplied keep their common ``seq`` beside their ids.
     """
     absent = {name: value for name, value in fact_defaults().items() if name not in reports.columns}
     facts = reports.withColumns({"coordinates": make_point("lon", "lat"), **absent}).drop("lon", "lat")
-    return facts.withColumnsRenamed({"seq": "id", "arrived_at": "processed_at"})
+    facts = facts.withColumnRenamed("arrived_at", "processed_at")
+    if "stop_row" not in reports.columns:
+        return facts.withColumnRenamed("seq", "id")
+    seq, stop_row = F.col("seq"), F.col("stop_row")
+    if isinstance(reports.schema["seq"].dataType, StructType):
+        unique = seq.withField("stop_row", stop_row)
+    else:
+        # No 64-bit number has twenty digits, so the stop's row can stand before them. A first copy keeps its seq.
+        unique = (stop_row * F.lit(Decimal(10**20)) + seq).cast("decimal(30, 0)")
+    return facts.select(unique.alias("id"), "*").drop("stop_row")
 
 
 def from_facts(facts: DataFrame) -> DataFrame:
     """Stored facts with the columns of a report added back."""
     return facts.withColumns(
         {
-            "seq": F.col("id"),
+            "seq": F.col("seq" if "seq" in facts.columns else "id"),
             "arrived_at": F.col("processed_at"),
             "lon": F.col("coordinates.x"),
             "lat": F.col("coordinates.y"),

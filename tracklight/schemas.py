@@ -34,6 +34,9 @@ STAGING = (
 MESSAGE_FIELDS = tuple(MESSAGE.names)
 STAGING_FIELDS = tuple(STAGING.names)
 
+# What a delivered staging row tells of where it came from: a topic message, a backlog record or an archive.
+ORIGIN_FIELDS = ("message_id", "record_id", "batch_id", "delivery_position", "seq")
+
 # What every stage copies unchanged from a report.
 REPORT_TEXTS = ("train_id", "route_id", "current_status", "current_stop_id")
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklight.sources.database import Database
 from tracklight.sources.fact_table import FactTable
-from tracklight.sources.sinks import DatabaseSink, FolderSink, Sink
+from tracklight.sources.sinks import DatabaseSink, FolderSink, Mirror, Sink
 from tracklight.sources.tables import Table
 from tracklight.sources.topics import FolderTopic, KafkaTopic, Topic
 
 _DATABASE = "jdbc:"
+_FACT_TABLE = "facts:"
 _KAFKA = "kafka://"
 
 
@@ -25,15 +26,23 @@ def open_table(spark: SparkSession, address: str) -> DataFrame:
 
 
 def open_sink(spark: SparkSession, address: str) -> Sink:
-    """``jdbc:<table>`` in the configured database, or a folder."""
+    """``jdbc:<table>`` in the configured database, ``facts:<folder>`` for a fact table, or a plain folder."""
     if address.startswith(_DATABASE):
         return DatabaseSink(spark, Database.from_settings(spark), address.removeprefix(_DATABASE))
+    if address.startswith(_FACT_TABLE):
+        return FactTable(spark, address.removeprefix(_FACT_TABLE))
     return FolderSink(spark, address)
 
 
-def open_topic(address: str) -> Topic:
-    """``kafka://host:port[,host:port]/name``, or a folder."""
+def open_mirror(spark: SparkSession, address: str) -> Mirror:
+    """``jdbc:<table>`` in the configured database, or a folder."""
+    return open_sink(spark, address) if address.startswith(_DATABASE) else Table(spark, address)
+
+
+def open_topic(address: str, batch_limit: int | None = None) -> Topic:
+    """``kafka://host:port[,host:port]/name``, or a folder. ``batch_limit`` is in messages or files respectively."""
+    limit = () if batch_limit is None else (batch_limit,)
     if address.startswith(_KAFKA):
         brokers, _, name = address.removeprefix(_KAFKA).partition("/")
-        return KafkaTopic(brokers, name)
-    return FolderTopic(address)
+        return KafkaTopic(brokers, name, *limit)
+    return FolderTopic(address, *limit)

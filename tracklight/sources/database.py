@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tracklight.functions.time import MICROS
 from tracklight.session import is_local
 from tracklight.sources.folders import scratch_folder
 from tracklight.sources.tables import no_rows
@@ -19,6 +23,59 @@ PASSWORD_VARIABLE = "TRACKLIGHT_JDBC_PASSWORD"
 _DEFAULT_OPTIONS = {"queryTimeout": "120", "batchsize": "5000", "fetchsize": "5000", "numPartitions": "32"}
 
 
+class TableColumn(NamedTuple):
+    """A column's name and type, as the database spells them."""
+
+    name: str
+    kind: str
+
+    def assignable_to(self, target: TableColumn) -> str:
+        """This column as an expression. Spark makes texts CLOBs in Derby, which go into no other type uncast."""
+        return f'CAST("{self.name}" AS VARCHAR(32672))' if self.kind == "CLOB" != target.kind else f'"{self.name}"'
+
+
+class Transaction:
+    """Statements that take effect together, for the bookkeeping that Spark's JDBC source cannot do."""
+
+    def __init__(self, spark: SparkSession, connection: Any, timeout_seconds: int) -> None:
+        self._jvm = spark._jvm
+        self._connection = connection
+        self._timeout_seconds = timeout_seconds
+
+    def update(self, sql: str, *parameters: Any) -> int:
+        """Run a statement, and return the number of rows that it changed."""
+        with self._statement(sql, *parameters) as statement:
+            return statement.executeLargeUpdate()
+
+    def value(self, sql: str) -> Any:
+        """The first column of a query's first row, or None."""
+        with self._statement(sql) as statement:
+            result = statement.executeQuery()
+            return result.getObject(1) if result.next() else None
+
+    def columns(self, table: str) -> dict[str, TableColumn]:
+        """A table's columns by their names in lower case."""
+        with self._statement(f"SELECT * FROM {table} WHERE 1 = 0") as statement:
+            layout = statement.executeQuery().getMetaData()
+            places = range(1, layout.getColumnCount() + 1)
+            found = [TableColumn(layout.getColumnName(place), layout.getColumnTypeName(place)) for place in places]
+        return {column.name.lower(): column for column in found}
+
+    def instant(self, micros: int) -> Any:
+        """A time in epoch microseconds, as a parameter of a statement."""
+        instant = self._jvm.java.sql.Timestamp(micros // MICROS * 1000)
+        instant.setNanos(micros % MICROS * 1000)
+        return instant
+
+    @contextmanager
+    def _statement(self, sql: str, *parameters: Any) -> Iterator[Any]:
+        with closing(self._connection.prepareStatement(sql)) as statement:
+            statement.setQueryTimeout(self._timeout_seconds)
+            for place, parameter in enumerate(parameters, 1):
+                statement.setObject(place, parameter)
+            yield statement
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL with any further options of Spark's JDBC source, such as ``user`` or ``queryTimeout``."""
@@ -49,7 +106,7 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """An empty Derby database in the memory of a local session, for trying things out. It opens no port."""
-        name = scratch_folder(spark, "database").path.rpartition("/")[2]
+        name = scratch_folder(spark, "database").name
         # Derby latches a table's last page, so more connections only queue up.
         return cls(f"jdbc:derby:memory:{name};create=true", {"numPartitions": "2"})
 
@@ -73,6 +130,22 @@ class Database:
     def overwrite(self, rows: DataFrame, table: str) -> None:
         self._write(rows, table, "overwrite")
 
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator[Transaction]:
+        """Commit the statements of a ``with`` block at its end, or none of them if it raises."""
+        jvm, jdbc = spark._jvm, "org.apache.spark.sql.execution.datasources.jdbc"
+        options = getattr(jvm, f"{jdbc}.JDBCOptions")(jvm.PythonUtils.toScalaMap(self._options("none")))
+        getattr(jvm, f"{jdbc}.DriverRegistry").register(options.driverClass())
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, options.asConnectionProperties())
+        with closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                yield Transaction(spark, connection, options.queryTimeout())
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         rows.write.format("jdbc").options(**self._options(table)).mode(mode).save()
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 from typing import Any, ClassVar
 
@@ -27,6 +31,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @cached_property
     def _location(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -42,8 +50,11 @@ class Folder:
         """The ascending numbers of the subfolders named ``key=<number>``."""
         if not self.exists():
             return []
-        names = [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
-        return sorted(int(name[len(key) + 1 :]) for name in names if name.startswith(f"{key}="))
+        # As one text, a listing of any length costs a single call into the JVM.
+        entries, jvm = self._files.listStatus(self._location), self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\n")
+        return sorted(map(int, re.findall(rf"/{key}=(-?\d+)$", listing, re.MULTILINE)))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open((self / name)._location)
@@ -84,6 +95,9 @@ class Folder:
         return self._files.delete(self._location, True)
 
 
+_scratch_to_release: ContextVar[list[Folder]] = ContextVar("scratch_to_release")
+
+
 def _shared_root(spark: SparkSession) -> Folder:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
@@ -99,7 +113,22 @@ def _shared_root(spark: SparkSession) -> Folder:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder on shared storage, for output that the caller gave no place for."""
-    return (_shared_root(spark) / "tracklight").fresh(purpose)
+    folder = (_shared_root(spark) / "tracklight").fresh(purpose)
+    _scratch_to_release.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """At the end of a ``with`` block, delete the scratch folders that were made inside it."""
+    made: list[Folder] = []
+    outer = _scratch_to_release.set(made)
+    try:
+        yield
+    finally:
+        _scratch_to_release.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -18,13 +18,16 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return in_parallel(spark, *(partial(read_input, spark, data_dir, name) for name in names))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 1 << 36) -> DataFrame:
-    """An input table as a file stream, in no particular order and without copying it."""
+def stream_input(
+    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 1 << 36, spread: bool = True
+) -> DataFrame:
+    """An input table as a file stream, in no particular order. Few files are ``spread`` over all cores."""
     # A file stream takes folders and patterns only; as a pattern the name also matches a single file.
     pattern = f"{data_dir}/{{{name}}}.parquet"
     table = read_input(spark, data_dir, name)
     stream = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
-    return stream.repartition(spark.sparkContext.defaultParallelism) if _leaves_cores_idle(table) else stream
+    is_narrow = spread and _leaves_cores_idle(table)
+    return stream.repartition(spark.sparkContext.defaultParallelism) if is_narrow else stream
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:

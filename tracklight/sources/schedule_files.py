@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tracklight.functions.columns import evaluated_once
 from tracklight.functions.csv_text import split_fields, split_lines
@@ -14,25 +14,34 @@ from tracklight.session import shuffle_partitions
 
 # Long files are dealt out to tasks in stretches of this many lines.
 _LINES_PER_STRETCH = 2000
+_ZERO_PADDED = r"\A\s*[+-]?0\d+\s*\z"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """One CSV file of any size, with a header. Without a schema, inference turns an id like 007 into 7."""
+    """One CSV file of any size, with a header. Without a schema, a column that holds an id like 007 stays text."""
     reader = spark.read.options(header=True, escape='"')
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     text = reader.csv(path)
-    values = {field.name: F.col(field.name) if field.name in text.columns else F.lit(None) for field in declared}
-    return text.select(*(values[field.name].try_cast(field.dataType).alias(field.name) for field in declared))
+    if schema is not None:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        values = {field.name: F.col(field.name) if field.name in text.columns else F.lit(None) for field in declared}
+        return text.select(*(values[field.name].try_cast(field.dataType).alias(field.name) for field in declared))
+    if not text.columns:
+        return text
+    by_place = text.toDF(*map(str, range(len(text.columns))))
+    padded = by_place.agg(*(F.bool_or(F.col(place).rlike(_ZERO_PADDED)) for place in by_place.columns)).first()
+    inferred = zip(reader.csv(path, inferSchema=True).schema, padded)
+    fields = [StructField(field.name, StringType()) if is_padded else field for field, is_padded in inferred]
+    return reader.csv(path, schema=StructType(fields))
 
 
 def read_release_folders(spark: SparkSession, root: str, file_names: Iterable[str]) -> DataFrame:
-    """The named files under ``<root>/<publisher>/<release number>/``, in the layout of a schedule archive."""
+    """All files under ``<root>/<publisher>/<release number>/``, in the layout of a schedule archive.
+
+    Only the named files are read. The others have no content, but still tell which publishers and releases exist.
+    """
     reader = spark.read.option("pathGlobFilter", "{" + ",".join(file_names) + "}")
     files = reader.text(f"{root}/*/*", wholetext=True).select("value", F.col("_metadata.file_path").alias("path"))
-    # A scan yields no row for an empty file, yet an empty file replaces a publisher's rows.
-    listed = spark.createDataFrame([(path,) for path in files.inputFiles()], "path string")
+    listed = _paths_of(spark.read.format("binaryFile").load(f"{root}/*/*"))
 
     def place(rows: DataFrame) -> DataFrame:
         steps = F.split(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), "/")
@@ -53,6 +62,17 @@ def read_release_folders(spark: SparkSession, root: str, file_names: Iterable[st
     )
 
 
+def _paths_of(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind a scan, taken from the listing that Spark already holds.
+
+    The scan itself yields no row for an empty file, yet an empty file replaces a publisher's rows.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    paths = jvm.scala.runtime.ScalaRunTime.genericWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("path")
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``header``, the field names (null for an empty file), and ``lines``, the records."""
     lines = F.col("lines")

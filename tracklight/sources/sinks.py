@@ -3,45 +3,76 @@
 from __future__ import annotations
 
 import logging
-from typing import Protocol
-
+import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any, NamedTuple, Protocol
+from zlib import crc32
+
+from py4j.java_gateway import is_instance_of
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tracklight.functions.geometry import to_ewkt
-from tracklight.sources.database import Database
+from tracklight.schemas import ORIGIN_FIELDS
+from tracklight.sources.database import Database, Transaction
 from tracklight.sources.folders import Folder, checkpoint
 from tracklight.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
+# SQL states of lost connections, rollbacks, exhausted resources, shutdowns, I/O errors and timeouts.
+_PASSING_STATES = ("08", "40", "53", "57", "58", "HYT", "XCL52")
+# The state of a connection that the server turned down, as for a wrong password.
+_REJECTED_CONNECTION = "08004"
+
+
+class WriteId(NamedTuple):
+    """A write's ``number`` among those of one ``writer``, who makes them in ascending order."""
+
+    writer: int
+    number: int
+
 
 class Sink(Protocol):
-    def write(self, rows: DataFrame, write_id: int) -> None:
-        """Store ``rows``. Called again with the same id, store only what the earlier attempts left out."""
+    def write(self, rows: DataFrame, write_id: WriteId) -> None:
+        """Store ``rows``. Called again with the same rows and id, store only what earlier attempts left out."""
 
 
-def write_with_retries(sink: Sink, rows: DataFrame, write_id: int, attempts: int) -> None:
-    """Repeat a failed write, and raise the error of the last attempt."""
-    for attempt in range(1, attempts):
-        try:
-            return sink.write(rows, write_id)
-        except Exception as error:
-            log.warning("attempt %d at write %d failed: %s", attempt, write_id, error)
-    return sink.write(rows, write_id)
+class Mirror(Protocol):
+    def publish(self, rows: DataFrame) -> Any:
+        """Show readers ``rows`` in place of all earlier ones."""
 
 
-def _still_owed(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """What an interrupted write left out. Rows are subtracted as a multiset, so that rightly equal ones all arrive.
+def is_outage(error: Exception) -> bool:
+    """Whether a failed write may go through later as it is. A wrong column or password never will."""
+    if isinstance(error, OSError):
+        return not isinstance(error, PermissionError)
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        if is_instance_of(SparkContext._gateway, cause, "java.sql.SQLException") and cause.getSQLState():
+            return cause.getSQLState().startswith(_PASSING_STATES) and cause.getSQLState() != _REJECTED_CONNECTION
+        if is_instance_of(SparkContext._gateway, cause, "java.io.IOException"):
+            return not cause.getClass().getSimpleName().startswith("Access")
+        cause = cause.getCause()
+    return False
 
-    The result is fixed before writing starts, or a recomputed task would also subtract what its peers have added.
-    """
-    return checkpoint(rows.exceptAll(stored.select(*rows.columns)))
+
+def write_with_retries(sink: Sink, rows: DataFrame, write_id: WriteId, attempts: int) -> None:
+    """Repeat a write that met an outage, and raise the error of the last attempt."""
+    for attempt in range(1, attempts + 1):
+        try:
+            return sink.write(rows, write_id)
+        except Exception as error:
+            if attempt == attempts or not is_outage(error):
+                raise
+            log.warning("attempt %d at write %d failed: %s", attempt, write_id.number, error)
 
 
 class FolderSink:
-    """Plain Parquet files under ``write_id=<n>/attempt=<k>``, which any engine can read as one table.
+    """Plain Parquet files under ``writer=<w>/write_id=<n>/attempt=<k>``, which any engine can read as one table.
 
     It relies on no atomic rename, so it also suits object stores, where a failed write can leave files behind.
     """
@@ -50,11 +81,14 @@ class FolderSink:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def write(self, rows: DataFrame, write_id: int) -> None:
-        folder = self._folder / f"write_id={write_id}"
+    def write(self, rows: DataFrame, write_id: WriteId) -> None:
+        folder = self._folder / f"writer={write_id.writer}/write_id={write_id.number}"
         attempts = folder.numbered("attempt")
         if attempts:
-            rows = _still_owed(rows, self._spark.read.schema(rows.schema).parquet(folder.path))
+            # Rows are subtracted as a multiset, so that rightly equal ones all arrive. The result is fixed before
+            # writing starts, or a recomputed task would also subtract what its peers have added.
+            stored = self._spark.read.schema(rows.schema).parquet(folder.path)
+            rows = checkpoint(rows.exceptAll(stored.select(*rows.columns)))
         rows.write.parquet((folder / f"attempt={max(attempts, default=0) + 1}").path)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -62,33 +96,94 @@ class FolderSink:
         if schema is not None and not self._folder.exists():
             return no_rows(self._spark, schema)
         reader = self._spark.read if schema is None else self._spark.read.schema(schema)
-        return reader.parquet(self._folder.path).drop("write_id", "attempt")
+        return reader.parquet(self._folder.path).drop("writer", "write_id", "attempt")
+
+
+class _Route(NamedTuple):
+    """The columns that a table takes, the table in which they land first, and the statement that moves them on."""
+
+    columns: list[str]
+    landing: str
+    move: str
 
 
 class DatabaseSink:
-    """A database table with the extra column ``write_id``, which deserves an index.
+    """A database table of any layout, which needs no column for this sink's sake and is never searched.
+
+    Partitions commit separately, so they write in parallel to a landing table beside it. One transaction then moves
+    the rows over and notes the write in the ledger ``<table>_writes``, which has one row per writer. Readers see a
+    write whole or not at all, and a retry only has to look at the ledger.
 
-    Partitions commit separately, so a failed write can leave some of its rows behind. A ``coordinates`` point is
-    sent as extended well-known text.
+    The first write creates the table if there is none. An existing one must have all columns of the rows, apart from
+    those that tell a staging row's origin. A ``coordinates`` point is sent as extended well-known text.
     """
 
     def __init__(self, spark: SparkSession, database: Database, table: str) -> None:
         self._spark = spark
         self._database = database
         self._table = table
-
-    def create(self, schema: StructType) -> None:
-        """Create the table for rows of ``schema``, unless it exists. The first write would do so too."""
-        columns = StructType([*schema.toNullable(), StructField("write_id", LongType())])
-        self._database.create(self._spark, self._table, columns)
-
-    def write(self, rows: DataFrame, write_id: int) -> None:
+        self._ledger = f"{table}_writes"
+        self._routes: dict[str, _Route] = {}
+
+    def write(self, rows: DataFrame, write_id: WriteId) -> None:
+        writer, number = write_id
+        self._database.create(self._spark, self._ledger, StructType.fromDDL("writer long, finished long"))
+        with self._database.transaction(self._spark) as transaction:
+            finished = transaction.value(f'SELECT "finished" FROM {self._ledger} WHERE "writer" = {writer:d}')
+            if finished is None:
+                transaction.update(f"INSERT INTO {self._ledger} VALUES ({writer:d}, -1)")
+        if finished is not None and finished >= number:
+            return
+        with self._moving(rows, writer) as transaction:
+            unfinished = f'"writer" = {writer:d} AND "finished" < {number:d}'
+            if not transaction.update(f'UPDATE {self._ledger} SET "finished" = {number:d} WHERE {unfinished}'):
+                raise InterruptedError(f"another process has finished write {number} meanwhile")
+
+    def publish(self, rows: DataFrame) -> None:
+        """Put ``rows`` in place of all that the table holds, in one transaction."""
+        with self._moving(rows, writer=0) as transaction:
+            transaction.update(f"DELETE FROM {self._table}")
+
+    def expire(self, column: str, cutoff: int) -> int:
+        """Delete the rows whose ``column``, which deserves an index, is before a time in epoch microseconds."""
+        with self._database.transaction(self._spark) as transaction:
+            name = transaction.columns(self._table)[column.lower()].name
+            return transaction.update(f'DELETE FROM {self._table} WHERE "{name}" < ?', transaction.instant(cutoff))
+
+    def read(self, split_by: str | None = None) -> DataFrame:
+        return self._database.read(self._spark, self._table, split_by)
+
+    @contextmanager
+    def _moving(self, rows: DataFrame, writer: int) -> Iterator[Transaction]:
+        """Land ``rows``, then open a transaction that ends by moving them into the table."""
         if "coordinates" in rows.columns:
             rows = rows.withColumn("coordinates", to_ewkt("coordinates"))
-        self.create(rows.schema)
-        rows = rows.withColumn("write_id", F.lit(write_id).cast("long"))
-        stored = self._database.read(self._spark, self._table).filter(F.col("write_id") == write_id)
-        self._database.append(rows if stored.isEmpty() else _still_owed(rows, stored), self._table)
-
-    def read(self, split_by: str = "write_id") -> DataFrame:
-        return self._database.read(self._spark, self._table, split_by).drop("write_id")
+        route, attempt = self._route(rows.schema), secrets.randbits(63)
+        marks = F.lit(writer).cast("long").alias("_writer"), F.lit(attempt).cast("long").alias("_attempt")
+        self._database.append(rows.select(*route.columns, *marks), route.landing)
+        row_count = rows.count()
+        with self._database.transaction(self._spark) as transaction:
+            yield transaction
+            if transaction.update(f'{route.move} WHERE "_attempt" = {attempt}') != row_count:
+                raise InterruptedError("a task was run again after it had committed, so the write must be repeated")
+            transaction.update(f'DELETE FROM {route.landing} WHERE "_writer" = {writer:d}')
+
+    def _route(self, schema: StructType) -> _Route:
+        if schema.simpleString() in self._routes:
+            return self._routes[schema.simpleString()]
+        self._database.create(self._spark, self._table, schema.toNullable())
+        with self._database.transaction(self._spark) as transaction:
+            targets = transaction.columns(self._table)
+        if lacking := [name for name in schema.names if name.lower() not in targets and name not in ORIGIN_FIELDS]:
+            raise ValueError(f"the table {self._table} lacks the columns {lacking}")
+        taken = StructType([field for field in schema.toNullable() if field.name.lower() in targets])
+        landing = f"{self._table}_landing_{crc32(taken.simpleString().encode()):08x}"
+        marked = StructType([*taken, *StructType.fromDDL("_writer long, _attempt long")])
+        self._database.create(self._spark, landing, marked)
+        with self._database.transaction(self._spark) as transaction:
+            sources = transaction.columns(landing)
+        pairs = [(sources[name.lower()], targets[name.lower()]) for name in taken.names]
+        into = ", ".join(f'"{target.name}"' for _, target in pairs)
+        values = ", ".join(source.assignable_to(target) for source, target in pairs)
+        route = _Route(taken.names, landing, f"INSERT INTO {self._table} ({into}) SELECT {values} FROM {landing}")
+        return self._routes.setdefault(schema.simpleString(), route)

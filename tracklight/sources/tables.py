@@ -8,7 +8,9 @@ retried write into a no-op. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from itertools import takewhile
 from typing import Any
 
@@ -17,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tracklight.functions.time import MICROS, not_older_than
+from tracklight.session import rows_per_task
 from tracklight.sources.folders import Folder
 
 _NOTES_FILE = "_notes.json"
+# The rename tells that a part is whole, so it needs no marker file.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -34,6 +39,7 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._partition_by = list(partition_by)
+        self._small_parts: list[tuple[int, int, int]] = []
 
     def part_folder(self, part: int) -> Folder:
         return self.folder / f"part={part}"
@@ -56,8 +62,11 @@ class Table:
     def current_parts(self, before: int | None = None) -> list[int]:
         """The ``parts`` that no later one of them supersedes."""
         parts = self.parts(before)
-        first_part = self.notes(parts[-1]).get("first_part", 0) if parts else 0
-        return [part for part in parts if part >= first_part]
+        latest = self.notes(parts[-1]) if parts else {}
+        return [part for part in parts if part >= latest.get("first_part", 0) and part not in latest.get("merged", ())]
+
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.latest_notes()["schema"])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, or the rows it held before part ``before`` was written."""
@@ -84,12 +93,33 @@ class Table:
         pending = self.folder.fresh("_pending")
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("row_count"))
-        counted.write.partitionBy(self._partition_by).parquet(pending.path)
+        counted.write.options(**_WRITE_OPTIONS).partitionBy(self._partition_by).parquet(pending.path)
         notes = {**notes, **written.get, "schema": rows.schema.toNullable().jsonValue()}
         pending.write_text(_NOTES_FILE, json.dumps(notes))
         pending.rename_to(self.part_folder(part))
         return notes["row_count"]
 
+    def append_merging(self, rows: DataFrame, part: int, fan_in: int = 32) -> None:
+        """Like ``append``, for a stream of small parts, which would otherwise pile up without end.
+
+        Every ``fan_in``-th part takes in the small parts that this run has written since the last such one, and so
+        on in tiers until a part is worth a task. Earlier states of the table can then no longer be read.
+        """
+        self._withdraw(self.latest_notes().get("merged", ()))
+        if self.has(part):
+            return
+        # The newest parts, while they are small, each with its tier and its number of rows.
+        small, tier, merged = self._small_parts, 0, []
+        while len(small) >= fan_in - 1 and small[1 - fan_in][1] == tier:
+            small, tier, merged = small[: 1 - fan_in], tier + 1, small[1 - fan_in :] + merged
+        numbers = [number for number, _, _ in merged]
+        if merged:
+            tasks = 1 + sum(row_count for _, _, row_count in merged) // rows_per_task(self.spark)
+            rows = rows.unionByName(self.read_parts(numbers).coalesce(tasks))
+        row_count = self.append(rows, part, merged=numbers)
+        self._small_parts = [*small, (part, tier, row_count)] if row_count < rows_per_task(self.spark) else []
+        self._withdraw(numbers)
+
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Append the rows whose ``key`` the table lacks, so that a rerun adds nothing."""
         if self.parts():
@@ -105,6 +135,19 @@ class Table:
             self.part_folder(superseded).discard()
         return row_count
 
+    def publish(self, rows: DataFrame, part: int | None = None) -> int:
+        """Like ``replace``, for a table that others read as a plain Parquet folder: only the new version is left."""
+        part = self._next_part() if part is None else part
+        row_count = self.append(rows, part, first_part=part)
+        self._withdraw(self.parts(before=part))
+        return row_count
+
+    def _withdraw(self, parts: Sequence[int]) -> None:
+        """Take superseded parts out of readers' sight. Those of an earlier run are kept, under a hidden name."""
+        for part in filter(self.has, parts):
+            if not self.part_folder(part).discard():
+                self.part_folder(part).rename_to(self.folder / f"_superseded/part={part}")
+
     def _next_part(self) -> int:
         return max(self.parts(), default=-1) + 1
 
@@ -145,6 +188,30 @@ class KeyedTable:
         return self._combine(self.changes.read_or_empty(schema, before))
 
 
+class Progress:
+    """How far a job has come, kept across restarts: its last finished ``step``, and the ``rows`` of all steps."""
+
+    def __init__(self, spark: SparkSession, path: str | Folder) -> None:
+        self._folder = Folder(spark, path)
+        self.step = max(self._folder.numbered("step"), default=-1)
+        self.rows = int(self._folder.read_text(f"step={self.step}")) if self.step >= 0 else 0
+
+    @cached_property
+    def writer(self) -> int:
+        """A number that stays the same for this job, and tells its writes from other jobs' in a shared sink."""
+        if not self._folder.numbered("writer"):
+            self._folder.write_text(f"writer={1 + secrets.randbits(62)}", "")
+        return self._folder.numbered("writer")[0]
+
+    def record(self, step: int, rows: int = 0) -> None:
+        """Note that ``step``, which handled ``rows`` rows, is finished."""
+        pending = self._folder.fresh("_pending")
+        self._folder.write_text(pending.name, str(self.rows + rows))
+        pending.rename_to(self._folder / f"step={step}")
+        (self._folder / f"step={self.step}").discard()
+        self.step, self.rows = step, self.rows + rows
+
+
 def later_clock(*clocks: int | None) -> int | None:
     """The latest of some clocks in epoch microseconds. A clock is None until it has seen a row."""
     return max((clock for clock in clocks if clock is not None), default=None)
@@ -170,6 +237,8 @@ class RollingTable:
 
     def append(self, rows: DataFrame, clock: int | None, part: int | None = None) -> None:
         """Advance the clock and add the rows that are still current."""
+        if part is not None and self.has(part):
+            return
         clock = later_clock(clock, self.clock(before=part))
 
         def is_retired(earlier: int) -> bool:

@@ -1,7 +1,8 @@
 """The message topic, in Kafka or in a folder.
 
 Both kinds read as (``message_id``, ``topic_partition``, ``topic_offset``, ``published_at``, ``value``). A folder
-may lack the partition and offset, which only the topic audits use.
+may lack the partition and offset, which only the topic audits use. Both bound the size of a micro-batch; what
+does not fit waits for the next one.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+
+from tracklight.sources.sinks import WriteId
+from tracklight.sources.tables import Table
 
 TOPIC_SCHEMA = "message_id long, topic_partition int, topic_offset long, published_at timestamp, value binary"
 
@@ -22,21 +25,24 @@ class Topic(Protocol):
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream."""
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that publishes the column ``value`` of a stream."""
+    def write(self, messages: DataFrame, write_id: WriteId) -> None:
+        """Publish the column ``value``."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of messages. Spark's file sink publishes each micro-batch exactly once."""
+    """Parquet files of messages, anywhere under a folder. A write appears whole and exactly once."""
 
     path: str
+    files_per_batch: int = 1000
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(TOPIC_SCHEMA).option("ignoreMissingFiles", "true").parquet(self.path)
+        """The oldest files come first."""
+        options = {"ignoreMissingFiles": True, "recursiveFileLookup": True, "maxFilesPerTrigger": self.files_per_batch}
+        return spark.readStream.schema(TOPIC_SCHEMA).options(**options).parquet(self.path)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("parquet").option("path", self.path)
+    def write(self, messages: DataFrame, write_id: WriteId) -> None:
+        Table(messages.sparkSession, f"{self.path}/writer={write_id.writer}").append(messages, write_id.number)
 
 
 @dataclass(frozen=True)
@@ -45,26 +51,36 @@ class KafkaTopic:
 
     brokers: str
     name: str
+    messages_per_batch: int = 1_000_000
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        return from_kafka_records(spark.readStream.format("kafka").options(**self.subscription()).load())
+
+    def subscription(self) -> dict[str, str]:
         """A new query starts at the latest offsets, and any query goes on past offsets that were lost."""
         defaults = {"subscribe": self.name, "startingOffsets": "latest", "failOnDataLoss": "false"}
-        return from_kafka_records(spark.readStream.format("kafka").options(**defaults | self._connection()).load())
+        return defaults | {"maxOffsetsPerTrigger": str(self.messages_per_batch)} | self._connection()
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.select("value").writeStream.format("kafka").options(topic=self.name, **self._connection())
+    def write(self, messages: DataFrame, write_id: WriteId) -> None:
+        messages.select("value").write.format("kafka").options(topic=self.name, **self._connection()).save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **self.options}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's columns as topic messages. The id follows from the place in the log, so a retry repeats it."""
+    """Kafka's columns as topic messages. The id follows from the place in the log, so a retry repeats it.
+
+    A place that does not fit into 63 bits fails the query, since its id would be another message's.
+    """
+    offset, partition = F.col("offset"), F.col("partition")
+    fits = (offset < 1 << (63 - _PARTITION_BITS)) & (partition < 1 << _PARTITION_BITS)
+    too_far = F.raise_error(F.format_string("no message id for offset %d of partition %d", offset, partition))
     return records.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("message_id"),
-        F.col("partition").alias("topic_partition"),
-        F.col("offset").alias("topic_offset"),
+        F.when(fits, F.shiftleft(offset, _PARTITION_BITS) + partition).otherwise(too_far).alias("message_id"),
+        partition.alias("topic_partition"),
+        offset.alias("topic_offset"),
         F.col("timestamp").alias("published_at"),
         "value",
     )

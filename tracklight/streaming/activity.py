@@ -83,33 +83,27 @@ class StopOccupancyStream(WatermarkJob):
         min_trains: int = 3,
         window: str = "120 seconds",
         slide: str = "30 seconds",
-        disorder: str = "10 seconds",
+        disorder_seconds: float = 10,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "crowded_windows", "published_at", disorder_seconds)
         self._min_trains = min_trains
         self._window = F.window("published_at", window, slide)
-        self._disorder = disorder
-        self.closed = Table(spark, self.folder / "crowded_windows")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            decode_messages(stream.select("published_at", "value"))
-            .filter(non_empty("train_id") & non_empty("current_stop_id"))
-            .withWatermark("published_at", self._disorder)
-            .groupBy(self._window, "current_stop_id", "train_id")
-            .count()
-        )
+    def taken(self, stream: DataFrame) -> DataFrame:
+        messages = decode_messages(stream.select("published_at", "value"))
+        named = messages.filter(non_empty("train_id") & non_empty("current_stop_id"))
+        return named.select("published_at", "current_stop_id", "train_id")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.append_closed(self.closed, self._crowded(batch), batch_id)
+    def windows(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._window, "current_stop_id", "train_id").count()
 
     def crowded_windows(self) -> DataFrame:
         """The closed windows, and those that are crowded so far."""
-        return self.closed.read(before=self.next_batch_id()).unionByName(self._crowded(self.open_state()))
+        return self.closed.read(before=self.next_batch_id()).unionByName(self.finished(self.open_state()))
 
-    def _crowded(self, per_train: DataFrame) -> DataFrame:
+    def finished(self, windows: DataFrame) -> DataFrame:
         return (
-            per_train.groupBy(F.col("window.start").alias("window_start"), "current_stop_id")
+            windows.groupBy(F.col("window.start").alias("window_start"), "current_stop_id")
             .agg(F.count("*").alias("train_count"), F.sum("count").alias("message_count"))
             .filter(F.col("train_count") >= self._min_trains)
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from abc import ABC, abstractmethod
 from collections import deque
@@ -13,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tracklight.functions.time import MICROS
 from tracklight.operators.ordered import with_rank_among
 from tracklight.session import rows_per_task, settings
-from tracklight.sources.folders import Folder
+from tracklight.sources.folders import Folder, temporary_scratch
 from tracklight.sources.inputs import use_all_cores
-from tracklight.sources.tables import Table
+from tracklight.sources.tables import Table, later_clock
+
+log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "1 second"
 
@@ -108,21 +112,66 @@ class StreamJob(ABC):
         inbox.discard()
 
     def _start(self, stream: DataFrame, trigger: str, process: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        writer = self.prepare(stream).writeStream.foreachBatch(process)
+        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with temporary_scratch():
+                process(batch, batch_id)
+
+        writer = self.prepare(stream).writeStream.foreachBatch(process_and_tidy)
         # A query copies the session's settings when it starts.
         with settings(self.spark, self.query_settings):
             return triggered(writer.option("checkpointLocation", self.checkpoint.path), trigger).start()
 
 
 class WatermarkJob(StreamJob):
-    """A job whose plan is a windowed aggregation, so that micro-batches hold the windows the watermark has closed."""
-
-    def append_closed(self, table: Table, rows: DataFrame, batch_id: int) -> None:
-        """Append once. A retried micro-batch must still be computed, for that is what updates Spark's state."""
-        if table.has(batch_id):
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.append(rows, batch_id)
+    """A windowed aggregation, which appends to the table ``closed`` the windows that the watermark has passed.
+
+    A row that is ``disorder_seconds`` or more behind the latest of the earlier micro-batches may find some of its
+    windows closed, and Spark would drop it from them without a trace. Such rows are kept in the table ``late``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | Folder, table: str, time_column: str, disorder_seconds: float
+    ) -> None:
+        super().__init__(spark, folder)
+        self.closed = Table(spark, self.folder / table)
+        self.late = Table(spark, self.folder / "late")
+        self._time_column = time_column
+        # Watermarks are kept in milliseconds, and a row exactly on one is behind it.
+        self._disorder_millis = max(1, math.ceil(disorder_seconds * 1000))
+
+    @abstractmethod
+    def taken(self, stream: DataFrame) -> DataFrame:
+        """The rows that count, with only the columns that are needed."""
+
+    @abstractmethod
+    def windows(self, rows: DataFrame) -> DataFrame:
+        """The aggregation of the taken rows."""
+
+    @abstractmethod
+    def finished(self, windows: DataFrame) -> DataFrame:
+        """Aggregated windows in the layout of the table ``closed``."""
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        rows = self.taken(stream)
+        windows = self.windows(rows.withWatermark(self._time_column, f"{self._disorder_millis} milliseconds"))
+        return windows.unionByName(rows.select(F.struct("*").alias("_row")), allowMissingColumns=True)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        before, time = self.closed.latest_notes(before=batch_id), F.unix_micros(F.col("_row")[self._time_column])
+        clock = before.get("clock")
+        is_late = F.lit(False) if clock is None else time <= clock - self._disorder_millis * MICROS // 1000
+        with cached(batch):
+            # A retried micro-batch must be computed too, for that is what updates Spark's state.
+            newest, late = batch.agg(F.max(time), F.count_if(is_late)).first()
+            if late:
+                self.late.append(batch.filter(is_late).select("_row.*"), batch_id)
+                log.warning("%d rows of batch %d came behind the watermark; see %s", late, batch_id, self.late.folder)
+            notes = {"clock": later_clock(clock, newest), "late": before.get("late", 0) + late}
+            self.closed.append(self.finished(batch.filter(F.isnull("_row"))), batch_id, **notes)
+
+    def late_count(self) -> int:
+        """How many rows have come behind the watermark since the job's folder was made."""
+        return self.closed.latest_notes().get("late", 0)
 
     def next_batch_id(self) -> int:
         """The number of the first micro-batch that is not yet reflected in ``open_state``."""

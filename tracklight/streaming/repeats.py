@@ -33,7 +33,7 @@ class DeduplicationStream(StreamJob):
         kept = drop_repeats(batch.unionByName(seen, allowMissingColumns=True), self._within_seconds)
         in_parallel(
             self.spark,
-            lambda: self.reports.append(kept.filter(F.col("seq").isNotNull()), batch_id),
+            lambda: self.reports.append_merging(kept.filter(F.col("seq").isNotNull()), batch_id),
             lambda: self._remember(batch, batch_id),
         )
         self.sightings.expire()

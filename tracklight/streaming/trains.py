@@ -35,35 +35,28 @@ class SessionStream(WatermarkJob):
         spark: SparkSession,
         folder: str | Folder,
         silence_seconds: int = SILENCE_SECONDS,
-        disorder: str = "1 millisecond",
+        disorder_seconds: float = 0.001,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "sessions", "arrived_at", disorder_seconds)
         self._silence_seconds = silence_seconds
-        self._disorder = disorder
-        self.closed = Table(spark, self.folder / "sessions")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        report = F.struct(*ARRIVAL_ORDER, "current_stop_id")
-        return (
-            stream.filter(non_empty("train_id"))
-            .withWatermark("arrived_at", self._disorder)
-            .groupBy("train_id", F.session_window("arrived_at", f"{self._silence_seconds} seconds"))
-            .agg(F.min(report).alias("min"), F.max(report).alias("max"), F.count("*").alias("count"))
-        )
+    def taken(self, stream: DataFrame) -> DataFrame:
+        return stream.filter(non_empty("train_id")).select(*ARRIVAL_ORDER, "train_id", "current_stop_id")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.append_closed(self.closed, self._flatten(batch), batch_id)
+    def windows(self, rows: DataFrame) -> DataFrame:
+        report = F.struct(*ARRIVAL_ORDER, "current_stop_id")
+        sessions = rows.groupBy("train_id", F.session_window("arrived_at", f"{self._silence_seconds} seconds"))
+        return sessions.agg(F.min(report).alias("min"), F.max(report).alias("max"), F.count("*").alias("count"))
 
     def sessions(self) -> DataFrame:
         """All sessions; ``closed`` tells whether the train has been silent for too long to continue one."""
-        held = self._flatten(self.open_state())
+        held = self.finished(self.open_state())
         clock = held.agg(F.max(F.unix_micros("ended_at"))).first()[0]
         everything = self.closed.read(before=self.next_batch_id()).unionByName(held)
         return everything.withColumn("closed", ~not_older_than("ended_at", self._silence_seconds, clock))
 
-    @staticmethod
-    def _flatten(sessions: DataFrame) -> DataFrame:
-        return sessions.select(
+    def finished(self, windows: DataFrame) -> DataFrame:
+        return windows.select(
             "train_id",
             F.col("min.arrived_at").alias("started_at"),
             F.col("max.arrived_at").alias("ended_at"),
@@ -117,7 +110,7 @@ class StallAlertStream(StreamJob):
             still_open = _last_arrivals(heard).withColumn("is_new", F.lit(False)).select(*batch.columns)
             in_parallel(
                 self.spark,
-                lambda: self.alerts.append(alerts, batch_id),
+                lambda: self.alerts.append_merging(alerts, batch_id),
                 lambda: self.open_stays.replace(still_open, batch_id),
             )
 
@@ -160,6 +153,6 @@ class ZoneCrossingStream(StreamJob):
         known = self._whereabouts.read_or_empty(latest.schema, before=batch_id)
         in_parallel(
             self.spark,
-            lambda: self.crossings.append(zone_crossings(batch, self._zones, known), batch_id),
+            lambda: self.crossings.append_merging(zone_crossings(batch, self._zones, known), batch_id),
             lambda: self._whereabouts.upsert(latest, batch_id),
         )
