@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tracklight.functions.time import MICROS
+from tracklight.operators.grouped import ROWS_PER_CALL
 from tracklight.operators.ordered import with_rank_among
 from tracklight.session import rows_per_task, settings
 from tracklight.sources.folders import Folder, temporary_scratch
@@ -47,6 +48,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def sized_for(rows: int) -> dict[str, str]:
+    """Settings for a micro-batch of a known size. For few rows, replanning and compiling cost more than they save."""
+    if rows > ROWS_PER_CALL:
+        return {"spark.sql.adaptive.enabled": "true"}
+    return {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    }
+
+
 class StreamJob(ABC):
     """A streaming query that keeps all it knows under one folder, and resumes from there.
 
