@@ -21,6 +21,7 @@ DISGUISES = {
     "dots": lambda word: ".".join(word).upper(),
     "stretched": lambda word: word[:2] + word[2] * 5 + word[3:],
     "doubled": lambda word: "".join(letter * 2 for letter in word),
+    "no_width": "\u200b".join,
     "spaced_leetspeak": lambda word: "-".join(word.replace("o", "0")),
 }
 

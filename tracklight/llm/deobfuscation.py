@@ -2,7 +2,8 @@
 
 Each character may stand for itself, for a letter that it resembles, or for nothing: a repeat or an inserted
 separator. These readings form a lattice, and the Viterbi algorithm finds the path that a character language model and
-the channel's costs together make likeliest. A word with only one reading needs no search.
+the channel's costs together make likeliest. A word with only one reading needs no search. Spaces are doubted
+only between single characters, so a word cut into two longer pieces stays cut.
 """
 
 from __future__ import annotations
@@ -10,12 +11,14 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column
 
 from tracklight.llm.character_model import CONTEXTS, GAP, SYMBOLS, CharacterModel, symbol_of
-from tracklight.llm.texts import per_value, readable_text
+from tracklight.llm.texts import readable_text
+from tracklight.llm.udfs import per_value
 
 # The letters that digits and symbols stand for in leetspeak.
 _LEET = {
@@ -36,19 +39,25 @@ _LEET = {
     "|": "il",
 }
 _SEPARATORS = " .-_*"
+# The soft hyphen and the characters of no width.
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 # The channel's costs, as minus natural logarithms of odds.
 _LEET_COST = 1.0
 _SYMBOL_INSIDE_WORD_COST = 8.0
+_SYMBOL_AFTER_WORD_COST = 4.0
 _DOUBLED_COST = 6.0
 _STRETCHED_COST = 0.5
 _INSERTED_SEPARATOR_COST = 5.0
 _GAP_BETWEEN_SINGLES_COST = 2.0
 
 # Three or more single characters with separators between them.
-_SPACED = re.compile(r"(?<![^\W_])[\w@$!](?:[ .*_-]{1,2}[\w@$!](?![^\W_])){2,}+")
+_SPACED = re.compile(r"(?<![\w@$!])[\w@$!](?:[ .*_-]{1,2}[\w@$!](?![^\W_]|[@$])){2,}+")
 # A token with a second reading: it has a leet sign, a doubled letter, or a symbol before a letter.
-_AMBIGUOUS = re.compile(r"[\d@$_]|(\w)\1|[!|+.*-]\w")
+_AMBIGUOUS = re.compile(rf"[\d@$_{_INVISIBLE}]|(\w)\1|[!|+.*-]\w")
+# Three or more of one symbol after a word are an ornament, and three doubled letters in a row are no chance.
+_ORNAMENT = re.compile(r"(?<=[^@$])(?:@{3,}+|\${3,}+)\Z")
+_ALL_DOUBLED = re.compile(r"(.)\1(.)\2(.)\3")
 _LETTER = re.compile(r"[^\W\d_]")
 _CACHED_TOKENS = 1 << 18
 
@@ -69,14 +78,17 @@ def restored_text(text: Column | str, model: CharacterModel) -> Column:
 
 def restorer(model: CharacterModel) -> Callable[[str], str]:
     """``restored_text`` as a function for use inside a task. Stretches without any letter stay as they are."""
-    costs = memoryview(model.costs)
+    costs, readings = memoryview(model.costs), lru_cache(maxsize=_CACHED_TOKENS)(_readings)
 
     def decoded(stretch: str) -> str:
-        return _viterbi(_lattice(stretch), costs) if _LETTER.search(stretch) else stretch
+        if not _LETTER.search(stretch):
+            return stretch
+        return _viterbi(starmap(readings, _channel_costs(stretch)), costs)
 
     @lru_cache(maxsize=_CACHED_TOKENS)
     def restored_token(token: str) -> str:
-        return decoded(token) if _AMBIGUOUS.search(token) else token
+        word = _ORNAMENT.sub("", token) if token[-1] in "@$" else token
+        return decoded(word) + token[len(word) :] if _AMBIGUOUS.search(word) else token
 
     def restore(text: str) -> str:
         joined = _SPACED.sub(lambda spaced: decoded(spaced[0]), text.lower())
@@ -85,26 +97,35 @@ def restorer(model: CharacterModel) -> Callable[[str], str]:
     return restore
 
 
-def _lattice(stretch: str) -> Iterator[list[_Reading]]:
-    """The readings of each character."""
+def _channel_costs(stretch: str) -> Iterator[tuple[str, float, float | None]]:
+    """Each character with the cost of its standing for itself and, unless that cannot be, for nothing."""
     is_spaced = _SPACED.fullmatch(stretch) is not None
-    symbols = [symbol_of(character) for character in stretch]
-    last_sign = max(place for place, symbol in enumerate([None, *symbols]) if symbol != GAP) - 1
-    for place, (character, symbol) in enumerate(zip(stretch, symbols)):
-        if character in _SEPARATORS:
-            kept, dropped = (_GAP_BETWEEN_SINGLES_COST, 0.0) if is_spaced else (0.0, _INSERTED_SEPARATOR_COST)
-            yield [_Reading(character, GAP, kept), _Reading("", None, dropped)]
-            continue
-        is_stray = symbol == GAP and character in _LEET and place < last_sign
-        readings = [_Reading(character, symbol, _SYMBOL_INSIDE_WORD_COST if is_stray else 0.0)]
-        readings += [_Reading(letter, symbol_of(letter), _LEET_COST) for letter in _LEET.get(character, "")]
-        previous = stretch[place - 1] if place else ""
-        if previous == character or character in _LEET or previous in _LEET or is_spaced:
-            is_stretched = character * 3 in stretch[max(place - 2, 0) : place + 3]
-            cost = _STRETCHED_COST if is_stretched else _DOUBLED_COST
-            letters = [reading for reading in readings if reading.text.isalpha()]
-            readings += [_Reading("", letter.symbol, letter.cost + cost, is_repeat=True) for letter in letters]
-        yield readings
+    is_all_doubled = _ALL_DOUBLED.search(stretch) is not None
+    last_sign = next(place for place in reversed(range(len(stretch))) if stretch[place].isalnum())
+    for place, (previous, character) in enumerate(zip(" " + stretch, stretch)):
+        if character in _INVISIBLE or (is_spaced and character in _SEPARATORS):
+            yield character, _GAP_BETWEEN_SINGLES_COST, 0.0
+        elif character in _SEPARATORS:
+            yield character, 0.0, _INSERTED_SEPARATOR_COST
+        else:
+            as_itself, as_repeat = 0.0, None
+            if character in _LEET and not character.isdigit():
+                after_word = _SYMBOL_AFTER_WORD_COST if character in "@$" else 0.0
+                as_itself = _SYMBOL_INSIDE_WORD_COST if place < last_sign else after_word
+            if previous == character or character in _LEET or previous in _LEET or is_spaced:
+                is_stretched = is_all_doubled or character * 3 in stretch[max(place - 2, 0) : place + 3]
+                as_repeat = _STRETCHED_COST if is_stretched else _DOUBLED_COST
+            yield character, as_itself, as_repeat
+
+
+def _readings(character: str, as_itself: float, as_nothing: float | None) -> list[_Reading]:
+    """One column of the lattice."""
+    readings = [_Reading(character, symbol_of(character), as_itself)]
+    if character in _SEPARATORS or character in _INVISIBLE:
+        return [*readings, _Reading("", None, as_nothing)]
+    readings += [_Reading(letter, symbol_of(letter), _LEET_COST) for letter in _LEET.get(character, "")]
+    letters = [reading for reading in readings if reading.text.isalpha() and as_nothing is not None]
+    return readings + [_Reading("", letter.symbol, letter.cost + as_nothing, is_repeat=True) for letter in letters]
 
 
 def _viterbi(lattice: Iterator[list[_Reading]], costs: memoryview) -> str:
