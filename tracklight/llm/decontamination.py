@@ -9,6 +9,7 @@ spoils them all (Kucherov, Noe and Roytberg, 2005); the result therefore equals
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,12 @@ from tracklight.functions.columns import evaluated_once
 from tracklight.llm.frames import Carried
 from tracklight.llm.texts import document_key, hashed_words, let
 from tracklight.operators.lookup import Lookup
-from tracklight.sources.folders import checkpoint
+from tracklight.sources.folders import checkpoint, stored
 
 # Words are runs of letters and digits, so that neither punctuation nor layout hides a passage.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# The Bloom filter of a large benchmark has at most so many 64-bit blocks, and a seed sets so many bits in one.
+_FILTER_BLOCKS, _BITS_PER_SEED = 1 << 22, 4
 
 
 @dataclass(frozen=True)
@@ -64,6 +67,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     items = checkpoint(items.distinct())
     index = Lookup(_with_seeds(items, seeds).select("seed", "item", F.col("place").alias("item_place")))
     corpus_seeds = _with_seeds(texts.select("key", hashed_words("text", _WORD).alias("words")), seeds)
+    if not index.is_small:
+        corpus_seeds = stored(_probably_among(corpus_seeds, index.table))
     hits = index.join(corpus_seeds, ["seed"], "inner")
     alignments = hits.groupBy("key", "item", (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.greatest(F.min("item_place") - seeds.window, F.lit(0)).alias("begin"),
@@ -124,6 +129,17 @@ def _with_seeds(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     return places.select(*others, "place", F.explode(F.array(*hashes)).alias("seed")).dropna(subset="seed")
 
 
+def _probably_among(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Thin out rows by a Bloom filter of the index's seeds, so that the corpus's are not all shuffled to meet them."""
+    seed, one = F.col("seed"), F.lit(1).cast("long")
+    block = F.pmod(F.shiftright(seed, 6 * _BITS_PER_SEED), _FILTER_BLOCKS).alias("block")
+    places = [F.shiftright(seed, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_SEED)]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    blocks = F.broadcast(index.groupBy(block).agg(F.bit_or(bits).alias("set_bits")))
+    tested = rows.select("*", block).join(blocks, "block")
+    return tested.filter(bits.bitwiseAND(F.col("set_bits")) == bits).select(rows.columns)
+
+
 def _overlap(alignment: Column, words: Column, window: int) -> Column:
     """The stretch from the first to the last window of an alignment that holds enough equal words, or null."""
     begin, needed = alignment["begin"], alignment["needed"]
