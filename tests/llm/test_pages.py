@@ -104,6 +104,9 @@ def test_a_page_alone_does_not_tell_what_its_host_does():
         ("<nav><p>menu</nav><footer>bye</footer>", ""),
         ('<p>shown <span class="ad">bought <span>too</span></span>again<p hidden>not', "shown again"),
         ("<article><h1>T</h1><p>a <a href=x>link</a> in it<ul><li>1<li>2</ul></b></div>", "T\na link in it\n1\n2"),
+        ("<h1>Song</h1>" + "<p>la la" * 3, "Song" + "\nla la" * 3),
+        ("<div><a href=x>never closed</div><div><p>plain words</div>", "plain words"),
+        ('<div class="page has-sidebar"><p>the story itself</div>tail', "the story itself"),
         ("<p>cut off <a href='", "cut off"),
         ("<p>a<script>never closed", "a"),
         ("<p>&#" + "0" * 5000 + "65;", "A"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,8 +16,8 @@ _PROSE_TAGS = frozenset(
     f"{TEXT} address blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre ul".split()
 )
 _HEADINGS = frozenset({"h1", "h2", "h3"})
-# A wording must have been seen so often, and nothing else in its place, to count as part of the template.
-_TEMPLATE_SIGHTINGS = 3
+# To be part of the template, a wording needs so many pages and such a share of them, with nothing else in its place.
+_TEMPLATE_PAGES, _TEMPLATE_SHARE = 3, 0.05
 # How much the text inside an element counts towards holding the article, by what the element declares itself to be.
 _DECLARED_ARTICLE, _DECLARED_FURNITURE = 10.0, 1e-4
 _NAVIGATION_OR_TEMPLATE = 1e-2
@@ -50,11 +51,13 @@ class _Block(NamedTuple):
 def main_text(page: Node, wrapper: Term | None) -> str:
     """The blocks of the article, one per line. Without a wrapper, the page stands for its host alone."""
     root = _matched(page, wrapper or wrapper_of(page), is_listed=False)
-    _, path = max(_containers([root], 1.0), key=lambda scored: scored[0])
+    pages = root.term.count
+    often = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * pages) if pages >= _TEMPLATE_PAGES else math.inf
+    _, path = max(_containers([root], 1.0, often), key=lambda scored: scored[0])
     if path[-1].is_furniture and path[-1].tag != "form":
         return ""
     parts = [part for part in _article_parts(path) if part is path[-1] or not part.is_furniture]
-    blocks = [block for part in parts for block in _blocks(part, is_content=True)]
+    blocks = [block for part in parts for block in _blocks(part, often, is_content=True)]
     # On a host that has only copies of one article, the title or all of the article is constant too.
     varies = not all(block.is_template for block in blocks)
     return "\n".join(block.text for block in blocks if block.is_title or not (varies and block.is_template))
@@ -107,26 +110,26 @@ def _parse(nodes: Sequence[Node], places: Sequence[tuple[Term, int | None]]) ->
     return [backwards.pop() if node.label in by_label else None for node in nodes]
 
 
-def _containers(path: list[_Match], factor: float) -> Iterator[tuple[float, list[_Match]]]:
+def _containers(path: list[_Match], factor: float, often: float) -> Iterator[tuple[float, list[_Match]]]:
     """The path to each element that could hold the article, after the prose that it holds on the host's pages."""
     element = path[-1]
     if element.is_furniture:
         factor *= _DECLARED_FURNITURE
     elif element.tag in ("article", "main") and not element.is_listed:
         factor *= _DECLARED_ARTICLE
-    yield factor * _prose(element.term) / element.term.count, path
+    yield factor * _prose(element.term, often) / element.term.count, path
     for child in element.children:
         if child.tag not in _PROSE_TAGS:
-            yield from _containers([*path, child], factor)
+            yield from _containers([*path, child], factor, often)
 
 
-def _prose(term: Term) -> float:
+def _prose(term: Term, often: float) -> float:
     """The characters of running text directly inside a term, over all the times that it matched."""
     if term.label == TEXT:
-        is_own = not _is_template(term) and 2 * term.linked <= term.characters
+        is_own = not _is_template(term, often) and 2 * term.linked <= term.characters
         return term.characters * (1.0 if is_own else _NAVIGATION_OR_TEMPLATE)
     inside = (child for child in term.children if child.label == GROUP or tag_of(child.label) in _PROSE_TAGS)
-    return sum(_prose(child) for child in inside if not child.label.endswith(FURNITURE))
+    return sum(_prose(child, often) for child in inside if not child.label.endswith(FURNITURE))
 
 
 def _article_parts(path: list[_Match]) -> list[_Match]:
@@ -153,17 +156,18 @@ def _article_parts(path: list[_Match]) -> list[_Match]:
     ]
 
 
-def _blocks(element: _Match, is_content: bool) -> Iterator[_Block]:
+def _blocks(element: _Match, often: float, is_content: bool) -> Iterator[_Block]:
     """The texts inside an element, without furniture and lists of links. A title stays even in a header or a link."""
     is_title = element.tag == "h1"
     for child in element.children:
         node, term = child.node, child.term
         if node.label != TEXT:
             if not child.is_furniture or child.tag == "header":
-                yield from _blocks(child, is_content and not child.is_furniture)
+                yield from _blocks(child, often, is_content and not child.is_furniture)
         elif is_title or (is_content and (2 * term.linked <= term.characters or 2 * node.linked <= len(node.text))):
-            yield _Block(node.text, is_title, _is_template(term) and term.checksum == crc32(node.text.encode()))
+            yield _Block(node.text, is_title, _is_template(term, often) and term.checksum == crc32(node.text.encode()))
 
 
-def _is_template(term: Term) -> bool:
-    return term.checksum is not None and term.count >= _TEMPLATE_SIGHTINGS
+def _is_template(term: Term, often: float) -> bool:
+    """Whether a text has had only one wording, at least ``often`` times."""
+    return term.checksum is not None and term.count >= often

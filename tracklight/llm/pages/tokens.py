@@ -43,6 +43,8 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|aria-hidden=["']?true|display: ?none""", re.IGNORECASE)
+# A class such as "has-sidebar" tells what lies beside the article, not what the element is.
+_LAYOUT_HINT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][a-z]+", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A decimal character reference with more digits than any code point has.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{8})0*([0-9]{1,8})[0-9]*")
@@ -83,7 +85,7 @@ def parse_page(html: str) -> Node:
 def _label(tag: str, attributes: str) -> str:
     """The tag, the letters of its first class or else id, and the furniture mark if it is due."""
     names = {name.lower(): value.strip("\"'") for name, value in _NAMING.findall(attributes)}
-    words = {word.lower() for word in _NAME_PART.findall(" ".join(names.values()))}
+    words = {word.lower() for word in _NAME_PART.findall(_LAYOUT_HINT.sub("", " ".join(names.values())))}
     is_furniture = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS) or _HIDDEN.search(attributes)
     own_name = "".join(_NAME_PART.findall((names.get("class") or names.get("id", "")).strip().partition(" ")[0]))
     return tag + (f".{own_name}" if own_name else "") + (FURNITURE if is_furniture else "")
@@ -95,14 +97,15 @@ class _Builder:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
-        self._in_link = False
+        # How many elements were open when the current link began, or 0 outside links.
+        self._link_depth = 0
         # An inline element that is furniture, and how many of its name are open inside and including it.
         self._muted_tag, self._muted_depth = "", 0
 
     def add_text(self, raw: str) -> None:
         if not self._muted_depth:
             self._pieces.append(unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)))
-            self._linked += len(self._pieces[-1].strip()) if self._in_link else 0
+            self._linked += len(self._pieces[-1].strip()) if self._link_depth else 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -117,7 +120,7 @@ class _Builder:
         elif self._muted_depth:
             self._muted_depth += tag == self._muted_tag
         elif tag == "a":
-            self._in_link = "href" in attributes.lower()
+            self._link_depth = len(self._open) if "href" in attributes.lower() else 0
         elif tag not in _VOID and tag not in ("html", "body") and not attributes.endswith("/"):
             self._muted_tag, self._muted_depth = tag, int(_label(tag, attributes).endswith(FURNITURE))
 
@@ -129,7 +132,7 @@ class _Builder:
         elif self._muted_depth and tag == self._muted_tag:
             self._muted_depth -= 1
         elif tag == "a":
-            self._in_link = False
+            self._link_depth = 0
 
     def finished(self) -> Node:
         self._end_block()
@@ -147,6 +150,8 @@ class _Builder:
     def _pop(self) -> str:
         tag, element = self._open.pop()
         self._open_tags[tag] -= 1
+        if self._link_depth > len(self._open):
+            self._link_depth = 0
         if element.children:
             self._open[-1][1].children.append(element)
         return tag
