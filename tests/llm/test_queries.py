@@ -16,6 +16,7 @@ from tests.frames import rows_of
 from tests.llm import brute_force
 from tests.llm.corpora import junk, prose, read_rows, with_words_replaced, write_tables
 from tracklight.llm import queries
+from tracklight.llm.__main__ import main
 from tracklight.llm.minhash import with_fingerprints
 from tracklight.sources.inputs import read_input
 
@@ -96,6 +97,13 @@ def test_held_out_labels_are_predicted_and_never_learnt(spark, sample_dir, docs,
     assert rows_of(queries.toxicity_scores(spark, folder)) == scored
 
 
+def test_the_command_line_writes_the_quality_grades(spark, sample_dir, tmp_path):
+    main(["quality_grades", "--data", sample_dir, "--output", f"{tmp_path}/grades"])
+    selected = dict(rows_of(spark.read.parquet(f"{tmp_path}/grades"), "doc_id", "selected"))
+    hits = [selected[row["doc_id"]] == row["quality"] for row in read_rows(sample_dir, "labels")]
+    assert sum(hits) > 0.98 * len(hits)
+
+
 def test_the_pipeline_drops_junk_copies_and_leaks_and_then_mixes_and_shards(spark, tmp_path):
     rng = random.Random(1)
     clean, item = [prose(rng, 300) for _ in range(120)], prose(rng, 30)

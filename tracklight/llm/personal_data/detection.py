@@ -11,6 +11,7 @@ from tracklight.llm.personal_data.candidates import LABELERS, voted_candidates
 from tracklight.llm.personal_data.kinds import KINDS
 from tracklight.llm.personal_data.label_model import SpanModel
 from tracklight.llm.texts import document_key, let, readable_text
+from tracklight.operators.lookup import Lookup
 from tracklight.sources.folders import stored
 
 
@@ -53,7 +54,7 @@ def with_personal_data(docs: DataFrame, model: SpanModel | None = None, min_prob
     found = found.agg(F.sort_array(F.collect_list(ranked))["span"].alias("spans"))
     carried = Carried(docs)
     keyed = carried.rows.withColumn("key", document_key(carried["doc_id"], carried["text"]))
-    return carried.restore(keyed.join(found, "key", "left"), spans=F.coalesce("spans", F.array()))
+    return carried.restore(Lookup(found).join(keyed, ["key"]), spans=F.coalesce("spans", F.array()))
 
 
 def redacted(text: Column | str, spans: Column | str) -> Column:

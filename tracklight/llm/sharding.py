@@ -127,7 +127,7 @@ def shard_in_stored_order(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one folder per shard, whose files in the order of their names hold the slots in order."""
+    """Write freshly sharded rows as one folder per shard. Its files, in the order of their names, follow the slots."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklight.llm.frames import Carried
-from tracklight.llm.texts import document_key, per_value, whole_text
+from tracklight.llm.texts import document_key, whole_text
+from tracklight.llm.udfs import per_value
 from tracklight.operators.components import connected_components, smallest_connected
 from tracklight.operators.grouped import map_groups, run_starts
 from tracklight.operators.lookup import Lookup
