@@ -6,15 +6,17 @@ result is written as Parquet to shared storage and read again, so a lost executo
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklight.llm import recipe
 from tracklight.llm.decontamination import drop_contaminated
-from tracklight.llm.sharding import shard_in_stored_order
+from tracklight.llm.sharding import shard_in_stored_order, write_shards
 from tracklight.llm.simhash import drop_near_duplicates
-from tracklight.sources.folders import stored
+from tracklight.session import RECOMMENDED_SETTINGS
+from tracklight.sources.folders import scratch_folder, temporary_scratch
 from tracklight.sources.inputs import read_input
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -56,7 +58,30 @@ STAGES: list[tuple[str, Stage]] = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Extra columns pass through, and an empty table gives no rows."""
-    docs = read_input(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    return _through(spark, sf_dir, STAGES)
+
+
+def _through(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+    """A stage's table is freed once the next is written, so scratch space holds at most two copies of the corpus."""
+    docs, earlier = read_input(spark, sf_dir, "documents"), None
+    for name, stage in stages:
+        folder = scratch_folder(spark, name)
+        with temporary_scratch():
+            stage(spark, docs, sf_dir).write.parquet(folder.path)
+        if earlier is not None:
+            earlier.discard()
+        docs, earlier = spark.read.parquet(folder.path), folder
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus_pipeline").config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    write_shards(shard(spark, _through(spark, args.data, STAGES[:-1]), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
