@@ -83,14 +83,15 @@ def test_live_facts_can_be_corrected_like_any_others(run, table):
 def test_batch_commands(run, table):
     run("load-schedule --source @releases --destination @static --manifest stops.txt=platforms --publish")
     run("backfill --archive @feed --stops jdbc:platforms --zones @outlines --destination @past")
-    assert values_of(table("@past/history"), "current_score") == [30, 180]
-    run("rescore --facts @past/history --zones @no_outlines")
-    assert values_of(table("@past/history"), "current_score") == [10, 60]
+    assert values_of(table("@past/facts"), "current_score") == [30, 180]
+    run("rescore --facts @past/facts --zones @no_outlines")
+    assert values_of(table("@past/facts"), "current_score") == [10, 60]
     run("score --staging @staged --zones @outlines --destination @scored --radius 0.2 --lookback 300")
     assert values_of(table("@scored/facts"), "current_score") == [30, 180]
     run("repair --facts @scored/facts --backlog @backlog")
     run("rescore --facts @scored/facts --zones @no_outlines")
     assert values_of(table("@scored/facts"), "current_score") == [10, 60]
+    run("compact --facts @scored/facts")
     run("upgrade --source @staged --destination @upgraded")
     assert values_of(table("@upgraded"), "in_zone") == [False, False]
     run("replay --backlog @backlog --sink @replayed --folder @replay --rows-per-write 10")

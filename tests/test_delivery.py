@@ -14,7 +14,7 @@ from tracklight.jobs.database import append_valid_rows, snapshot_table
 from tracklight.operators.scoring import to_facts
 from tracklight.operators.validation import valid_reports
 from tracklight.sources.database import PASSWORD_VARIABLE, SETTINGS_PREFIX, Database, Transaction
-from tracklight.sources.sinks import DatabaseSink, FolderSink, WriteId, is_outage
+from tracklight.sources.sinks import DatabaseSink, FolderSink, ScreenedSink, WriteId, is_outage
 from tracklight.sources.tables import Table
 from tracklight.streaming.delivery import BacklogDepth, Delivery
 from tracklight.streaming.ingest import StagingStream
@@ -112,6 +112,19 @@ def test_lost_connections_and_timeouts_are_outages_but_wrong_passwords_and_colum
     assert is_outage(Py4JJavaError("made-up failure", wrapped)) == heals
 
 
+def test_rows_that_a_table_cannot_hold_are_set_aside_and_never_cut(spark, tmp_path):
+    database = Database.embedded(spark)
+    with database.transaction(spark) as transaction:
+        transaction.update("CREATE TABLE delivered (name VARCHAR(3), height DOUBLE)")
+    sink = ScreenedSink(spark, DatabaseSink(spark, database, "delivered"), str(tmp_path))
+    rows = frame(spark, [("abc", 1.0), (None, None), ("abc ", 1.0), ("a", float("nan"))], "name string, height double")
+    for _ in range(2):
+        sink.write(rows, WriteId(1, 0))
+    assert rows_of(database.read(spark, "delivered")) == [(None, None), ("abc", 1.0)]
+    assert values_of(sink.set_aside.read(), "reason") == ["height_not_finite", "name_too_long"]
+    assert sink.counts() == {"stored": 2, "set_aside": 2}
+
+
 def test_points_reach_a_database_as_text(spark, database_sink):
     database_sink.write(to_facts(valid_reports(staging(spark, [report(1, 0)]))), WriteId(1, 0))
     assert rows_of(database_sink.read(), "coordinates", "event_timestamp") == [("SRID=4326;POINT(-38.4 41.2)", at(0))]

@@ -11,12 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_same_table, sql_result
+from tests.comparing import assert_matches_sql, assert_same_table, sql_result
 from tests.concurrently import started_cases
 from tests.flaky import FlakyDatabase, FlakySink
 from tests.frames import LAYOUTS, arrow_table, at, frame, report, rows_of, staging, values_of
 from tracklight.operators.scoring import from_facts
 from tracklight.plans import streams_sql
+from tracklight.plans.streams import live_map_database
 from tracklight.sources.database import Database
 from tracklight.sources.folders import Folder
 from tracklight.sources.inputs import read_input
@@ -164,7 +165,15 @@ def test_a_map_client_sees_one_row_per_train_and_the_database_only_recent_facts(
     assert values_of(mirror.read(), "train_id") == ["A", "B"]
     job.retry_sinks()
     assert values_of(mirror.read(), "train_id") == ["B", "C"]
-    assert rows_of(facts.read(), "id", "seq") == [(2, 2), (3, 3), (10**20 + 2, 2)]
+    assert values_of(facts.read(), "seq") == [2, 2, 3] and len(set(values_of(facts.read(), "id"))) == 3
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append(facts.read().limit(1).checkpoint(), "facts")
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_the_database_ends_with_the_unexpired_facts_and_their_tracker(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(live_map_database(spark, data_dir).drop("id"), streams_sql.LIVE_MAP_FACTS, data_dir)
 
 
 def test_the_live_map_stays_current_through_an_outage_and_bad_messages(spark, tmp_path):
@@ -181,9 +190,9 @@ def test_the_live_map_stays_current_through_an_outage_and_bad_messages(spark, tm
         assert rows_of(job.tracker(), "train_id", "current_score") == tracker
     assert rows_of(job.quarantine.read(), "seq", "reason") == [(5, "missing_train")]
     assert job.quarantine.parts() == [0, 2]
-    assert _stored(tmp_path / "facts", "id") == [4]
+    assert _stored(tmp_path / "facts", "seq") == [4]
     assert job.delivery.replay() == 3
-    assert values_of(delivered.read(), "id") == [1, 3, 4]
+    assert values_of(delivered.read(), "seq") == [1, 3, 4]
 
 
 def test_scoring_forgets_history_that_can_no_longer_count(spark, tmp_path):

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,7 @@ from tracklight.session import RECOMMENDED_SETTINGS
 from tracklight.sources.addresses import open_mirror, open_sink, open_table, open_topic
 from tracklight.sources.database import Database
 from tracklight.sources.fact_table import FactTable
+from tracklight.sources.sinks import DatabaseSink, ScreenedSink, Sink
 from tracklight.streaming.ingest import SNAPSHOT_SCHEMA, FeedPublisher, StagingStream
 from tracklight.streaming.job import DEFAULT_TRIGGER, UNTIL_CAUGHT_UP
 from tracklight.streaming.tracker import LiveTrackerStream
@@ -81,7 +83,8 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def stage(spark: SparkSession, args: Namespace) -> None:
     """Consume the topic, fill in missing coordinates and deliver staging rows, through outages of the sink."""
-    _consume(StagingStream(spark, args.folder, open_table(spark, args.stops), open_sink(spark, args.sink)), args)
+    with _staging_sink(spark, args) as sink:
+        _consume(StagingStream(spark, args.folder, open_table(spark, args.stops), sink), args)
 
 
 def track(spark: SparkSession, args: Namespace) -> None:
@@ -114,6 +117,11 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     log.info("repaired %d facts", repaired.count())
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a fact table into few files per day."""
+    print("{} files before, {} after".format(*FactTable(spark, args.facts).compact(args.rows_per_file)))
+
+
 def upgrade(spark: SparkSession, args: Namespace) -> None:
     """Write facts stored under older layouts as one table in the current layout."""
     upgrade_schema(spark, args.source, args.destination)
@@ -121,8 +129,9 @@ def upgrade(spark: SparkSession, args: Namespace) -> None:
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Deliver the pending records of a backlog: in one write, or oldest first in bounded writes."""
-    job, records = BacklogReplay(spark, args.folder, open_sink(spark, args.sink)), open_table(spark, args.backlog)
-    replayed = job.in_bulk(records) if args.rows_per_write is None else job.in_order(records, args.rows_per_write)
+    with _staging_sink(spark, args) as sink:
+        job, records = BacklogReplay(spark, args.folder, sink), open_table(spark, args.backlog)
+        replayed = job.in_bulk(records) if args.rows_per_write is None else job.in_order(records, args.rows_per_write)
     print(f"replayed {replayed} records")
 
 
@@ -162,6 +171,7 @@ def build_parser() -> ArgumentParser:
     _add_rules(command(backfill, "archive", "stops", "zones", "destination"))
     command(rescore, "facts", "zones")
     _add_rules(command(repair, "facts", "backlog"))
+    command(compact, "facts").add_argument("--rows-per-file", type=int, default=5_000_000, help="the target file size")
     command(upgrade, "destination").add_argument("--source", required=True, nargs="+", help="folders of old facts")
     command(replay, "backlog", "sink", "folder").add_argument("--rows-per-write", type=int, help="keep the queue order")
     querying = command(query, "data")
@@ -199,6 +209,18 @@ def _rules(args: Namespace) -> ScoringRules:
     return ScoringRules(args.radius, args.lookback, args.retention)
 
 
+@contextmanager
+def _staging_sink(spark: SparkSession, args: Namespace) -> Iterator[Sink]:
+    """A database table gets only the staging rows that it can hold; the others are kept in the job's folder."""
+    sink = open_sink(spark, args.sink)
+    if not isinstance(sink, DatabaseSink):
+        yield sink
+        return
+    screened = ScreenedSink(spark, sink, args.folder)
+    yield screened
+    log.info("this job has stored %(stored)d rows and set %(set_aside)d aside", screened.counts())
+
+
 def _consume(job: StagingStream | LiveTrackerStream, args: Namespace) -> None:
     reported: set[str] = set()
 

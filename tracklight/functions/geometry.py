@@ -23,6 +23,11 @@ def make_point(lon: Column | str, lat: Column | str, srid: int = WGS84) -> Colum
     return F.struct(as_column(lon).alias("x"), as_column(lat).alias("y"), F.lit(srid).alias("srid"))
 
 
+def from_ewkt(text: Column | str) -> Column:
+    """The point that ``to_ewkt`` printed."""
+    return make_point(*(F.regexp_extract(text, r"POINT\((\S+) (\S+)\)", axis).try_cast("double") for axis in (1, 2)))
+
+
 def to_ewkt(point: Column | str) -> Column:
     """A point as the text that a spatial database casts to a geometry."""
     point = as_column(point)

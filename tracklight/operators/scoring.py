@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tracklight.functions.geometry import make_point
 from tracklight.functions.scores import is_crowded, score
@@ -98,30 +96,20 @@ def leaderboard(tracker: DataFrame, size: int = 10) -> DataFrame:
 
 
 def to_facts(reports: DataFrame) -> DataFrame:
-    """Reports in the layout of the fact table.
+    """Reports in the layout of facts. Unless they have an ``id`` already, it is their ``seq``.
 
-    ``id`` and ``processed_at`` come from the arrival order, not from a counter or the wall clock, so a retry
-    gives the same facts. Reports that a repeated stop has multiplied keep their common ``seq`` beside their ids.
+    ``processed_at`` is the arrival and not the wall clock, so a retry gives the same facts.
     """
-    absent = {name: value for name, value in fact_defaults().items() if name not in reports.columns}
+    defaults = {"id": F.col("seq"), **fact_defaults()}
+    absent = {name: value for name, value in defaults.items() if name not in reports.columns}
     facts = reports.withColumns({"coordinates": make_point("lon", "lat"), **absent}).drop("lon", "lat")
-    facts = facts.withColumnRenamed("arrived_at", "processed_at")
-    if "stop_row" not in reports.columns:
-        return facts.withColumnRenamed("seq", "id")
-    seq, stop_row = F.col("seq"), F.col("stop_row")
-    if isinstance(reports.schema["seq"].dataType, StructType):
-        unique = seq.withField("stop_row", stop_row)
-    else:
-        # No 64-bit number has twenty digits, so the stop's row can stand before them. A first copy keeps its seq.
-        unique = (stop_row * F.lit(Decimal(10**20)) + seq).cast("decimal(30, 0)")
-    return facts.select(unique.alias("id"), "*").drop("stop_row")
+    return facts.withColumnRenamed("arrived_at", "processed_at")
 
 
 def from_facts(facts: DataFrame) -> DataFrame:
     """Stored facts with the columns of a report added back."""
     return facts.withColumns(
         {
-            "seq": F.col("seq" if "seq" in facts.columns else "id"),
             "arrived_at": F.col("processed_at"),
             "lon": F.col("coordinates.x"),
             "lat": F.col("coordinates.y"),

@@ -14,6 +14,18 @@ staged_positions AS (
 )
 SELECT * FROM ({LIVE_TRACKER})"""
 
+# The facts that a database still holds at the end, without their ids, whose values are open.
+LIVE_MAP_FACTS = f"""
+WITH {STAGED_MESSAGES},
+staged_positions AS (
+    SELECT *, published_at AS arrived_at, row_number() OVER (ORDER BY message_id, final_lat, final_lon) AS seq
+    FROM staged_messages
+),
+{SCORED}
+SELECT message_id, train_id, route_id, current_status, current_stop_id, event_timestamp, lon, lat, current_score,
+       in_zone, row_number() OVER (PARTITION BY train_id ORDER BY dated DESC, arrival DESC, seq DESC) = 1 AS on_map
+FROM scored WHERE dated >= (SELECT max(arrival) FROM valid) - 600000000"""
+
 STREAM_SCORE_POSITIONS = f"""
 WITH {SCORED} SELECT seq, train_id, n AS proximity_count, m AS multiplier, current_score, in_zone FROM scored"""
 

@@ -48,3 +48,14 @@ ARRIVAL_ORDER = ("arrived_at", "seq")
 
 # All that the proximity operators read of a report.
 PROXIMITY_FIELDS = (*ARRIVAL_ORDER, "train_id", "event_timestamp", "lon", "lat")
+
+# The jobs that add facts: batch scoring, the live stream and the backfill.
+STAGED, LIVE, ARCHIVE = "staged", "live", "archive"
+
+# A stored fact. ``seq`` is its key within its source: of a staging row, a message, or a snapshot with ``entity_index``.
+FACT = (
+    "id long, source string, seq long, entity_index int, processed_at timestamp, train_id string, route_id string, "
+    "current_status string, current_stop_id string, event_timestamp timestamp, "
+    "coordinates struct<x: double, y: double, srid: int>, potato_status string, proximity_count long, "
+    "backlog_count long, multiplier int, current_score long, in_zone boolean"
+)

@@ -8,8 +8,9 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tracklight.functions.time import MICROS
 from tracklight.session import is_local
@@ -24,10 +25,11 @@ _DEFAULT_OPTIONS = {"queryTimeout": "120", "batchsize": "5000", "fetchsize": "50
 
 
 class TableColumn(NamedTuple):
-    """A column's name and type, as the database spells them."""
+    """A column's name and type, as the database spells them, and the most characters or digits that it takes."""
 
     name: str
     kind: str
+    size: int
 
     def assignable_to(self, target: TableColumn) -> str:
         """This column as an expression. Spark makes texts CLOBs in Derby, which go into no other type uncast."""
@@ -57,8 +59,10 @@ class Transaction:
         """A table's columns by their names in lower case."""
         with self._statement(f"SELECT * FROM {table} WHERE 1 = 0") as statement:
             layout = statement.executeQuery().getMetaData()
-            places = range(1, layout.getColumnCount() + 1)
-            found = [TableColumn(layout.getColumnName(place), layout.getColumnTypeName(place)) for place in places]
+            found = [
+                TableColumn(layout.getColumnName(place), layout.getColumnTypeName(place), layout.getPrecision(place))
+                for place in range(1, layout.getColumnCount() + 1)
+            ]
         return {column.name.lower(): column for column in found}
 
     def instant(self, micros: int) -> Any:
@@ -119,9 +123,18 @@ class Database:
             reader = reader.options(partitionColumn=split_by, lowerBound=low or 0, upperBound=high or 0)
         return reader.load()
 
-    def create(self, spark: SparkSession, table: str, schema: StructType) -> None:
-        """Create an empty table, unless it exists."""
-        self._write(no_rows(spark, schema), table, "ignore")
+    def create(self, spark: SparkSession, table: str, schema: StructType, key: str | None = None) -> None:
+        """Create an empty table, unless it exists. Only its primary ``key`` must not be null."""
+        columns = StructType([StructField(column.name, column.dataType, column.name != key) for column in schema])
+        try:
+            self._write(no_rows(spark, columns), table, "errorifexists")
+        except AnalysisException as error:
+            if "already exists" not in str(error):
+                raise
+        else:
+            if key is not None:
+                with self.transaction(spark) as transaction:
+                    transaction.update(f'ALTER TABLE {table} ADD PRIMARY KEY ("{key}")')
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Partitions commit separately, so a failed append may have stored some rows; see ``DatabaseSink``."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -48,13 +47,17 @@ class Folder:
 
     def numbered(self, key: str) -> list[int]:
         """The ascending numbers of the subfolders named ``key=<number>``."""
+        return sorted(int(name[len(key) + 1 :]) for name in self.names(f"{key}="))
+
+    def names(self, prefix: str) -> list[str]:
+        """The names in this folder that begin with ``prefix``."""
         if not self.exists():
             return []
         # As one text, a listing of any length costs a single call into the JVM.
         entries, jvm = self._files.listStatus(self._location), self.spark._jvm
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = getattr(jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\n")
-        return sorted(map(int, re.findall(rf"/{key}=(-?\d+)$", listing, re.MULTILINE)))
+        return [name for path in listing.split("\n") if (name := path.rpartition("/")[2]).startswith(prefix)]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open((self / name)._location)

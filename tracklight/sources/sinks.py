@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import secrets
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any, NamedTuple, Protocol
 from zlib import crc32
@@ -13,13 +13,14 @@ from py4j.java_gateway import is_instance_of
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
+from tracklight.functions.columns import is_finite
 from tracklight.functions.geometry import to_ewkt
 from tracklight.schemas import ORIGIN_FIELDS
 from tracklight.sources.database import Database, Transaction
-from tracklight.sources.folders import Folder, checkpoint
-from tracklight.sources.tables import no_rows
+from tracklight.sources.folders import Folder, checkpoint, measured_checkpoint
+from tracklight.sources.tables import Progress, Table, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -114,8 +115,9 @@ class DatabaseSink:
     the rows over and notes the write in the ledger ``<table>_writes``, which has one row per writer. Readers see a
     write whole or not at all, and a retry only has to look at the ledger.
 
-    The first write creates the table if there is none. An existing one must have all columns of the rows, apart from
-    those that tell a staging row's origin. A ``coordinates`` point is sent as extended well-known text.
+    The first write creates the table if there is none, with any ``id`` as its primary key. An existing one must have
+    all columns of the rows, apart from those that tell a staging row's origin. A ``coordinates`` point is sent as
+    extended well-known text.
     """
 
     def __init__(self, spark: SparkSession, database: Database, table: str) -> None:
@@ -150,6 +152,14 @@ class DatabaseSink:
             name = transaction.columns(self._table)[column.lower()].name
             return transaction.update(f'DELETE FROM {self._table} WHERE "{name}" < ?', transaction.instant(cutoff))
 
+    def text_limits(self, schema: StructType) -> dict[str, int]:
+        """The most characters that the table takes in each text column of ``schema``."""
+        taken = self._route(schema).columns
+        with self._database.transaction(self._spark) as transaction:
+            columns = transaction.columns(self._table)
+        texts = [name for name in taken if isinstance(schema[name].dataType, StringType)]
+        return {name: columns[name.lower()].size for name in texts if columns[name.lower()].size > 0}
+
     def read(self, split_by: str | None = None) -> DataFrame:
         return self._database.read(self._spark, self._table, split_by)
 
@@ -171,7 +181,7 @@ class DatabaseSink:
     def _route(self, schema: StructType) -> _Route:
         if schema.simpleString() in self._routes:
             return self._routes[schema.simpleString()]
-        self._database.create(self._spark, self._table, schema.toNullable())
+        self._database.create(self._spark, self._table, schema, "id" if "id" in schema.names else None)
         with self._database.transaction(self._spark) as transaction:
             targets = transaction.columns(self._table)
         if lacking := [name for name in schema.names if name.lower() not in targets and name not in ORIGIN_FIELDS]:
@@ -187,3 +197,39 @@ class DatabaseSink:
         values = ", ".join(source.assignable_to(target) for source, target in pairs)
         route = _Route(taken.names, landing, f"INSERT INTO {self._table} ({into}) SELECT {values} FROM {landing}")
         return self._routes.setdefault(schema.simpleString(), route)
+
+
+class ScreenedSink:
+    """One job's way into a database table. Rows that the table cannot hold go to ``set_aside`` with a ``reason``.
+
+    These are rows with NaN or an infinity, or with a text longer than ``limits`` or else the table's columns allow.
+    Nothing is cut to fit.
+    """
+
+    def __init__(
+        self, spark: SparkSession, sink: DatabaseSink, folder: str | Folder, limits: Mapping[str, int] | None = None
+    ) -> None:
+        self._sink = sink
+        self._limits = limits
+        self._stored = Progress(spark, Folder(spark, folder) / "stored")
+        self.set_aside = Table(spark, Folder(spark, folder) / "set_aside")
+
+    def write(self, rows: DataFrame, write_id: WriteId) -> None:
+        if write_id.number <= self._stored.step:
+            return
+        if self._limits is None:
+            self._limits = self._sink.text_limits(rows.schema)
+        numbers = [field.name for field in rows.schema if isinstance(field.dataType, DoubleType)]
+        reasons = [F.when(F.length(name) > limit, f"{name}_too_long") for name, limit in self._limits.items()]
+        reasons += [F.when(~is_finite(name), f"{name}_not_finite") for name in numbers]
+        judged = rows.withColumn("reason", F.coalesce(*reasons, F.lit(None).cast("string")))
+        judged, found = measured_checkpoint(judged, all=F.count("*"), misfits=F.count("reason"))
+        if found["misfits"]:
+            self.set_aside.append_merging(judged.dropna(subset="reason"), write_id.number)
+        self._sink.write(judged.filter(F.isnull("reason")).drop("reason"), write_id)
+        self._stored.record(write_id.number, found["all"] - found["misfits"])
+
+    def counts(self) -> dict[str, int]:
+        """How many rows this job has stored and set aside since its folder was made."""
+        set_aside = sum(self.set_aside.notes(part)["row_count"] for part in self.set_aside.current_parts())
+        return {"stored": self._stored.rows, "set_aside": set_aside}

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import json
 import secrets
+import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import takewhile
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def next_free_id(first_id: int) -> Column:
+    """An aggregate for a part's notes: the number above every ``id`` in it, and no less than ``first_id``."""
+    return F.greatest(F.try_add(F.max("id"), F.lit(1)), F.max("id"), F.lit(first_id).cast("long"))
+
+
 class Table:
     """Rows that are appended, or replaced, one part at a time."""
 
@@ -77,8 +83,12 @@ class Table:
 
     def read_parts(self, parts: Sequence[int]) -> DataFrame:
         schema = StructType.fromJson(self.notes(parts[-1])["schema"])
+        return self.scan_parts(parts, schema).to(schema)
+
+    def scan_parts(self, parts: Sequence[int], schema: StructType) -> DataFrame:
+        """The bare scan of some parts, which also has the column ``part`` and the files' metadata."""
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self.part_folder(part).path for part in parts)).to(schema)
+        return reader.parquet(*(self.part_folder(part).path for part in parts))
 
     def read_or_empty(self, schema: StructType | str, before: int | None = None) -> DataFrame:
         """Like ``read``, for a table that may not have been written yet."""
@@ -86,18 +96,25 @@ class Table:
         return self.read_parts(parts) if parts else no_rows(self.spark, schema)
 
     def append(self, rows: DataFrame, part: int | None = None, **notes: Any) -> int:
-        """Add a part, by default the next, unless it is there already. Returns its number of rows."""
+        """Add a part, by default the next, unless it is there already. Returns its number of rows.
+
+        A note that is a column is an aggregate, which is evaluated over the rows as they are written.
+        """
         part = self._next_part() if part is None else part
         if self.has(part):
             return self.notes(part)["row_count"]
         pending = self.folder.fresh("_pending")
         written = Observation()
-        counted = rows.observe(written, F.count("*").alias("row_count"))
+        measures = [value.alias(name) for name, value in notes.items() if isinstance(value, Column)]
+        counted = rows.observe(written, F.count("*").alias("row_count"), *measures)
         counted.write.options(**_WRITE_OPTIONS).partitionBy(self._partition_by).parquet(pending.path)
-        notes = {**notes, **written.get, "schema": rows.schema.toNullable().jsonValue()}
-        pending.write_text(_NOTES_FILE, json.dumps(notes))
-        pending.rename_to(self.part_folder(part))
-        return notes["row_count"]
+        self.adopt(pending, rows.schema, part, **notes | written.get)
+        return written.get["row_count"]
+
+    def adopt(self, files: Folder, schema: StructType, /, part: int | None = None, **notes: Any) -> None:
+        """Make a folder of finished files a part, by default the next. The notes must give its ``row_count``."""
+        files.write_text(_NOTES_FILE, json.dumps(notes | {"schema": schema.toNullable().jsonValue()}))
+        files.rename_to(self.part_folder(self._next_part() if part is None else part))
 
     def append_merging(self, rows: DataFrame, part: int, fan_in: int = 32) -> None:
         """Like ``append``, for a stream of small parts, which would otherwise pile up without end.
@@ -105,7 +122,7 @@ class Table:
         Every ``fan_in``-th part takes in the small parts that this run has written since the last such one, and so
         on in tiers until a part is worth a task. Earlier states of the table can then no longer be read.
         """
-        self._withdraw(self.latest_notes().get("merged", ()))
+        self.withdraw(self.latest_notes().get("merged", ()))
         if self.has(part):
             return
         # The newest parts, while they are small, each with its tier and its number of rows.
@@ -118,7 +135,7 @@ class Table:
             rows = rows.unionByName(self.read_parts(numbers).coalesce(tasks))
         row_count = self.append(rows, part, merged=numbers)
         self._small_parts = [*small, (part, tier, row_count)] if row_count < rows_per_task(self.spark) else []
-        self._withdraw(numbers)
+        self.withdraw(numbers)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Append the rows whose ``key`` the table lacks, so that a rerun adds nothing."""
@@ -135,23 +152,38 @@ class Table:
             self.part_folder(superseded).discard()
         return row_count
 
-    def publish(self, rows: DataFrame, part: int | None = None) -> int:
+    def publish(self, rows: DataFrame, part: int | None = None, **notes: Any) -> int:
         """Like ``replace``, for a table that others read as a plain Parquet folder: only the new version is left."""
         part = self._next_part() if part is None else part
-        row_count = self.append(rows, part, first_part=part)
-        self._withdraw(self.parts(before=part))
+        row_count = self.append(rows, part, first_part=part, **notes)
+        self.withdraw(self.parts(before=part))
         return row_count
 
-    def _withdraw(self, parts: Sequence[int]) -> None:
-        """Take superseded parts out of readers' sight. Those of an earlier run are kept, under a hidden name."""
-        for part in filter(self.has, parts):
-            if not self.part_folder(part).discard():
-                self.part_folder(part).rename_to(self.folder / f"_superseded/part={part}")
+    def withdraw(self, parts: Sequence[int], partition: str = "") -> None:
+        """Take superseded parts, or one partition of each, out of readers' sight.
+
+        What this run wrote is deleted. What an earlier run wrote is kept, under a name that readers skip.
+        """
+        for folder in (self.part_folder(part) / partition for part in parts):
+            if folder.exists() and not folder.discard():
+                folder.rename_to(self.folder / f"_superseded/{uuid.uuid4().hex}/{folder.name}")
 
     def _next_part(self) -> int:
         return max(self.parts(), default=-1) + 1
 
 
+def append_either(
+    rows: DataFrame, flag: str, if_true: tuple[Table, Sequence[str]], if_false: tuple[Table, Sequence[str]]
+) -> None:
+    """In one pass, append each row to one of two tables, with that table's columns, by the non-null column ``flag``."""
+    pending, written = if_true[0].folder.fresh("_pending"), Observation()
+    counted = rows.observe(written, F.count_if(flag).alias("true"), F.count_if(~F.col(flag)).alias("false"))
+    counted.write.options(**_WRITE_OPTIONS).partitionBy(flag).parquet(pending.path)
+    for value, (table, columns) in {"true": if_true, "false": if_false}.items():
+        table.adopt(pending / f"{flag}={value}", rows.select(*columns).schema, row_count=written.get[value])
+    pending.discard()
+
+
 class KeyedTable:
     """One row per key, kept current by upserts.
 
