@@ -59,24 +59,25 @@ def with_personal_data(docs: DataFrame, model: SpanModel | None = None, min_prob
 
 def redacted(text: Column | str, spans: Column | str) -> Column:
     """The text with each span replaced by its kind in brackets. Overlapping spans go as one, named after the first."""
-    by_start = F.sort_array(F.transform(as_column(spans), lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    spans = as_column(spans)
+    by_start = F.sort_array(F.transform(spans, lambda span: F.struct(span["start"], span["end"], span["kind"])))
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.sort_array(spans["end"]))
 
     def replaced(whole: Column) -> Column:
-        def state(kept: Column, end: Column) -> Column:
-            return F.struct(kept.alias("kept"), end.cast("long").alias("end"))
+        def kept(after_spans: Column, until: Column) -> Column:
+            """The text from where so many spans have ended, or null if that lies beyond ``until``."""
+            begin = whole["ends"][after_spans]
+            stretch = F.slice(whole["characters"], (begin + 1).cast("int"), (until - begin).cast("int"))
+            return F.when(begin <= until, F.array_join(stretch, ""))
 
-        def passed(done: Column, span: Column) -> Column:
-            between = F.substring(whole, (done["end"] + 1).cast("int"), (span["start"] - done["end"]).cast("int"))
-            marked = F.concat(done["kept"], between, F.format_string("[%s]", F.upper(span["kind"])))
-            kept = F.when(span["start"] < done["end"], done["kept"]).otherwise(marked)
-            return state(kept, F.greatest(done["end"], span["end"]))
+        def marked(span: Column, rank: Column) -> Column:
+            return F.concat(kept(rank, span["start"]), F.format_string("[%s]", F.upper(span["kind"])))
 
-        def finished(done: Column) -> Column:
-            return F.concat(done["kept"], F.substr(whole, (done["end"] + 1).cast("int")))
+        rest = kept(F.size(spans), F.size(whole["characters"]))
+        return F.concat(F.array_join(F.transform(by_start, marked), ""), rest)
 
-        return F.aggregate(by_start, state(F.lit(""), F.lit(0)), passed, finished)
-
-    return let(readable_text(text), replaced)
+    parts = F.struct(F.split(readable_text(text), "").alias("characters"), ends.alias("ends"))
+    return F.when(F.size(spans) > 0, let(parts, replaced)).otherwise(as_column(text))
 
 
 def _kind_names() -> Column:
