@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklight.functions.geometry import EARTH_RADIUS_M, great_circle_metres, unit_vector
@@ -35,10 +35,10 @@ _WORST_STEP_COST = 4.0
 # After a longer silence a train may be anywhere.
 _LONGEST_STEP_SECONDS = 600
 
-# Costs are added up as integers, so that the order of adding does not matter. A tiny share of each state's cost is
-# a hash, which leaves one path the cheapest where lines coincide.
-_COST_UNITS = 1 << 34
-_TIE_BREAK_UNITS = 1 << 22
+# Costs are added up as integers, so that the order of adding does not matter. Where lines coincide, a tiny cost
+# for each line with a smaller id, and a tinier hash, leave one path the cheapest.
+_COST_UNITS = 1 << 35
+_TIE_BREAK_UNITS = 1 << 14
 _IMPOSSIBLE = 1 << 61
 
 _MATCH_COLUMNS = ("seq", "shape_id", "snap_lon", "snap_lat", "along_m", "offset_m")
@@ -101,12 +101,14 @@ def _states(points: DataFrame, index: Lookup, search_radius: float) -> DataFrame
             y.alias("snap_lat"),
             (F.col("start_m") + great_circle_metres(F.col("x1"), F.col("y1"), x, y)).alias("along_m"),
             great_circle_metres(lon, lat, x, y).alias("offset_m"),
+            F.row_number().over(Window.partitionBy(lon, lat).orderBy("shape_id")).cast("long").alias("line_no"),
         )
     )
     in_space = [(axis * EARTH_RADIUS_M).alias(name) for name, axis in zip("xyz", unit_vector(lon, lat))]
     states = Lookup(places).join(points, ["lon", "lat"], "inner")
     cost = F.round(F.log1p((F.col("offset_m") / _POSITION_NOISE_M) ** 2) * _COST_UNITS).cast("long")
-    cost = (cost + F.pmod(F.xxhash64("seq", "shape_id"), _TIE_BREAK_UNITS)).alias("cost")
+    tie_break = F.col("line_no") * _TIE_BREAK_UNITS + F.pmod(F.xxhash64("seq", "shape_id"), _TIE_BREAK_UNITS)
+    cost = (cost + tie_break).alias("cost")
     return states.select("train_id", F.unix_micros("event_timestamp").alias("time"), *in_space, cost, *_MATCH_COLUMNS)
 
 
