@@ -22,8 +22,7 @@ def named_positions(staging: DataFrame) -> DataFrame:
 
 def with_zone_ids(positions: DataFrame, zones: ZoneIndex) -> DataFrame:
     """Replace the coordinates by ``zone_ids``, the zones that contain them."""
-    zone_ids = F.coalesce(F.col("zones")["zone_id"], F.array())
-    return zones.with_zones(positions).select("train_id", *ARRIVAL_ORDER, zone_ids.alias("zone_ids"))
+    return zones.with_zones(positions).select("train_id", *ARRIVAL_ORDER, F.col("zones.zone_id").alias("zone_ids"))
 
 
 def zone_crossings(positions: DataFrame, zones: ZoneIndex, whereabouts: DataFrame | None = None) -> DataFrame:

@@ -71,7 +71,7 @@ class ZoneIndex:
         self._containing = F.filter("_candidates", _contains_position)["zone"]
 
     def with_zones(self, positions: DataFrame) -> DataFrame:
-        """Add ``zones``, the (``zone_id``, ``multiplier``) that strictly contain ``lon`` and ``lat``; maybe null."""
+        """Add ``zones``, the (``zone_id``, ``multiplier``) that strictly contain ``lon`` and ``lat``."""
         return self.with_candidates(positions).select(*positions.columns, self._containing.alias("zones"))
 
     def with_multiplier(self, positions: DataFrame) -> DataFrame:
