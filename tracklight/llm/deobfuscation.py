@@ -51,15 +51,16 @@ _STRETCHED_COST = 0.5
 _INSERTED_SEPARATOR_COST = 5.0
 _GAP_BETWEEN_SINGLES_COST = 2.0
 
-# Three or more single characters with separators between them.
-_SPACED = re.compile(r"(?<![\w@$!])[\w@$!](?:[ .*_-]{1,2}[\w@$!](?![^\W_]|[@$])){2,}+")
+# Three or more single characters with separators between them, from the first separator on: that is found faster.
+_SINGLE = r"[\w@$!](?![^\W_]|[@$])"
+_SPACED_REST = re.compile(rf"[ .*_-](?<![\w@$!]..)(?<=[\w@$!].)[ .*_-]?{_SINGLE}(?:[ .*_-]{{1,2}}{_SINGLE})++")
 # A token with a second reading: it has a leet sign, a doubled letter, or a symbol before a letter.
 _AMBIGUOUS = re.compile(rf"[\d@$_{_INVISIBLE}]|(\w)\1|[!|+.*-]\w")
 # Three or more of one symbol after a word are an ornament, and three doubled letters in a row are no chance.
 _ORNAMENT = re.compile(r"(?<=[^@$])(?:@{3,}+|\${3,}+)\Z")
 _ALL_DOUBLED = re.compile(r"(.)\1(.)\2(.)\3")
 _LETTER = re.compile(r"[^\W\d_]")
-_CACHED_TOKENS = 1 << 18
+_CACHED_TOKENS = 1 << 19
 
 
 class _Reading(NamedTuple):
@@ -79,27 +80,43 @@ def restored_text(text: Column | str, model: CharacterModel) -> Column:
 def restorer(model: CharacterModel) -> Callable[[str], str]:
     """``restored_text`` as a function for use inside a task. Stretches without any letter stay as they are."""
     costs, readings = memoryview(model.costs), lru_cache(maxsize=_CACHED_TOKENS)(_readings)
+    # The tokens met lately, and the few of them that decoding changes.
+    seen: set[str] = set()
+    changed: dict[str, str] = {}
 
+    @lru_cache(maxsize=_CACHED_TOKENS)
     def decoded(stretch: str) -> str:
         if not _LETTER.search(stretch):
             return stretch
         return _viterbi(starmap(readings, _channel_costs(stretch)), costs)
 
-    @lru_cache(maxsize=_CACHED_TOKENS)
-    def restored_token(token: str) -> str:
-        word = _ORNAMENT.sub("", token) if token[-1] in "@$" else token
-        return decoded(word) + token[len(word) :] if _AMBIGUOUS.search(word) else token
+    def without_spacing(text: str) -> Iterator[str]:
+        done = 0
+        for rest in _SPACED_REST.finditer(text):
+            start = max(rest.start() - 1, done)
+            yield text[done:start] + decoded(text[start : rest.end()])
+            done = rest.end()
+        yield text[done:]
 
     def restore(text: str) -> str:
-        joined = _SPACED.sub(lambda spaced: decoded(spaced[0]), text.lower())
-        return " ".join(map(restored_token, joined.split()))
+        if len(seen) > _CACHED_TOKENS:
+            seen.clear()
+            changed.clear()
+        tokens = "".join(without_spacing(text.lower())).split()
+        unseen = set(tokens) - seen
+        seen.update(unseen)
+        for token in filter(_AMBIGUOUS.search, unseen):
+            word = _ORNAMENT.sub("", token).rstrip(",.:;?")
+            if _AMBIGUOUS.search(word) and decoded(word) != word:
+                changed[token] = decoded(word) + token[len(word) :]
+        return " ".join(map(changed.get, tokens, tokens))
 
     return restore
 
 
 def _channel_costs(stretch: str) -> Iterator[tuple[str, float, float | None]]:
     """Each character with the cost of its standing for itself and, unless that cannot be, for nothing."""
-    is_spaced = _SPACED.fullmatch(stretch) is not None
+    is_spaced = _SPACED_REST.fullmatch(stretch, 1) is not None
     is_all_doubled = _ALL_DOUBLED.search(stretch) is not None
     last_sign = next(place for place in reversed(range(len(stretch))) if stretch[place].isalnum())
     for place, (previous, character) in enumerate(zip(" " + stretch, stretch)):

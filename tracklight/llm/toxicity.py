@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import filterfalse
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -78,7 +79,15 @@ class ToxicityModel:
 
 def _word_finder(characters: CharacterModel) -> Callable[[str], set[str]]:
     restore = restorer(characters)
-    return lambda text: set(_WORD.findall(restore(text)))
+
+    def words_of(text: str) -> set[str]:
+        tokens = set(restore(text).split())
+        punctuated = list(filterfalse(str.isalnum, tokens))
+        tokens.difference_update(punctuated)
+        tokens.update(_WORD.findall(" ".join(punctuated)))
+        return tokens
+
+    return words_of
 
 
 def _presence(vocabulary: dict[str, int], words: Iterable[str]) -> Features:
