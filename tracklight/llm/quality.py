@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 import string
+import struct
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -81,23 +83,33 @@ class QualityModel:
         return F.coalesce(1 / (1 + F.exp(self.link.thresholds[grade - 1] - latent)), F.lit(0.0))
 
 
-def _shape(token: str) -> str:
-    """The token with each run of capitals, other letters, digits or one symbol reduced to a single sign."""
-    signs = ("A" if sign.isupper() else "a" if sign.isalpha() else "0" if sign.isdigit() else sign for sign in token)
-    return "".join(sign for sign, _ in groupby(signs))
+class _Signs(dict):
+    """A table for ``str.translate`` that turns capitals into A, other letters into a and digits into 0."""
+
+    def __missing__(self, code: int) -> str:
+        sign = chr(code)
+        self[code] = "A" if sign.isupper() else "a" if sign.isalpha() else "0" if sign.isdigit() else sign
+        return self[code]
 
 
 def _featuriser(dimension: int) -> Callable[[str], Features]:
-    """Hashes a text's words, their shapes and lengths, and its repetitions. Values are roots of shares of the words."""
+    """Hashes a text's words, their shapes and lengths, and its repetitions. Values are roots of shares of the words.
+
+    A shape is a token with each run of capitals, other letters, digits or one symbol reduced to a single sign.
+    """
+    signs = _Signs()
 
     def bucket(family: str, name: object) -> int:
         return crc32(f"{family} {name}".encode()) % dimension
 
+    @lru_cache(maxsize=_CACHED_TOKENS)
+    def buckets_of_form(spelled: str, length: int) -> tuple[int, int]:
+        return bucket("shape", "".join(sign for sign, _ in groupby(spelled))), bucket("length", length.bit_length())
+
     @lru_cache(maxsize=_CACHED_TOKENS)
     def buckets_of(token: str) -> bytes:
         word = token.strip(string.punctuation).lower()
-        found = bucket("word", word), bucket("shape", _shape(token)), bucket("length", len(word).bit_length())
-        return np.array(found, dtype=np.int32).tobytes()
+        return struct.pack("3i", bucket("word", word), *buckets_of_form(token.translate(signs), len(word)))
 
     repetition_buckets = np.array([bucket("repeated", "word"), bucket("repeated", "trigram")], dtype=np.int32)
 
@@ -105,7 +117,7 @@ def _featuriser(dimension: int) -> Callable[[str], Features]:
         tokens = text.split()
         counts = Counter(tokens)
         repetitions = (
-            sum(map(str.__eq__, tokens, tokens[1:])),
+            sum(map(operator.eq, tokens, tokens[1:])),
             len(tokens[2:]) - len(set(zip(tokens, tokens[1:], tokens[2:]))),
         )
         buckets = np.append(np.frombuffer(b"".join(map(buckets_of, counts)), np.int32), repetition_buckets)
