@@ -7,7 +7,7 @@ import pytest
 
 from tests.frames import frame, rows_of, values_of
 from tests.llm.corpora import documents, junk, prose
-from tracklight.llm.ordinal import FEATURES, fit_cumulative_link
+from tracklight.llm.ordinal import FEATURES, fit_cumulative_link, graded_sample
 from tracklight.llm.quality import QualityModel
 
 
@@ -63,3 +63,10 @@ def test_without_ratings_all_grades_are_equally_likely(spark):
 def test_a_rating_beyond_the_scale_is_refused(spark):
     with pytest.raises(ValueError, match="from 0 to 1"):
         QualityModel.fit(documents(spark, ["any text"]), _ratings(spark, [2]), grades=2)
+
+
+def test_the_sample_keeps_its_bound_although_one_id_holds_most_rows(spark):
+    rows = [(0, None), (1, "rare"), *((0, f"text {n % 9}") for n in range(900))]
+    docs = frame(spark, rows, "doc_id long, text string")
+    sample = graded_sample(docs, _ratings(spark, [0, 1]), max_examples=2)
+    assert rows_of(sample, "grade", "text") == [(0, "text 8"), (1, "rare")]

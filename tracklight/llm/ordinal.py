@@ -47,12 +47,14 @@ def graded_sample(docs: DataFrame, grades: DataFrame, max_examples: int) -> Data
     """The ``text`` and ``grade`` of up to ``max_examples`` documents, chosen by the hash ``draw`` of their ids.
 
     ``grades`` has ``doc_id`` and ``grade``. Null grades and ids are ignored, and so are repeats of a row; a document
-    with several different grades is an example of each.
+    with several different grades is an example of each. Of several texts under one id the greatest stands for all,
+    so that the bound holds however often an id is repeated.
     """
     known = grades.select("doc_id", F.col("grade").cast("int")).dropna().distinct()
     known = known.join(docs.select("doc_id"), "doc_id", "semi").withColumn("draw", F.xxhash64("doc_id", "grade"))
     chosen = F.broadcast(known.orderBy("draw").limit(max_examples))
-    return docs.select("doc_id", readable_text("text").alias("text")).join(chosen, "doc_id").drop("doc_id")
+    texts = docs.select("doc_id", readable_text("text").alias("text")).join(chosen, "doc_id")
+    return texts.groupBy("draw", "grade").agg(F.max("text").alias("text"))
 
 
 def fit_cumulative_link(
