@@ -30,6 +30,14 @@ def test_shards_are_balanced_although_a_third_of_the_rows_are_copies(spark, shar
     _assert_balanced_and_gapless(shard_by_bytes(documents(spark, texts), shards, None, tolerance), shards, tolerance)
 
 
+@pytest.mark.parametrize("repeated_id", [1, None])
+def test_shards_are_balanced_although_a_third_of_the_rows_repeat_id_and_text(spark, repeated_id):
+    rows = [(repeated_id, "a copy" * 20, n) if n % 3 == 0 else (n, f"text {n}" * (n % 20), n) for n in range(3000)]
+    sharded = shard_by_bytes(frame(spark, rows, "doc_id long, text string, row long").repartition(3), 24)
+    _assert_balanced_and_gapless(sharded, 24, 0.001)
+    assert rows_of(sharded, "row", "doc_id", "text") == [(n, doc_id, text) for doc_id, text, n in rows]
+
+
 def test_few_equal_texts_stay_together_whatever_the_partitioning(spark):
     docs = documents(spark, ["long" * 50, *(f"text {n % 40}" for n in range(200))])
     first, second = (rows_of(shard_by_bytes(docs.repartition(n), 24), "text", "shard", "slot") for n in (1, 5))

@@ -17,7 +17,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklight.llm.frames import Carried, constant_array
@@ -72,8 +72,8 @@ def shard_by_bytes(docs: DataFrame, shards: int, order: str | None = None, toler
     if together they outweigh the largest document. Each boundary is within ``tolerance`` of a shard's bytes, or else
     within half the largest document, of its ideal place.
 
-    A null text has no bytes. Rows that repeat both order and id share a shard and get slots of their own. With
-    fewer rows than shards, some shards stay empty. Other columns pass through.
+    A null text has no bytes. Rows that repeat both order and id get slots of their own, in no particular order, and
+    are cut like equal texts. With fewer rows than shards, some shards stay empty. Other columns pass through.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("shards must be positive and tolerance must not be negative")
@@ -95,7 +95,11 @@ def shard_by_bytes(docs: DataFrame, shards: int, order: str | None = None, toler
         _Goal(total * part / parts, _PART_TOLERANCE * total / parts if part % per_shard else tolerance * total / shards)
         for part in range(1, parts)
     ]
-    splitters = _refined_splitters(keys, everything, goals) if everything else []
+    splitters, lumps = _refined_splitters(keys, everything, goals) if everything else ([], [])
+    while lumps:
+        rows = _with_new_ties(rows, lumps)
+        keys = stored(rows.select("key", "size"))
+        splitters, lumps = _refined_splitters(keys, _histogram(keys, []), goals)
 
     rows_below = [0, *(splitter.rows_below for splitter in splitters)]
     first_slots = [below - rows_below[part - part % per_shard] for part, below in enumerate(rows_below)]
@@ -131,10 +135,22 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _key_array(rows: DataFrame, keys: Sequence[_Key]) -> Column:
+    return constant_array(rows.sparkSession, [key._asdict() for key in keys], "struct<order:long,tie:long>")
+
+
 def _with_range(rows: DataFrame, boundaries: Sequence[_Key]) -> DataFrame:
     """Add ``range``: how many of the ascending boundaries are at most the row's ``key``."""
-    cuts = constant_array(rows.sparkSession, [key._asdict() for key in boundaries], "struct<order:long,tie:long>")
-    return with_rank_among(rows, "range", F.col("key"), cuts, len(boundaries))
+    return with_rank_among(rows, "range", F.col("key"), _key_array(rows, boundaries), len(boundaries))
+
+
+def _with_new_ties(rows: DataFrame, lumps: Sequence[_Key]) -> DataFrame:
+    """Tell apart the rows of some ascending keys. They are stored, so that a rerun task sees the same ties."""
+    is_lumped = F.get(_key_array(rows, lumps), F.col("range") - 1).eqNullSafe(F.col("key"))
+    ranged = _with_range(rows, lumps)
+    own_key = F.col("key").withField("tie", F.xxhash64("key.tie", F.monotonically_increasing_id()))
+    told_apart = stored(ranged.filter(is_lumped).withColumn("key", own_key))
+    return ranged.filter(~is_lumped).unionByName(told_apart).drop("range")
 
 
 def _histogram(keys: DataFrame, probes: Sequence[_Key]) -> list[_Bucket]:
@@ -144,8 +160,13 @@ def _histogram(keys: DataFrame, probes: Sequence[_Key]) -> list[_Bucket]:
     return sorted(_Bucket(_Key(*first), _Key(*last), *totals) for _, first, last, *totals in found)
 
 
-def _refined_splitters(keys: DataFrame, buckets: list[_Bucket], goals: Sequence[_Goal]) -> list[_Splitter]:
-    """A splitter for each goal, apart from the last ones if no row lies above them."""
+def _refined_splitters(
+    keys: DataFrame, buckets: list[_Bucket], goals: Sequence[_Goal]
+) -> tuple[list[_Splitter], list[_Key]]:
+    """A splitter for each goal, apart from the last ones if no row lies above them, and the *lumps* in the way.
+
+    A lump is a key that so many rows repeat that no splitter beside it meets its goal.
+    """
     largest = max(bucket.largest for bucket in buckets)
 
     def is_divisible(bucket: _Bucket) -> bool:
@@ -155,14 +176,14 @@ def _refined_splitters(keys: DataFrame, buckets: list[_Bucket], goals: Sequence[
         below = [0, *accumulate(bucket.size for bucket in buckets)]
         holders = [bisect_right(below, goal.size) - 1 for goal in goals]
         edges = [at + (below[at + 1] - goal.size < goal.size - below[at]) for at, goal in zip(holders, goals)]
-        coarse = {
-            buckets[at]
-            for at, edge, goal in zip(holders, edges, goals)
-            if abs(below[edge] - goal.size) > goal.slack and is_divisible(buckets[at])
+        in_the_way = {
+            buckets[at] for at, edge, goal in zip(holders, edges, goals) if abs(below[edge] - goal.size) > goal.slack
         }
+        coarse = set(filter(is_divisible, in_the_way))
         if not coarse:
             rows_below = [0, *accumulate(bucket.rows for bucket in buckets)]
-            return [_Splitter(buckets[edge].first, rows_below[edge]) for edge in edges if edge < len(buckets)]
+            splitters = [_Splitter(buckets[edge].first, rows_below[edge]) for edge in edges if edge < len(buckets)]
+            return splitters, sorted(bucket.first for bucket in in_the_way if bucket.size > largest)
         probes = {bucket.first for at in holders for bucket in buckets[at : at + 2]}
         for bucket in coarse:
             probes |= _probes_inside(bucket, max(4, _PROBES_PER_PASS // len(coarse)))
