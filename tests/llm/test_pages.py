@@ -107,6 +107,10 @@ def test_a_page_alone_does_not_tell_what_its_host_does():
         ("<h1>Song</h1>" + "<p>la la" * 3, "Song" + "\nla la" * 3),
         ("<div><a href=x>never closed</div><div><p>plain words</div>", "plain words"),
         ('<div class="page has-sidebar"><p>the story itself</div>tail', "the story itself"),
+        ('<article class="post tag-social-media comments-open"><p>a story</article>', "a story"),
+        ('<article><div class="entry-header"><h1>T</h1>Posted today</div><p>a story</article>', "T\na story"),
+        ('<article><h2 class="section-header">Part</h2><p>a story</article>', "Part\na story"),
+        ('<article><h2><a href="#part">Part</a></h2><p>a story</article>', "Part\na story"),
         ("<p>cut off <a href='", "cut off"),
         ("<p>a<script>never closed", "a"),
         ("<p>&#" + "0" * 5000 + "65;", "A"),

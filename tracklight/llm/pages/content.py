@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import islice
 from typing import NamedTuple
 from zlib import crc32
 
@@ -20,11 +21,15 @@ _HEADINGS = frozenset({"h1", "h2", "h3"})
 _TEMPLATE_PAGES, _TEMPLATE_SHARE = 3, 0.05
 # How much the text inside an element counts towards holding the article, by what the element declares itself to be.
 _DECLARED_ARTICLE, _DECLARED_FURNITURE = 10.0, 1e-4
+# The smallest element that holds the title and so many characters of prose counts like a declared article.
+_SHORTEST_ARTICLE = 100
+# The title is among a page's first so many top headings; later ones head its parts.
+_LEADING_HEADINGS = 4
 _NAVIGATION_OR_TEMPLATE = 1e-2
 _BREACH_COST = 10.0
 
 
-@dataclass
+@dataclass(eq=False)
 class _Match:
     """A node of the page with the term of the wrapper that it fills."""
 
@@ -41,6 +46,10 @@ class _Match:
     def is_furniture(self) -> bool:
         return self.node.label.endswith(FURNITURE)
 
+    @property
+    def is_header(self) -> bool:
+        return "header" in self.node.label.lower()
+
 
 class _Block(NamedTuple):
     text: str
@@ -53,11 +62,17 @@ def main_text(page: Node, wrapper: Term | None) -> str:
     root = _matched(page, wrapper or wrapper_of(page), is_listed=False)
     pages = root.term.count
     often = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * pages) if pages >= _TEMPLATE_PAGES else math.inf
-    _, path = max(_containers([root], 1.0, often), key=lambda scored: scored[0])
+    titles = islice(_titles([root], often), _LEADING_HEADINGS)
+    around_title, title = max(titles, key=lambda found: len(found[0]), default=([root], None))
+    _, path = max(_containers([root], 1.0, often, around_title[-1]), key=lambda scored: scored[0])
     if path[-1].is_furniture and path[-1].tag != "form":
         return ""
-    parts = [part for part in _article_parts(path) if part is path[-1] or not part.is_furniture]
+    parts = [part for part in _article_parts(path, title) if part is path[-1] or not part.is_furniture]
     blocks = [block for part in parts for block in _blocks(part, often, is_content=True)]
+    if title and around_title[-1] in path and parts[0].tag != "article" and not any(block.is_title for block in blocks):
+        # A heading that only the whole page shares with the text names the site, unless it is seen to vary.
+        if len(around_title) > 1 or any(child.term.checksum is None for child in title.children):
+            blocks[:0] = _blocks(title, often, is_content=True)
     # On a host that has only copies of one article, the title or all of the article is constant too.
     varies = not all(block.is_template for block in blocks)
     return "\n".join(block.text for block in blocks if block.is_title or not (varies and block.is_template))
@@ -110,17 +125,35 @@ def _parse(nodes: Sequence[Node], places: Sequence[tuple[Term, int | None]]) ->
     return [backwards.pop() if node.label in by_label else None for node in nodes]
 
 
-def _containers(path: list[_Match], factor: float, often: float) -> Iterator[tuple[float, list[_Match]]]:
+def _titles(path: list[_Match], often: float) -> Iterator[tuple[list[_Match], _Match]]:
+    """Each top heading that is not the template's, after the path to the smallest element that holds it and prose."""
+    for child in path[-1].children:
+        if child.tag != "h1":
+            if child.children and (not child.is_furniture or child.is_header):
+                yield from _titles([*path, child], often)
+        elif not child.is_furniture and not all(block.is_template for block in _blocks(child, often, True)):
+            around = list(path)
+            while len(around) > 1 and _all_prose(around[-1].term, often) < _SHORTEST_ARTICLE * around[-1].term.count:
+                around.pop()
+            yield around, child
+            return
+
+
+def _containers(
+    path: list[_Match], factor: float, often: float, titled: _Match
+) -> Iterator[tuple[float, list[_Match]]]:
     """The path to each element that could hold the article, after the prose that it holds on the host's pages."""
     element = path[-1]
     if element.is_furniture:
         factor *= _DECLARED_FURNITURE
     elif element.tag in ("article", "main") and not element.is_listed:
         factor *= _DECLARED_ARTICLE
+    if element is titled:
+        factor *= _DECLARED_ARTICLE
     yield factor * _prose(element.term, often) / element.term.count, path
     for child in element.children:
         if child.tag not in _PROSE_TAGS:
-            yield from _containers([*path, child], factor, often)
+            yield from _containers([*path, child], factor, often, titled)
 
 
 def _prose(term: Term, often: float) -> float:
@@ -132,37 +165,62 @@ def _prose(term: Term, often: float) -> float:
     return sum(_prose(child, often) for child in inside if not child.label.endswith(FURNITURE))
 
 
-def _article_parts(path: list[_Match]) -> list[_Match]:
+def _all_prose(term: Term, often: float) -> float:
+    """Like ``_prose``, at any depth and without the title."""
+    if term.label.endswith(FURNITURE) or tag_of(term.label) == "h1":
+        return 0.0
+    return _prose(term, often) if term.label == TEXT else sum(_all_prose(child, often) for child in term.children)
+
+
+def _article_parts(path: list[_Match], title: _Match | None) -> list[_Match]:
     """Widen the container with the most prose to the whole article: its declared element, sections and heading."""
     depth = len(path) - 1
     while depth and path[depth].tag != "article" and not path[depth].is_furniture:
         depth -= 1
     if path[depth].tag == "article" and not path[depth].is_furniture:
         return [path[depth]]
-    depth = next((at for at in (len(path) - 1, len(path) - 2) if at > 0 and path[at].is_listed), len(path) - 1)
+    depth = len(path) - 1
+    while depth > 1 and len(path[depth - 1].children) == 1 and _only_wraps(path[depth - 1], path[depth]):
+        depth -= 1
+    depth = next((at for at in (depth, depth - 1) if at > 0 and path[at].is_listed), depth)
     if depth == 0:
-        return path
+        return [_from_title_on(path[0], title)]
     container, siblings = path[depth], path[depth - 1].children
+    title_place = siblings.index(title) if title in siblings else len(siblings)
     is_named = container.node.label not in ("div", "td", "tr")
 
-    def is_section(sibling: _Match) -> bool:
-        return sibling.term is container.term or (is_named and sibling.node.label == container.node.label)
+    def is_section(place: int, sibling: _Match) -> bool:
+        continues = place > title_place and all(child.tag in _PROSE_TAGS for child in sibling.children)
+        is_alike = sibling.node.label == container.node.label
+        return sibling.term is container.term or (is_alike and (is_named or continues))
+
+    sections = [place for place, sibling in enumerate(siblings) if is_section(place, sibling)]
+
+    def belongs(place: int, sibling: _Match) -> bool:
+        if place > title_place or sections[0] < place < sections[-1]:
+            return sibling.tag in _PROSE_TAGS
+        return place < sections[0] and sibling.tag in _HEADINGS
+
+    return [sibling for place, sibling in enumerate(siblings) if is_section(place, sibling) or belongs(place, sibling)]
 
-    sections = [place for place, sibling in enumerate(siblings) if is_section(sibling)]
-    return [
-        sibling
-        for place, sibling in enumerate(siblings[: sections[-1] + 1])
-        if is_section(sibling) or sibling.tag in (_PROSE_TAGS if place > sections[0] else _HEADINGS)
-    ]
+
+def _only_wraps(parent: _Match, child: _Match) -> bool:
+    """Whether an element is a mere shell around its one child on all of the host's pages."""
+    return len(parent.term.children) == 1 and not (child.is_listed or child.is_furniture or parent.is_furniture)
+
+
+def _from_title_on(page: _Match, title: _Match | None) -> _Match:
+    """Where the article has no element of its own, it begins with its title."""
+    return replace(page, children=page.children[page.children.index(title) :]) if title in page.children else page
 
 
 def _blocks(element: _Match, often: float, is_content: bool) -> Iterator[_Block]:
-    """The texts inside an element, without furniture and lists of links. A title stays even in a header or a link."""
+    """A text, or those in an element without furniture and lists of links. A title stays even in a header or link."""
     is_title = element.tag == "h1"
-    for child in element.children:
+    for child in [element] if element.node.label == TEXT else element.children:
         node, term = child.node, child.term
         if node.label != TEXT:
-            if not child.is_furniture or child.tag == "header":
+            if not child.is_furniture or child.is_header:
                 yield from _blocks(child, often, is_content and not child.is_furniture)
         elif is_title or (is_content and (2 * term.linked <= term.characters or 2 * node.linked <= len(node.text))):
             yield _Block(node.text, is_title, _is_template(term, often) and term.checksum == crc32(node.text.encode()))

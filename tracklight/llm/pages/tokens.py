@@ -17,6 +17,7 @@ _BLOCKS = frozenset(
     footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p pre section select summary table td
     th tr ul""".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BREAKS = frozenset({"br", "hr"})
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 # Elements whose content is not markup, or is never shown as text.
@@ -43,9 +44,16 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|aria-hidden=["']?true|display: ?none""", re.IGNORECASE)
-# A class such as "has-sidebar" tells what lies beside the article, not what the element is.
-_LAYOUT_HINT = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][a-z]+", re.IGNORECASE)
+# Classes such as "has-sidebar", "tag-social" and "comments-open" tell of layout, topic or state, not of the element.
+_CIRCUMSTANCE = re.compile(
+    r"(?<![a-z])(?:has|no|with|without)[-_][a-z]+|(?<!\S)(?:category|tag|topic)-\S+|comments[-_](?:open|closed)",
+    re.IGNORECASE,
+)
+# A link to a place in the same page, such as a heading has to itself.
+_ANCHOR = re.compile(r"""href\s*=\s*["']?#\w""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Digits tell the class "c1" from "c2". In an id, or standing alone as in "post-17", they only number things.
+_CLASS_PART = re.compile(r"[A-Za-z]+(?:[0-9]{1,3}(?![0-9]))?")
 # A decimal character reference with more digits than any code point has.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{8})0*([0-9]{1,8})[0-9]*")
 # As in browsers, elements nested more deeply than this become siblings. Their text stays.
@@ -83,11 +91,16 @@ def parse_page(html: str) -> Node:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag, the letters of its first class or else id, and the furniture mark if it is due."""
+    """The tag, the name of its first class or else id, and the furniture mark if it is due."""
     names = {name.lower(): value.strip("\"'") for name, value in _NAMING.findall(attributes)}
-    words = {word.lower() for word in _NAME_PART.findall(_LAYOUT_HINT.sub("", " ".join(names.values())))}
+    words = {word.lower() for word in _NAME_PART.findall(_CIRCUMSTANCE.sub("", " ".join(names.values())))}
+    if tag in _HEADINGS or tag in ("th", "tr"):
+        words.discard("header")
     is_furniture = tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS) or _HIDDEN.search(attributes)
-    own_name = "".join(_NAME_PART.findall((names.get("class") or names.get("id", "")).strip().partition(" ")[0]))
+    first_class = names.get("class", "").strip().partition(" ")[0]
+    own_name = "".join(_CLASS_PART.findall(first_class) or _NAME_PART.findall(names.get("id", "")))
+    if names.get("role") in ("article", "main"):
+        tag = names["role"]
     return tag + (f".{own_name}" if own_name else "") + (FURNITURE if is_furniture else "")
 
 
@@ -120,7 +133,8 @@ class _Builder:
         elif self._muted_depth:
             self._muted_depth += tag == self._muted_tag
         elif tag == "a":
-            self._link_depth = len(self._open) if "href" in attributes.lower() else 0
+            is_own_anchor = self._open[-1][0] in _HEADINGS and _ANCHOR.search(attributes)
+            self._link_depth = len(self._open) if "href" in attributes.lower() and not is_own_anchor else 0
         elif tag not in _VOID and tag not in ("html", "body") and not attributes.endswith("/"):
             self._muted_tag, self._muted_depth = tag, int(_label(tag, attributes).endswith(FURNITURE))
 
