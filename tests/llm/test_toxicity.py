@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from tests.frames import evaluate, frame, rows_of, values_of
-from tests.llm.corpora import INSULTS, documents, prose
+from tests.llm.corpora import INSULTS, documents, prose, with_words_replaced
 from tracklight.llm.character_model import SYMBOLS, CharacterModel, symbol_of
 from tracklight.llm.deobfuscation import restored_text, restorer
 from tracklight.llm.toxicity import ToxicityModel
@@ -22,6 +23,8 @@ DISGUISES = {
     "stretched": lambda word: word[:2] + word[2] * 5 + word[3:],
     "doubled": lambda word: "".join(letter * 2 for letter in word),
     "no_width": "\u200b".join,
+    "cyrillic": lambda word: word.translate(str.maketrans("op", "ор")),
+    "masked": lambda word: re.sub(r"\B[aeiou]", "*", word, count=1),
     "spaced_leetspeak": lambda word: "-".join(word.replace("o", "0")),
 }
 
@@ -49,6 +52,7 @@ def test_a_disguised_word_is_restored(model, disguise):
 
 def test_plain_text_numbers_and_punctuation_stay_as_they_are(spark, model):
     texts = [prose(random.Random(2), 500), "a good book!! well-known", "in 2015, 3.14 + $100", "stupid$$$ idiot!!"]
+    texts += ["ссора, россия", "*ka* **ra** 3*4"]
     assert evaluate(spark, restored_text("input", model.characters), [*texts, None]) == [*texts, ""]
 
 
@@ -72,3 +76,18 @@ def test_the_character_model_counts_every_text_and_sums_to_one(spark):
 def test_without_a_toxic_example_nothing_is_toxic(spark):
     docs = documents(spark, ["idiot", "ka"])
     assert values_of(ToxicityModel.fit(docs, _labels(spark, [None])).score(docs), "score") == [0, 0]
+
+
+def test_an_inflection_that_no_example_has_is_known_by_its_stem(spark, model):
+    texts = [_with_insults(random.Random(n), lambda word: word + "ish") for n in range(10)]
+    assert values_of(model.score(documents(spark, texts)), "predicted") == [1] * len(texts)
+
+
+def test_a_much_copied_toxic_text_does_not_taint_its_harmless_words(spark):
+    rng = random.Random(4)
+    copied = f"{prose(rng, 200)} harmless idiot"
+    texts = [_with_insults(rng, str) if n % 5 == 0 else prose(rng, 40) for n in range(300)]
+    texts += [with_words_replaced(copied, [n]) for n in range(150)]
+    labels = _labels(spark, [int(n % 5 == 0 or n >= 300) for n in range(len(texts))])
+    vocabulary = ToxicityModel.fit(documents(spark, texts), labels).vocabulary
+    assert set(INSULTS) <= vocabulary.keys() and "harmless" not in vocabulary

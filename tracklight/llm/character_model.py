@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tracklight.llm.texts import readable_text
 
 # The model's alphabet: a gap between words, the letters a to z without accents, any other letter, and any digit.
-GAP, _OTHER_LETTER, _DIGIT = 0, 27, 28
+GAP, OTHER_LETTER, _DIGIT = 0, 27, 28
 SYMBOLS = 29
 ORDER = 4
 CONTEXTS = SYMBOLS ** (ORDER - 1)
@@ -26,7 +26,7 @@ _CHARACTERS_AT_ONCE = 1 << 20
 def symbol_of(character: str) -> int:
     if not character.isalpha():
         return _DIGIT if character.isdigit() else GAP
-    return string.ascii_lowercase.find(unicodedata.normalize("NFKD", character).lower()[0]) + 1 or _OTHER_LETTER
+    return string.ascii_lowercase.find(unicodedata.normalize("NFKD", character).lower()[0]) + 1 or OTHER_LETTER
 
 
 @dataclass(frozen=True)

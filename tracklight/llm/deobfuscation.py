@@ -1,6 +1,6 @@
 """Undoing leetspeak, spacing and repetition by decoding a noisy channel.
 
-Each character may stand for itself, for a letter that it resembles, or for nothing: a repeat or an inserted
+Each character may stand for itself, for a letter that it resembles or hides, or for nothing: a repeat or an inserted
 separator. These readings form a lattice, and the Viterbi algorithm finds the path that a character language model and
 the channel's costs together make likeliest. A word with only one reading needs no search. Spaces are doubted
 only between single characters, so a word cut into two longer pieces stays cut.
@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 
-from tracklight.llm.character_model import CONTEXTS, GAP, SYMBOLS, CharacterModel, symbol_of
+from tracklight.llm.character_model import CONTEXTS, GAP, OTHER_LETTER, SYMBOLS, CharacterModel, symbol_of
 from tracklight.llm.texts import readable_text
 from tracklight.llm.udfs import per_value
 
@@ -38,12 +38,35 @@ _LEET = {
     "@": "a",
     "|": "il",
 }
+# Cyrillic and Greek letters, and the Latin ones that they look like.
+_LOOKALIKES = {
+    "а": "a",
+    "е": "e",
+    "о": "o",
+    "р": "p",
+    "с": "c",
+    "у": "y",
+    "х": "x",
+    "ѕ": "s",
+    "і": "i",
+    "ј": "j",
+    "α": "a",
+    "ι": "i",
+    "ν": "v",
+    "ο": "o",
+    "ρ": "p",
+    "υ": "u",
+}
+_RESEMBLED = _LEET | _LOOKALIKES
+# An asterisk inside a word may also hide one of these letters.
+_MASK, _MASKED = "*", "aeiou"
 _SEPARATORS = " .-_*"
 # The soft hyphen and the characters of no width.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 # The channel's costs, as minus natural logarithms of odds.
 _LEET_COST = 1.0
+_MASK_COST = 1.0
 _SYMBOL_INSIDE_WORD_COST = 8.0
 _SYMBOL_AFTER_WORD_COST = 4.0
 _DOUBLED_COST = 6.0
@@ -54,8 +77,9 @@ _GAP_BETWEEN_SINGLES_COST = 2.0
 # Three or more single characters with separators between them, from the first separator on: that is found faster.
 _SINGLE = r"[\w@$!](?![^\W_]|[@$])"
 _SPACED_REST = re.compile(rf"[ .*_-](?<![\w@$!]..)(?<=[\w@$!].)[ .*_-]?{_SINGLE}(?:[ .*_-]{{1,2}}{_SINGLE})++")
-# A token with a second reading: it has a leet sign, a doubled letter, or a symbol before a letter.
-_AMBIGUOUS = re.compile(rf"[\d@$_{_INVISIBLE}]|(\w)\1|[!|+.*-]\w")
+_MIXED_SCRIPTS = re.compile(rf"[{''.join(_LOOKALIKES)}](?:[a-z]|(?<=[a-z].))")
+# A token with a second reading: it has a leet sign, a doubled letter, a symbol before a letter, or mixed scripts.
+_AMBIGUOUS = re.compile(rf"[\d@$_{_INVISIBLE}]|(\w)\1|[!|+.*-]\w|{_MIXED_SCRIPTS.pattern}")
 # Three or more of one symbol after a word are an ornament, and three doubled letters in a row are no chance.
 _ORNAMENT = re.compile(r"(?<=[^@$])(?:@{3,}+|\${3,}+)\Z")
 _ALL_DOUBLED = re.compile(r"(.)\1(.)\2(.)\3")
@@ -114,33 +138,42 @@ def restorer(model: CharacterModel) -> Callable[[str], str]:
     return restore
 
 
-def _channel_costs(stretch: str) -> Iterator[tuple[str, float, float | None]]:
-    """Each character with the cost of its standing for itself and, unless that cannot be, for nothing."""
+def _channel_costs(stretch: str) -> Iterator[tuple[str, float, float | None, float | None]]:
+    """Each character with the costs of its standing for itself, for nothing and for a letter; None if it cannot."""
     is_spaced = _SPACED_REST.fullmatch(stretch, 1) is not None
     is_all_doubled = _ALL_DOUBLED.search(stretch) is not None
+    is_mixed = _MIXED_SCRIPTS.search(stretch) is not None
     last_sign = next(place for place in reversed(range(len(stretch))) if stretch[place].isalnum())
     for place, (previous, character) in enumerate(zip(" " + stretch, stretch)):
         if character in _INVISIBLE or (is_spaced and character in _SEPARATORS):
-            yield character, _GAP_BETWEEN_SINGLES_COST, 0.0
+            yield character, _GAP_BETWEEN_SINGLES_COST, 0.0, None
+        elif character == _MASK and previous.isalpha() and place < last_sign:
+            yield character, _SYMBOL_INSIDE_WORD_COST, _INSERTED_SEPARATOR_COST, _MASK_COST
         elif character in _SEPARATORS:
-            yield character, 0.0, _INSERTED_SEPARATOR_COST
+            yield character, 0.0, _INSERTED_SEPARATOR_COST, None
         else:
             as_itself, as_repeat = 0.0, None
             if character in _LEET and not character.isdigit():
                 after_word = _SYMBOL_AFTER_WORD_COST if character in "@$" else 0.0
                 as_itself = _SYMBOL_INSIDE_WORD_COST if place < last_sign else after_word
+            elif character in _LOOKALIKES and is_mixed:
+                as_itself = _SYMBOL_INSIDE_WORD_COST
             if previous == character or character in _LEET or previous in _LEET or is_spaced:
                 is_stretched = is_all_doubled or character * 3 in stretch[max(place - 2, 0) : place + 3]
-                as_repeat = _STRETCHED_COST if is_stretched else _DOUBLED_COST
-            yield character, as_itself, as_repeat
+                # The model cannot tell the letters of other scripts apart, so it is no judge of their doubling.
+                if is_stretched or symbol_of(character) != OTHER_LETTER:
+                    as_repeat = _STRETCHED_COST if is_stretched else _DOUBLED_COST
+            yield character, as_itself, as_repeat, _LEET_COST if is_mixed or character in _LEET else None
 
 
-def _readings(character: str, as_itself: float, as_nothing: float | None) -> list[_Reading]:
+def _readings(character: str, as_itself: float, as_nothing: float | None, as_letter: float | None) -> list[_Reading]:
     """One column of the lattice."""
     readings = [_Reading(character, symbol_of(character), as_itself)]
+    if as_letter is not None:
+        meant = _MASKED if character == _MASK else _RESEMBLED.get(character, "")
+        readings += [_Reading(letter, symbol_of(letter), as_letter) for letter in meant]
     if character in _SEPARATORS or character in _INVISIBLE:
         return [*readings, _Reading("", None, as_nothing)]
-    readings += [_Reading(letter, symbol_of(letter), _LEET_COST) for letter in _LEET.get(character, "")]
     letters = [reading for reading in readings if reading.text.isalpha() and as_nothing is not None]
     return readings + [_Reading("", letter.symbol, letter.cost + as_nothing, is_repeat=True) for letter in letters]
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import partial
 from itertools import filterfalse
@@ -15,17 +15,22 @@ from pyspark.sql import functions as F
 from tracklight.llm.character_model import CharacterModel
 from tracklight.llm.deobfuscation import restorer
 from tracklight.llm.frames import Carried
+from tracklight.llm.minhash import MinHash
 from tracklight.llm.ordinal import FEATURES, CumulativeLink, Features, fit_cumulative_link, graded_sample
 from tracklight.llm.texts import readable_text
 from tracklight.llm.udfs import per_value
-from tracklight.sources.folders import measured_checkpoint
+from tracklight.sources.folders import stored
 
 _WORD = re.compile(r"[^\W_]+")
+# A word's first letters stand for its stem, so that what is learnt of one inflection holds for the others.
+_STEM_LENGTHS = (4, 5, 6, 7)
+# Each of the eight integers of such a fingerprint is a band of two bins. Near copies share most bands.
+_BANDS = MinHash(bins=16, bits=32)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model that restores a text, and a logistic regression on the telling words that it then holds."""
+    """A character model that restores a text, and a logistic regression on the words and stems it then holds."""
 
     characters: CharacterModel
     vocabulary: dict[str, int]
@@ -37,39 +42,40 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = 30_000,
-        max_words: int = 50_000,
-        min_evidence: float = 8.0,
+        max_cues: int = 50_000,
+        min_evidence: float = 6.0,
         ridge: float = 0.05,
     ) -> ToxicityModel:
         """Count characters in all ``docs``, and learn from at most ``max_examples`` that have ``labels``.
 
-        ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; nulls are ignored. A word is telling if its excess among
-        toxic examples has a log likelihood ratio of ``min_evidence``; the ``max_words`` most telling are used. All
-        others have no weight, so that a clean text does not grow suspicious with its length.
+        ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; nulls are ignored. Copies and near copies of an example count
+        about once, or every word of a much-copied toxic text would look toxic. A *cue* is a word or a stem. It is
+        telling if its excess among toxic examples has a log likelihood ratio of ``min_evidence``; the ``max_cues``
+        most telling are used. All others have no weight, so that a clean text does not grow suspicious with its length.
         """
         characters = CharacterModel.fit(docs)
         sample = graded_sample(docs, labels.select("doc_id", F.col("toxic").alias("grade")), max_examples)
         words = per_value(partial(_word_finder, characters), "array<string>")(F.col("text"))
-        examples, found = measured_checkpoint(
-            sample.select("draw", "grade", words.alias("words")), all=F.count("*"), toxic=F.count_if(F.col("grade") > 0)
-        )
-        telling = _telling_words(examples, (found["toxic"] + 1) / (found["all"] + 2), min_evidence).limit(max_words)
-        vocabulary = {word: place for place, word in enumerate(telling.toArrow()["word"].to_pylist())}
-        features = per_value(lambda: partial(_presence, vocabulary), FEATURES)(F.col("words"))
+        described = sample.withColumns({"words": words, "fingerprint": _BANDS.fingerprint("text")}).drop("text")
+        examples = _without_copies(stored(described))
+        found = examples.agg(F.count("*").alias("all"), F.count_if(F.col("grade") > 0).alias("toxic")).first()
+        telling = _telling_cues(examples, (found["toxic"] + 1) / (found["all"] + 2), min_evidence).limit(max_cues)
+        vocabulary = {cue: place for place, cue in enumerate(telling.toArrow()["cue"].to_pylist())}
+        features = per_value(partial(_featuriser, vocabulary), FEATURES)(F.col("words"))
         link = fit_cumulative_link(examples.withColumn("features", features), len(vocabulary), 2, ridge)
         return cls(characters, vocabulary, link if found["toxic"] else CumulativeLink(link.weights, (np.inf,)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the text is toxic, and ``predicted``, 1 from a score of 0.5.
 
-        Only the text counts, so repeated rows agree. Null and empty texts score like any without a telling word,
+        Only the text counts, so repeated rows agree. Null and empty texts score like any without a telling cue,
         and everything scores 0 if no example was toxic. Other columns pass through; an empty table stays empty.
         """
         characters, vocabulary, link = self.characters, self.vocabulary, self.link
 
         def prepare() -> Callable[[str], float]:
-            words_of = _word_finder(characters)
-            return lambda text: link.latent(_presence(vocabulary, words_of(text)))
+            words_of, featurise = _word_finder(characters), _featuriser(vocabulary)
+            return lambda text: link.latent(featurise(words_of(text)))
 
         carried = Carried(docs)
         rows = carried.rows.withColumn("latent", per_value(prepare, "double")(readable_text(carried["text"])))
@@ -90,19 +96,42 @@ def _word_finder(characters: CharacterModel) -> Callable[[str], set[str]]:
     return words_of
 
 
-def _presence(vocabulary: dict[str, int], words: Iterable[str]) -> Features:
-    indices = np.array(sorted(vocabulary[word] for word in vocabulary.keys() & words), dtype=np.int32)
-    return Features(indices, np.ones(len(indices), dtype=np.float32))
+def _cues(words: Collection[str]) -> set[str]:
+    """The words and their stems. A stem ends in a hyphen, which no word holds."""
+    return {*words, *(f"{word[:length]}-" for length in _STEM_LENGTHS for word in words if len(word) >= length)}
 
 
-def _telling_words(examples: DataFrame, toxic_share: float, min_evidence: float) -> DataFrame:
-    """The words that toxic examples hold too often for chance, the most telling first."""
-    occurrences = examples.select("grade", F.explode("words").alias("word"))
-    counts = occurrences.groupBy("word").agg(F.count("*").alias("all"), F.sum("grade").alias("toxic"))
+def _featuriser(vocabulary: dict[str, int]) -> Callable[[Iterable[str]], Features]:
+    """Marks the cues of the vocabulary that some words hold. Most words are ruled out by their first letters."""
+    shortest = min(_STEM_LENGTHS)
+    openings = {cue[:shortest] for cue in vocabulary}
+
+    def featurise(words: Iterable[str]) -> Features:
+        held = vocabulary.keys() & _cues([word for word in words if word[:shortest] in openings])
+        indices = np.array(sorted(map(vocabulary.get, held)), dtype=np.int32)
+        return Features(indices, np.ones(len(indices), dtype=np.float32))
+
+    return featurise
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The examples that are the first of their grade, by ``draw``, to show most bands of their ``fingerprint``."""
+    bands = examples.select("draw", "grade", F.explode("fingerprint").alias("band"))
+    firsts = bands.groupBy("grade", "band").agg(F.min("draw").alias("draw")).groupBy("draw").count()
+    # The counts have at most one row for each example of the bounded sample.
+    originals = examples.join(F.broadcast(firsts), "draw").filter(2 * F.col("count") > F.size("fingerprint"))
+    return originals.drop("count", "fingerprint")
+
+
+def _telling_cues(examples: DataFrame, toxic_share: float, min_evidence: float) -> DataFrame:
+    """The cues that toxic examples hold too often for chance, the most telling first."""
+    cues = per_value(lambda: _cues, "array<string>")(F.col("words"))
+    occurrences = examples.select("grade", F.explode(cues).alias("cue"))
+    counts = occurrences.groupBy("cue").agg(F.count("*").alias("all"), F.sum("grade").alias("toxic"))
     holders, toxic = F.col("all"), F.col("toxic")
 
     def surprise(count: Column, share: float) -> Column:
         return F.when(count > 0, count * F.log(count / (holders * share))).otherwise(0.0)
 
     evidence = surprise(toxic, toxic_share) + surprise(holders - toxic, 1 - toxic_share)
-    return counts.filter((toxic > holders * toxic_share) & (evidence >= min_evidence)).orderBy(evidence.desc(), "word")
+    return counts.filter((toxic > holders * toxic_share) & (evidence >= min_evidence)).orderBy(evidence.desc(), "cue")
