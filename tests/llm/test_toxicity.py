@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -56,6 +57,18 @@ def test_plain_text_numbers_and_punctuation_stay_as_they_are(spark, model):
     assert evaluate(spark, restored_text("input", model.characters), [*texts, None]) == [*texts, ""]
 
 
+def test_doubled_letters_are_read_as_the_cheapest_of_all_spellings(model):
+    def cost(spelling, word):
+        symbols = [0, 0, 0, *map(symbol_of, spelling), 0]
+        grams = [np.ravel_multi_index(symbols[at : at + 4], (SYMBOLS,) * 4) for at in range(len(spelling) + 1)]
+        return model.characters.costs[grams].sum(dtype=float) + 6 * (len(word) - len(spelling))
+
+    restore = restorer(model.characters)
+    for word in "good well goodbook worthless worthlless iddiot iidiot idiott sstupidd bookka wellgoodraa".split():
+        runs = [{letter, "".join(run)} for letter, run in groupby(word)]
+        assert restore(word) == min(map("".join, product(*runs)), key=lambda spelling: cost(spelling, word))
+
+
 def test_held_out_texts_are_told_apart_through_every_disguise(spark, model):
     rng = random.Random(3)
     toxic = [_with_insults(rng, disguise) for disguise in DISGUISES.values() for _ in range(5)]

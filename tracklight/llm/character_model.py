@@ -6,6 +6,7 @@ import string
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ CONTEXTS = SYMBOLS ** (ORDER - 1)
 _CHARACTERS_AT_ONCE = 1 << 20
 
 
+@cache
 def symbol_of(character: str) -> int:
     if not character.isalpha():
         return _DIGIT if character.isdigit() else GAP

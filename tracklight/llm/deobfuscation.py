@@ -11,12 +11,12 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
-from itertools import starmap
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column
 
-from tracklight.llm.character_model import CONTEXTS, GAP, OTHER_LETTER, SYMBOLS, CharacterModel, symbol_of
+from tracklight.llm.character_model import CONTEXTS, GAP, ORDER, OTHER_LETTER, SYMBOLS, CharacterModel, symbol_of
 from tracklight.llm.texts import readable_text
 from tracklight.llm.udfs import per_value
 
@@ -83,6 +83,7 @@ _AMBIGUOUS = re.compile(rf"[\d@$_{_INVISIBLE}]|(\w)\1|[!|+.*-]\w|{_MIXED_SCRIPTS
 # Three or more of one symbol after a word are an ornament, and three doubled letters in a row are no chance.
 _ORNAMENT = re.compile(r"(?<=[^@$])(?:@{3,}+|\${3,}+)\Z")
 _ALL_DOUBLED = re.compile(r"(.)\1(.)\2(.)\3")
+_REPEAT = re.compile(r"(.)(?=\1)")
 _LETTER = re.compile(r"[^\W\d_]")
 _CACHED_TOKENS = 1 << 19
 
@@ -101,16 +102,32 @@ def restored_text(text: Column | str, model: CharacterModel) -> Column:
     return per_value(partial(restorer, model), "string")(readable_text(text))
 
 
-def restorer(model: CharacterModel) -> Callable[[str], str]:
-    """``restored_text`` as a function for use inside a task. Stretches without any letter stay as they are."""
+def restorer(model: CharacterModel, distinct: bool = False) -> Callable[[str], str]:
+    """``restored_text`` as a function for use inside a task. Stretches without any letter stay as they are.
+
+    With ``distinct``, each token of a text is restored once, in no order, which is enough to tell what words it holds.
+    """
     costs, readings = memoryview(model.costs), lru_cache(maxsize=_CACHED_TOKENS)(_readings)
     # The tokens met lately, and the few of them that decoding changes.
     seen: set[str] = set()
     changed: dict[str, str] = {}
 
+    @lru_cache(maxsize=_CACHED_TOKENS)
+    def is_meant_twice(before: str, from_repeat: str) -> bool:
+        return _cost_after(before, from_repeat, costs) < _cost_after(before, from_repeat[1:], costs) + _DOUBLED_COST
+
+    def is_plain(word: str) -> bool:
+        """Whether doubled letters are the only doubt, and all stay. Those far apart are decided one by one."""
+        if not word.isalpha() or _MIXED_SCRIPTS.search(word):
+            return False
+        padded = " " * (ORDER - 1) + word + " "
+        repeats = [found.end() for found in _REPEAT.finditer(padded, ORDER - 1)]
+        are_apart = len(repeats) < 2 or all(later - earlier >= ORDER for earlier, later in pairwise(repeats))
+        return are_apart and all(is_meant_twice(padded[at - ORDER + 1 : at], padded[at : at + ORDER]) for at in repeats)
+
     @lru_cache(maxsize=_CACHED_TOKENS)
     def decoded(stretch: str) -> str:
-        if not _LETTER.search(stretch):
+        if is_plain(stretch) or not _LETTER.search(stretch):
             return stretch
         return _viterbi(starmap(readings, _channel_costs(stretch)), costs)
 
@@ -127,17 +144,28 @@ def restorer(model: CharacterModel) -> Callable[[str], str]:
             seen.clear()
             changed.clear()
         tokens = "".join(without_spacing(text.lower())).split()
-        unseen = set(tokens) - seen
+        kinds = set(tokens)
+        unseen = kinds - seen
         seen.update(unseen)
         for token in filter(_AMBIGUOUS.search, unseen):
             word = _ORNAMENT.sub("", token).rstrip(",.:;?")
             if _AMBIGUOUS.search(word) and decoded(word) != word:
                 changed[token] = decoded(word) + token[len(word) :]
-        return " ".join(map(changed.get, tokens, tokens))
+        wanted = kinds if distinct else tokens
+        return " ".join(map(changed.get, wanted, wanted))
 
     return restore
 
 
+def _cost_after(before: str, characters: str, costs: memoryview) -> float:
+    """The model's cost of some characters of a word, after a full context."""
+    gram, total = 0, 0.0
+    for place, character in enumerate(before + characters):
+        gram = gram % CONTEXTS * SYMBOLS + symbol_of(character)
+        total += costs[gram] if place >= len(before) else 0.0
+    return total
+
+
 def _channel_costs(stretch: str) -> Iterator[tuple[str, float, float | None, float | None]]:
     """Each character with the costs of its standing for itself, for nothing and for a letter; None if it cannot."""
     is_spaced = _SPACED_REST.fullmatch(stretch, 1) is not None

@@ -84,7 +84,7 @@ class ToxicityModel:
 
 
 def _word_finder(characters: CharacterModel) -> Callable[[str], set[str]]:
-    restore = restorer(characters)
+    restore = restorer(characters, distinct=True)
 
     def words_of(text: str) -> set[str]:
         tokens = set(restore(text).split())
