@@ -104,3 +104,10 @@ def test_a_much_copied_toxic_text_does_not_taint_its_harmless_words(spark):
     labels = _labels(spark, [int(n % 5 == 0 or n >= 300) for n in range(len(texts))])
     vocabulary = ToxicityModel.fit(documents(spark, texts), labels).vocabulary
     assert set(INSULTS) <= vocabulary.keys() and "harmless" not in vocabulary
+
+
+def test_an_everyday_word_that_only_leans_towards_toxic_texts_is_no_cue(spark):
+    toxic = [int(n % 5 == 0) for n in range(3000)]
+    texts = [f"{n} {'idiot' * is_toxic} {'you' * (is_toxic or n % 2)}" for n, is_toxic in enumerate(toxic)]
+    vocabulary = ToxicityModel.fit(documents(spark, texts), _labels(spark, toxic)).vocabulary
+    assert "idiot" in vocabulary and "you" not in vocabulary

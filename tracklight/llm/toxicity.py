@@ -24,6 +24,8 @@ from tracklight.sources.folders import stored
 _WORD = re.compile(r"[^\W_]+")
 # A word's first letters stand for its stem, so that what is learnt of one inflection holds for the others.
 _STEM_LENGTHS = (4, 5, 6, 7)
+# Among many examples even the faint leaning of an everyday word is beyond chance, so a cue must also be this strong.
+_MIN_ODDS_RATIO = 3.0
 # Each of the eight integers of such a fingerprint is a band of two bins. Near copies share most bands.
 _BANDS = MinHash(bins=16, bits=32)
 
@@ -50,7 +52,7 @@ class ToxicityModel:
 
         ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; nulls are ignored. Copies and near copies of an example count
         about once, or every word of a much-copied toxic text would look toxic. A *cue* is a word or a stem. It is
-        telling if its excess among toxic examples has a log likelihood ratio of ``min_evidence``; the ``max_cues``
+        telling if it triples the odds of toxicity, with a log likelihood ratio of ``min_evidence``; the ``max_cues``
         most telling are used. All others have no weight, so that a clean text does not grow suspicious with its length.
         """
         characters = CharacterModel.fit(docs)
@@ -124,7 +126,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 
 def _telling_cues(examples: DataFrame, toxic_share: float, min_evidence: float) -> DataFrame:
-    """The cues that toxic examples hold too often for chance, the most telling first."""
+    """The cues that toxic examples hold markedly and beyond chance, the most telling first."""
     cues = per_value(lambda: _cues, "array<string>")(F.col("words"))
     occurrences = examples.select("grade", F.explode(cues).alias("cue"))
     counts = occurrences.groupBy("cue").agg(F.count("*").alias("all"), F.sum("grade").alias("toxic"))
@@ -134,4 +136,5 @@ def _telling_cues(examples: DataFrame, toxic_share: float, min_evidence: float)
         return F.when(count > 0, count * F.log(count / (holders * share))).otherwise(0.0)
 
     evidence = surprise(toxic, toxic_share) + surprise(holders - toxic, 1 - toxic_share)
-    return counts.filter((toxic > holders * toxic_share) & (evidence >= min_evidence)).orderBy(evidence.desc(), "cue")
+    is_strong = toxic * (1 - toxic_share) >= _MIN_ODDS_RATIO * (holders - toxic) * toxic_share
+    return counts.filter(is_strong & (evidence >= min_evidence)).orderBy(evidence.desc(), "cue")
