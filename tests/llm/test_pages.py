@@ -144,3 +144,43 @@ def test_each_host_gets_its_own_wrapper_from_all_of_its_pages(either_session):
     assert rows_of(with_main_text(table), "page_id", "text") == [(n, page[2]) for n, page in enumerate(pages)]
     wrappers = rows_of(infer_wrappers(table.repartition(5)))
     assert sorted(Term.from_json(wrapper).count for _, wrapper in wrappers) == [5, 30, 30, 30, 400]
+
+
+def _own_name(rng):
+    return "".join(rng.choices("bcdfghjklm", k=12))
+
+
+def _pages_with_heading_ids(count):
+    rng = random.Random(3)
+    for _ in range(count):
+        title, parts = prose(rng, 4), [(prose(rng, 3), prose(rng, 12)) for _ in range(rng.randint(3, 6))]
+        body = "".join(f'<h2 id="{_own_name(rng)}">{heading}</h2><p>{text}</p>' for heading, text in parts)
+        yield _site_with_opaque_classes(rng, title, body), "\n".join([title, *map("\n".join, parts)])
+
+
+def _site_with_unlike_boxes(rng, title, body):
+    def box(depth):
+        tags = rng.sample("address blockquote center details div dl figure ol pre section summary ul".split(), 2)
+        return "".join(f"<{tag}>{box(depth - 1)}</{tag}>" for tag in tags) if depth else prose(rng, 2)
+
+    return f"{_site_with_opaque_classes(rng, title, body)}<aside>{box(5)}</aside>"
+
+
+def _wrapper_and_misread(spark, pages):
+    table = frame(spark, [(n, "https://a.invalid/", html) for n, (html, _) in enumerate(pages)], LAYOUTS["pages"])
+    wrappers = rows_of(infer_wrappers(table))
+    texts = rows_of(with_main_text(table, frame(spark, wrappers, "host string, wrapper string")), "page_id", "text")
+    assert len(texts) == len(pages)
+    return wrappers and Term.from_json(wrappers[0][1]), sum(text != pages[n][1] for n, text in texts)
+
+
+def test_a_host_keeps_its_template_although_every_page_has_its_own_heading_ids(spark):
+    wrapper, misread = _wrapper_and_misread(spark, list(_pages_with_heading_ids(1000)))
+    assert misread == 0
+    assert wrapper.count == 1000 and wrapper.size() < 100
+
+
+def test_only_the_overgrown_part_of_a_wrapper_becomes_a_slot(spark):
+    wrapper, misread = _wrapper_and_misread(spark, list(_pages(_site_with_unlike_boxes, 250)))
+    assert misread == 0
+    assert wrapper.count == 250 and wrapper.size() <= 5000

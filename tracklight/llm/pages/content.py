@@ -10,7 +10,7 @@ from typing import NamedTuple
 from zlib import crc32
 
 from tracklight.llm.pages.tokens import FURNITURE, TEXT, Node, tag_of
-from tracklight.llm.pages.wrappers import GROUP, Term, wrapper_of
+from tracklight.llm.pages.wrappers import GROUP, Term, unnamed, wrapper_of
 
 # Elements that are parts of a running text, and never the container of a whole one.
 _PROSE_TAGS = frozenset(
@@ -99,7 +99,11 @@ def _parse(nodes: Sequence[Node], places: Sequence[tuple[Term, int | None]]) ->
     by_label: dict[str, list[int]] = {}
     for at, (term, _) in enumerate(places):
         by_label.setdefault(term.label, []).append(at)
-    if len(by_label) == len(places):
+    has_one_parse = len(by_label) == len(places)
+    for node in nodes:
+        if node.label not in by_label and "." in node.label and unnamed(node.label) in by_label:
+            by_label[node.label] = by_label[unnamed(node.label)]
+    if has_one_parse:
         return [by_label.get(node.label, [None])[0] for node in nodes]
 
     def breaches(earlier: int, later: int) -> int:

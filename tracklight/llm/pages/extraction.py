@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tracklight.llm.frames import Carried
 from tracklight.llm.pages.content import main_text
 from tracklight.llm.pages.tokens import parse_page
-from tracklight.llm.pages.wrappers import Term, generalised, wrapper_of
+from tracklight.llm.pages.wrappers import Term, compacted, generalised, wrapper_of
 from tracklight.llm.texts import readable_text
 from tracklight.llm.udfs import per_value
 from tracklight.operators.lookup import Lookup
@@ -29,8 +29,8 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 5000) -> DataFrame:
     """One ``wrapper`` (a ``Term`` as JSON) for each ``host`` that has several ``pages`` (``url``, ``html``).
 
     Every page takes part, and equal ones once. A large host is aligned in a tree of small strands, in an order that
-    only the pages' content decides. A host whose pages share so little that its wrapper outgrows ``max_terms`` has no
-    template to learn, and gets no row.
+    only the pages' content decides. Names that pages make up are generalised to their tag. In a wrapper that still
+    outgrows ``max_terms``, only the parts that hardly any pages share become slots, so every host keeps its template.
     """
     own_wrapper = per_value(lambda: lambda html: wrapper_of(parse_page(html)).to_json(), "string")
     rows = pages.select(_host(F.col("url")).alias("host"), readable_text("html").alias("html"))
@@ -42,7 +42,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 5000) -> DataFrame:
     while covered < largest:
         strands = wrappers.withColumns({"order": F.col("strand"), "strand": F.floor(F.col("strand") / _STRAND)})
         wrappers, covered = _aligned(strands, max_terms), covered * _STRAND
-    return wrappers.select("host", "wrapper").dropna()
+    return wrappers.select("host", "wrapper")
 
 
 def with_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -72,17 +72,13 @@ def _host(url: Column) -> Column:
 
 
 def _aligned(rows: DataFrame, max_terms: int) -> DataFrame:
-    """Fold the wrappers of each ``host`` and ``strand`` into one, which is null if it would exceed ``max_terms``."""
-
-    def folded(so_far: Term | None, following: Term | None) -> Term | None:
-        wrapper = so_far and following and generalised(so_far, following)
-        return wrapper if wrapper and wrapper.size() <= max_terms else None
+    """Fold the wrappers of each ``host`` and ``strand`` into one, compacted if it exceeds ``max_terms``."""
 
     def strands(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         members = (row for batch in batches for row in batch.to_pylist())
         for (host, strand), own in groupby(members, itemgetter("host", "strand")):
-            wrapper = reduce(folded, (row["wrapper"] and Term.from_json(row["wrapper"]) for row in own))
-            yield {"host": host, "strand": strand, "wrapper": wrapper and wrapper.to_json()}
+            wrapper = reduce(generalised, (Term.from_json(row["wrapper"]) for row in own))
+            yield {"host": host, "strand": strand, "wrapper": compacted(wrapper, max_terms).to_json()}
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"host": pa.string(), "strand": pa.int64(), "wrapper": pa.string()})

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
-from itertools import groupby
+from itertools import filterfalse, groupby
 from zlib import crc32
 
-from tracklight.llm.pages.tokens import TEXT, Node, tag_of
+from tracklight.llm.pages.tokens import FURNITURE, TEXT, Node, tag_of
 
 GROUP = "#group"
+# In place of an element's name: any that the wrapper does not know, and one that no element has.
+_ANY_NAME, _COLLAPSED = "*", "~"
 
 # Neighbours with one of these tags are a list even before a second page shows that their number varies.
 _LIST_TAGS = frozenset({TEXT, "li", "p"})
 _LONGEST_SQUARE = 4
 # A longer sequence is generalised into one repeated group, which bounds the cost of aligning it.
 _LONGEST_SEQUENCE = 48
+# What is seen only once, or at most this share of the times, is a page's own. Template wording is far more common.
+_RARE_SHARE = 0.02
+# More rare names than this among the siblings of one tag show that pages make them up.
+_MANY_NAMES = 48
 
 
 @dataclass
@@ -60,6 +67,16 @@ class Term:
         return body + ("", "+", "?", "*")[2 * self.optional + self.repeated]
 
 
+def members_of(terms: list[Term]) -> list[Term]:
+    """The terms, with each group's members in its place."""
+    return [member for term in terms for member in (term.children if term.label == GROUP else [term])]
+
+
+def unnamed(label: str, name: str = _ANY_NAME) -> str:
+    """The label that stands for an element by its tag and furniture mark alone."""
+    return f"{tag_of(label)}.{name}" + FURNITURE * label.endswith(FURNITURE)
+
+
 def wrapper_of(node: Node) -> Term:
     """The wrapper of a single page."""
     if node.label == TEXT:
@@ -72,6 +89,8 @@ def wrapper_of(node: Node) -> Term:
 
 def generalised(one: Term, other: Term) -> Term:
     """A term that matches whatever either of two terms with the same label does. Both are used up."""
+    if [term.label for term in members_of(one.children)] != [term.label for term in members_of(other.children)]:
+        _drop_own_names(one, other)
     one.children = _merged_members(one, other) if one.label == GROUP else _merged(one.children, other.children)
     one.optional |= other.optional
     one.repeated |= other.repeated
@@ -83,6 +102,82 @@ def generalised(one: Term, other: Term) -> Term:
     return one
 
 
+def compacted(wrapper: Term, max_terms: int) -> Term:
+    """Collapse rare parts into slots, the most overgrown first, until ``max_terms`` are left or no rare part is.
+
+    The slots keep the measures of the text. Whatever is not rare stays, even if the wrapper then remains larger.
+    """
+    excess = wrapper.size() - max_terms
+    if excess <= 0:
+        return wrapper
+
+    def is_rare(term: Term) -> bool:
+        return all(member.count <= _RARE_SHARE * wrapper.count for member in members_of([term]))
+
+    def holders(term: Term) -> Iterator[tuple[int, Term]]:
+        yield sum(child.size() for child in term.children if is_rare(child)), term
+        for child in filterfalse(is_rare, term.children):
+            yield from holders(child)
+
+    for rare_terms, holder in sorted(holders(wrapper), key=lambda found: -found[0]):
+        slots = _slots(list(filter(is_rare, holder.children)))
+        saved = rare_terms - sum(slot.size() for slot in slots)
+        if excess > 0 and saved > 0:
+            holder.children = [*filterfalse(is_rare, holder.children), *slots]
+            excess -= saved
+    return wrapper
+
+
+def _slots(terms: list[Term]) -> list[Term]:
+    """For each tag, one element that holds the measures of all text in these terms, and that no node matches."""
+    slots: dict[str, Term] = {}
+    for term in members_of(terms):
+        slot = slots.setdefault(unnamed(term.label, _COLLAPSED), Term(TEXT))
+        for text in _texts(term):
+            slot.characters += text.characters
+            slot.linked += text.linked
+    return [Term(label, [slot], optional=True) for label, slot in slots.items()]
+
+
+def _texts(term: Term) -> Iterator[Term]:
+    if term.label == TEXT:
+        yield term
+    for child in term.children:
+        yield from _texts(child)
+
+
+def _drop_own_names(one: Term, other: Term) -> None:
+    """Where pages make up names for the children of one tag, such as ids of headings, let the tag stand for them."""
+    members, times = members_of(one.children + other.children), one.count + other.count
+    seen: Counter[str] = Counter()
+    for member in members:
+        seen[member.label] += member.count
+    rare = {label: unnamed(label) for label in seen if "." in label and seen[label] <= max(1, _RARE_SHARE * times)}
+    made_up = {label for label, names in Counter(rare.values()).items() if names > _MANY_NAMES or label in seen}
+    if not made_up:
+        return
+    for member in members:
+        if rare.get(member.label) in made_up:
+            member.label = rare[member.label]
+    for parent in (one, other):
+        terms: list[Term] = []
+        for term in parent.children:
+            if term.label == GROUP:
+                term.children = _merged_members(term)
+            # Optional neighbours that differed only by name are what different pages had in the same place.
+            if term.label in made_up and terms and term.optional and terms[-1].optional and _alike(terms[-1], term):
+                generalised(terms[-1], term)
+                terms[-1].repeated |= terms[-1].count > parent.count
+            else:
+                terms.append(term)
+        parent.children = terms
+
+
+def _alike(one: Term, other: Term) -> bool:
+    """Whether two siblings may be repetitions of one another."""
+    return _likeness(one, other) > 1
+
+
 def _repetition(one: Term, following: Term) -> Term:
     """Two neighbours with the same label as one repeated term."""
     both_optional = one.optional and following.optional
@@ -139,7 +234,7 @@ def _fold_square(terms: list[Term]) -> bool:
     for length in range(1, _LONGEST_SQUARE + 1):
         for start in range(len(terms) - 2 * length + 1):
             halves = terms[start : start + length], terms[start + length : start + 2 * length]
-            if all(_likeness(*pair) > 1 for pair in zip(*halves)) and any(
+            if all(_alike(*pair) for pair in zip(*halves)) and any(
                 all(term.optional for term in half) for half in halves
             ):
                 square = terms[start : start + 2 * length]
@@ -179,7 +274,7 @@ def _group(terms: list[Term]) -> Term:
 
 def _merged_members(*terms: Term) -> list[Term]:
     members: dict[str, Term] = {}
-    for member in (member for term in terms for member in (term.children if term.label == GROUP else [term])):
+    for member in members_of(terms):
         member.optional = True
         members[member.label] = generalised(members[member.label], member) if member.label in members else member
     return list(members.values())
