@@ -158,6 +158,10 @@ def _pages_with_heading_ids(count):
         yield _site_with_opaque_classes(rng, title, body), "\n".join([title, *map("\n".join, parts)])
 
 
+def _site_with_article_ids(rng, title, body):
+    return _site_with_opaque_classes(rng, title, body).replace('class="w"', f'id="{_own_name(rng)}"')
+
+
 def _site_with_unlike_boxes(rng, title, body):
     def box(depth):
         tags = rng.sample("address blockquote center details div dl figure ol pre section summary ul".split(), 2)
@@ -180,7 +184,37 @@ def test_a_host_keeps_its_template_although_every_page_has_its_own_heading_ids(s
     assert wrapper.count == 1000 and wrapper.size() < 100
 
 
+def test_the_template_is_learnt_inside_an_element_that_every_page_names_anew(spark):
+    wrapper, misread = _wrapper_and_misread(spark, list(_pages(_site_with_article_ids, 500)))
+    assert misread == 0
+    assert wrapper.count == 500 and wrapper.size() < 100
+
+
 def test_only_the_overgrown_part_of_a_wrapper_becomes_a_slot(spark):
     wrapper, misread = _wrapper_and_misread(spark, list(_pages(_site_with_unlike_boxes, 250)))
     assert misread == 0
     assert wrapper.count == 250 and wrapper.size() <= 5000
+
+
+@pytest.mark.parametrize("place", [0, 1, 20, 39])
+@pytest.mark.parametrize("comment", ["<div>{}</div>", "<div><p>{}</p></div>"])
+@pytest.mark.parametrize("footer", ["", f"<div>{'All rights are kept by the owner. ' * 300}</div>"], ids=len)
+def test_one_page_with_many_siblings_does_not_change_its_host(place, comment, footer):
+    rng = random.Random(4)
+    comments = "".join(comment.format(prose(rng, 20)) for _ in range(60))
+    pages, texts = zip(*_pages(_site_without_classes, 40))
+    pages = [html + comments * (n == place) + footer for n, html in enumerate(pages)]
+    wrapper = _wrapper(*pages)
+    misread = sum(main_text(parse_page(html), wrapper) != text for html, text in zip(pages, texts))
+    assert misread == 0
+    assert str(wrapper).count("div[#const]") == 1 + bool(footer)
+
+
+@pytest.mark.parametrize("piece", ["<div>{}</div>", "<h2>{}</h2><p>{}</p>", "<section><p>{}</p></section>"])
+def test_a_long_article_is_read_whole_among_short_ones(piece):
+    rng, pages = random.Random(5), []
+    for length in (2, 3, 150, 1, 4, 70, 2):
+        blocks = [prose(rng, 30) for _ in range(1 + length * piece.count("{}"))]
+        pages.append((_site_without_classes(rng, blocks[0], (piece * length).format(*blocks[1:])), "\n".join(blocks)))
+    wrapper = _wrapper(*(html for html, _ in pages))
+    assert [main_text(parse_page(html), wrapper) for html, _ in pages] == [text for _, text in pages]

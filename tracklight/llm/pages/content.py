@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 from zlib import crc32
 
 from tracklight.llm.pages.tokens import FURNITURE, TEXT, Node, tag_of
-from tracklight.llm.pages.wrappers import GROUP, Term, unnamed, wrapper_of
+from tracklight.llm.pages.wrappers import GROUP, Term, alike, members_of, unnamed, with_lists, wrapper_of
 
 # Elements that are parts of a running text, and never the container of a whole one.
 _PROSE_TAGS = frozenset(
@@ -59,7 +59,7 @@ class _Block(NamedTuple):
 
 def main_text(page: Node, wrapper: Term | None) -> str:
     """The blocks of the article, one per line. Without a wrapper, the page stands for its host alone."""
-    root = _matched(page, wrapper or wrapper_of(page), is_listed=False)
+    root = _matched(page, wrapper or with_lists(wrapper_of(page)), is_listed=False)
     pages = root.term.count
     often = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * pages) if pages >= _TEMPLATE_PAGES else math.inf
     titles = islice(_titles([root], often), _LEADING_HEADINGS)
@@ -86,7 +86,7 @@ def _matched(node: Node, term: Term, is_listed: bool) -> _Match:
     ]
     children = []
     for child, at in zip(node.children, _parse(node.children, places)):
-        filled, repetition = (wrapper_of(child), None) if at is None else places[at]
+        filled, repetition = (with_lists(wrapper_of(child)), None) if at is None else places[at]
         children.append(_matched(child, filled, is_listed=repetition is not None))
     return _Match(node, term, is_listed, children)
 
@@ -106,23 +106,43 @@ def _parse(nodes: Sequence[Node], places: Sequence[tuple[Term, int | None]]) ->
     if has_one_parse:
         return [by_label.get(node.label, [None])[0] for node in nodes]
 
+    required = [0, *accumulate(not term.optional for term, _ in places)]
+    if required[-1] == len(places) and [node.label for node in nodes] == [term.label for term, _ in places]:
+        return list(range(len(places)))
+    inside = [{member.label for member in members_of(term.children)} for term, _ in places]
+
     def breaches(earlier: int, later: int) -> int:
         if later > earlier:
-            return sum(not term.optional for term, _ in places[earlier + 1 : later])
+            return required[later] - required[earlier + 1]
         return int(places[later][1] is None or places[later][1] != places[earlier][1])
 
-    def unlikeness(node: Node, term: Term) -> int:
-        return len({child.label for child in node.children} ^ {child.label for child in term.children})
+    def unlikeness(node: Node, at: int) -> float:
+        """Among places of the same structure, one that has the node's very wording is preferred."""
+        labels = {child.label if child.label in inside[at] else unnamed(child.label) for child in node.children}
+        constants = {child.checksum for child in places[at][0].children if child.count > 1} - {None}
+        agrees = any(crc32(child.text.encode()) in constants for child in node.children) if constants else 0.5
+        return len(labels ^ inside[at]) + (1 - agrees) / 2
+
+    def cheapest_steps(targets: list[int]) -> Iterator[tuple[int, tuple[float, int]]]:
+        """The best step to a place is from the best before it, the best in its repetition or the best of all."""
+        ranked = sorted(costs, key=costs.get)
+        in_repetition = {places[at][1]: at for at in reversed(ranked) if at >= 0}
+        waiting, before = list(reversed(costs)), []
+        for at in targets:
+            while waiting and waiting[-1] < at:
+                before = [min([*before, waiting.pop()], key=lambda earlier: step(earlier, at))]
+            options = (*before, ranked[0], in_repetition.get(places[at][1], ranked[0]))
+            yield at, min(step(earlier, at) for earlier in options)
+
+    def step(earlier: int, later: int) -> tuple[float, int]:
+        return costs[earlier] + _BREACH_COST * breaches(earlier, later), earlier
 
     costs, trail = {-1: 0.0}, []
     for node in (node for node in nodes if node.label in by_label):
-        steps = {
-            at: min((cost + _BREACH_COST * breaches(earlier, at), earlier) for earlier, cost in costs.items())
-            for at in by_label[node.label]
-        }
-        costs = {at: cost + unlikeness(node, places[at][0]) for at, (cost, _) in steps.items()}
+        steps = dict(cheapest_steps(by_label[node.label]))
+        costs = {at: cost + unlikeness(node, at) for at, (cost, _) in steps.items()}
         trail.append(steps)
-    at, backwards = min(costs, key=lambda last: costs[last] + _BREACH_COST * breaches(last, len(places))), []
+    at, backwards = min(costs, key=lambda last: step(last, len(places))), []
     for steps in reversed(trail):
         backwards.append(at)
         at = steps[at][1]
@@ -191,12 +211,16 @@ def _article_parts(path: list[_Match], title: _Match | None) -> list[_Match]:
         return [_from_title_on(path[0], title)]
     container, siblings = path[depth], path[depth - 1].children
     title_place = siblings.index(title) if title in siblings else len(siblings)
+    own_place = siblings.index(container)
     is_named = container.node.label not in ("div", "td", "tr")
 
     def is_section(place: int, sibling: _Match) -> bool:
         continues = place > title_place and all(child.tag in _PROSE_TAGS for child in sibling.children)
         is_alike = sibling.node.label == container.node.label
-        return sibling.term is container.term or (is_alike and (is_named or continues))
+        # A long list may be interrupted, say by a picture, though not by the title.
+        resumes = container.is_listed and sibling.is_listed and alike(sibling.term, container.term)
+        resumes &= (place > title_place) == (own_place > title_place)
+        return sibling.term is container.term or (is_alike and (is_named or continues or resumes))
 
     sections = [place for place, sibling in enumerate(siblings) if is_section(place, sibling)]
 

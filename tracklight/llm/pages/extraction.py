@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tracklight.llm.frames import Carried
 from tracklight.llm.pages.content import main_text
 from tracklight.llm.pages.tokens import parse_page
-from tracklight.llm.pages.wrappers import Term, compacted, generalised, wrapper_of
+from tracklight.llm.pages.wrappers import Term, compacted, generalised, with_lists, wrapper_of
 from tracklight.llm.texts import readable_text
 from tracklight.llm.udfs import per_value
 from tracklight.operators.lookup import Lookup
@@ -78,7 +78,7 @@ def _aligned(rows: DataFrame, max_terms: int) -> DataFrame:
         members = (row for batch in batches for row in batch.to_pylist())
         for (host, strand), own in groupby(members, itemgetter("host", "strand")):
             wrapper = reduce(generalised, (Term.from_json(row["wrapper"]) for row in own))
-            yield {"host": host, "strand": strand, "wrapper": compacted(wrapper, max_terms).to_json()}
+            yield {"host": host, "strand": strand, "wrapper": compacted(with_lists(wrapper), max_terms).to_json()}
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema({"host": pa.string(), "strand": pa.int64(), "wrapper": pa.string()})

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from difflib import SequenceMatcher
 from functools import reduce
-from itertools import filterfalse, groupby
+from itertools import filterfalse, groupby, takewhile
 from zlib import crc32
 
 from tracklight.llm.pages.tokens import FURNITURE, TEXT, Node, tag_of
@@ -19,8 +20,9 @@ _ANY_NAME, _COLLAPSED = "*", "~"
 # Neighbours with one of these tags are a list even before a second page shows that their number varies.
 _LIST_TAGS = frozenset({TEXT, "li", "p"})
 _LONGEST_SQUARE = 4
-# A longer sequence is generalised into one repeated group, which bounds the cost of aligning it.
-_LONGEST_SEQUENCE = 48
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# In a longer sequence, alike neighbours of any tag are a list without a second page to show it.
+_LONG_SEQUENCE = 48
 # What is seen only once, or at most this share of the times, is a page's own. Template wording is far more common.
 _RARE_SHARE = 0.02
 # More rare names than this among the siblings of one tag show that pages make them up.
@@ -84,14 +86,27 @@ def wrapper_of(node: Node) -> Term:
     terms: list[Term] = []
     for label, run in groupby(map(wrapper_of, node.children), key=lambda term: term.label):
         terms += [reduce(_repetition, run)] if tag_of(label) in _LIST_TAGS else run
-    return Term(node.label, _bounded(terms))
+    return Term(node.label, terms)
+
+
+def with_lists(term: Term) -> Term:
+    """Fold the runs in all long sequences of a term that has nothing to be aligned with. It is used up."""
+    if term.label != GROUP and len(term.children) > _LONG_SEQUENCE:
+        _drop_own_names(term)
+        term.children = _runs_folded(term.children, term.count)
+    for child in term.children:
+        with_lists(child)
+    return term
 
 
 def generalised(one: Term, other: Term) -> Term:
     """A term that matches whatever either of two terms with the same label does. Both are used up."""
     if [term.label for term in members_of(one.children)] != [term.label for term in members_of(other.children)]:
         _drop_own_names(one, other)
-    one.children = _merged_members(one, other) if one.label == GROUP else _merged(one.children, other.children)
+    if one.label == GROUP:
+        one.children = _merged_members(one, other)
+    elif one.children or other.children:
+        one.children = _merged(one.children, other.children, one.count + other.count)
     one.optional |= other.optional
     one.repeated |= other.repeated
     one.count += other.count
@@ -146,9 +161,10 @@ def _texts(term: Term) -> Iterator[Term]:
         yield from _texts(child)
 
 
-def _drop_own_names(one: Term, other: Term) -> None:
+def _drop_own_names(*parents: Term) -> None:
     """Where pages make up names for the children of one tag, such as ids of headings, let the tag stand for them."""
-    members, times = members_of(one.children + other.children), one.count + other.count
+    members = [member for parent in parents for member in members_of(parent.children)]
+    times = sum(parent.count for parent in parents)
     seen: Counter[str] = Counter()
     for member in members:
         seen[member.label] += member.count
@@ -159,13 +175,13 @@ def _drop_own_names(one: Term, other: Term) -> None:
     for member in members:
         if rare.get(member.label) in made_up:
             member.label = rare[member.label]
-    for parent in (one, other):
+    for parent in parents:
         terms: list[Term] = []
         for term in parent.children:
             if term.label == GROUP:
                 term.children = _merged_members(term)
             # Optional neighbours that differed only by name are what different pages had in the same place.
-            if term.label in made_up and terms and term.optional and terms[-1].optional and _alike(terms[-1], term):
+            if term.label in made_up and terms and term.optional and terms[-1].optional and alike(terms[-1], term):
                 generalised(terms[-1], term)
                 terms[-1].repeated |= terms[-1].count > parent.count
             else:
@@ -173,9 +189,29 @@ def _drop_own_names(one: Term, other: Term) -> None:
         parent.children = terms
 
 
-def _alike(one: Term, other: Term) -> bool:
-    """Whether two siblings may be repetitions of one another."""
-    return _likeness(one, other) > 1
+def alike(one: Term, other: Term) -> bool:
+    """Whether two siblings may be repetitions of one another. A block with the title is unlike one without heading."""
+    if _likeness(one, other) <= 1:
+        return False
+    ours, theirs = (_HEADINGS & {tag_of(child.label) for child in members_of(term.children)} for term in (one, other))
+    return bool(ours and theirs) or not (_has_title(one) or _has_title(other))
+
+
+def _has_title(term: Term) -> bool:
+    return any(tag_of(child.label) == "h1" and not child.optional for child in term.children)
+
+
+def _wording(term: Term) -> tuple | int | None:
+    """What tells a constant term from any other, or None if it holds a slot."""
+    if term.label == TEXT:
+        return term.checksum
+    parts = tuple(takewhile(lambda part: part is not None, map(_wording, term.children)))
+    return (term.label, parts) if len(parts) == len(term.children) else None
+
+
+def _is_fixed(term: Term, times: int) -> bool:
+    """Whether a term has had the same wording in more than a rare share of the ``times`` that its parent matched."""
+    return term.count > max(1, _RARE_SHARE * times) and _wording(term) is not None
 
 
 def _repetition(one: Term, following: Term) -> Term:
@@ -186,22 +222,98 @@ def _repetition(one: Term, following: Term) -> Term:
     return term
 
 
-def _merged(ours: list[Term], theirs: list[Term]) -> list[Term]:
+def _merged(ours: list[Term], theirs: list[Term], times: int) -> list[Term]:
     """Align two sequences. What only one has is optional, unless it turns out to repeat its neighbours."""
-    if [term.label for term in ours] == [term.label for term in theirs]:
+    if max(len(ours), len(theirs)) > _LONG_SEQUENCE:
+        shared = set(map(_wording, ours)) & set(map(_wording, theirs)) - {None}
+        ours, theirs = (
+            _runs_folded(terms, times, shared) if len(terms) > _LONG_SEQUENCE else terms for terms in (ours, theirs)
+        )
+    labels = [term.label for term in ours]
+    if labels == [term.label for term in theirs] and (GROUP not in labels or all(map(alike, ours, theirs))):
         return list(map(generalised, ours, theirs))
     terms = []
-    for one, other in _alignment(ours, theirs):
+    for one, other in _anchored_alignment(ours, theirs, times):
+        if one and other and one.label != other.label:
+            one.optional = True
+            one, other = _group([one]), _group([other])
         terms.append(generalised(one, other) if one and other else one or other)
-        terms[-1].optional |= not (one and other)
-    while _fold_square(terms) or _extend_group(terms):
+        if not (one and other or terms[-1].optional):
+            with_lists(terms[-1]).optional = True
+    while _fold_square(terms) or _extend_group(terms, times):
         continue
-    return _bounded(terms)
+    return terms
 
 
-def _alignment(ours: list[Term], theirs: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
-    """The pairing in order with the greatest total likeness; None stands opposite a mismatch."""
-    likeness = [[_likeness(one, other) for other in theirs] for one in ours]
+def _runs_folded(terms: list[Term], times: int, shared: Collection = ()) -> list[Term]:
+    """Turn each stretch in which alike siblings recur into a repeated group. All else keeps its place and order.
+
+    No stretch reaches over the title or over constant wording, such as that ``shared`` with the sequence opposite.
+    """
+
+    def is_landmark(term: Term) -> bool:
+        return tag_of(term.label) == "h1" or _is_fixed(term, times) or _wording(term) in shared
+
+    folded: list[Term] = []
+    for stays, between in groupby(terms, is_landmark):
+        stretches = ([term] for term in between) if stays else _stretches(list(between))
+        folded += [stretch[0] if len(stretch) == 1 else _group(stretch) for stretch in stretches]
+    return folded
+
+
+def _stretches(terms: list[Term]) -> Iterator[list[Term]]:
+    """Cut a sequence wherever no kind of term occurs on both sides, and around a block that has no like in it."""
+    examples: dict[str, list[int]] = {}
+    kinds = []
+    for place, term in enumerate(terms):
+        known = examples.setdefault(term.label, [])
+        kinds.append(next((first for first in known if alike(terms[first], term)), place))
+        if kinds[-1] == place:
+            known.append(place)
+    sizes = Counter(kinds)
+
+    def stands_out(place: int) -> bool:
+        return sizes[kinds[place]] == 1 and (len(examples[terms[place].label]) > 1 or _has_title(terms[place]))
+
+    for _, between in groupby(range(len(terms)), stands_out):
+        places = list(between)
+        last = {kinds[place]: place for place in places}
+        start = end = places[0]
+        for place in places:
+            end = max(end, last[kinds[place]])
+            if place == end:
+                yield terms[start : end + 1]
+                start = end + 1
+
+
+def _anchored_alignment(ours: list[Term], theirs: list[Term], times: int) -> Iterator[tuple[Term | None, Term | None]]:
+    """Like ``_alignment``. Two long sequences are first paired where they agree, and only aligned in between."""
+    if min(len(ours), len(theirs)) <= _LONG_SEQUENCE:
+        yield from _alignment(ours, theirs, times)
+        return
+    keys = ([(term.label, _wording(term)) for term in terms] for terms in (ours, theirs))
+    i = j = 0
+    for our_start, their_start, length in SequenceMatcher(None, *keys).get_matching_blocks():
+        yield from _alignment(ours[i:our_start], theirs[j:their_start], times)
+        i, j = our_start + length, their_start + length
+        yield from zip(ours[our_start:i], theirs[their_start:j])
+
+
+def _alignment(ours: list[Term], theirs: list[Term], times: int) -> Iterator[tuple[Term | None, Term | None]]:
+    """The pairing in order with the most likeness and equal wording; None stands opposite a mismatch."""
+
+    def worth(one: Term, other: Term) -> float:
+        if (one.label == GROUP) == (other.label == GROUP):
+            return _likeness(one, other)
+        group, term = (one, other) if one.label == GROUP else (other, one)
+        fitting = (member for member in group.children if alike(member, term) and not _is_fixed(term, times))
+        return max((_likeness(member, term) for member in fitting), default=0.0)
+
+    likeness = [[worth(one, other) for other in theirs] for one in ours]
+    wordings = list(map(_wording, theirs))
+    for row, wording in zip(likeness, map(_wording, ours)):
+        if wording is not None:
+            row[:] = [value and value + (wording == other) for value, other in zip(row, wordings)]
     best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i in reversed(range(len(ours))):
         for j in reversed(range(len(theirs))):
@@ -224,7 +336,7 @@ def _likeness(one: Term, other: Term) -> float:
     """0 for terms that cannot be paired; otherwise from 1 to 2, by the share of their children's labels in common."""
     if one.label != other.label:
         return 0.0
-    ours, theirs = ({child.label for child in term.children} for term in (one, other))
+    ours, theirs = ({child.label for child in members_of(term.children)} for term in (one, other))
     shared = len(ours & theirs) / len(ours | theirs) if ours or theirs else 1.0
     return 1 + shared if shared or one.label != GROUP else 0.0
 
@@ -234,7 +346,7 @@ def _fold_square(terms: list[Term]) -> bool:
     for length in range(1, _LONGEST_SQUARE + 1):
         for start in range(len(terms) - 2 * length + 1):
             halves = terms[start : start + length], terms[start + length : start + 2 * length]
-            if all(_alike(*pair) for pair in zip(*halves)) and any(
+            if all(_likeness(*pair) > 1 for pair in zip(*halves)) and any(
                 all(term.optional for term in half) for half in halves
             ):
                 square = terms[start : start + 2 * length]
@@ -243,17 +355,20 @@ def _fold_square(terms: list[Term]) -> bool:
     return False
 
 
-def _extend_group(terms: list[Term]) -> bool:
-    """Let the first repeated group that has mismatched neighbours among its members take them in."""
+def _extend_group(terms: list[Term], times: int) -> bool:
+    """Let the first repeated group that has mismatched neighbours like its members take them in, except constants."""
+
+    def fits(term: Term, group: Term) -> bool:
+        is_like = term.optional and any(alike(member, term) for member in [group, *group.children])
+        return is_like and not _is_fixed(term, times)
+
     for place, group in enumerate(terms):
         if group.label != GROUP:
             continue
-        members = {member.label for member in group.children}
-        fits = [term.optional and term.label in members for term in terms]
         start, end = place, place + 1
-        while start and fits[start - 1]:
+        while start and fits(terms[start - 1], group):
             start -= 1
-        while end < len(terms) and fits[end]:
+        while end < len(terms) and fits(terms[end], group):
             end += 1
         if end - start > 1:
             runs = [_group(run) for run in (terms[start:place], terms[place + 1 : end]) if run]
@@ -262,19 +377,19 @@ def _extend_group(terms: list[Term]) -> bool:
     return False
 
 
-def _bounded(terms: list[Term]) -> list[Term]:
-    return [_group(terms)] if len(terms) > _LONGEST_SEQUENCE else terms
-
-
 def _group(terms: list[Term]) -> Term:
-    """A repeated group of one optional member per label, which matches these terms in any number and order."""
+    """A repeated group of one optional member per kind of term, which matches these in any number and order."""
     is_optional = all(term.optional for term in terms)
     return Term(GROUP, _merged_members(*terms), optional=is_optional, repeated=True)
 
 
 def _merged_members(*terms: Term) -> list[Term]:
-    members: dict[str, Term] = {}
+    members: dict[str, list[Term]] = {}
     for member in members_of(terms):
         member.optional = True
-        members[member.label] = generalised(members[member.label], member) if member.label in members else member
-    return list(members.values())
+        kinds = members.setdefault(member.label, [])
+        if known := next((kind for kind in kinds if alike(kind, member)), None):
+            generalised(known, member)
+        else:
+            kinds.append(with_lists(member))
+    return [kind for kinds in members.values() for kind in kinds]
