@@ -27,6 +27,14 @@ DISGUISES = {
     "cyrillic": lambda word: word.translate(str.maketrans("op", "ор")),
     "masked": lambda word: re.sub(r"\B[aeiou]", "*", word, count=1),
     "spaced_leetspeak": lambda word: "-".join(word.replace("o", "0")),
+    "final_sign": lambda word: re.sub("t$", "+", word),
+    "spaced_signs": lambda word: " ".join(word.replace("t", "+")),
+    "slashes": "/".join,
+    "bars": "|".join,
+    "tabs": "\t".join,
+    "line_feeds": "\n".join,
+    "wide_spaces": "   ".join,
+    "two_pieces": lambda word: f"{word[:3]} {word[3:]}",
 }
 
 
@@ -57,6 +65,15 @@ def test_plain_text_numbers_and_punctuation_stay_as_they_are(spark, model):
     assert evaluate(spark, restored_text("input", model.characters), [*texts, None]) == [*texts, ""]
 
 
+def test_exclamations_and_signs_between_words_stay_as_they_are(model):
+    texts = ["! ".join(prose(random.Random(5), 300).split()), "ka | ra | idiot", "ka + ra/loser", "stupid idiot moron"]
+    assert list(map(restorer(model.characters), texts)) == texts
+
+
+def test_a_rejoined_word_does_not_hide_its_pieces(model):
+    assert sorted(restorer(model.characters, distinct=True)("ka stu pid ka").split()) == ["ka", "pid", "stu", "stupid"]
+
+
 def test_doubled_letters_are_read_as_the_cheapest_of_all_spellings(model):
     def cost(spelling, word):
         symbols = [0, 0, 0, *map(symbol_of, spelling), 0]

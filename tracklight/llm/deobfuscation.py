@@ -2,8 +2,8 @@
 
 Each character may stand for itself, for a letter that it resembles or hides, or for nothing: a repeat or an inserted
 separator. These readings form a lattice, and the Viterbi algorithm finds the path that a character language model and
-the channel's costs together make likeliest. A word with only one reading needs no search. Spaces are doubted
-only between single characters, so a word cut into two longer pieces stays cut.
+the channel's costs together make likeliest. A word with only one reading needs no search. Neither does a space
+between two longer pieces, whose two readings are compared directly.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import lru_cache, partial
 from itertools import pairwise, starmap
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column
 
 from tracklight.llm.character_model import CONTEXTS, GAP, ORDER, OTHER_LETTER, SYMBOLS, CharacterModel, symbol_of
@@ -61,25 +62,33 @@ _RESEMBLED = _LEET | _LOOKALIKES
 # An asterisk inside a word may also hide one of these letters.
 _MASK, _MASKED = "*", "aeiou"
 _SEPARATORS = " .-_*"
+# Between single characters, any run of spaces and symbols that resemble no letter is a separator.
+_SPACER = r"(?:[^\w@$!+|]|_)"
+_APOSTROPHES = ("'", "’")
 # The soft hyphen and the characters of no width.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 # The channel's costs, as minus natural logarithms of odds.
 _LEET_COST = 1.0
 _MASK_COST = 1.0
+_EXCLAMATION_AS_LETTER_COST = 4.0
 _SYMBOL_INSIDE_WORD_COST = 8.0
 _SYMBOL_AFTER_WORD_COST = 4.0
 _DOUBLED_COST = 6.0
 _STRETCHED_COST = 0.5
 _INSERTED_SEPARATOR_COST = 5.0
+_INSERTED_SPACE_COST = 8.0
 _GAP_BETWEEN_SINGLES_COST = 2.0
 
 # Three or more single characters with separators between them, from the first separator on: that is found faster.
-_SINGLE = r"[\w@$!](?![^\W_]|[@$])"
-_SPACED_REST = re.compile(rf"[ .*_-](?<![\w@$!]..)(?<=[\w@$!].)[ .*_-]?{_SINGLE}(?:[ .*_-]{{1,2}}{_SINGLE})++")
+_SINGLE = r"[\w@$!+|](?![^\W_]|[@$])"
+_SPACED_REST = re.compile(
+    rf"[\W_](?<![\w@$!]..)(?<=[\w@$!+|][^@$!]){_SPACER}*+{_SINGLE}(?:(?:{_SPACER}++|[+|]){_SINGLE})++", re.DOTALL
+)
+_SPACED_PIECE = re.compile(rf"({_SPACER}++|(?<=[^\W_])[+|](?=[^\W_]))|.")
 _MIXED_SCRIPTS = re.compile(rf"[{''.join(_LOOKALIKES)}](?:[a-z]|(?<=[a-z].))")
 # A token with a second reading: it has a leet sign, a doubled letter, a symbol before a letter, or mixed scripts.
-_AMBIGUOUS = re.compile(rf"[\d@$_{_INVISIBLE}]|(\w)\1|[!|+.*-]\w|{_MIXED_SCRIPTS.pattern}")
+_AMBIGUOUS = re.compile(rf"[\d@$!+|_{_INVISIBLE}]|(\w)\1|[.*-]\w|{_MIXED_SCRIPTS.pattern}")
 # Three or more of one symbol after a word are an ornament, and three doubled letters in a row are no chance.
 _ORNAMENT = re.compile(r"(?<=[^@$])(?:@{3,}+|\${3,}+)\Z")
 _ALL_DOUBLED = re.compile(r"(.)\1(.)\2(.)\3")
@@ -106,8 +115,10 @@ def restorer(model: CharacterModel, distinct: bool = False) -> Callable[[str], s
     """``restored_text`` as a function for use inside a task. Stretches without any letter stay as they are.
 
     With ``distinct``, each token of a text is restored once, in no order, which is enough to tell what words it holds.
+    The pieces of a rejoined word are then given beside it, so that a wrong join hides no word.
     """
     costs, readings = memoryview(model.costs), lru_cache(maxsize=_CACHED_TOKENS)(_readings)
+    rejoined = _joiner(model)
     # The tokens met lately, and the few of them that decoding changes.
     seen: set[str] = set()
     changed: dict[str, str] = {}
@@ -151,12 +162,51 @@ def restorer(model: CharacterModel, distinct: bool = False) -> Callable[[str], s
             word = _ORNAMENT.sub("", token).rstrip(",.:;?")
             if _AMBIGUOUS.search(word) and decoded(word) != word:
                 changed[token] = decoded(word) + token[len(word) :]
-        wanted = kinds if distinct else tokens
-        return " ".join(map(changed.get, wanted, wanted))
+        pieces = " ".join(tokens if changed.keys().isdisjoint(kinds) else map(changed.get, tokens, tokens))
+        whole = rejoined(pieces)
+        if not distinct:
+            return whole
+        words = map(changed.get, kinds, kinds)
+        return " ".join(words if whole == pieces else {*words, *whole.split()})
 
     return restore
 
 
+def _joiner(model: CharacterModel) -> Callable[[str], str]:
+    """Removes each space between Latin letters that is likelier inserted than meant. All are weighed at once."""
+    cost_of, symbols_by_code = model.costs.take, np.full(0x110000, -1, dtype=np.int8)
+    margin = ORDER - 1
+    offsets = np.arange(2 * margin + 1)[:, None]
+
+    def inserted_spaces(text: str) -> list[int]:
+        codes = np.frombuffer((" " * margin + text + " " * margin).encode("utf-32-le"), "<u4")
+        spaces = np.flatnonzero(codes[margin:-margin] == ord(" "))
+        nearby = codes.take(spaces + offsets)
+        symbols = symbols_by_code.take(nearby)
+        if symbols.min(initial=0) < 0:
+            for code in set(nearby[symbols < 0].tolist()):
+                symbols_by_code[code] = symbol_of(chr(code))
+            symbols = symbols_by_code.take(nearby)
+        symbols = symbols.astype(np.int32)
+        joined, apart, in_word = symbols[0], 0, True
+        for symbol in symbols[1:margin]:
+            joined = (joined * SYMBOLS + symbol) * (symbol != GAP)
+        gain = cost_of(joined * SYMBOLS + GAP)
+        for symbol in symbols[margin + 1 :]:
+            joined, apart = joined % CONTEXTS * SYMBOLS + symbol, apart * SYMBOLS + symbol
+            gain += (cost_of(apart) - cost_of(joined)) * in_word
+            in_word &= symbol != GAP
+        likelier, sides = np.flatnonzero(gain > _INSERTED_SPACE_COST), (symbols[margin - 1], symbols[margin + 1])
+        return [spaces[at] for at in likelier if all(GAP < side[at] < OTHER_LETTER for side in sides)]
+
+    def rejoined(text: str) -> str:
+        while spaces := inserted_spaces(text):
+            text = "".join(text[start + 1 : end] for start, end in pairwise([-1, *spaces, len(text)]))
+        return text
+
+    return rejoined
+
+
 def _cost_after(before: str, characters: str, costs: memoryview) -> float:
     """The model's cost of some characters of a word, after a full context."""
     gram, total = 0, 0.0
@@ -172,9 +222,17 @@ def _channel_costs(stretch: str) -> Iterator[tuple[str, float, float | None, flo
     is_all_doubled = _ALL_DOUBLED.search(stretch) is not None
     is_mixed = _MIXED_SCRIPTS.search(stretch) is not None
     last_sign = next(place for place in reversed(range(len(stretch))) if stretch[place].isalnum())
-    for place, (previous, character) in enumerate(zip(" " + stretch, stretch)):
-        if character in _INVISIBLE or (is_spaced and character in _SEPARATORS):
+    is_exclaimed = not is_spaced and _LEET.keys().isdisjoint(stretch[: last_sign + 1])
+    for place, character, is_spacing in _columns(stretch, is_spaced):
+        previous = stretch[place - 1] if place else " "
+        if is_spacing and character in _APOSTROPHES:
+            yield character, 0.0, _INSERTED_SEPARATOR_COST, None
+        elif is_spacing or character in _INVISIBLE:
             yield character, _GAP_BETWEEN_SINGLES_COST, 0.0, None
+        elif character == "!" and is_exclaimed and place > last_sign:
+            yield character, 0.0, None, _EXCLAMATION_AS_LETTER_COST
+        elif is_spaced and character in "+|":
+            yield character, 0.0, None, _LEET_COST
         elif character == _MASK and previous.isalpha() and place < last_sign:
             yield character, _SYMBOL_INSIDE_WORD_COST, _INSERTED_SEPARATOR_COST, _MASK_COST
         elif character in _SEPARATORS:
@@ -186,7 +244,8 @@ def _channel_costs(stretch: str) -> Iterator[tuple[str, float, float | None, flo
                 as_itself = _SYMBOL_INSIDE_WORD_COST if place < last_sign else after_word
             elif character in _LOOKALIKES and is_mixed:
                 as_itself = _SYMBOL_INSIDE_WORD_COST
-            if previous == character or character in _LEET or previous in _LEET or is_spaced:
+            may_repeat = character.isalpha() and (previous == character or previous in _LEET or is_spaced)
+            if may_repeat or character in _LEET:
                 is_stretched = is_all_doubled or character * 3 in stretch[max(place - 2, 0) : place + 3]
                 # The model cannot tell the letters of other scripts apart, so it is no judge of their doubling.
                 if is_stretched or symbol_of(character) != OTHER_LETTER:
@@ -194,13 +253,20 @@ def _channel_costs(stretch: str) -> Iterator[tuple[str, float, float | None, flo
             yield character, as_itself, as_repeat, _LEET_COST if is_mixed or character in _LEET else None
 
 
+def _columns(stretch: str, is_spaced: bool) -> Iterator[tuple[int, str, bool]]:
+    """The place and text of each column of the lattice, and whether it is the spacing between two single characters."""
+    if is_spaced:
+        return ((piece.start(), piece[0], piece[1] is not None) for piece in _SPACED_PIECE.finditer(stretch))
+    return ((place, character, False) for place, character in enumerate(stretch))
+
+
 def _readings(character: str, as_itself: float, as_nothing: float | None, as_letter: float | None) -> list[_Reading]:
     """One column of the lattice."""
-    readings = [_Reading(character, symbol_of(character), as_itself)]
+    readings = [_Reading(character, symbol_of(character[0]), as_itself)]
     if as_letter is not None:
         meant = _MASKED if character == _MASK else _RESEMBLED.get(character, "")
         readings += [_Reading(letter, symbol_of(letter), as_letter) for letter in meant]
-    if character in _SEPARATORS or character in _INVISIBLE:
+    if character == _MASK or (as_nothing is not None and as_letter is None and not character.isalnum()):
         return [*readings, _Reading("", None, as_nothing)]
     letters = [reading for reading in readings if reading.text.isalpha() and as_nothing is not None]
     return readings + [_Reading("", letter.symbol, letter.cost + as_nothing, is_repeat=True) for letter in letters]
