@@ -76,7 +76,8 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 def overlaps(text: str | None, item: str | None, window: int = 13, substitutions: int = 3) -> bool:
     """Whether any alignment of the two has enough equal words within one window."""
     ours, theirs = (re.findall(r"[^\W_]+", (side or "").lower()) for side in (text, item))
-    needed = min(len(theirs), window - substitutions)
+    compared = min(len(theirs), window)
+    needed = compared if compared < 7 else compared - compared * substitutions // window
     for shift in range(-len(theirs), len(ours)):
         equal = [0 <= shift + at < len(ours) and ours[shift + at] == word for at, word in enumerate(theirs)]
         if any(sum(equal[start : start + window]) >= needed for start in range(len(theirs))):

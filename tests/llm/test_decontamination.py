@@ -47,10 +47,25 @@ def test_empty_tiny_repeated_and_unnamed_items(spark):
     items = [(1, None), (2, ""), (3, "just three words"), (None, PASSAGE), (None, PASSAGE)]
     docs = documents(spark, [None, "", "just three words", PASSAGE])
     checked = with_contamination(docs, frame(spark, items, LAYOUTS["benchmark"]))
-    assert rows_of(checked, "doc_id", "contaminated") == [(0, False), (1, False), (2, False), (3, True)]
+    assert rows_of(checked, "doc_id", "contaminated") == [(0, False), (1, False), (2, True), (3, True)]
     assert drop_contaminated(docs, _benchmark(spark, [])).count() == 4
 
 
+def test_short_items_are_found_with_substitutions_in_proportion_to_their_length(either_session):
+    tolerated = {1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 6: 0, 7: 1, 8: 1, 9: 2, 10: 2, 11: 2, 12: 2}
+    items = [" ".join(f"item{length}word{n}" for n in range(length)) for length in tolerated]
+    cases = [
+        (f"before {with_words_replaced(item, places)} after", count <= most)
+        for item, (length, most) in zip(items, tolerated.items())
+        for count in range(most + 2)
+        for places in combinations(range(length), count)
+    ]
+    docs = documents(either_session, [text for text, _ in cases])
+    checked = rows_of(with_contamination(docs, _benchmark(either_session, items)), "doc_id", "contaminated")
+    assert sum(found for _, found in checked) == sum(expected for _, expected in cases)
+    assert checked == [(n, expected) for n, (_, expected) in enumerate(cases)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SpacedSeeds(masks=SpacedSeeds().masks[1:])

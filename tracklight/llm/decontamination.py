@@ -8,6 +8,7 @@ spoils them all (Kucherov, Noe and Roytberg, 2005); the result therefore equals
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -19,7 +20,7 @@ from tracklight.functions.columns import evaluated_once
 from tracklight.llm.frames import Carried
 from tracklight.llm.texts import document_key, hashed_words, let
 from tracklight.operators.lookup import Lookup
-from tracklight.sources.folders import checkpoint, stored
+from tracklight.sources.folders import measured_checkpoint, stored
 
 # Words are runs of letters and digits, so that neither punctuation nor layout hides a passage.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -31,8 +32,9 @@ _FILTER_BLOCKS, _BITS_PER_SEED = 1 << 22, 4
 class SpacedSeeds:
     """An overlap is ``window`` aligned words of a text and an item, of which at most ``substitutions`` differ.
 
-    Places beyond the end of either count as different. An item too short for that must occur in full, and one too
-    short for every mask cannot match. Inserted or deleted words end an overlap; another may begin after them.
+    Places beyond the end of either count as different. An item shorter than the window tolerates substitutions in
+    proportion to its length, but none that would leave fewer equal words than a mask picks: the shortest items must
+    occur in full. Inserted or deleted words end an overlap; another may begin after them.
     """
 
     window: int = 13
@@ -54,6 +56,27 @@ class SpacedSeeds:
         """The places that each mask picks."""
         return [[place for place, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
 
+    def needed(self, length: int) -> int:
+        """How many words of an item of ``length`` words must be equal within one window."""
+        compared = min(length, self.window)
+        return max(compared - compared * self.substitutions // self.window, min(length, *map(len, self.picks)))
+
+    def further_picks(self, lengths: Iterable[int]) -> dict[tuple[int, ...], list[int]]:
+        """The masks to add so that no overlap with a short item is missed, each with the ``lengths`` that it serves."""
+        picks, further = self.picks, {}
+        weight = min(map(len, picks))
+
+        def fits(picked: Iterable[int], equal: tuple[int, ...]) -> bool:
+            return any(all(start + place in equal for place in picked) for start in equal)
+
+        for length in sorted(length for length in lengths if 0 < length < self.window):
+            for equal in combinations(range(length), self.needed(length)):
+                if not any(fits(picked, equal) for picked in picks):
+                    own = tuple(place - equal[0] for place in equal[:weight])
+                    chosen = next((known for known in further if len(known) == len(own) and fits(known, equal)), own)
+                    further.setdefault(chosen, set()).add(length)
+        return {picked: sorted(served) for picked, served in further.items()}
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """One row per alignment in which a document overlaps an item of ``benchmark`` (``item_id``, ``text``).
@@ -64,9 +87,13 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     """
     texts = docs.select(document_key().alias("key"), "text")
     items = benchmark.select(document_key("item_id").alias("item"), hashed_words("text", _WORD).alias("words"))
-    items = checkpoint(items.distinct())
-    index = Lookup(_with_seeds(items, seeds).select("seed", "item", F.col("place").alias("item_place")))
-    corpus_seeds = _with_seeds(texts.select("key", hashed_words("text", _WORD).alias("words")), seeds)
+    compared = F.least(F.size("words"), F.lit(seeds.window))
+    items, found = measured_checkpoint(items.distinct(), lengths=F.collect_set(compared))
+    further = seeds.further_picks(found["lengths"] or [])
+    picks = [*seeds.picks, *further]
+    serves = {mask: compared.isin(lengths) for mask, lengths in enumerate(further.values(), len(seeds.masks))}
+    index = Lookup(_with_seeds(items, picks, serves).select("seed", "item", F.col("place").alias("item_place")))
+    corpus_seeds = _with_seeds(texts.select("key", hashed_words("text", _WORD).alias("words")), picks, {})
     if not index.is_small:
         corpus_seeds = stored(_probably_among(corpus_seeds, index.table))
     hits = index.join(corpus_seeds, ["seed"], "inner")
@@ -79,7 +106,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
         "shift",
         "begin",
         F.slice("words", F.col("begin") + 1, F.col("end") - F.col("begin")).alias("stretch"),
-        F.least(F.size("words"), F.lit(seeds.window - seeds.substitutions)).alias("needed"),
+        F.get(F.lit([seeds.needed(length) for length in range(seeds.window + 1)]), compared).alias("needed"),
     )
     suspects = Lookup(items).join(alignments, ["item"]).groupBy("key").agg(F.collect_list(around_hits).alias("around"))
 
@@ -116,13 +143,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     return carried.restore(with_contamination(named, benchmark, seeds).filter(~F.col("contaminated")))
 
 
-def _with_seeds(rows: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """Replace ``words`` by one row for each ``place`` and mask that fits there, with its ``seed``."""
+def _with_seeds(rows: DataFrame, picks: list[Sequence[int]], serves: dict[int, Column]) -> DataFrame:
+    """Replace ``words`` by one row for each ``place`` and mask that fits there, with its ``seed``.
+
+    A mask whose number is in ``serves`` is applied only to the rows that meet its condition.
+    """
     words, place = F.col("words"), F.col("place")
     hashes = [
         F.when(place + picked[-1] < F.size(words), F.xxhash64(F.lit(mask), *(F.get(words, place + k) for k in picked)))
-        for mask, picked in enumerate(seeds.picks)
+        for mask, picked in enumerate(picks)
     ]
+    hashes = [F.when(serves[mask], seed) if mask in serves else seed for mask, seed in enumerate(hashes)]
     others = [name for name in rows.columns if name != "words"]
     # Before an inner generator, Catalyst would add a filter that splits every text into words again.
     places = rows.select("*", F.posexplode_outer(words).alias("place", "word"))
