@@ -37,6 +37,16 @@ def test_the_fit_recovers_known_weights_and_thresholds(spark):
     assert link.thresholds == pytest.approx(thresholds, abs=0.12)
 
 
+def test_every_example_is_fitted_however_many_features_they_hold(spark):
+    # Each example has one feature of its own, and 4000 that all share.
+    indices, values = "array(int(id)) || sequence(1200, 5199)", "array(1F) || array_repeat(0.001F, 4000)"
+    features = f"named_struct('indices', {indices}, 'values', {values}) AS features"
+    examples = spark.range(1200).selectExpr("xxhash64(id) AS draw", "int(id % 2) AS grade", features)
+    own = fit_cumulative_link(examples, dimension=5200, grades=2, ridge=0.1).weights[:1200]
+    assert np.count_nonzero(own) == 1200
+    assert np.sign(own).tolist() == [-1, 1] * 600
+
+
 def test_held_out_texts_get_their_grade_and_the_tail_selects(spark, model):
     texts, grades = zip(*_graded(random.Random(2), 200))
     docs = documents(spark, texts)

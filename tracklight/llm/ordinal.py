@@ -21,6 +21,8 @@ from tracklight.sources.folders import measured_checkpoint
 
 FEATURES = "struct<indices:array<int>,values:array<float>>"
 
+# Examples are fetched and evaluated in parts of about so many feature values, which bounds the working memory.
+_VALUES_AT_ONCE = 2_000_000
 _HISTORY = 6
 _MAX_STEPS = 150
 _RELATIVE_PROGRESS = 1e-5
@@ -33,6 +35,15 @@ class Features(NamedTuple):
     values: np.ndarray
 
 
+class _Part(NamedTuple):
+    """Some examples: their vectors one after another, the ``sizes`` of those, and the ``grade`` of each."""
+
+    indices: np.ndarray
+    values: np.ndarray
+    sizes: np.ndarray
+    grade: np.ndarray
+
+
 @dataclass(frozen=True)
 class CumulativeLink:
     weights: np.ndarray
@@ -57,12 +68,10 @@ def graded_sample(docs: DataFrame, grades: DataFrame, max_examples: int) -> Data
     return texts.groupBy("draw", "grade").agg(F.max("text").alias("text"))
 
 
-def fit_cumulative_link(
-    examples: DataFrame, dimension: int, grades: int, ridge: float, max_values: int = 4_000_000
-) -> CumulativeLink:
+def fit_cumulative_link(examples: DataFrame, dimension: int, grades: int, ridge: float) -> CumulativeLink:
     """Maximise the likelihood of ``examples`` (``draw``, ``grade``, ``features``) under a ``ridge`` penalty.
 
-    If the examples hold over ``max_values`` feature values, a random part of about that size is used. One imagined
+    Every example is fitted, and takes eight bytes of the calling process's memory per feature value. One imagined
     example of each grade, without features, keeps the thresholds finite even if there are no others.
     """
     examples, found = measured_checkpoint(
@@ -72,14 +81,15 @@ def fit_cumulative_link(
     )
     if grades < 2 or found["strays"]:
         raise ValueError(f"there must be at least two grades, and each must be from 0 to {grades - 1}")
-    share = max_values / (found["values"] or 1)
-    table = examples.filter(F.pmod("draw", 1 << 20) < share * (1 << 20)).toArrow().sort_by("draw")
-    sizes = np.append(pc.list_value_length(table["indices"]).to_numpy(), np.zeros(grades, dtype=np.int32))
-    grade = np.append(table["grade"].to_numpy(), np.arange(grades))
-    indices, values = (pc.list_flatten(table[name]).to_numpy() for name in ("indices", "values"))
+    count = (found["values"] or 0) // _VALUES_AT_ONCE + 1
+    parts = [_collected(examples.filter(F.pmod("draw", count) == number)) for number in range(count)]
+    parts.append(_Part(np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(grades, np.int32), np.arange(grades)))
     # A feature that no example has keeps the weight 0, so only the others are fitted.
-    is_used = np.bincount(indices, minlength=dimension) > 0
-    fitted = _fitted(Features((np.cumsum(is_used) - 1)[indices], values), sizes, grade, int(is_used.sum()), ridge)
+    is_used = sum(np.bincount(part.indices, minlength=dimension) for part in parts) > 0
+    renumbered = np.cumsum(is_used) - 1
+    for part in parts:
+        part.indices[:] = renumbered[part.indices]
+    fitted = _fitted(parts, int(is_used.sum()), grades, ridge)
     weights = np.zeros(dimension)
     weights[is_used] = fitted.weights
     return CumulativeLink(weights, fitted.thresholds)
@@ -89,36 +99,44 @@ def logistic(value: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(value / 2)) / 2
 
 
-def _fitted(features: Features, sizes: np.ndarray, grade: np.ndarray, dimension: int, ridge: float) -> CumulativeLink:
-    """``features`` holds the vectors of all examples one after another, and ``sizes`` their lengths."""
-    indices, values = features
-    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    products = np.empty(len(values))
+def _collected(examples: DataFrame) -> _Part:
+    table = examples.toArrow().sort_by("draw")
+    indices, values = (pc.list_flatten(table[name]).to_numpy().copy() for name in ("indices", "values"))
+    return _Part(indices, values, pc.list_value_length(table["indices"]).to_numpy(), table["grade"].to_numpy())
 
-    def times_values(factors: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return np.multiply(factors.take(places, out=products, mode="clip"), values, out=products)
 
+def _fitted(parts: list[_Part], dimension: int, grades: int, ridge: float) -> CumulativeLink:
     def thresholds_of(parameters: np.ndarray) -> np.ndarray:
         """After the weights come the first threshold and the logarithms of the gaps, which keeps the order."""
         return np.cumsum([parameters[dimension], *np.exp(parameters[dimension + 1 :].clip(-30, 30))])
 
-    def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        weights, cuts = parameters[:dimension], thresholds_of(parameters)
+    def of_part(part: _Part, weights: np.ndarray, cuts: np.ndarray) -> tuple[float, np.ndarray]:
+        """The loss on some examples, and its gradient."""
+        indices, values, sizes, grade = part._replace(indices=part.indices.astype(np.intp))
+        products = weights.take(indices, mode="clip")
+        products *= values
         latent = np.zeros(len(grade))
-        latent[sizes > 0] = np.add.reduceat(times_values(weights, indices), starts)
+        latent[sizes > 0] = np.add.reduceat(products, (np.cumsum(sizes) - sizes)[sizes > 0])
         bounds = np.array([-np.inf, *cuts, np.inf])
         lower, upper = bounds[grade] - latent, bounds[grade + 1] - latent
         # logistic(upper) - logistic(lower), as a product of three factors whose logarithms are stable.
         width = -np.expm1(lower - upper)
         loss = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(width))
         by_upper, by_lower = 1 - 1 / width - logistic(-upper), logistic(lower) - 1 + 1 / width
-        by_cut = np.bincount(grade, by_upper)[:-1] + np.bincount(grade, by_lower)[1:]
+        by_cut = np.bincount(grade, by_upper, grades)[:-1] + np.bincount(grade, by_lower, grades)[1:]
         by_gap = np.cumsum(by_cut[::-1])[::-1] * np.array([1, *np.diff(cuts)])
-        by_weight = np.bincount(indices, times_values(-by_upper - by_lower, owners), dimension)
-        return loss + ridge * _dot(weights, weights) / 2, np.concatenate([by_weight + ridge * weights, by_gap])
+        np.multiply(np.repeat(-by_upper - by_lower, sizes), values, out=products)
+        return loss, np.concatenate([np.bincount(indices, products, dimension), by_gap])
+
+    def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, cuts = parameters[:dimension], thresholds_of(parameters)
+        loss, gradient = ridge * _dot(weights, weights) / 2, np.append(ridge * weights, np.zeros(grades - 1))
+        for part in parts:
+            own_loss, own_gradient = of_part(part, weights, cuts)
+            loss, gradient = loss + own_loss, gradient + own_gradient
+        return loss, gradient
 
-    best = _minimised(loss_and_gradient, np.zeros(dimension + grade.max()))
+    best = _minimised(loss_and_gradient, np.zeros(dimension + grades - 1))
     return CumulativeLink(best[:dimension], tuple(thresholds_of(best).tolist()))
 
 
