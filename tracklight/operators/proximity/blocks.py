@@ -13,7 +13,7 @@ allows. Where even the distinct points would overfill a task, the tiles are made
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -38,6 +38,9 @@ _TILES_PER_AXIS = 1 << 20
 # Below this side, in radii, smaller tiles mostly add copies.
 _SMALLEST_TILE_RADII = 3
 
+# The search trees over this many arrivals take some tens of megabytes.
+_ARRIVALS_PER_PART = 20_000
+
 # Epoch microseconds beyond any report, in either direction.
 _FOREVER = 1 << 62
 
@@ -72,25 +75,52 @@ class Census(NamedTuple):
 
 
 class Scene:
-    """Some whole blocks inside a task, with their rows in arrival order.
+    """Some blocks inside a task, or a part of them, with their rows in arrival order.
 
     Probes are numbered in that order, and row ``i`` is visible to the probes ``start[i]`` up to ``stop[i]``:
     those of its block that arrive after it and before it grows too old. Only distance and train remain to test.
     """
 
-    def __init__(self, rows: pa.Table, block: np.ndarray, period_seconds: int) -> None:
+    def __init__(self, rows: pa.Table, block: np.ndarray, period_seconds: int, asks: np.ndarray | None = None) -> None:
         self.rows = rows
         self.block = block
-        is_probe = self.column("_probe")
-        self.probes = np.flatnonzero(is_probe)
-        period = period_seconds * MICROS
+        self._period_seconds = period_seconds
+        self._is_probe = self.column("_probe") if asks is None else asks
+        self.probes = np.flatnonzero(self._is_probe)
+
+    @cached_property
+    def start(self) -> np.ndarray:
+        return np.cumsum(self._is_probe)
+
+    @cached_property
+    def stop(self) -> np.ndarray:
+        period = self._period_seconds * MICROS
         origin = self.column("_period") * period
 
         def on_one_clock(name: str) -> np.ndarray:
-            return block * (period + 1) + np.clip(self.column(name) - origin, 0, period)
+            return self.block * (period + 1) + np.clip(self.column(name) - origin, 0, period)
+
+        return np.searchsorted(on_one_clock("_arrival")[self.probes], on_one_clock("_expiry"))
 
-        self.start = np.cumsum(is_probe)
-        self.stop = np.searchsorted(on_one_clock("_arrival")[self.probes], on_one_clock("_expiry"))
+    def parts(self, settled: np.ndarray | None = None) -> Iterator[tuple[Scene, np.ndarray]]:
+        """Successive small scenes, each with the numbers that its rows have here.
+
+        A probe asks in one part, which also holds the earlier sources that are still alive. Rows that the caller has
+        marked as ``settled`` by the time their part is due do not ask, and parts without probes are left out.
+        """
+        arrival, expiry = self.column("_arrival"), self.column("_expiry")
+        rows, begin = np.arange(0), 0
+        while begin < len(self.rows):
+            alive = rows[(self.block[rows] == self.block[begin]) & (expiry[rows] > arrival[begin])]
+            # Taking in at least as many rows as are carried over keeps the work linear.
+            end = min(begin + max(_ARRIVALS_PER_PART, len(alive)), len(self.rows))
+            rows = np.concatenate([alive, np.arange(begin, end)])
+            asks = self._is_probe[rows] & (rows >= begin)
+            if settled is not None:
+                asks &= ~settled[rows]
+            if asks.any():
+                yield Scene(self.rows.take(rows), self.block[rows], self._period_seconds, asks), rows
+            begin = end
 
     def column(self, name: str) -> np.ndarray:
         return self.rows[name].to_numpy()

@@ -53,8 +53,7 @@ def _play_within_tasks(reports: DataFrame, rules: ScoringRules) -> DataFrame:
     reach = Reach(rules.radius)
 
     def play(scene: Scene) -> Iterator[pa.Table]:
-        crowded = np.flatnonzero(neighbour_counts(scene, reach) >= CROWD_SIZE)
-        starts = crowded[run_starts(scene.block[crowded])]
+        starts = _first_crowded(scene, reach)
         yield _catches(scene, starts, starter=True)
         yield _catches(scene, _spread(scene, reach, _from_then_on(scene, starts)), starter=False)
 
@@ -132,12 +131,32 @@ def _earliest_catches(holders: DataFrame, caught: DataFrame) -> DataFrame:
     )
 
 
+def _first_crowded(scene: Scene, reach: Reach) -> np.ndarray:
+    """The first crowded row of each block that has one."""
+    starts, has_started = np.arange(0), np.zeros(len(scene.rows), dtype=bool)
+    for part, rows in scene.parts(settled=has_started):
+        crowded = rows[neighbour_counts(part, reach) >= CROWD_SIZE]
+        starts = np.concatenate([starts, crowded[run_starts(scene.block[crowded])]])
+        has_started |= np.isin(scene.block, scene.block[starts])
+    return starts
+
+
 def _spread(scene: Scene, reach: Reach, holding: np.ndarray) -> np.ndarray:
     """The rows at which further trains catch the potato, given the rows that were sent ``holding`` it."""
-    covers = list(spans_within(*visible_spans(scene, reach), reach.radius))
+    catches, holding = np.arange(0), holding.copy()
+    for part, rows in scene.parts(settled=holding):
+        caught = rows[_spread_in_part(part, reach, holding[rows])]
+        catches = np.concatenate([catches, caught])
+        holding |= _from_then_on(scene, caught)
+    return catches
+
+
+def _spread_in_part(scene: Scene, reach: Reach, holding: np.ndarray) -> np.ndarray:
+    """A source looks for its contacts once, when it turns contagious, so that no contacts have to be kept."""
+    top, visible = visible_spans(scene, reach)
     held_before, passing = holding, holding
     while passing.any():
-        contagious = [(level, spans.where(passing[spans.source])) for level, spans in covers]
+        contagious = spans_within(top, visible.where(passing[visible.source]), reach.radius)
         reached = tally(scene, [(level, spans) for level, spans in contagious if len(spans.source)]) > 0
         passing = _from_then_on(scene, np.flatnonzero(reached & ~holding)) & ~holding
         holding = holding | passing
