@@ -103,7 +103,7 @@ def _stored_blocks(reports: DataFrame, rules: ScoringRules) -> tuple[Layout, Dat
     """The blocks of all games, and each train's earliest and latest source in each. No source outlives its game."""
     last_date = F.timestamp_seconds((F.col("game") + 1) * HOUR - rules.lookback_seconds)
     within_game = reports.withColumn("event_timestamp", F.least("event_timestamp", last_date))
-    layout = Blocks(Reach(rules.radius), rules.lookback_seconds).layout(within_game)
+    layout = Blocks(Reach(rules.radius), rules.lookback_seconds, fixed_periods=True).layout(within_game)
     layout = replace(layout, copies=stored(layout.copies))
     senders = layout.copies.filter(F.col("_weight") > 0).groupBy(*layout.keys, "train_id")
     return layout, stored(senders.agg(F.min(_sent()).alias("earliest"), F.max(_sent()).alias("latest")))
