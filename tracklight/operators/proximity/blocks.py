@@ -171,7 +171,7 @@ class Layout:
         """Run ``task`` on all blocks."""
         period_seconds = self.period_seconds
 
-        def run(table: pa.Table, block: np.ndarray) -> list[pa.Table]:
+        def run(table: pa.Table, block: np.ndarray) -> Iterator[pa.Table]:
             return _run_scene(task, Scene(table, block, period_seconds))
 
         return map_groups(self.copies, self.keys, ["_arrival", "seq"], run, schema, self.is_tiny, self.partitions)
@@ -437,12 +437,12 @@ def _shard_by_train(copies: DataFrame) -> DataFrame:
     return full.join(copies, _SLICE).withColumn("_shard", F.explode(places)).withColumns(weights).drop("_shards")
 
 
-def _run_scene(task: Callable[[Scene], Iterable[pa.Table]], scene: Scene) -> list[pa.Table]:
+def _run_scene(task: Callable[[Scene], Iterable[pa.Table]], scene: Scene) -> Iterator[pa.Table]:
     if len(scene.probes) == 0:
-        return []
+        return
     # Finite but absurd coordinates overflow to an infinite distance, which is the right answer.
     with np.errstate(over="ignore"):
-        return list(task(scene))
+        yield from task(scene)
 
 
 def _tile_number(indexes: Sequence[Column]) -> Column:

@@ -125,10 +125,11 @@ def _with_measures(
     columns = reports.columns
 
     def task(scene: Scene) -> Iterator[pa.Table]:
-        result = scene.rows.select(columns).take(scene.probes)
-        for name, values in zip(names, measure(scene)):
-            result = result.append_column(name, pa.array(values[scene.probes]))
-        yield result
+        for part, _ in scene.parts():
+            result = part.rows.select(columns).take(part.probes)
+            for name, values in zip(names, measure(part)):
+                result = result.append_column(name, pa.array(values[part.probes]))
+            yield result
 
     schema = StructType([*reports.schema.toNullable(), *(StructField(name, LongType()) for name in names)])
     measured = layout.map(task, schema)
