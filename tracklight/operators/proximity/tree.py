@@ -20,7 +20,8 @@ from tracklight.operators.grouped import expand_ranges, run_starts
 
 # Stretches this short are cheaper to test point by point than to split further.
 SHORT_SPAN = 8
-_MOST_SPANS_AT_ONCE = 500_000
+# Every span of a portion may turn out short, and each of its points then takes a place in a dozen arrays.
+_MOST_POINTS_AT_ONCE = 500_000
 
 
 class Spans(NamedTuple):
@@ -122,7 +123,7 @@ class Descent:
             return
         starts, stops = level.positions_below(spans.start), level.positions_below(spans.stop)
         lower, upper = (Spans(spans.source, start, stop).where(start < stop) for start, stop in zip(starts, stops))
-        together = len(lower.source) + len(upper.source) <= _MOST_SPANS_AT_ONCE
+        together = (len(lower.source) + len(upper.source)) * SHORT_SPAN <= _MOST_POINTS_AT_ONCE
         self._pending += [(level.below, half) for half in ([lower.plus(upper)] if together else [lower, upper])]
 
 
