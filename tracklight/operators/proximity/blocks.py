incremental_score_load: measure a load while finding its rejects

Symptom: A first load read its staging rows three times, and every later load five times.
Evidence: The quarantine, the range of seq, the first arrival and the sizes of the neighbour blocks each had a scan of their own. On 3 million staging rows the query read 29,955,611 rows, with 9 scans of staging in 46 stages.
Fix: The pass that finds the rejects now observes all these measures, so a load is read once to measure it and once to score it, and only its rejects are kept in between. The largest block comes from Spark's bounded top-k sketch, which shapes tasks and never a result; loads too large for the sketch are still counted exactly.
Effect: at 1 GB of input CPU 1492 -> 1327 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.21 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6846 -> 6089 s, shuffle 11.62 -> 11.63 GB, spill 2.13 -> 2.14 GB, read 34.80 -> 23.95 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 940 -> 973 MB; with hot keys, at 1 GB of input CPU 1401 -> 1265 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 3.20 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -16,7 +16,7 @@ allows. Where even the distinct points would overfill a task, the tiles are made
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -47,6 +47,10 @@ _SHORTEST_PERIOD_LOOKBACKS = 1.5
 # The search trees over this many arrivals take some tens of megabytes.
 _ARRIVALS_PER_PART = 20_000
 
+# A sketch that tracks this many blocks can overlook only those with less than this share of the reports.
+_SKETCHED_BLOCKS = 10_000
+_OVERLOOKED_SHARE = 5 / _SKETCHED_BLOCKS
+
 # Epoch microseconds beyond any report, in either direction.
 _FOREVER = 1 << 62
 
@@ -79,6 +83,18 @@ class Census(NamedTuple):
     first_period: int
     last_period: int
 
+    @classmethod
+    def of(cls, measured: Mapping[str, int | None]) -> Census:
+        return cls(*(measured[name] or 0 for name in cls._fields))
+
+    def with_sources(self, sources: Census) -> Census:
+        """Take in reports that do not ask, supposing that the largest blocks of both coincide."""
+        return self._replace(
+            rows=self.rows + sources.rows,
+            largest_block=self.largest_block + sources.largest_block,
+            long_lived=self.long_lived + sources.long_lived,
+        )
+
 
 class Scene:
     """Some blocks inside a task, or a part of them, with their rows in arrival order.
@@ -202,14 +218,40 @@ class Blocks:
     stand_ins: int = 0
     fixed_periods: bool = False
 
+    def census_measures(self, is_probe: Column) -> dict[str, Column]:
+        """The ``Census`` of some probes, as aggregates that a pass made for another purpose can observe.
+
+        Such a pass cannot group, so the largest block comes from a sketch. It shapes the tasks, and never a result.
+        """
+        first = F.when(is_probe, period_index("arrived_at", self.period_seconds))
+        last = F.when(is_probe, floor_div(self._expiry() - 1, self.period_seconds * MICROS))
+        block = F.when(is_probe, F.xxhash64(self._home_tile(), first))
+        # The other rows share the null block, which may be the most frequent one.
+        top_two = F.call_function("approx_top_k", block, F.lit(2), F.lit(_SKETCHED_BLOCKS))
+        return {
+            "rows": F.count_if(is_probe),
+            "rows_near_probes": F.count_if(is_probe),
+            "largest_block": F.array_max(F.filter(top_two, lambda top: top["item"].isNotNull())["count"]),
+            "long_lived": F.count_if(last - first > 1),
+            "first_period": F.min(first),
+            "last_period": F.max(first),
+        }
+
     def layout(
-        self, reports: DataFrame, asks: Column | None = None, counts: Column | None = None, extent: Extent | None = None
+        self,
+        reports: DataFrame,
+        asks: Column | None = None,
+        counts: Column | None = None,
+        extent: Extent | None = None,
+        census: Census | None = None,
     ) -> Layout:
         """``asks`` narrows which reports are probes, and ``counts`` which are sources.
 
-        Reports whose known ``extent`` needs no safeguard against skew are not measured.
+        Reports whose known ``extent`` needs no safeguard against skew are not measured. Given the ``census`` of the
+        probes, from ``census_measures``, only the other reports are.
         """
-        asks = F.lit(True) if asks is None else asks
+        all_ask = asks is None
+        asks = F.lit(True) if all_ask else asks
         rows = self._with_lifetimes(reports, asks, counts)
         task_rows = rows_per_task(reports.sparkSession)
         if extent is not None and extent.rows <= task_rows:
@@ -217,7 +259,10 @@ class Blocks:
             if last - first <= 1:
                 layout = self._copies(rows, Census(extent.rows, extent.rows, extent.rows, 0, first, last), False)
                 return replace(layout, is_tiny=extent.rows <= ROWS_PER_CALL)
-        census = self._census(rows)
+        if census is None or census.rows * _OVERLOOKED_SHARE > task_rows:
+            census = self._census(rows)
+        elif not all_ask:
+            census = census.with_sources(self._census(rows.filter(~F.col("_probe"))))
         is_crowded = census.largest_block > task_rows
         if is_crowded and (shortened := self._with_shorter_periods(rows, census)):
             blocks, census = shortened
@@ -227,9 +272,12 @@ class Blocks:
         size = layout.copies.count() if layout.is_sharded else census.rows
         return replace(layout, partitions=partitions_for(reports.sparkSession, size))
 
+    def _expiry(self) -> Column:
+        return F.unix_micros("event_timestamp") + self.lookback_seconds * MICROS
+
     def _with_lifetimes(self, reports: DataFrame, asks: Column, counts: Column | None) -> DataFrame:
         arrival = F.unix_micros("arrived_at")
-        expiry = F.unix_micros("event_timestamp") + self.lookback_seconds * MICROS
+        expiry = self._expiry()
         is_source = expiry > arrival if counts is None else counts & (expiry > arrival)
         last_instant = F.when(is_source, expiry - 1).otherwise(arrival)
         return reports.withColumns(
@@ -268,7 +316,7 @@ class Blocks:
             F.min(asking_period).alias("first_period"),
             F.max(asking_period).alias("last_period"),
         ).first()
-        return Census(**{name: value or 0 for name, value in totals.asDict().items()})
+        return Census.of(totals.asDict())
 
     def _with_shorter_periods(self, rows: DataFrame, census: Census) -> tuple[Blocks, Census] | None:
         """A layout whose periods are short enough for every block to fit a task, and its census, if there is one."""

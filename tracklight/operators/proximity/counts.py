@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tracklight.functions.geometry import chord_length, on_globe, unit_vector
-from tracklight.operators.proximity.blocks import Blocks, Extent, Layout, Reach, Scene
+from tracklight.operators.proximity.blocks import Blocks, Census, Extent, Layout, Reach, Scene
 from tracklight.operators.proximity.tree import Descent, Level, Spans, coverage, spans_within
 from tracklight.rules import DEFAULT_RULES, ScoringRules
 
@@ -25,13 +25,19 @@ def with_proximity_count(
     asks: Column | None = None,
     counts: Column | None = None,
     extent: Extent | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """Add ``proximity_count``, the exact number of neighbours: rows, not trains.
 
     Only the reports that satisfy ``asks`` are returned, and only those that satisfy ``counts`` are counted.
     """
     reaches = {"proximity_count": Reach(rules.radius)}
-    return with_counts_by_reach(reports, reaches, rules.lookback_seconds, asks, counts, extent=extent)
+    return with_counts_by_reach(reports, reaches, rules.lookback_seconds, asks, counts, extent=extent, census=census)
+
+
+def census_measures(asks: Column, rules: ScoringRules = DEFAULT_RULES) -> dict[str, Column]:
+    """The aggregates that make up the ``census`` for ``with_proximity_count`` under the same rules."""
+    return Blocks(Reach(rules.radius), rules.lookback_seconds).census_measures(asks)
 
 
 def with_counts_by_reach(
@@ -42,6 +48,7 @@ def with_counts_by_reach(
     counts: Column | None = None,
     widest: Reach | None = None,
     extent: Extent | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """Add one count per named reach, all from one shuffle. ``widest`` must cover them all if their axes differ."""
     widest = widest or max(reaches.values(), key=lambda reach: reach.radius)
@@ -51,7 +58,7 @@ def with_counts_by_reach(
 
     other_axes = {axis for reach in reaches.values() for axis in reach.axes} - set(widest.axes)
     blocks = Blocks(widest, lookback_seconds, traits=tuple(sorted(other_axes)), pool_trains=True)
-    return _with_measures(reports, blocks.layout(reports, asks, counts, extent), list(reaches), measure)
+    return _with_measures(reports, blocks.layout(reports, asks, counts, extent, census), list(reaches), measure)
 
 
 def with_nearby_trains(reports: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:

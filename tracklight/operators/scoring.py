@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tracklight.functions.geometry import make_point
 from tracklight.functions.scores import is_crowded, score
 from tracklight.functions.time import not_older_than
-from tracklight.operators.proximity.blocks import Extent
+from tracklight.operators.proximity.blocks import Census, Extent
 from tracklight.operators.proximity.counts import with_proximity_count
 from tracklight.operators.zones import ZoneIndex
 from tracklight.rules import DEFAULT_MULTIPLIER, DEFAULT_RULES, ScoringRules
@@ -41,16 +41,17 @@ def score_reports(
     rules: ScoringRules = DEFAULT_RULES,
     only: Column | None = None,
     extent: Extent | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """Add ``proximity_count``, ``multiplier``, ``current_score`` and ``in_zone`` to valid reports.
 
     A score depends on earlier reports but never on their scores, so this one pass gives what scoring the reports
     one by one, as they arrived, would give. With ``only``, the other reports merely serve as neighbours.
-    A caller that knows the ``extent`` of a small set of reports saves a pass over them.
+    A caller that knows the ``extent`` of a small set of reports, or the ``census`` of those to score, saves a pass.
     """
     counted, index = in_parallel(
         reports.sparkSession,
-        lambda: with_proximity_count(reports, rules, asks=only, extent=extent),
+        lambda: with_proximity_count(reports, rules, asks=only, extent=extent, census=census),
         lambda: ZoneIndex(zones) if isinstance(zones, DataFrame) else zones,
     )
     if index is None:
