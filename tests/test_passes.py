@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.frames import at, report, rows_of, staging, values_of
+from tests.frames import at, frame, report, rows_of, staging, values_of
 from tests.test_proximity import RULES, TRAFFIC
 from tracklight.jobs.facts import load_scored_facts
 from tracklight.operators.proximity.blocks import Blocks, Census, Reach
@@ -13,6 +13,7 @@ from tracklight.operators.scoring import score_reports
 from tracklight.operators.validation import valid_reports
 from tracklight.session import ROWS_PER_TASK
 from tracklight.sources.tables import Table
+from tracklight.streaming.scoring import ScoringStream
 
 
 @pytest.fixture
@@ -97,3 +98,30 @@ def test_a_later_load_may_be_known_to_have_no_rejects_before_it_is_read(spark, f
     for load in (constant.limit(0), constant, constant):
         facts = load_scored_facts(load, None, folder)
     assert rows_of(facts.read(), "seq", "proximity_count") == [(1, 0), (2, 1)]
+
+
+def test_a_micro_batch_is_read_to_measure_score_and_remember_it(spark, folder):
+    job, passes = ScoringStream(spark, folder, frame(spark, [], "multiplier_zones")), []
+    for batch_id in range(2):
+        batch, read = _metered(staging(spark, [report(batch_id, batch_id, f"T{batch_id}")]))
+        job.process(job.prepare(batch), batch_id)
+        passes.append(read.value)
+    assert passes == [3, 3]
+    assert rows_of(job.facts.read(), "seq", "proximity_count") == [(0, 0), (1, 1)]
+
+
+def test_micro_batches_may_be_empty_repeated_or_stamped_hours_before_the_clock(spark, folder):
+    job = ScoringStream(spark, folder, frame(spark, [], "multiplier_zones"))
+    batches = [
+        [],
+        [*[report(1, 0, "A")] * 2, report(2, 10, "B", event_timestamp=at(10**6))],
+        [report(3, 5000, None)],
+        [report(4, -9000, "C", event_timestamp=at(5)), report(5, 0, "D", arrived_at=None)],
+        [report(None, 20, "E"), report(6, 30, "F")],
+        [report(7, 9000, "")],
+    ]
+    for batch_id, rows in enumerate(batches):
+        job.process(job.prepare(staging(spark, rows)), batch_id)
+    counts = [(1, 0), (1, 0), (2, 2), (4, 3), (5, 4), (6, 5), (7, 1)]
+    assert rows_of(job.facts.read(), "seq", "proximity_count") == counts
+    assert values_of(job.history.read(), "seq") == [2, 7]
