@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import at, frame, report, rows_of, staging, values_of
+from tests.test_fact_jobs import _record
 from tests.test_proximity import RULES, TRAFFIC
+from tracklight.jobs.backlog import repair_proximity
 from tracklight.jobs.facts import load_scored_facts
 from tracklight.operators.proximity.blocks import Blocks, Census, Reach
 from tracklight.operators.scoring import score_reports
@@ -125,3 +127,26 @@ def test_micro_batches_may_be_empty_repeated_or_stamped_hours_before_the_clock(s
     counts = [(1, 0), (1, 0), (2, 2), (4, 3), (5, 4), (6, 5), (7, 1)]
     assert rows_of(job.facts.read(), "seq", "proximity_count") == counts
     assert values_of(job.history.read(), "seq") == [2, 7]
+
+
+def test_a_repair_reads_the_facts_twice_however_crowded_they_are(either_session, folder, monkeypatch):
+    rows = [report(seq, 10) for seq in range(150)]
+    facts = load_scored_facts(staging(either_session, rows), None, folder)
+    stored, read = _metered(facts.read())
+    monkeypatch.setattr(facts, "read", lambda: stored)
+    backlog = frame(either_session, [_record(1, 0, report(0, 0, "MISSED"))], "backlog_records")
+    assert values_of(repair_proximity(facts, backlog), "proximity_count") == [1] * len(rows)
+    assert read.value == 2 * len(rows)
+
+
+def test_a_repair_takes_empty_backlogs_null_texts_and_repeated_ids(spark, folder):
+    bare = report(1, 10, "", route_id=None, current_status=None, current_stop_id=None)
+    facts = load_scored_facts(staging(spark, [bare, bare, report(2, 20, "B"), report(3, 30, None)]), None, folder)
+    # The unreadable payload is made up for the test.
+    harmless = [_record(1, 0, bare), _record(2, 0, report(0, 0, None)), (3, 0, at(0), "{"), (4, 0, at(0), None)]
+    for records in ([], harmless):
+        assert repair_proximity(facts, frame(spark, records, "backlog_records")).isEmpty()
+    backlog = frame(spark, [*harmless, *[_record(5, 0, report(0, 0, "MISSED", route_id=None))] * 2], "backlog_records")
+    repaired = repair_proximity(facts, backlog)
+    assert rows_of(repaired, "seq", "old_count", "proximity_count") == [(1, 0, 1), (1, 0, 1), (2, 2, 3)]
+    assert repair_proximity(facts, backlog).isEmpty()
